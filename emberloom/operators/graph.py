@@ -1,0 +1,155 @@
+"""Connected components and shortest paths over pages ``(page_id)`` and links ``(src, dst)``.
+
+The vertices are the pages and the targets of the links; either table may repeat rows.
+"""
+
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from emberloom.operators.joins import lookup
+from emberloom.operators.links import in_degree
+from emberloom.session import checkpoint, checkpoint_measuring
+
+CHUNK_LINKS = 2_000_000
+
+
+class NotSettledError(RuntimeError):
+    """An iteration reached its step limit while its result was still changing."""
+
+
+def _chunk_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
+    chunk = pa.Table.from_batches(batches)
+    ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
+    vertices, positions = np.unique(ends, return_inverse=True)
+    left, right = positions.reshape(2, -1)
+    parent = np.arange(len(vertices))
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        left, right = parent[left], parent[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return pa.record_batch({"page_id": vertices, "root": vertices[parent]})
+
+
+def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
+    """Rows ``(page_id, root, label)``: a vertex's roots in all chunks and the smallest of them."""
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += len(batch)
+            if size >= chunk_links:
+                yield _chunk_roots(chunk)
+                chunk, size = [], 0
+        if size:
+            yield _chunk_roots(chunk)
+
+    stars = links.mapInArrow(roots, "page_id bigint, root bigint").repartition("page_id").distinct()
+    return stars.withColumn("label", F.min("root").over(Window.partitionBy("page_id")))
+
+
+def _links_between_roots(stars: DataFrame) -> DataFrame:
+    """Link the roots that share a vertex, both ways and with neighbours side by side.
+
+    Ranges over both ends keep a vertex's links together, yet split those of a hub.
+    """
+    pairs = stars.where(F.col("root") != F.col("label")).select("root", "label").distinct()
+    both_ways = pairs.selectExpr("stack(2, root, label, label, root) AS (src, dst)")
+    return both_ways.repartitionByRange("src", "dst").sortWithinPartitions("src")
+
+
+def connected_components(
+    pages: DataFrame, links: DataFrame, max_steps: int = 100, chunk_links: int = CHUNK_LINKS
+) -> DataFrame:
+    """Rows ``(page_id, component)``, where the component is the smallest connected vertex.
+
+    Links count in both directions. Tasks collapse bounded chunks of links into stars before
+    anything is shuffled, so a hub leaves one row per chunk. Only the centres of stars that overlap
+    form the next, smaller graph, and the number of steps grows with the logarithm of the path
+    lengths. The labels then flow back from the last graph to the first.
+    """
+    loops = pages.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"))
+    graph = links.select("src", "dst").union(loops).selectExpr("bigint(src)", "bigint(dst)")
+    levels = []
+    for _ in range(max_steps):
+        stars, measured = checkpoint_measuring(
+            _contract(graph, chunk_links),
+            rows=F.count("*"),
+            overlaps=F.count_if(F.col("root") != F.col("label")),
+        )
+        labels = stars.where(F.col("root") == F.col("label")).select("page_id", "label")
+        levels.append((labels, measured["rows"] - measured["overlaps"]))
+        if not measured["overlaps"]:
+            return _resolve_labels(levels).withColumnRenamed("label", "component")
+        graph = _links_between_roots(stars)
+    raise NotSettledError(f"Components still merge after {max_steps} steps.")
+
+
+def _resolve_labels(levels: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Replace the labels of each level by what the next, smaller level made of them."""
+    resolved, rows = levels.pop()
+    while levels:
+        labels, level_rows = levels.pop()
+        joined = lookup(labels, resolved.toDF("label", "final"), "label", "left", rows)
+        resolved = joined.select("page_id", F.coalesce("final", "label").alias("label"))
+        resolved, rows = checkpoint(resolved) if levels else resolved, level_rows
+    return resolved
+
+
+def component_summary(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows ``(component, pages, links, orphans, top_page)``; the greater id wins the top place."""
+    linked = F.col("in_links").isNotNull()
+    degrees = components.join(in_degree(links), "page_id", "left")
+    return degrees.groupBy("component").agg(
+        F.count("*").alias("pages"),
+        F.coalesce(F.sum("in_links"), F.lit(0)).alias("links"),
+        F.count_if(~linked).alias("orphans"),
+        F.max(F.when(linked, F.struct("in_links", "page_id")))["page_id"].alias("top_page"),
+    )
+
+
+def shortest_paths(
+    pages: DataFrame, links: DataFrame, source: int, max_hops: int | None = None
+) -> DataFrame:
+    """Rows ``(page_id, distance)``: the fewest links from ``source``, or null if none lead there.
+
+    The search is breadth-first. Once a wave has passed, the links into all that it reached are
+    dropped, so that the long, thin tail of the search reads and rewrites little.
+    """
+    open_links = links.where(F.col("src") != F.col("dst")).select("src", "dst")
+    open_links = checkpoint(open_links.distinct())
+    vertices = pages.select("page_id").union(links.select("dst"))
+    start = vertices.where(F.col("page_id") == source).limit(1).withColumn("distance", F.lit(0))
+    wave, counts = checkpoint_measuring(start, reached=F.count("*"), frontier=F.count("*"))
+    passed, settled, hop = [], 0, 0
+    while counts["frontier"]:
+        if max_hops is not None and hop > max_hops:
+            raise NotSettledError(f"Some pages lie more than {max_hops} links from page {source}.")
+        frontier = wave.where(F.col("distance") == hop)
+        if counts["reached"] > max(settled, 10 * counts["frontier"]):
+            reached = wave.select(F.col("page_id").alias("dst"))
+            open_links = lookup(open_links, reached, "dst", "left_anti", counts["reached"])
+            open_links = checkpoint(open_links)
+            passed.append(wave)
+            wave, settled = frontier, settled + counts["reached"]
+        hop += 1
+        sources = frontier.select(F.col("page_id").alias("src"))
+        followed = lookup(open_links, sources, "src", "left_semi", counts["frontier"])
+        offers = wave.union(followed.select("dst", F.lit(hop)))
+        wave, counts = checkpoint_measuring(
+            offers.groupBy("page_id").agg(F.min("distance").alias("distance")),
+            reached=F.count("*"),
+            frontier=F.count_if(F.col("distance") == hop),
+        )
+    unknown = vertices.withColumn("distance", F.lit(None).cast("int"))
+    found = functools.reduce(DataFrame.union, [*passed, wave], unknown)
+    return found.groupBy("page_id").agg(F.min("distance").alias("distance"))
