@@ -1,0 +1,32 @@
+"""Keeping a column-family table up to date from arriving puts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from emberloom.sources.cell_table import CHARACTER_FAMILIES, CellTable
+from emberloom.streaming.queries import FILES_PER_BATCH, follow_table, for_each_batch
+
+
+def upsert_cell_stream(
+    spark: SparkSession,
+    inbox: str,
+    state: str,
+    location: str,
+    families: Sequence[str] = CHARACTER_FAMILIES,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Apply arriving Parquet files of puts to the cell table at ``location``.
+
+    A put's version decides whether it wins, not its arrival, so there is no watermark and no put is
+    ever too late.
+    """
+    table = CellTable.create(spark, location, families)
+
+    def apply(puts: DataFrame, number: int, stream_id: str) -> None:
+        table.put(puts, delivery=f"{stream_id}/{number}")
+
+    puts = follow_table(spark, inbox, "cell_puts", files_per_batch)
+    return for_each_batch(puts, state, interval, apply)
