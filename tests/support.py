@@ -2,14 +2,44 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-from emberloom.sources.tables import SCHEMAS
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from emberloom.session import create_session
+from emberloom.sources.runs import Run, RunLog
+from emberloom.sources.tables import SCHEMAS, table_of_columns
+
+
+def local_session() -> SparkSession:
+    """The session that all tests share."""
+    options = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1",
+    }
+    spark = create_session("tests", options)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Set options that the session leaves at their defaults, for a while."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
 
 
 def data_folder(scale: str) -> str:
@@ -38,6 +68,49 @@ def rows(frame: DataFrame) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def columns(frame: DataFrame, *order: str) -> dict[str, np.ndarray]:
+    """Every column as an array, with the rows in the given order."""
+    table = frame.toArrow().sort_by([(name, "ascending") for name in order])
+    return {name: np.array(table[name].to_pylist()) for name in table.column_names}
+
+
+def sql_columns(sql: str, data_dir: str) -> list[np.ndarray]:
+    """The columns of a non-empty SQL result as arrays, ordered by the first."""
+    found = run_sql(f"FROM ({sql}) ORDER BY 1", data_dir)
+    return [np.array(column) for column in zip(*(record.values() for record in found))]
+
+
+def points_frame(spark: SparkSession, features: object, targets: object = None) -> DataFrame:
+    """Rows ``(id, features, target)`` in three partitions."""
+    features = np.array(features, dtype=float)
+    targets = np.zeros(len(features)) if targets is None else np.array(targets, dtype=float)
+    schema = "id bigint, features array<double>, target double"
+    return table_of_columns(spark, schema, np.arange(len(features)), features, targets).coalesce(3)
+
+
+def write_file(path: Path, *lines: str) -> str:
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def last_run(spark: SparkSession, output: str) -> Run:
+    """The last finished run in an output folder."""
+    return RunLog(spark, output).latest()
+
+
+def written_lines(run: Run, name: str) -> list[str]:
+    """The lines of one of a run's text results, file by file."""
+    files = sorted(Path(run.path(name)).glob("part-*"))
+    return [line for file in files for line in file.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would execute."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(value: object) -> tuple:
     """A sort key in which floating-point values only break ties between the exact ones."""
     if isinstance(value, dict):
