@@ -13,8 +13,11 @@ def forest_fit(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 12345,
-) -> RandomForestClassificationModel:
-    """Grow Gini trees for targets from 0; a split tries the square root of the features."""
+) -> RandomForestClassificationModel | None:
+    """Grow Gini trees for targets from 0, or none without rows.
+
+    Each split tries the square root of the number of features, rounded up.
+    """
     # Declaring the classes saves MLlib a pass and covers a class that has no rows.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     training = points.select(
@@ -34,7 +37,7 @@ def forest_fit(
     )
     try:
         if training.isEmpty():
-            raise ValueError("There are no usable rows to train a forest on.")
+            return None
         model = forest.fit(training)
     finally:
         training.unpersist()
@@ -44,7 +47,9 @@ def forest_fit(
     return model
 
 
-def forest_predict(points: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
-    """Add the forest's ``prediction``."""
+def forest_predict(points: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+    """Add the forest's ``prediction``. Without a forest no class has a vote, and 0 wins the tie."""
+    if model is None:
+        return points.withColumn("prediction", F.lit(0))
     scored = model.transform(points.withColumn("_vector", array_to_vector("features")))
     return scored.withColumn("prediction", F.col("prediction").cast("int")).drop("_vector")

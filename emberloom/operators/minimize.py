@@ -4,6 +4,7 @@ Both rules spend arithmetic on the parameters to save passes, which is what take
 """
 
 import logging
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -20,11 +21,18 @@ Objective = Callable[[np.ndarray], tuple]
 Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
-def has_levelled_off(costs: Sequence[float], tolerance: float, patience: int = _PATIENCE) -> bool:
-    """Whether the last iterations lowered the cost by less than ``tolerance`` of it on average."""
+def has_levelled_off(
+    costs: Sequence[float], tolerance: float, patience: int = _PATIENCE, plateau: float = math.inf
+) -> bool:
+    """Whether the last iterations lowered the cost by less than ``tolerance`` of it on average.
+
+    Near a known ``plateau``, which training must leave slowly, progress is measured against the
+    distance from it instead.
+    """
     if len(costs) <= patience:
         return False
-    return costs[-patience - 1] - costs[-1] <= patience * tolerance * abs(costs[-1])
+    scale = min(costs[-1], plateau - costs[-1])
+    return costs[-patience - 1] - costs[-1] <= patience * tolerance * scale
 
 
 def _step_down(
@@ -90,6 +98,7 @@ def quasi_newton(
     precondition: Preconditioner,
     max_iter: int,
     tolerance: float,
+    plateau: float = math.inf,
 ) -> tuple[np.ndarray, list[float]]:
     """Minimize ``objective(theta) -> (cost, gradient)`` by preconditioned L-BFGS.
 
@@ -97,10 +106,10 @@ def quasi_newton(
     """
     cost, gradient = objective(theta)
     costs, history = [cost], deque(maxlen=_REMEMBERED_STEPS)
-    while len(costs) <= max_iter and not has_levelled_off(costs, tolerance):
+    while len(costs) <= max_iter and not has_levelled_off(costs, tolerance, plateau=plateau):
         direction = _curved(gradient, history, precondition)
         slope = gradient @ direction
-        if slope <= np.finfo(float).eps * abs(cost):
+        if slope <= np.finfo(float).eps * costs[0]:
             break
         if not (step := _step_down(objective, theta, direction, cost, slope)):
             break

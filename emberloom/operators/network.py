@@ -20,7 +20,7 @@ from emberloom.functions.matrices import (
     to_matrix,
     without_bias,
 )
-from emberloom.operators.batches import labelled_blocks, map_features, summarize
+from emberloom.operators.batches import Blocks, labelled_blocks, map_features, summarize
 from emberloom.operators.logistic import best_class, input_whitener
 from emberloom.operators.minimize import quasi_newton
 from emberloom.sources.parameters import load_matrices
@@ -112,6 +112,14 @@ def network_loss(points: DataFrame, network: Network, unit: float = 1.0) -> Netw
     return None if sums is None else NetworkLoss(network, int(sums[0]), sums[1], sums[2:])
 
 
+def _cost_of_guessing(blocks: Blocks, classes: int) -> float:
+    """The cost of answering with the classes' shares, where a network lingers before it learns."""
+    (shares,) = blocks.mean(
+        lambda _, targets: (one_hot(targets, classes).sum(axis=0),), np.zeros(classes)
+    )
+    return sum(-share * np.log(share) for share in (*shares, *(1 - shares)) if share > 0)
+
+
 def network_fit(
     points: DataFrame,
     width: int,
@@ -145,5 +153,8 @@ def network_fit(
             hidden, output = start.shaped(flat)
             return Network(hidden @ whitener, output @ output_whitener).flat()
 
-        flat, costs = quasi_newton(objective, start.flat(), precondition, max_iter, tolerance)
+        plateau = _cost_of_guessing(blocks, classes)
+        flat, costs = quasi_newton(
+            objective, start.flat(), precondition, max_iter, tolerance, plateau
+        )
     return start.shaped(flat), costs[1:]

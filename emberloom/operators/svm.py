@@ -3,7 +3,7 @@
 The objective is half the squared weights plus ``c`` times the summed hinge loss; the bias is free.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -14,89 +14,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.functions.matrices import to_matrix, with_intercept, without_bias
+from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import linear_score
 from emberloom.operators.batches import Blocks, labelled_blocks, map_features, summarize
+from emberloom.operators.hinge import fit_hinge
 from emberloom.operators.kernels import KernelMap, gaussian_similarities
-from emberloom.operators.minimize import has_levelled_off
 from emberloom.sources.parameters import load_matrices, parameter_table
 
 # The values that a grid search tries for both c and sigma, and the pair that wins a tie.
 GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0)
 PREFERRED_PAIR = (1.0, 0.3)
 
-_SMALLEST_SLACK = 1e-3
-_BIAS_RIDGE = 1e-12
 
-
-class _HingeFit:
-    """One model's progress by majorization (Groenen et al., 2008), sped up with momentum.
-
-    Each pass bounds every row's hinge by a parabola that touches it at the current parameters.
-    Minimizing the bound is weighted least squares, and needs no search for a step length.
-    """
-
-    def __init__(self, c: float, width: int) -> None:
-        self.c = c
-        self.theta = self.best = self._minimum = np.zeros(width + 1)
-        self.objectives: list[float] = []
-        self._streak = 0
-
-    def advance(self, hinge: float, curvature: np.ndarray, pull: np.ndarray) -> None:
-        """Take in the sums of a pass at ``theta`` and choose the next parameters to try."""
-        objective = self.theta[1:] @ self.theta[1:] / 2 + self.c * hinge
-        if self.objectives and objective > self.objectives[-1]:
-            objective, self._streak = self.objectives[-1], 0
-        else:
-            self.best = self.theta
-        ridge = np.diag(without_bias(np.ones(len(pull))) + _BIAS_RIDGE)
-        minimum = np.linalg.solve(ridge + self.c * curvature, self.c * pull)
-        self.theta = minimum + (minimum - self._minimum) * self._streak / (self._streak + 3)
-        self._minimum, self._streak = minimum, self._streak + 1
-        self.objectives.append(objective)
-
-
-def _hinge_bounds(design: np.ndarray, targets: np.ndarray, thetas: np.ndarray) -> tuple:
-    """For each model, a block's hinge loss and the quadratic and linear terms of its bound."""
-    signs = 2 * targets - 1
-    slacks = 1 - signs * (thetas @ design.T)
-    weights = 0.5 / np.maximum(abs(slacks), _SMALLEST_SLACK)
-    weighted = (design * np.sqrt(row)[:, None] for row in weights)
-    curvatures = np.stack([rows.T @ rows for rows in weighted])
-    return np.maximum(slacks, 0).sum(axis=1), curvatures, (signs * (weights + 0.5)) @ design
-
-
-def _fit_hinge(
-    blocks: Blocks,
-    expand: Callable[[np.ndarray], np.ndarray],
-    width: int,
-    costs: Sequence[float],
-    max_iter: int,
-    tolerance: float,
-) -> list[np.ndarray]:
-    """Fit a model to the ``width`` expanded features for each ``c``, all in the same passes."""
-    fits = active = [_HingeFit(c, width) for c in costs]
-    for _ in range(max_iter):
-        thetas = np.stack([fit.theta for fit in active])
-
-        def measure(features: np.ndarray, targets: np.ndarray, thetas: np.ndarray = thetas) -> tuple:
-            return _hinge_bounds(with_intercept(expand(features)), targets, thetas)
-
-        shapes = len(thetas), (*thetas.shape, width + 1), thetas.shape
-        for fit, *sums in zip(active, *blocks.total(measure, *map(np.zeros, shapes))):
-            fit.advance(*sums)
-        active = [fit for fit in active if not has_levelled_off(fit.objectives, tolerance)]
-        if not active:
-            break
-    return [fit.best for fit in fits]
-
-
-def linear_svm_fit(
-    points: DataFrame, width: int, c: float = 1.0, max_iter: int = 300, tolerance: float = 1e-4
-) -> np.ndarray:
+def linear_svm_fit(points: DataFrame, width: int, c: float = 1.0) -> np.ndarray:
     """The bias and the weights of a linear machine."""
     with labelled_blocks(points) as blocks:
-        return _fit_hinge(blocks, np.asarray, width, [c], max_iter, tolerance)[0]
+        return fit_hinge(blocks, np.asarray, width, [c])[0]
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
@@ -150,16 +83,11 @@ class KernelMachine:
 
 
 def _fit_machines(
-    blocks: Blocks,
-    landmarks: np.ndarray,
-    sigma: float,
-    costs: Sequence[float],
-    max_iter: int = 100,
-    tolerance: float = 1e-3,
+    blocks: Blocks, landmarks: np.ndarray, sigma: float, costs: Sequence[float]
 ) -> list[KernelMachine]:
     kernel_map = KernelMap.from_landmarks(landmarks, sigma)
     projection = kernel_map.projection
-    thetas = _fit_hinge(blocks, kernel_map, projection.shape[1], costs, max_iter, tolerance)
+    thetas = fit_hinge(blocks, kernel_map, projection.shape[1], costs)
     return [KernelMachine(landmarks, projection @ theta[1:], theta[0], sigma) for theta in thetas]
 
 

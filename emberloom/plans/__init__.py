@@ -6,16 +6,29 @@ constant beside a plan states the same result in DuckDB SQL; the tests hold the
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Iterator
 
+SUBJECTS = (
+    "documents",
+    "links",
+    "cells",
+    "mail",
+    "regression",
+    "flow",
+    "classification",
+    "margins",
+    "digits",
+    "clustering",
+    "pictures",
+    "readings",
+    "films",
+)
+
 
 def all_plans() -> Iterator[Callable]:
-    """Every public function of this package that needs only ``spark`` and ``data_dir``."""
-    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, member in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            parameters = inspect.signature(member).parameters.values()
-            required = [each.name for each in parameters if each.default is each.empty]
-            own = member.__module__ == found.name and not name.startswith("_")
-            if own and required == ["spark", "data_dir"]:
+    """The public functions of every subject's module."""
+    for subject in SUBJECTS:
+        module = importlib.import_module(f"{__name__}.{subject}")
+        for name, member in inspect.getmembers(module, inspect.isfunction):
+            if member.__module__ == module.__name__ and not name.startswith("_"):
                 yield member

@@ -28,7 +28,7 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZED_MAIL_SQL = r"""
-    SELECT message_id, lower(body)
+    SELECT message_id, lower(replace(body, 'İ', 'i' || chr(775)))
         .regexp_replace('<[^<>]+>', ' ', 'g')
         .regexp_replace('[0-9]+', 'number', 'g')
         .regexp_replace('https?://[^[:space:]]*', 'httpaddr', 'g')

@@ -60,7 +60,7 @@ DETECTORS_SQL = f"""
 """
 
 
-def machine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of gauges and servers that are complete and finite."""
     return sample_points(spark, data_dir, **WIDTHS)
 
@@ -79,13 +79,13 @@ GAUSSIAN_FIT_SQL = f"WITH {_GAUSSIANS_SQL} SELECT * FROM gaussians"
 
 def gaussian_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean and population variance of every metric from the training readings."""
-    train = machine_readings(spark, data_dir).where(in_split("train"))
+    train = _readings(spark, data_dir).where(in_split("train"))
     return feature_statistics(train, ["dataset"]).drop("std")
 
 
 def gaussian_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading its log density with independent metrics and with their covariance."""
-    readings = machine_readings(spark, data_dir)
+    readings = _readings(spark, data_dir)
     full = fit_correlated(readings.where(in_split("train")), max(WIDTHS.values()))
     diagonal = {dataset: model.uncorrelated() for dataset, model in full.items()}
     return readings.select(
@@ -101,7 +101,7 @@ BEST_THRESHOLDS_SQL = f"WITH {DETECTORS_SQL} SELECT dataset, epsilon, f1, tp, fp
 
 def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the density below which labelled faults are best told from normal readings."""
-    return _fit_detectors(machine_readings(spark, data_dir)).drop("means", "variances")
+    return _fit_detectors(_readings(spark, data_dir)).drop("means", "variances")
 
 
 ANOMALY_DETECTORS_SQL = f"""
@@ -117,7 +117,7 @@ ANOMALY_DETECTORS_SQL = f"""
 def anomaly_detectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit, tune and store each data set's detector, the model that streaming alerts start from."""
     with start_run(spark, output) as run:
-        return _store_detectors(run, data_dir, machine_readings(spark, data_dir))
+        return _store_detectors(run, data_dir, _readings(spark, data_dir))
 
 
 TRAINING_OUTLIERS_SQL = f"""
@@ -129,7 +129,7 @@ TRAINING_OUTLIERS_SQL = f"""
 
 def detect_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit, tune and write the detectors, and list the training readings that they find unlikely."""
-    readings = machine_readings(spark, data_dir)
+    readings = _readings(spark, data_dir)
     with start_run(spark, output) as run:
         detectors = _store_detectors(run, data_dir, readings)
         found = find_anomalies(readings.where(in_split("train")), detectors)

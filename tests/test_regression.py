@@ -58,9 +58,10 @@ def test_house_prices_by_both_methods(spark, data_dir):
     features, targets = _csv(data_dir, "houses", 3)
     theta, costs = _descend(_scale(features, features), targets, 0.6, 50)
     exact, house = _ridge(features, targets, 0), np.array([1650, 3])
-    descent, solved = rows(regression.house_price_regression(spark, data_dir))
-    assert descent == pytest.approx(("descent", *theta, costs[-1], theta @ [1, *_scale(house, features)]), 1e-9)
-    assert solved == pytest.approx(("least_squares", *exact, _cost(features, targets, exact), exact @ [1, *house]), 1e-9)
+    found = {method: rest for method, *rest in rows(regression.house_price_regression(spark, data_dir))}
+    descent = [*theta, costs[-1], theta @ [1, *_scale(house, features)]]
+    solved = [*exact, _cost(features, targets, exact), exact @ [1, *house]]
+    assert found == {"descent": pytest.approx(descent, 1e-9), "least_squares": pytest.approx(solved, 1e-9)}
 
 
 def test_learning_rate_histories(spark, data_dir):
