@@ -72,3 +72,15 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         gaps = coordinates - centre_coordinates[:, None]
         distances += np.square(gaps, out=gaps)
     return distances.T
+
+
+def cluster_sums(centroids: np.ndarray, points: np.ndarray, weights: np.ndarray) -> tuple:
+    """For each centroid, the weight and the weighted sum of the points that are nearest to it."""
+    nearest, count = squared_distances(points, centroids).argmin(axis=1), len(centroids)
+    sums = [np.bincount(nearest, coordinates * weights, count) for coordinates in points.T]
+    return np.bincount(nearest, weights, count), np.column_stack(sums)
+
+
+def moved_centroids(centroids: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The means that :func:`cluster_sums` implies; a centroid without points stays."""
+    return np.divide(sums, weights[:, None], out=centroids.astype(float), where=weights[:, None] > 0)

@@ -34,15 +34,24 @@ MAIL_PLACEHOLDERS = (
 )
 
 
-def _class_members(characters: str) -> str:
-    """Spell characters by code point so that none has a meaning inside a regex class."""
-    return "".join(f"\\x{{{ord(character):x}}}" for character in sorted(set(characters)))
+def one_of(characters: str) -> str:
+    """A regex class of exactly these characters.
+
+    Spelling each by its code point takes away any special meaning. It also lets Java test the class
+    with one table lookup, which is many times faster than a class that mixes in ranges.
+    """
+    members = "".join(f"\\x{{{ord(character):x}}}" for character in sorted(set(characters)))
+    return f"[{members}]"
+
+
+def none_of(characters: str) -> str:
+    """A regex class of all other characters."""
+    return f"[^{one_of(characters)[1:]}"
 
 
 def tokens(text: Column | str, delimiters: str) -> Column:
     """The maximal runs of characters that are neither delimiters nor line breaks."""
-    members = _class_members(delimiters + "\r\n")
-    return F.regexp_extract_all(text, F.lit(f"[^{members}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(none_of(delimiters + "\r\n") + "+"), 0)
 
 
 def prose_words(text: Column, keep_empty: bool = False) -> Column:
@@ -53,8 +62,7 @@ def prose_words(text: Column, keep_empty: bool = False) -> Column:
     words = tokens(text, PROSE_DELIMITERS)
     if not keep_empty:
         return words
-    members = _class_members(PROSE_DELIMITERS)
-    starts_empty = text.rlike(rf"\A(?:\z|[{members}]++[^{members}])")
+    starts_empty = text.rlike(rf"\A(?:\z|{one_of(PROSE_DELIMITERS)}++{none_of(PROSE_DELIMITERS)})")
     return F.when(starts_empty, F.array_prepend(words, "")).otherwise(words)
 
 
@@ -68,5 +76,6 @@ def normalize_text(text: Column | str) -> Column:
 
 def clean_tokens(text: Column | str) -> Column:
     """The words of a message, reduced to their ASCII letters and digits."""
-    noise = f"[^A-Za-z0-9{_class_members(MAIL_DELIMITERS)}]+"
-    return F.regexp_extract_all(F.regexp_replace(text, noise, ""), F.lit("[A-Za-z0-9]+"), 0)
+    kept = string.ascii_letters + string.digits
+    cleaned = F.regexp_replace(text, none_of(kept + MAIL_DELIMITERS) + "+", "")
+    return tokens(cleaned, MAIL_DELIMITERS)

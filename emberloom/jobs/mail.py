@@ -4,14 +4,13 @@ Messages are rows ``(message_id, split, is_spam, body)``. A vocabulary is a file
 ``id<TAB>stem`` lines.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.jobs.arguments import Table
 from emberloom.operators.metrics import accuracy
 from emberloom.operators.term_models import term_svm_fit, term_svm_predict
-from emberloom.operators.terms import term_features, top_terms, vocabulary_size
+from emberloom.operators.terms import Vocabulary, top_terms
 from emberloom.sources.parameters import parameter_table
 from emberloom.sources.runs import start_run
 from emberloom.sources.text import read_dictionary, read_documents
@@ -32,9 +31,9 @@ def load_mail_folder(spark: SparkSession, folder: str, output: str) -> DataFrame
 def encode_messages(messages: Table, vocabulary: str, output: str | None) -> DataFrame:
     """Write every message as its sequence of term ids and as the set of them."""
     spark = messages.sparkSession
-    terms = read_dictionary(spark, vocabulary)
+    terms = Vocabulary(read_dictionary(spark, vocabulary))
     with start_run(spark, output) as run:
-        encoded = term_features(messages.select("message_id", "body"), "body", terms)
+        encoded = terms.encode(messages.select("message_id", "body"), "body")
         return run.write_table("features", encoded)
 
 
@@ -44,10 +43,6 @@ def training_messages(messages: DataFrame) -> DataFrame:
     return messages.where(labelled).withColumnRenamed("is_spam", "target")
 
 
-def _spam_terms(vocabulary: DataFrame, theta: np.ndarray) -> dict[str, float]:
-    return {term.stem: term.weight for term in top_terms(vocabulary, theta).collect()}
-
-
 def train_spam_filter(
     messages: Table, vocabulary: str, output: str | None, c: float = 0.1
 ) -> DataFrame:
@@ -56,17 +51,16 @@ def train_spam_filter(
     Writes the model and the verdicts, and reports accuracy and the terms that most suggest spam.
     """
     spark = messages.sparkSession
-    terms = read_dictionary(spark, vocabulary)
+    terms = Vocabulary(read_dictionary(spark, vocabulary))
     with start_run(spark, output) as run:
-        size = vocabulary_size(terms)
-        encoded = term_features(messages.select("message_id", "split", "is_spam", "body"), "body", terms)
+        encoded = terms.encode(messages.select("message_id", "split", "is_spam", "body"), "body")
         encoded = run.write_table("features", encoded.drop("term_sequence"))
-        theta = term_svm_fit(training_messages(encoded), size, c)
+        theta = term_svm_fit(training_messages(encoded), terms.size, c)
         run.write_table("model", parameter_table(spark, {SPAM_MODEL: theta}))
         counted = encoded.withColumn("term_count", F.size("term_ids"))
         verdicts = run.write_table("verdicts", term_svm_predict(counted, theta))
         judged = verdicts.where(F.col("split").isin("train", "test") & F.col("is_spam").isin(0, 1))
         for split in accuracy(judged, "is_spam", ["split"]).collect():
             run.report(**{f"{split.split}_accuracy_pct": split.accuracy_pct})
-        run.report(spam_terms=_spam_terms(terms, theta))
+        run.report(spam_terms=dict(top_terms(terms, theta).select("stem", "weight").collect()))
     return verdicts.select("message_id", "term_count", "margin", "prediction")

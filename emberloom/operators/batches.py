@@ -1,6 +1,7 @@
 """Vectorized work on Arrow batches, for the matrix algebra that column expressions lack."""
 
 import functools
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -15,16 +16,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberloom.functions.matrices import to_column, to_matrix
+from emberloom.session import checkpoint
 
 MAX_FAN_IN = 256
 _MERGED_VALUES = 2**24
+_BLOCK_ROWS = 1024
+_BLOCK_VALUES = 2**17
 _SUMMARY_SCHEMA = "part int, summary binary"
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores; larger scans stay put."""
+def spread(frame: DataFrame, waves: int = 1) -> DataFrame:
+    """Share a scan evenly among all cores if it has fewer than ``waves`` splits for each.
+
+    Larger scans stay where they are. Ask for several waves when the work far outweighs a shuffle:
+    after a filter, a few splits may hold all the rows.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+    if not waves or frame.isStreaming or frame.rdd.getNumPartitions() >= waves * cores:
         return frame
     return frame.repartition(cores)
 
@@ -141,16 +149,19 @@ class Blocks:
     """A table packed into blocks of NumPy arrays and cached for the passes of a training loop.
 
     The cache keeps its lineage, so blocks that vanish with an executor are packed again. Use it in
-    a ``with`` statement to release the cache.
+    a ``with`` statement to release the cache. The blocks are :func:`spread`; pass ``waves=0`` for
+    a table that a shuffle has already spread.
     """
 
-    def __init__(self, frame: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[tuple]]) -> None:
+    def __init__(
+        self, frame: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[tuple]], waves: int = 4
+    ) -> None:
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 for block in pack(batch):
                     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        self._blocks = frame.mapInArrow(pack_batches, "block binary").persist()
+        self._blocks = spread(frame.mapInArrow(pack_batches, "block binary"), waves).persist()
         self._partitions = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:
@@ -159,30 +170,46 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def total(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
-        """Add the numbers or arrays ``measure(*block)`` of all blocks to ``start``, in one pass."""
+    def to_rows(self, unpack: Callable[..., Iterable[np.ndarray]], schema: str) -> DataFrame:
+        """A table of the columns ``unpack(*block)``, checkpointed so that it outlives the cache."""
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+
+        def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpickled(batches, "block"):
+                yield pa.record_batch(list(map(to_column, unpack(*block))), schema=fields)
 
-        def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return (measure(*block) for block in _unpickled(batches, "block"))
+        return checkpoint(self._blocks.mapInArrow(unpack_batches, schema))
+
+    def total_by_task(
+        self, measure: Callable[[Iterator[tuple]], Iterable[tuple]], *start: float | np.ndarray
+    ) -> tuple:
+        """Add to ``start`` all tuples that ``measure`` yields from the blocks of each task."""
 
         def add(left: tuple, right: tuple) -> tuple:
             return tuple(one + other for one, other in zip(left, right, strict=True))
 
-        partials = _partition_summaries(self._blocks, measures, add)
+        partials = _partition_summaries(
+            self._blocks, lambda batches: measure(_unpickled(batches, "block")), add
+        )
         found = _merge_tree(partials, self._partitions, _fan_in(sum(map(np.size, start))), add)
         return add(start, found) if found else start
 
+    def total(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
+        """Add the numbers or arrays ``measure(*block)`` of all blocks to ``start``, in one pass."""
+        return self.total_by_task(functools.partial(itertools.starmap, measure), *start)
+
     def mean(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
         """:meth:`total`, divided by the number of rows if there are any."""
         rows, *totals = self.total(lambda *block: (len(block[0]), *measure(*block)), 0, *start)
         return tuple(total / max(rows, 1) for total in totals)
 
 
-def labelled_blocks(points: DataFrame, rows: int = 2048) -> Blocks:
+def labelled_blocks(points: DataFrame) -> Blocks:
     """Blocks ``(features, targets)``, short enough for their intermediate results to stay small."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[tuple]:
         features, targets = to_matrix(batch["features"]), batch["target"].to_numpy()
+        rows = min(_BLOCK_ROWS, math.ceil(_BLOCK_VALUES / features.shape[1]))
         for start in range(0, len(targets), rows):
             yield features[start : start + rows], targets[start : start + rows]
 

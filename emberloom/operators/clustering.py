@@ -1,14 +1,16 @@
 """k-means on the vector column ``features``. Clusters count from 1 and the lowest wins a tie."""
 
+import functools
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberloom.functions.matrices import squared_distances
+from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances
 from emberloom.functions.vectors import constant, elementwise, nearest_point
-from emberloom.operators.batches import map_features
+from emberloom.operators.batches import labelled_blocks, map_features, spread
 from emberloom.operators.matching import CLOSENESS, best_matches
 
 _UNROLLED_VALUES = 96
@@ -46,23 +48,20 @@ def kmeans_from(
     A centroid without points stays where it is. MLlib's k-means cannot start from given centroids.
     """
     history = [np.array(centroids, dtype=float)]
-    cached = points.select(["features", weight] if weight else ["features"]).persist()
-    try:
-        while len(history) <= iterations:
-            moved = history[-1].copy()
-            if len(history) == 1 or not np.array_equal(moved, history[-2]):
-                means = update_centroids(assign_clusters(cached, moved), moved.shape[1], weight)
-                for cluster, centroid in means.collect():
-                    moved[cluster - 1] = centroid
-            history.append(moved)
-    finally:
-        cached.unpersist()
+    with labelled_blocks(points.withColumn("target", F.col(weight) if weight else F.lit(1))) as blocks:
+        for _ in range(iterations):
+            current = history[-1]
+            if len(history) == 1 or not np.array_equal(current, history[-2]):
+                zeros = np.zeros(len(current)), np.zeros(current.shape)
+                sums = blocks.total(functools.partial(cluster_sums, current), *zeros)
+                current = moved_centroids(current, *sums)
+            history.append(current)
     return history[1:]
 
 
 def kmeans(points: DataFrame, width: int, k: int, max_iter: int = 100, seed: int = 0) -> np.ndarray:
     """Up to ``k`` centroids that MLlib finds from a random start; the origin if there are no rows."""
-    vectors = points.select(array_to_vector("features").alias("features")).persist()
+    vectors = spread(points.select(array_to_vector("features").alias("features"))).persist()
     try:
         if vectors.isEmpty():
             return np.zeros((1, width))

@@ -6,7 +6,8 @@ which is a different model.
 
 import logging
 from collections.abc import Iterator
-from contextlib import closing
+from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix
-from emberloom.functions.vectors import dot, elementwise
+from emberloom.functions.vectors import elementwise, linear_map
 from emberloom.operators.batches import Blocks, derive_columns
 from emberloom.operators.joins import lookup
 from emberloom.operators.minimize import has_levelled_off
-from emberloom.operators.ratings import center_ratings, film_means
+from emberloom.operators.ratings import center_ratings
 from emberloom.session import broadcast_limit, checkpoint, checkpoint_measuring
-from emberloom.sources.tables import table_of_columns
+from emberloom.sources.tables import small_table, table_of_columns
 
 logger = logging.getLogger(__name__)
 
-_BLOCK_RATINGS = 2**16
+_BLOCK_RATINGS = 2**13
 _PATIENCE = 2
+_FADED = 1e-14
+_FACTORS = "factors array<double>"
 
 
 class FactorModel(NamedTuple):
@@ -79,73 +82,119 @@ def _random_factors(key: str, rank: int, seed: int) -> Column:
     return elementwise(f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})", rank)
 
 
-def _packed_equations(
-    vectors: np.ndarray, picks: np.ndarray, ratings: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """The normal equations of each run of ratings, whose partners are ``vectors[picks]``."""
-    partners = np.ascontiguousarray(vectors[picks].T)
-    products = (partners[i] * partners[i:] for i in range(len(partners)))
-    sums = [np.add.reduceat(terms, starts, axis=1) for terms in products]
-    return np.vstack([*sums, np.add.reduceat(partners * ratings, starts, axis=1)]).T
+def _balancing(user_gram: np.ndarray, film_gram: np.ndarray) -> np.ndarray:
+    """The map of film factors that keeps all predictions possible at the least penalty.
 
+    Plain alternation needs many passes to shift size from one side to the other.
+    """
+    spreads, axes = np.linalg.eigh(user_gram)
+    root = axes * np.sqrt(np.maximum(spreads, 0))
+    strengths, turn = np.linalg.eigh(root.T @ film_gram @ root)
+    alive = strengths > strengths[-1] * _FADED
+    return root @ turn * np.power(strengths, -0.25, out=np.zeros(len(alive)), where=alive)
+
+
+@dataclass
+class _Progress:
+    """The cost after every iteration, and whether to go on."""
+
+    cost_of_zeros: float
+    max_iter: int
+    tolerance: float
+    costs: list[float] = field(default_factory=list)
+
+    def finished_after(self, user_penalty: float, film_gains: float) -> bool:
+        self.costs.append(float(self.cost_of_zeros + user_penalty - film_gains))
+        logger.info("iteration %d: cost %.6g", len(self.costs), self.costs[-1])
+        exhausted = len(self.costs) >= self.max_iter
+        return exhausted or has_levelled_off(self.costs, self.tolerance, _PATIENCE)
+
+
+class _Runs(NamedTuple):
+    """Ratings in consecutive runs, one run for each user or for each film."""
+
+    partners: np.ndarray
+    ratings: np.ndarray
+    starts: np.ndarray
+
+    def equations(self, partner_factors: np.ndarray) -> np.ndarray:
+        """The packed normal equations of each run."""
+        factors = np.ascontiguousarray(partner_factors[self.partners].T)
+        products = [factors[i] * factors[i:] for i in range(len(factors))] + [factors * self.ratings]
+        return np.vstack([np.add.reduceat(terms, self.starts, axis=1) for terms in products]).T
+
+
+def _pack_users(film_ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Blocks of whole users: their ids and runs, and the positions and runs of their films."""
+    ends = np.cumsum(batch["rated"].value_lengths().to_numpy())
+    _, firsts, counts = np.unique(ends // _BLOCK_RATINGS, return_index=True, return_counts=True)
+    for block in map(batch.slice, firsts, counts):
+        ids, values = (column.to_numpy() for column in block["rated"].flatten().flatten())
+        users = block["rated"].value_parent_indices().to_numpy().astype(np.int32)
+        films = np.searchsorted(film_ids, ids).astype(np.int32)
+        order = np.argsort(films, kind="stable")
+        seen, film_starts = np.unique(films[order], return_index=True)
+        by_user = films, values, np.unique(users, return_index=True)[1]
+        yield block["user_id"].to_numpy(), by_user, seen, (users[order], values[order], film_starts)
 
-def _alternate_in_place(
-    ratings: DataFrame, films: DataFrame, rank: int, lam: float
-) -> Iterator[tuple[DataFrame, float]]:
-    """Iterations for a catalogue whose equations fit a broadcast: one pass each, and no shuffle.
+
+def _solve_users(traits: np.ndarray, lam: float, ids: np.ndarray, by_user: tuple, *_: object) -> tuple:
+    return ids, _solve_packed(_Runs(*by_user).equations(traits), traits.shape[1], lam)[0]
+
+
+def _film_equations(traits: np.ndarray, lam: float, blocks: Iterator[tuple]) -> Iterator[tuple]:
+    """Solve a task's users; yields their Gram matrix and what they add to each film's problem."""
+    films, rank = traits.shape
+    user_gram, equations = np.zeros((rank, rank)), np.zeros((films, _equation_size(rank)))
+    for ids, by_user, seen, by_film in blocks:
+        _, tastes = _solve_users(traits, lam, ids, by_user)
+        user_gram += tastes.T @ tastes
+        equations[seen] += _Runs(*by_film).equations(tastes)
+    yield user_gram, equations
+
+
+def _train_in_place(
+    ratings: DataFrame, films: DataFrame, rank: int, lam: float, progress: _Progress
+) -> tuple[DataFrame, DataFrame]:
+    """For a catalogue whose equations fit a broadcast: one pass per iteration, and no shuffle.
 
     Ratings are grouped by user once; a user has at most one per film, so the groups are bounded by
     the checked catalogue. A task solves its users and at once adds them to the films' equations.
     """
-    spark = ratings.sparkSession
-    catalogue = films.toArrow().sort_by("film_id").combine_chunks().to_batches()[0]
-    film_ids, traits = catalogue["film_id"].to_numpy(), to_matrix(catalogue["factors"])
-    shape = (len(film_ids), _equation_size(rank))
-
-    def pack(batch: pa.RecordBatch) -> Iterator[tuple]:
-        ends = np.cumsum(batch["rated"].value_lengths().to_numpy())
-        _, firsts, counts = np.unique(ends // _BLOCK_RATINGS, return_index=True, return_counts=True)
-        for rated in map(batch["rated"].slice, firsts, counts):
-            ids, values = (column.to_numpy() for column in rated.flatten().flatten())
-            users, picks = rated.value_parent_indices().to_numpy(), np.searchsorted(film_ids, ids)
-            by_film = np.argsort(picks, kind="stable")
-            seen, film_starts = np.unique(picks[by_film], return_index=True)
-            user_starts = np.unique(users, return_index=True)[1]
-            by_user = picks.astype(np.int32), values, user_starts
-            yield by_user, (users[by_film].astype(np.int32), values[by_film], film_starts), seen
-
+    spark, catalogue = ratings.sparkSession, films.toArrow().sort_by("film_id")
+    film_ids = catalogue["film_id"].to_numpy()
+    traits = to_matrix(catalogue["factors"].combine_chunks())
+    zeros = np.zeros((rank, rank)), np.zeros((len(film_ids), _equation_size(rank)))
     # A fixed number of partitions keeps adaptive execution from merging this compute-bound stage.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = ratings.repartition(partitions, "user_id").groupBy("user_id")
     lists = grouped.agg(F.collect_list(F.struct("film_id", "centred")).alias("rated"))
-    with Blocks(lists.select("rated"), pack) as blocks:
-        while True:
-
-            def measure(by_user: tuple, by_film: tuple, seen: np.ndarray, traits=traits) -> tuple:
-                tastes, _ = _solve_packed(_packed_equations(traits, *by_user), rank, lam)
-                equations = np.zeros(shape)
-                equations[seen] = _packed_equations(tastes, *by_film)
-                return np.square(tastes).sum(), equations
-
-            user_squares, equations = blocks.total(measure, 0.0, np.zeros(shape))
+    with Blocks(lists, partial(_pack_users, film_ids), waves=0) as blocks:
+        finished = False
+        while not finished:
+            user_gram, equations = blocks.total_by_task(partial(_film_equations, traits, lam), *zeros)
             traits, gains = _solve_packed(equations, rank, lam)
-            table = table_of_columns(spark, "film_id bigint, factors array<double>", film_ids, traits)
-            yield table, lam / 2 * user_squares - gains.sum()
-
-
-def _alternate_by_joins(
-    ratings: DataFrame, films: DataFrame, rank: int, lam: float
-) -> Iterator[tuple[DataFrame, float]]:
-    """Iterations for a catalogue of any size; both sides stay tables."""
-    while True:
-        users, user_side = checkpoint_measuring(
-            best_factors(ratings, "user_id", films, "film_id", rank, lam),
-            squares=F.sum(dot("factors", "factors", rank)),
-        )
-        films, film_side = checkpoint_measuring(
-            best_factors(ratings, "film_id", users, "user_id", rank, lam), gain=F.sum("gain")
-        )
-        yield films, lam / 2 * user_side["squares"] - film_side["gain"]
+            traits = traits @ _balancing(user_gram, traits.T @ traits)
+            finished = progress.finished_after(lam / 2 * np.trace(user_gram), gains.sum())
+        users = blocks.to_rows(partial(_solve_users, traits, lam), f"user_id bigint, {_FACTORS}")
+    return users, table_of_columns(spark, f"film_id bigint, {_FACTORS}", film_ids, traits)
+
+
+def _train_by_joins(
+    ratings: DataFrame, films: DataFrame, rank: int, lam: float, progress: _Progress
+) -> tuple[DataFrame, DataFrame]:
+    """For a catalogue of any size: both sides stay tables."""
+    gram = F.array(*(elementwise(f"sum(factors[{i}] * factors[{{0}}])", rank) for i in range(rank)))
+    finished = False
+    while not finished:
+        users = best_factors(ratings, "user_id", films, "film_id", rank, lam)
+        users, of_users = checkpoint_measuring(users, gram=gram)
+        films = best_factors(ratings, "film_id", users, "user_id", rank, lam)
+        films, of_films = checkpoint_measuring(films, gram=gram, gains=F.sum("gain"))
+        balancing = _balancing(np.array(of_users["gram"]), np.array(of_films["gram"]))
+        films = films.select("film_id", linear_map("factors", balancing.T).alias("factors"))
+        finished = progress.finished_after(lam / 2 * np.trace(of_users["gram"]), of_films["gains"])
+    return best_factors(ratings, "user_id", films, "film_id", rank, lam).drop("gain"), films
 
 
 def _equation_size(rank: int) -> int:
@@ -164,21 +213,20 @@ def factorize(
 
     ``ratings`` has at most one row for each user and film.
     """
-    if lam <= 0 or max_iter < 1:
-        raise ValueError("Factorization needs a positive penalty and at least one iteration.")
-    ratings = checkpoint(ratings.select("user_id", "film_id", "rating"))
-    means, catalogue = checkpoint_measuring(film_means(ratings).drop("n"), films=F.count("*"))
-    centred = center_ratings(ratings, means).select("user_id", "film_id", "centred")
+    if lam <= 0:
+        raise ValueError("Factorization needs a positive penalty.")
+    spark, ratings = ratings.sparkSession, checkpoint(ratings.select("user_id", "film_id", "rating"))
+    by_film = ratings.groupBy("film_id").agg(
+        F.avg("rating").alias("film_mean"), (F.var_pop("rating") * F.count("*")).alias("squares")
+    )
+    means, catalogue = checkpoint_measuring(by_film, films=F.count("*"), squares=F.sum("squares"))
+    means = means.drop("squares")
     films = means.select("film_id", _random_factors("film_id", rank, seed).alias("factors"))
-    costs = []
+    users = small_table(spark, f"user_id bigint, {_FACTORS}")
+    progress = _Progress((catalogue["squares"] or 0) / 2, max_iter, tolerance)
     if catalogue["films"]:
-        cost_of_zeros = centred.agg(F.sum(F.pow("centred", 2)) / 2).first()[0]
-        small = catalogue["films"] * _equation_size(rank) * 8 <= broadcast_limit(ratings.sparkSession)
-        alternate = _alternate_in_place if small else _alternate_by_joins
-        with closing(alternate(centred, films, rank, lam)) as iterations:
-            while len(costs) < max_iter and not has_levelled_off(costs, tolerance, _PATIENCE):
-                films, change = next(iterations)
-                costs.append(float(cost_of_zeros + change))
-                logger.info("iteration %d: cost %.6g", len(costs), costs[-1])
-    users = best_factors(centred, "user_id", films, "film_id", rank, lam).drop("gain")
-    return FactorModel(users, means.join(films.drop("gain"), "film_id"), costs)
+        centred = center_ratings(ratings, means).select("user_id", "film_id", "centred")
+        small = catalogue["films"] * _equation_size(rank) * 8 <= broadcast_limit(spark)
+        train = _train_in_place if small else _train_by_joins
+        users, films = train(centred, films, rank, lam, progress)
+    return FactorModel(users, means.join(films, "film_id"), progress.costs)

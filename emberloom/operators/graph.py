@@ -4,30 +4,62 @@ The vertices are the pages and the targets of the links; either table may repeat
 """
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberloom.functions.matrices import to_lists
 from emberloom.operators.joins import lookup
 from emberloom.operators.links import in_degree
 from emberloom.session import checkpoint, checkpoint_measuring
+from emberloom.sources.tables import small_table
 
 CHUNK_LINKS = 2_000_000
 
+# A frontier is thin when this many times more pages have been reached.
+_THIN = 10
+_FAR = 2**31 - 1
+_WAVE_SCHEMA = "page_id bigint, distance int, improved boolean"
+
 
 class NotSettledError(RuntimeError):
     """An iteration reached its step limit while its result was still changing."""
 
 
-def _chunk_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
-    chunk = pa.Table.from_batches(batches)
+def _map_chunks(
+    links: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str, chunk_links: int
+) -> DataFrame:
+    """Apply ``solve`` to consecutive chunks of each partition, whose size bounds a task's memory."""
+
+    def solve_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += len(batch)
+            if size >= chunk_links:
+                yield solve(pa.Table.from_batches(chunk))
+                chunk, size = [], 0
+        if size:
+            yield solve(pa.Table.from_batches(chunk))
+
+    return links.mapInArrow(solve_chunks, schema)
+
+
+def _numbered(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's vertices in ascending order, and the positions of each link's ends among them."""
     ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
     vertices, positions = np.unique(ends, return_inverse=True)
-    left, right = positions.reshape(2, -1)
+    return vertices, *positions.reshape(2, -1)
+
+
+def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
+    """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
+    vertices, left, right = _numbered(chunk)
     parent = np.arange(len(vertices))
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
@@ -41,19 +73,8 @@ def _chunk_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
     """Rows ``(page_id, root, label)``: a vertex's roots in all chunks and the smallest of them."""
-
-    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += len(batch)
-            if size >= chunk_links:
-                yield _chunk_roots(chunk)
-                chunk, size = [], 0
-        if size:
-            yield _chunk_roots(chunk)
-
-    stars = links.mapInArrow(roots, "page_id bigint, root bigint").repartition("page_id").distinct()
+    stars = _map_chunks(links, _chunk_roots, "page_id bigint, root bigint", chunk_links)
+    stars = stars.repartition("page_id").distinct()
     return stars.withColumn("label", F.min("root").over(Window.partitionBy("page_id")))
 
 
@@ -117,39 +138,99 @@ def component_summary(components: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _chunk_distances(chunk: pa.Table) -> pa.RecordBatch:
+    """Follow a chunk's links as far as they lead from the sources that have a ``distance``."""
+    vertices, sources, targets = _numbered(chunk)
+    fans = np.bincount(sources, minlength=len(vertices))
+    neighbours = to_lists(targets[np.argsort(sources)], fans)
+    distances = np.full(len(vertices), _FAR, dtype=np.int32)
+    distances[sources] = chunk["distance"].fill_null(_FAR).to_numpy()
+    closer = np.flatnonzero(distances < _FAR)
+    while len(closer):
+        offered = neighbours.take(closer).flatten().to_numpy()
+        before = distances[offered]
+        np.minimum.at(distances, offered, np.repeat(distances[closer] + 1, fans[closer]))
+        closer = np.unique(offered[distances[offered] < before])
+    reached = distances < _FAR
+    return pa.record_batch({"page_id": vertices[reached], "distance": distances[reached]})
+
+
+class _Wave(NamedTuple):
+    """The best ``(page_id, distance)`` so far, and whether the last step ``improved`` it."""
+
+    pages: DataFrame
+    reached: int
+    improved: int
+    nearest: int | None
+
+    @classmethod
+    def merging(cls, known: DataFrame, offers: DataFrame) -> Self:
+        """Keep the least distance of every page."""
+        known = known.select("page_id", "distance", F.col("distance").alias("before"))
+        least = known.unionByName(offers, allowMissingColumns=True).groupBy("page_id").agg(
+            F.min("distance").alias("distance"),
+            (~F.min("distance").eqNullSafe(F.min("before"))).alias("improved"),
+        )
+        pages, measured = checkpoint_measuring(
+            least,
+            reached=F.count("*"),
+            improved=F.count_if("improved"),
+            nearest=F.min(F.when(F.col("improved"), F.col("distance"))),
+        )
+        return cls(pages, **measured)
+
+    def mark(self, links: DataFrame, how: str) -> DataFrame:
+        """Join links to the ``distance`` of their source, if it has just improved."""
+        frontier = self.pages.where("improved").selectExpr("page_id AS src", "distance")
+        return lookup(links, frontier, "src", how, self.improved)
+
+
+def _open_links(links: DataFrame, wave: _Wave, chunk_links: int) -> DataFrame:
+    """Drop the links into pages whose distance is final, and put neighbouring ids side by side."""
+    final = wave.pages.where(F.col("distance") <= wave.nearest).selectExpr("page_id AS dst")
+    remaining = lookup(links, final, "dst", "left_anti", wave.reached).distinct()
+    remaining, measured = checkpoint_measuring(remaining, links=F.count("*"))
+    return checkpoint(remaining.repartitionByRange(measured["links"] // chunk_links + 1, "src", "dst"))
+
+
 def shortest_paths(
-    pages: DataFrame, links: DataFrame, source: int, max_hops: int | None = None
+    pages: DataFrame,
+    links: DataFrame,
+    source: int,
+    max_steps: int | None = None,
+    chunk_links: int = CHUNK_LINKS,
 ) -> DataFrame:
     """Rows ``(page_id, distance)``: the fewest links from ``source``, or null if none lead there.
 
-    The search is breadth-first. Once a wave has passed, the links into all that it reached are
-    dropped, so that the long, thin tail of the search reads and rewrites little.
+    While the frontier is wide, each step is a join that advances it by one link. Link graphs end in
+    long, thin tails, though. Once the frontier is thin, the links into finished pages are dropped,
+    and each step follows the remaining ones as far as they lead within their chunk. The search ends
+    when no distance improves.
     """
-    open_links = links.where(F.col("src") != F.col("dst")).select("src", "dst")
-    open_links = checkpoint(open_links.distinct())
-    vertices = pages.select("page_id").union(links.select("dst"))
-    start = vertices.where(F.col("page_id") == source).limit(1).withColumn("distance", F.lit(0))
-    wave, counts = checkpoint_measuring(start, reached=F.count("*"), frontier=F.count("*"))
-    passed, settled, hop = [], 0, 0
-    while counts["frontier"]:
-        if max_hops is not None and hop > max_hops:
-            raise NotSettledError(f"Some pages lie more than {max_hops} links from page {source}.")
-        frontier = wave.where(F.col("distance") == hop)
-        if counts["reached"] > max(settled, 10 * counts["frontier"]):
-            reached = wave.select(F.col("page_id").alias("dst"))
-            open_links = lookup(open_links, reached, "dst", "left_anti", counts["reached"])
-            open_links = checkpoint(open_links)
-            passed.append(wave)
-            wave, settled = frontier, settled + counts["reached"]
-        hop += 1
-        sources = frontier.select(F.col("page_id").alias("src"))
-        followed = lookup(open_links, sources, "src", "left_semi", counts["frontier"])
-        offers = wave.union(followed.select("dst", F.lit(hop)))
-        wave, counts = checkpoint_measuring(
-            offers.groupBy("page_id").agg(F.min("distance").alias("distance")),
-            reached=F.count("*"),
-            frontier=F.count_if(F.col("distance") == hop),
-        )
+    vertices = pages.selectExpr("bigint(page_id)").union(links.select("dst"))
+    links = checkpoint(links.selectExpr("bigint(src)", "bigint(dst)").where("src <> dst"))
+    start = small_table(links.sparkSession, _WAVE_SCHEMA, [(source, 0, True)])
+    wave, passed, passed_pages = _Wave(start, reached=1, improved=1, nearest=0), [], 0
+    for step in itertools.count():
+        if not wave.improved:
+            break
+        if step == max_steps:
+            raise NotSettledError(f"Distances still shrink after {max_steps} steps.")
+        known = wave.pages
+        if passed_pages + wave.reached > _THIN * wave.improved:
+            if wave.reached > passed_pages:
+                links = _open_links(links, wave, chunk_links)
+                passed, passed_pages = [*passed, known], passed_pages + wave.reached
+                known = known.where(F.col("distance") >= wave.nearest)
+            marked = wave.mark(links, "left")
+            offers = _map_chunks(marked, _chunk_distances, "page_id bigint, distance int", chunk_links)
+        else:
+            offers = wave.mark(links, "inner").selectExpr("dst AS page_id", "distance + 1 AS distance")
+        wave = _Wave.merging(known, offers)
+    found = (part.drop("improved") for part in [*passed, wave.pages])
     unknown = vertices.withColumn("distance", F.lit(None).cast("int"))
-    found = functools.reduce(DataFrame.union, [*passed, wave], unknown)
-    return found.groupBy("page_id").agg(F.min("distance").alias("distance"))
+    everything = functools.reduce(DataFrame.union, found, unknown)
+    least = everything.groupBy("page_id").agg(
+        F.min("distance").alias("distance"), F.bool_or(F.isnull("distance")).alias("is_vertex")
+    )
+    return least.where("is_vertex").drop("is_vertex")

@@ -31,7 +31,7 @@ def has_levelled_off(
     """
     if len(costs) <= patience:
         return False
-    scale = min(costs[-1], plateau - costs[-1])
+    scale = min(abs(costs[-1]), plateau - costs[-1])
     return costs[-patience - 1] - costs[-1] <= patience * tolerance * scale
 
 

@@ -36,14 +36,14 @@ class Components:
 
 
 def pca_fit(
-    points: DataFrame, width: int, k: int, min_eigenvalue: float = 0.0
+    points: DataFrame, width: int, k: int, min_eigenvalue: float = 0.0, weight: str | None = None
 ) -> Components | None:
     """The first ``k`` components, or ``None`` without rows. Scaling and covariance share one pass.
 
     The covariance divides by the number of rows. A component's first notable loading is positive,
     and one with less variance than ``min_eigenvalue`` is all zeros.
     """
-    found = moments(points, width)
+    found = moments(points, width, weight)
     if found is None:
         return None
     factors = found.scaling.factors

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.functions.matrices import squared_distances, to_lists
+from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances, to_lists
 from emberloom.operators.batches import derive_columns
 
 CHANNELS = ("red", "green", "blue")
@@ -34,10 +34,7 @@ def explode_pixels(photos: DataFrame) -> DataFrame:
 def _learn_palette(pixels: np.ndarray, palette: np.ndarray, iterations: int) -> tuple:
     """Lloyd's algorithm within one photo; returns the palette, the codes and the squared error."""
     for _ in range(iterations):
-        codes = squared_distances(pixels, palette).argmin(axis=1)
-        sizes = np.bincount(codes, minlength=len(palette))[:, None]
-        sums = np.column_stack([np.bincount(codes, channel, len(palette)) for channel in pixels.T])
-        palette = np.where(sizes > 0, sums / np.maximum(sizes, 1), palette)
+        palette = moved_centroids(palette, *cluster_sums(palette, pixels, np.ones(len(pixels))))
     distances = squared_distances(pixels, palette)
     return palette.ravel(), distances.argmin(axis=1) + 1, distances.min(axis=1).sum()
 

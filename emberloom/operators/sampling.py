@@ -18,16 +18,29 @@ def _check_size(n: int) -> None:
         raise ValueError(f"A sample has 1 to {MAX_DRAWS:,} draws, not {n}.")
 
 
-def sample_rows(frame: DataFrame, key: Sequence[str], n: int, seed: int = 0) -> DataFrame:
-    """Draw ``n`` different rows, numbered by ``draw``: those whose unique key hashes lowest."""
+def sample_rows(
+    frame: DataFrame, key: Sequence[str], n: int, seed: int = 0, weight: str | None = None
+) -> DataFrame:
+    """Draw ``n`` different rows, numbered by ``draw``; a row's chance follows its ``weight``.
+
+    Every row gets an exponential waiting time from the hash of its unique key, and the earliest
+    are drawn (Efraimidis and Spirakis, 2006).
+    """
     _check_size(n)
-    drawn = top_rows(frame, n, F.xxhash64(F.lit(seed), *key), *key)
-    return drawn.withColumnRenamed("place", "draw")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) + 1) / 2.0**53
+    waiting = -F.ln(uniform) / (F.col(weight) if weight else 1)
+    return top_rows(frame, n, waiting, *key).withColumnRenamed("place", "draw")
 
 
-def sample_vectors(points: DataFrame, key: list[str], width: int, n: int, seed: int) -> np.ndarray:
-    """The ``features`` of up to ``n`` different random rows, as a matrix."""
-    drawn = sample_rows(points, key, n, seed).select("draw", "features").toArrow().sort_by("draw")
+def sample_vectors(
+    points: DataFrame, width: int, n: int, seed: int = 0, weight: str | None = None
+) -> np.ndarray:
+    """The ``features`` of random rows as a matrix, until ``n`` different vectors are drawn.
+
+    These are starting centroids or landmarks, for which a second copy of a vector is of no use.
+    """
+    copies = points.groupBy("features").agg(F.sum(weight or F.lit(1)).alias("copies"))
+    drawn = sample_rows(copies, ["features"], n, seed, "copies").toArrow().sort_by("draw")
     return np.array(drawn["features"].to_pylist(), dtype=float).reshape(-1, width)
 
 

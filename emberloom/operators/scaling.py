@@ -86,11 +86,12 @@ class Moments:
     @classmethod
     def of_batch(cls, batch: pa.RecordBatch) -> Self:
         """Summarize one batch. Measuring from its first row keeps constant features exact."""
-        rows = to_matrix(batch["features"])
+        rows, weights = to_matrix(batch["features"]), batch["_weight"].to_numpy()
         deviations = np.subtract(rows, rows[0], dtype=float)
-        shift = deviations.mean(axis=0)
+        shift = weights @ deviations / weights.sum()
         deviations -= shift
-        return cls(len(rows), rows[0] + shift, deviations.T @ deviations)
+        deviations *= np.sqrt(weights)[:, None]
+        return cls(int(weights.sum()), rows[0] + shift, deviations.T @ deviations)
 
     def __add__(self, other: Self) -> Self:
         """The pairwise update of Chan, Golub and LeVeque (1979)."""
@@ -111,12 +112,14 @@ class Moments:
         return Scaling(self.mean, np.sqrt(np.diag(self.scatter) / max(self.count - 1, 1)))
 
 
-def moments_by(points: DataFrame, width: int, by: str | None) -> dict[object, Moments]:
-    """The moments of a few groups of vectors up to ``width`` long, from one pass."""
-    columns = ["features", by] if by else ["features"]
-    return summarize(points.select(columns), Moments.of_batch, width**2, by)
+def moments_by(
+    points: DataFrame, width: int, by: str | None, weight: str | None = None
+) -> dict[object, Moments]:
+    """The moments of a few groups of vectors up to ``width`` long, each row ``weight`` times."""
+    columns = ["features", (F.col(weight) if weight else F.lit(1)).alias("_weight")]
+    return summarize(points.select(columns + [by] if by else columns), Moments.of_batch, width**2, by)
 
 
-def moments(points: DataFrame, width: int) -> Moments | None:
+def moments(points: DataFrame, width: int, weight: str | None = None) -> Moments | None:
     """The moments of all vectors, or ``None`` if there are none."""
-    return moments_by(points, width, None).get(None)
+    return moments_by(points, width, None, weight).get(None)

@@ -13,11 +13,12 @@ from emberloom.functions.matrices import without_bias
 from emberloom.operators.batches import Blocks, derive_columns
 from emberloom.operators.minimize import Preconditioner, quasi_newton
 from emberloom.operators.svm import with_verdict
-from emberloom.operators.terms import term_features, vocabulary_size
+from emberloom.operators.terms import Vocabulary
 from emberloom.sources.parameters import load_theta
 
 # How far on either side of its corner the hinge is bent into a parabola, stage by stage.
 _SMOOTHING = (0.5, 0.1, 0.02)
+_BLOCK_DOCUMENTS = 1024
 
 
 def _presences(term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +38,9 @@ def _by_term(values: np.ndarray, rows: np.ndarray, terms: np.ndarray, size: int)
 
 
 def _pack(batch: pa.RecordBatch) -> Iterator[tuple]:
-    yield 2.0 * batch["target"].to_numpy() - 1, *_presences(batch["term_ids"])
+    for start in range(0, len(batch), _BLOCK_DOCUMENTS):
+        block = batch.slice(start, _BLOCK_DOCUMENTS)
+        yield 2.0 * block["target"].to_numpy() - 1, *_presences(block["term_ids"])
 
 
 def _term_preconditioner(blocks: Blocks, size: int, c: float) -> Preconditioner:
@@ -92,11 +95,11 @@ def term_svm_predict(documents: DataFrame, theta: np.ndarray) -> DataFrame:
     return with_verdict(derive_columns(documents, "term_ids", margins, "margin double"))
 
 
-def load_term_model(parameters: DataFrame, name: str, vocabulary: DataFrame) -> np.ndarray:
+def load_term_model(parameters: DataFrame, name: str, vocabulary: Vocabulary) -> np.ndarray:
     """Fetch a stored model and check that it has exactly one weight for each term."""
-    return load_theta(parameters, name, vocabulary_size(vocabulary))
+    return load_theta(parameters, name, vocabulary.size)
 
 
-def classify_texts(docs: DataFrame, text: str, vocabulary: DataFrame, theta: np.ndarray) -> DataFrame:
+def classify_texts(docs: DataFrame, text: str, vocabulary: Vocabulary, theta: np.ndarray) -> DataFrame:
     """Replace the raw ``text`` by ``margin`` and ``prediction``."""
-    return term_svm_predict(term_features(docs, text, vocabulary).drop("term_sequence"), theta)
+    return term_svm_predict(vocabulary.encode(docs, text).drop("term_sequence"), theta)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,11 +68,7 @@ def encode_terms(stems: DataFrame, vocabulary: DataFrame, how: str = "inner") ->
     return lookup(stems, terms, "stem", how)
 
 
-def _sequences_in_place(docs: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    entries = vocabulary.toArrow()
-    id_of = docs.sparkSession.sparkContext.broadcast(
-        dict(zip(entries["text"].to_pylist(), entries["id"].to_pylist()))
-    )
+def _sequences_in_place(docs: DataFrame, text: str, id_of: Broadcast) -> DataFrame:
     remembered = {}
 
     def sequences(words: pa.Array) -> list[pa.Array]:
@@ -92,34 +89,41 @@ def _sequences_by_join(docs: DataFrame, text: str, vocabulary: DataFrame) -> Dat
     return encode_terms(stems, vocabulary, "left").groupBy(*others).agg(sequence)
 
 
-def term_features(docs: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``term_sequence``, its known terms in order, and the set ``term_ids``.
+class Vocabulary:
+    """Different stems ``(id, text)``, numbered from 1 without gaps; that is checked on creation.
 
-    The other columns must identify a document. A vocabulary that fits a broadcast is applied in
-    the stemming tasks, with no shuffle; a larger one is joined.
+    One that fits a broadcast is applied in the stemming tasks, with no shuffle. A larger one is
+    joined.
     """
-    encode = _sequences_in_place if fits_broadcast(vocabulary) else _sequences_by_join
-    encoded = encode(docs, text, vocabulary)
-    return encoded.withColumn("term_ids", F.sort_array(F.array_distinct("term_sequence")))
-
-
-def vocabulary_size(vocabulary: DataFrame) -> int:
-    """The number of terms, after checking that they differ and are numbered 1, 2, 3, ..."""
-    found = vocabulary.agg(
-        F.count("*"), F.count_distinct("id"), F.count_distinct("text"), F.max("id"), F.min("id")
-    ).first()
-    size = found[0]
-    if size and tuple(found) != (size, size, size, size, 1):
-        raise ValueError("A vocabulary needs different terms, numbered from 1 without gaps.")
-    return size
 
-
-def top_terms(vocabulary: DataFrame, theta: np.ndarray, n: int = 15) -> DataFrame:
+    def __init__(self, entries: DataFrame) -> None:
+        self.entries, self._id_of = entries, None
+        if fits_broadcast(entries):
+            ids, stems = entries.select("id", "text").toArrow().to_pydict().values()
+            self._id_of = entries.sparkSession.sparkContext.broadcast(dict(zip(stems, ids)))
+            found = len(ids), len(set(ids)), len(set(stems)), max(ids, default=0), min(ids, default=1)
+        else:
+            distinct = F.count_distinct("id"), F.count_distinct("text")
+            found = entries.agg(F.count("*"), *distinct, F.max("id"), F.min("id")).first()
+        self.size: int = found[0]
+        if tuple(found) != (self.size,) * 4 + (1,):
+            raise ValueError("A vocabulary needs different terms, numbered from 1 without gaps.")
+
+    def encode(self, docs: DataFrame, text: str) -> DataFrame:
+        """Replace ``text`` by ``term_sequence``, its known terms in order, and the set ``term_ids``.
+
+        The other columns must identify a document.
+        """
+        if self._id_of is None:
+            encoded = _sequences_by_join(docs, text, self.entries)
+        else:
+            encoded = _sequences_in_place(docs, text, self._id_of)
+        return encoded.withColumn("term_ids", F.sort_array(F.array_distinct("term_sequence")))
+
+
+def top_terms(vocabulary: Vocabulary, theta: np.ndarray, n: int = 15) -> DataFrame:
     """Rows ``(place, term_id, stem, weight)`` for the greatest weights; the lower id wins a tie."""
-    weights = table_of_columns(
-        vocabulary.sparkSession, "id bigint, weight double", np.arange(1, len(theta)), theta[1:]
-    )
-    terms = vocabulary.join(weights, "id").select(
-        F.col("id").cast("int").alias("term_id"), F.col("text").alias("stem"), "weight"
-    )
-    return top_rows(terms, n, F.desc("weight"), "term_id")
+    terms = vocabulary.entries.selectExpr("int(id) AS term_id", "text AS stem")
+    ids = np.arange(1, len(theta))
+    weights = table_of_columns(terms.sparkSession, "term_id int, weight double", ids, theta[1:])
+    return top_rows(terms.join(weights, "term_id"), n, F.desc("weight"), "term_id")

@@ -6,13 +6,7 @@ from emberloom.functions.text import normalize_text
 from emberloom.jobs.mail import SPAM_MODEL, training_messages
 from emberloom.operators.batches import spread
 from emberloom.operators.term_models import classify_texts, load_term_model, term_svm_fit
-from emberloom.operators.terms import (
-    build_vocabulary,
-    stem_corpus,
-    term_features,
-    top_terms,
-    vocabulary_size,
-)
+from emberloom.operators.terms import Vocabulary, build_vocabulary, stem_corpus, top_terms
 from emberloom.plans.inputs import side_list, stored_weights
 from emberloom.sources.runs import start_run
 from emberloom.sources.tables import load_table
@@ -23,8 +17,8 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "mail_messages").select("message_id", "body")
 
 
-def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_dictionary(side_list(spark, data_dir, "vocabulary"))
+def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    return Vocabulary(parse_dictionary(side_list(spark, data_dir, "vocabulary")))
 
 
 NORMALIZED_MAIL_SQL = r"""
@@ -72,5 +66,5 @@ def spam_top_terms(spark: SparkSession, data_dir: str, n: int = 15, c: float = 0
     """Train the spam model and list the ``n`` terms that point most strongly to spam."""
     vocabulary = _vocabulary(spark, data_dir)
     training = training_messages(load_table(spark, data_dir, "mail_messages"))
-    encoded = term_features(training.select("message_id", "target", "body"), "body", vocabulary)
-    return top_terms(vocabulary, term_svm_fit(encoded, vocabulary_size(vocabulary), c), n)
+    encoded = vocabulary.encode(training.select("message_id", "target", "body"), "body")
+    return top_terms(vocabulary, term_svm_fit(encoded, vocabulary.size, c), n)

@@ -16,6 +16,7 @@ from emberloom.operators.photos import (
 )
 from emberloom.operators.sampling import sample_vectors, sample_with_replacement
 from emberloom.plans.inputs import album, has_pixel_values, stored_weights, theta_sql
+from emberloom.session import checkpoint
 from emberloom.sources.parameters import load_matrices, parameter_table
 from emberloom.sources.runs import start_run
 from emberloom.sources.tables import small_table
@@ -39,7 +40,7 @@ def photo_compression(
     spark: SparkSession, data_dir: str, output: str | None = None, colours: int = 16
 ) -> DataFrame:
     """Reduce every photo to a palette of its own, and write the recoloured photos."""
-    photos = spread(_photos(spark, data_dir)).withColumn("pixel_count", pixel_count())
+    photos = spread(_photos(spark, data_dir), waves=4).withColumn("pixel_count", pixel_count())
     with start_run(spark, output) as run:
         compressed = run.write_table("compressed", compress_photos(photos, colours))
         recoloured = recolour(compressed).select("picture_id", "height", "width", "pixels")
@@ -97,13 +98,13 @@ def pixel_colour_map(
     """Learn and write one palette for all photos, and place each pixel on a flat colour map."""
     pixels = explode_pixels(_photos(spark, data_dir))
     with start_run(spark, output) as run:
-        components = pca_fit(pixels, len(CHANNELS), 2)
+        # However many photos there are, learning sees at most 256^3 counted colours.
+        histogram = checkpoint(pixels.groupBy("features").count())
+        components = pca_fit(histogram, len(CHANNELS), 2, weight="count")
         if components is None:
             schema = "picture_id bigint, pixel_no int, colour int, z1 double, z2 double"
             return small_table(spark, schema)
-        start = sample_vectors(pixels, ["picture_id", "pixel_no"], len(CHANNELS), colours, seed)
-        # However many photos there are, the iterations see at most 256^3 counted colours.
-        histogram = pixels.groupBy("features").count()
+        start = sample_vectors(histogram, len(CHANNELS), colours, seed, weight="count")
         palette = kmeans_from(histogram, start, weight="count")[-1]
         run.write_table("model", parameter_table(spark, {"palette": palette}, first_column=1))
     return pca_project(assign_clusters(pixels, palette), components).selectExpr(

@@ -1,18 +1,19 @@
 """Link dumps with one ``page: target target ...`` line for each page."""
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.functions.text import tokens
+from emberloom.functions.text import none_of, tokens
 from emberloom.sources.text import read_lines
 
 _SEPARATORS = " \t:"
-_FOREIGN_CHARACTER = r"[^0-9+\- \t:]"
+_FOREIGN_CHARACTER = none_of(string.digits + _SEPARATORS + "+-")
 # Only lines with a match can be malformed, which spares parsing the others to find out.
-_SUSPICIOUS = r"[^0-9 \t:]|[0-9]{19}"
+_SUSPICIOUS = none_of(string.digits + _SEPARATORS) + "|[0-9]{19}"
 
 
 def _page_ids() -> Column:
@@ -46,10 +47,8 @@ class LinkDump:
     @property
     def links(self) -> DataFrame:
         """One row ``(src, dst)`` for each target."""
-        targets = F.slice("ids", 2, F.size("ids"))
-        return self._accepted().select(
-            F.get("ids", 0).alias("src"), targets.alias("targets")
-        ).select("src", F.explode("targets").alias("dst"))
+        lines = self._accepted().select(F.get("ids", 0).alias("src"), "ids")
+        return lines.select("src", F.explode(F.slice("ids", 2, F.size("ids"))).alias("dst"))
 
     @property
     def malformed(self) -> DataFrame:

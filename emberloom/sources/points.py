@@ -46,9 +46,10 @@ def _where_ok(value: Column) -> Column:
 
 
 def _labeled(lines: DataFrame, record: Column, field_count: Column) -> DataFrame:
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     status = (
         F.when(_is_blank(), "blank")
-        .when(F.regexp_count("line", F.lit(",")) + 1 != field_count, "field_count")
+        .when(commas + 1 != field_count, "field_count")
         .when(_all_finite(), "ok")
         .otherwise("bad_number")
     )

@@ -7,6 +7,7 @@ from emberloom.jobs.arguments import Table
 from emberloom.jobs.mail import SPAM_MODEL
 from emberloom.operators.anomaly import find_anomalies
 from emberloom.operators.term_models import classify_texts, load_term_model
+from emberloom.operators.terms import Vocabulary
 from emberloom.sources.runs import Run, RunLog
 from emberloom.sources.text import read_dictionary
 from emberloom.streaming.queries import (
@@ -31,7 +32,7 @@ def score_mail_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish a spam verdict for every message in arriving Parquet files, exactly once."""
-    terms = read_dictionary(spark, vocabulary)
+    terms = Vocabulary(read_dictionary(spark, vocabulary))
     theta = load_term_model(parameters, SPAM_MODEL, terms)
 
     def publish(messages: DataFrame, run: Run, _: Run | None) -> None:

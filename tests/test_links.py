@@ -106,11 +106,11 @@ def test_unsettled_components_are_not_returned(spark, small_batches):
         connected_components(*_graph(spark, [], _tangle(100)), max_steps=1, chunk_links=5)
 
 
-def test_distances_match_a_plain_search(spark, either_way):
+def test_distances_match_a_plain_search(spark, either_way, small_batches):
     links = _tangle(25)
     reached = _search(7, links)
     pages = sorted({999, *(page for link in links for page in link)})
-    found = shortest_paths(*_graph(spark, [999], links), source=7)
+    found = shortest_paths(*_graph(spark, [999], links), source=7, chunk_links=20)
     assert rows(found) == [(page, reached.get(page)) for page in pages]
 
 
@@ -118,8 +118,14 @@ def test_an_unknown_source_reaches_nothing(spark):
     assert rows(shortest_paths(*_graph(spark, [], [(1, 2)]), source=3)) == [(1, None), (2, None)]
 
 
+def test_a_very_long_path_takes_few_steps_and_yields_to_a_later_shortcut(spark):
+    links = [(page, page + 1) for page in range(5000)] + [(20, 9000), (9000, 900), (4000, 3)]
+    found = shortest_paths(*_graph(spark, [], links), source=0, max_steps=25, chunk_links=1000)
+    assert rows(found) == sorted(_search(0, links).items())
+
+
 def test_unsettled_distances_are_not_returned(spark):
     graph = _graph(spark, [], [(1, 2), (2, 3)])
-    assert rows(shortest_paths(*graph, source=1, max_hops=2)) == [(1, 0), (2, 1), (3, 2)]
+    assert rows(shortest_paths(*graph, source=1, max_steps=3)) == [(1, 0), (2, 1), (3, 2)]
     with pytest.raises(NotSettledError):
-        shortest_paths(*graph, source=1, max_hops=1)
+        shortest_paths(*graph, source=1, max_steps=2)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from emberloom.functions.stemming import stem
 from emberloom.jobs import mail as jobs
 from emberloom.operators.term_models import load_term_model
-from emberloom.operators.terms import stem_corpus
+from emberloom.operators.terms import Vocabulary, stem_corpus
 from emberloom.plans import mail
 from emberloom.plans.inputs import theta_sql
 from emberloom.sources.parameters import load_theta, parameter_table
@@ -128,9 +128,9 @@ def test_scores_of_the_stored_model(spark, data_dir, messages):
 
 @pytest.mark.parametrize("ids", [[1], [1, 2, 3], [1, 3], [1, 1]])
 def test_a_model_must_fit_its_vocabulary(spark, ids):
-    vocabulary = small_table(spark, "id bigint, text string", list(zip(ids, "abc")))
+    entries = small_table(spark, "id bigint, text string", list(zip(ids, "abc")))
     with pytest.raises(ValueError):
-        load_term_model(parameter_table(spark, {"spam": np.ones(3)}), "spam", vocabulary)
+        load_term_model(parameter_table(spark, {"spam": np.ones(3)}), "spam", Vocabulary(entries))
 
 
 def test_top_terms_are_those_of_the_exact_model(spark, data_dir, messages, vocabulary_lines):

@@ -61,7 +61,7 @@ def test_blocks_are_packed_again_when_the_cache_is_lost(spark):
     def measure(features, targets):
         return (features.sum() + targets.sum(),)
 
-    with batches.labelled_blocks(points_frame(spark, np.ones((50, 2)), np.ones(50)), rows=4) as blocks:
+    with batches.labelled_blocks(points_frame(spark, np.ones((50, 2)), np.ones(50))) as blocks:
         assert blocks.total(measure, 1.0) == (151.0,)
         spark.catalog.clearCache()
         assert blocks.mean(measure, 0.0) == (3.0,)
