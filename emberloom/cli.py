@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from emberloom.jobs import classification, clustering, films, links, mail, regression, titles
+from emberloom.jobs import cells, classification, clustering, films, links, mail, regression, titles
 from emberloom.plans import all_plans
 from emberloom.session import create_session
-from emberloom.streaming import cells, lines, scoring, words
+from emberloom.streaming import lines, puts, scoring, words
 
 JOBS = (
     titles.count_title_words,
@@ -28,12 +28,15 @@ JOBS = (
     links.rank_league,
     links.label_components,
     links.measure_distances,
+    cells.load_puts,
+    cells.scan_cell_table,
     regression.fit_profit,
     regression.fit_house_prices,
     regression.fit_until_flat,
     classification.train_admissions,
     classification.train_chip_test,
     classification.classify_with_forest,
+    clustering.load_named_points,
     clustering.cluster_named_points,
     mail.load_mail_folder,
     mail.encode_messages,
@@ -44,7 +47,7 @@ JOBS = (
     words.track_top_words,
     words.report_top_words,
     words.track_frequent_words,
-    cells.upsert_cell_stream,
+    puts.upsert_cell_stream,
     scoring.score_mail_stream,
     scoring.alert_on_readings,
 )

@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_LARGEST_EXPONENT = 709
+
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """View a non-empty batch of equally long vectors as a matrix of their own element type."""
@@ -52,7 +54,7 @@ def without_bias(weights: np.ndarray) -> np.ndarray:
 
 def logistic(scores: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
+    return 1 / (1 + np.exp(np.minimum(-scores, _LARGEST_EXPONENT)))
 
 
 def log_loss(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -83,4 +85,6 @@ def cluster_sums(centroids: np.ndarray, points: np.ndarray, weights: np.ndarray)
 
 def moved_centroids(centroids: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The means that :func:`cluster_sums` implies; a centroid without points stays."""
-    return np.divide(sums, weights[:, None], out=centroids.astype(float), where=weights[:, None] > 0)
+    return np.divide(
+        sums, weights[:, None], out=centroids.astype(float), where=weights[:, None] > 0
+    )

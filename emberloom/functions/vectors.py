@@ -1,7 +1,8 @@
 """Expressions over numeric array columns.
 
 Short vectors are spelled out term by term, which keeps them inside whole-stage code generation;
-Spark interprets the higher-order functions that long vectors need. Vector columns are given by name.
+Spark interprets the higher-order functions that long vectors need. Vector columns are passed by
+name.
 """
 
 import math

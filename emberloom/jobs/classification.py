@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import logistic
 from emberloom.functions.vectors import cross_features
@@ -59,7 +58,9 @@ def train_admissions(
     return scored.withColumnRenamed("target", "admitted")
 
 
-def train_chip_test(lines: Lines, output: str | None, degree: int = 6, lam: float = 1.0) -> DataFrame:
+def train_chip_test(
+    lines: Lines, output: str | None, degree: int = 6, lam: float = 1.0
+) -> DataFrame:
     """Learn a curved pass-or-fail boundary from the products of two tests, and score every chip.
 
     Writes the model, and reports its cost and accuracy.
@@ -86,6 +87,8 @@ def classify_with_forest(
     """
     with start_run(train.sparkSession, output) as run:
         examples = _labelled(run, train, fields, "train_lines")
-        cases = store_points(run, parse_labeled_points(test, fields, keep_label=False), "test_lines")
+        cases = store_points(
+            run, parse_labeled_points(test, fields, keep_label=False), "test_lines"
+        )
         scored = forest_predict(accepted(cases), forest_fit(examples, 2, trees, max_depth))
         return run.write_table("predictions", scored.select("line_id", "features", "prediction"))

@@ -3,10 +3,22 @@
 from pyspark.sql import DataFrame
 
 from emberloom.jobs.arguments import Lines
+from emberloom.operators.batches import spread
 from emberloom.operators.clustering import assign_clusters, cluster_members, kmeans
 from emberloom.sources.parameters import parameter_table
 from emberloom.sources.points import accepted, parse_named_points, store_points
-from emberloom.sources.runs import start_run
+from emberloom.sources.runs import Run, start_run
+
+
+def _store_named(run: Run, lines: DataFrame, measures: int) -> DataFrame:
+    fields = [f"measure{number}" for number in range(1, measures + 1)]
+    return store_points(run, parse_named_points(lines, fields))
+
+
+def load_named_points(lines: Lines, output: str | None, measures: int = 11) -> DataFrame:
+    """Validate lines of a name and its measures, and store accepted and rejected ones apart."""
+    with start_run(lines.sparkSession, output) as run:
+        return _store_named(run, lines, measures).drop("line", "verdict")
 
 
 def cluster_named_points(
@@ -22,10 +34,9 @@ def cluster_named_points(
     Returns ``(line_id, name, cluster)`` with clusters from 0. The table ``members`` has a folder
     for each cluster. Malformed lines are kept and their number is reported.
     """
-    fields = [f"measure{number}" for number in range(1, measures + 1)]
     with start_run(lines.sparkSession, output) as run:
-        points = accepted(store_points(run, parse_named_points(lines, fields)))
-        centroids = kmeans(points, measures, k, max_iter, seed)
+        points = accepted(_store_named(run, lines, measures))
+        centroids = kmeans(spread(points), measures, k, max_iter, seed)
         assigned = assign_clusters(points, centroids)
         assigned = assigned.selectExpr("line_id", "name", "cluster - 1 AS cluster")
         run.write_table("model", parameter_table(run.spark, {"centroids": centroids}, 1))

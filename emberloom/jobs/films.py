@@ -44,6 +44,7 @@ def recommend_to_newcomers(
         names = read_dictionary(spark, titles).toDF("film_id", "title")
         titled = with_titles(recommend(newcomers, films, n), names)
         explained = titled.join(newcomers.withColumnRenamed("factors", "user_factors"), "user_id")
-        explained = lookup(explained, films.withColumnRenamed("factors", "film_factors"), "film_id")
+        films = films.withColumnRenamed("factors", "film_factors")
+        explained = lookup(explained, films, "film_id", costly=True)
         columns = [*titled.columns, "film_mean", "user_factors", "film_factors"]
         return run.write_table("recommendations", explained.select(columns))

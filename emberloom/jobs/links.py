@@ -6,7 +6,7 @@ Every job keeps the malformed lines in its table ``malformed_lines`` and reports
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.operators.graph import connected_components, shortest_paths
+from emberloom.operators.components import connected_components
 from emberloom.operators.links import (
     adjacency_lists,
     league_rank,
@@ -14,6 +14,7 @@ from emberloom.operators.links import (
     parse_league,
     top_linked,
 )
+from emberloom.operators.paths import shortest_paths
 from emberloom.sources.adjacency import LinkDump, read_adjacency
 from emberloom.sources.runs import Run, start_run
 from emberloom.sources.text import read_lines
@@ -33,7 +34,9 @@ def load_links(spark: SparkSession, adjacency: str, output: str) -> DataFrame:
     with start_run(spark, output) as run:
         dump = _open_dump(run, adjacency)
         heads = dump.pages.groupBy("page_id").agg(F.count("*").alias("line_count"))
-        return adjacency_lists(run.write_table("pages", heads), run.write_table("links", dump.links))
+        return adjacency_lists(
+            run.write_table("pages", heads), run.write_table("links", dump.links)
+        )
 
 
 def list_orphans(spark: SparkSession, adjacency: str, output: str) -> DataFrame:

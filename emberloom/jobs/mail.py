@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.jobs.arguments import Table
+from emberloom.operators.batches import spread
 from emberloom.operators.metrics import accuracy
 from emberloom.operators.term_models import term_svm_fit, term_svm_predict
 from emberloom.operators.terms import Vocabulary, top_terms
@@ -25,7 +26,8 @@ def load_mail_folder(spark: SparkSession, folder: str, output: str) -> DataFrame
         message_id.alias("message_id"), "file_name", F.col("text").alias("body"), "n_bytes"
     )
     with start_run(spark, output) as run:
-        return run.write_table("messages", messages)
+        # A task reads only a few dozen small files; the table should not inherit that.
+        return run.write_table("messages", messages.hint("rebalance"))
 
 
 def encode_messages(messages: Table, vocabulary: str, output: str | None) -> DataFrame:
@@ -33,7 +35,7 @@ def encode_messages(messages: Table, vocabulary: str, output: str | None) -> Dat
     spark = messages.sparkSession
     terms = Vocabulary(read_dictionary(spark, vocabulary))
     with start_run(spark, output) as run:
-        encoded = terms.encode(messages.select("message_id", "body"), "body")
+        encoded = terms.encode(spread(messages.select("message_id", "body")), "body")
         return run.write_table("features", encoded)
 
 
@@ -53,8 +55,8 @@ def train_spam_filter(
     spark = messages.sparkSession
     terms = Vocabulary(read_dictionary(spark, vocabulary))
     with start_run(spark, output) as run:
-        encoded = terms.encode(messages.select("message_id", "split", "is_spam", "body"), "body")
-        encoded = run.write_table("features", encoded.drop("term_sequence"))
+        texts = spread(messages.select("message_id", "split", "is_spam", "body"))
+        encoded = run.write_table("features", terms.encode(texts, "body").drop("term_sequence"))
         theta = term_svm_fit(training_messages(encoded), terms.size, c)
         run.write_table("model", parameter_table(spark, {SPAM_MODEL: theta}))
         counted = encoded.withColumn("term_count", F.size("term_ids"))

@@ -37,7 +37,9 @@ class Gaussian:
 
     def uncorrelated(self) -> Self:
         """The same model without the covariances between different features."""
-        return self if self.covariance.ndim == 1 else type(self)(self.mean, np.diag(self.covariance))
+        return (
+            self if self.covariance.ndim == 1 else type(self)(self.mean, np.diag(self.covariance))
+        )
 
     def log_density(self) -> Column:
         """The logarithm of the density at ``features``; null for a bad vector or singular model."""
@@ -77,7 +79,9 @@ def fit_independent(points: DataFrame) -> dict[str, Gaussian]:
     statistics = feature_statistics(points, ["dataset"]).groupBy("dataset")
     vectors = statistics.agg(by_dim["mean"].alias("mean"), by_dim["variance"].alias("variance"))
     rows = collect_model(vectors, "data sets", MAX_DATASETS).to_pylist()
-    return {row["dataset"]: Gaussian(np.array(row["mean"]), np.array(row["variance"])) for row in rows}
+    return {
+        row["dataset"]: Gaussian(np.array(row["mean"]), np.array(row["variance"])) for row in rows
+    }
 
 
 def fit_correlated(points: DataFrame, width: int) -> dict[str, Gaussian]:
@@ -86,6 +90,34 @@ def fit_correlated(points: DataFrame, width: int) -> dict[str, Gaussian]:
     return {dataset: Gaussian(each.mean, each.covariance) for dataset, each in found.items()}
 
 
+def _with_density_range(scored: DataFrame) -> DataFrame:
+    """Add ``low`` and ``high``, the extreme densities of each row's data set."""
+    extremes = F.min("density").alias("low"), F.max("density").alias("high")
+    ranges = collect_model(scored.groupBy("dataset").agg(*extremes), "data sets", MAX_DATASETS)
+    datasets, lows, highs = ranges.to_pydict().values()
+    return scored.withColumns(
+        {
+            "low": _per_dataset(dict(zip(datasets, lows))),
+            "high": _per_dataset(dict(zip(datasets, highs))),
+        }
+    )
+
+
+def _threshold(step: Column, steps: int) -> Column:
+    low, high = F.col("low"), F.col("high")
+    return F.when(step < steps, low + step * ((high - low) / steps)).otherwise(high)
+
+
+def _first_flagging_step(steps: int) -> Column:
+    """The first step whose threshold is above the row's density, or ``steps + 1`` if none is."""
+    density = F.col("density")
+    guess = F.floor(F.try_divide(density - F.col("low"), F.col("high") - F.col("low")) * steps)
+    # The quotient can be one off, so nearby steps are tested by the very comparison that flags.
+    nearby = (guess + offset for offset in range(3))
+    flagging = (F.when(density < _threshold(step, steps), step) for step in nearby)
+    return F.coalesce(*flagging, F.lit(steps + 1))
+
+
 def select_threshold(scored: DataFrame, steps: int = THRESHOLD_STEPS) -> DataFrame:
     """Rows ``(dataset, epsilon, f1, tp, fp, fn)`` from labelled rows with a ``density``.
 
@@ -93,35 +125,23 @@ def select_threshold(scored: DataFrame, steps: int = THRESHOLD_STEPS) -> DataFra
     strictly lower densities, or 0 if none finds a fault. Rows are counted under the first threshold
     that flags them, so only those counts are shuffled and accumulated.
     """
-    scored = scored.where(F.col("density").isNotNull())
-    ranges = scored.groupBy("dataset").agg(F.min("density").alias("low"), F.max("density").alias("high"))
-    ranges = collect_model(ranges, "data sets", MAX_DATASETS).to_pylist()
-    bounds = {end: _per_dataset({row["dataset"]: row[end] for row in ranges}) for end in ("low", "high")}
-
-    def threshold(step: str) -> str:
-        return f"if({step} >= {steps}, high, low + ({step}) * ((high - low) / {steps}))"
-
-    # The quotient can be one off, so its neighbours are tested by the very comparison that flags.
-    guess = F.expr(f"coalesce(floor(try_divide(density - low, high - low) * {steps}), {steps})")
-    flagging = (F.expr(f"if(density < {threshold(f'guess + {up}')}, guess + {up}, NULL)") for up in range(3))
     counts = (
-        scored.withColumns(bounds)
-        .withColumn("guess", guess)
-        .groupBy("dataset", "low", "high", F.coalesce(*flagging, F.lit(steps + 1)).alias("step"))
+        _with_density_range(scored.where(F.col("density").isNotNull()))
+        .groupBy("dataset", "low", "high", _first_flagging_step(steps).alias("step"))
         .agg(F.count_if(F.col("target") == 1).alias("faults"), F.count("*").alias("rows"))
     )
-    so_far = Window.partitionBy("dataset").orderBy("step")
+    in_dataset = Window.partitionBy("dataset")
     trials = counts.withColumns(
         {
-            "tp": F.sum("faults").over(so_far),
-            "flagged": F.sum("rows").over(so_far),
-            "all_faults": F.sum("faults").over(Window.partitionBy("dataset")),
+            "epsilon": _threshold(F.col("step"), steps),
+            "tp": F.sum("faults").over(in_dataset.orderBy("step")),
+            "flagged": F.sum("rows").over(in_dataset.orderBy("step")),
+            "all_faults": F.sum("faults").over(in_dataset),
         }
     )
-    outcome = f"struct(2 * tp / (flagged + all_faults) AS f1, -step, {threshold('step')} AS epsilon, tp, flagged)"
-    best = trials.groupBy("dataset", "all_faults").agg(
-        F.expr(f"max({outcome}) FILTER (WHERE tp > 0 AND step <= {steps})").alias("best")
-    )
+    ranked = F.expr("struct(2 * tp / (flagged + all_faults) AS f1, -step, epsilon, tp, flagged)")
+    useful = (F.col("tp") > 0) & (F.col("step") <= steps)
+    best = trials.groupBy("dataset", "all_faults").agg(F.max(F.when(useful, ranked)).alias("best"))
     return best.selectExpr(
         "dataset",
         "coalesce(best.epsilon, 0) AS epsilon",

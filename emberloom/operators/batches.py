@@ -124,7 +124,10 @@ def _fan_in(values: int) -> int:
 
 
 def summarize(
-    frame: DataFrame, summary_of: Callable[[pa.RecordBatch], Any], values: int, by: str | None = None
+    frame: DataFrame,
+    summary_of: Callable[[pa.RecordBatch], Any],
+    values: int,
+    by: str | None = None,
 ) -> dict:
     """Aggregate a table in one pass into summaries of about ``values`` numbers that merge by ``+``.
 
@@ -142,7 +145,11 @@ def summarize(
         return left | right | {key: left[key] + right[key] for key in left.keys() & right}
 
     partials = _partition_summaries(frame, lambda batches: map(by_group, batches), merge_groups)
-    return _merge_tree(partials, partials.rdd.getNumPartitions(), _fan_in(values), merge_groups) or {}
+    partitions, fan_in = partials.rdd.getNumPartitions(), _fan_in(values)
+    if partitions > fan_in:
+        # Counting the partitions has run any shuffles of the table, which a new plan would repeat.
+        partials = checkpoint(partials)
+    return _merge_tree(partials, partitions, fan_in, merge_groups) or {}
 
 
 class Blocks:

@@ -53,7 +53,7 @@ def latest_cells(puts: DataFrame) -> DataFrame:
 
 
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Apply puts to stored cells, and say whether each was ``inserted``, ``updated`` or ``kept``."""
+    """Apply puts to stored cells; each one's ``outcome`` is inserted, updated or kept."""
     stored = cells.select(*PUT_COLUMNS, F.lit(True).alias("stored"))
     arriving = puts.select(*PUT_COLUMNS, F.lit(False).alias("stored"))
     merged = (
@@ -62,7 +62,9 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
         .agg(_winner("stored"), F.bool_or("stored").alias("existed"))
         .select(*CELL_KEY, "winner.*", "existed")
     )
-    outcome = F.when(F.col("stored"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
+    outcome = F.when(F.col("stored"), "kept").when(F.col("existed"), "updated").otherwise(
+        "inserted"
+    )
     return merged.select(*PUT_COLUMNS, outcome.alias("outcome"))
 
 

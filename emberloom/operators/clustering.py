@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances
 from emberloom.functions.vectors import constant, elementwise, nearest_point
-from emberloom.operators.batches import labelled_blocks, map_features, spread
+from emberloom.operators.batches import labelled_blocks, map_features
 from emberloom.operators.matching import CLOSENESS, best_matches
 
 _UNROLLED_VALUES = 96
@@ -33,10 +33,9 @@ def quantize(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     return assign_clusters(points, centroids).withColumn("features", centroid)
 
 
-def update_centroids(assigned: DataFrame, width: int, weight: str | None = None) -> DataFrame:
-    """Rows ``(cluster, centroid)`` with the mean of each cluster; a row may count ``weight`` times."""
-    times = f"`{weight}`" if weight else "1"
-    means = elementwise(f"sum(double(features[{{0}}]) * {times}) / sum({times})", width)
+def update_centroids(assigned: DataFrame, width: int) -> DataFrame:
+    """Rows ``(cluster, centroid)`` with the mean of each cluster, for any number of clusters."""
+    means = elementwise("sum(features[{0}]) / count(*)", width)
     return assigned.groupBy("cluster").agg(means.alias("centroid"))
 
 
@@ -48,7 +47,9 @@ def kmeans_from(
     A centroid without points stays where it is. MLlib's k-means cannot start from given centroids.
     """
     history = [np.array(centroids, dtype=float)]
-    with labelled_blocks(points.withColumn("target", F.col(weight) if weight else F.lit(1))) as blocks:
+    with labelled_blocks(
+        points.withColumn("target", F.col(weight) if weight else F.lit(1))
+    ) as blocks:
         for _ in range(iterations):
             current = history[-1]
             if len(history) == 1 or not np.array_equal(current, history[-2]):
@@ -60,8 +61,8 @@ def kmeans_from(
 
 
 def kmeans(points: DataFrame, width: int, k: int, max_iter: int = 100, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centroids that MLlib finds from a random start; the origin if there are no rows."""
-    vectors = spread(points.select(array_to_vector("features").alias("features"))).persist()
+    """Up to ``k`` centroids that MLlib finds from a random start; without rows, the origin."""
+    vectors = points.select(array_to_vector("features").alias("features")).persist()
     try:
         if vectors.isEmpty():
             return np.zeros((1, width))
@@ -82,7 +83,9 @@ def cluster_members(assigned: DataFrame, name: str) -> DataFrame:
 def nearest_centroids(points: DataFrame, key: str, centroids: DataFrame) -> DataFrame:
     """Rows ``(key, cluster, distance)`` for any number of centroids ``(cluster, centroid)``."""
     candidates = centroids.selectExpr("cluster AS match", "centroid AS vector", "0 AS offset")
-    nearest = best_matches(points.select(F.col(key).alias("id"), "features"), candidates, 1, CLOSENESS)
+    nearest = best_matches(
+        points.select(F.col(key).alias("id"), "features"), candidates, 1, CLOSENESS
+    )
     return nearest.select(
         F.col("id").alias(key),
         F.col("match").cast("int").alias("cluster"),

@@ -57,7 +57,7 @@ def descend(
 def descend_until_flat(
     summary: LeastSquares, alpha: float, tolerance: float = 1e-4, max_steps: int = 1_000_000
 ) -> Descent:
-    """Descend from zeros until a step, the second or later, changes the cost by at most tolerance."""
+    """Descend from zeros until a step after the first changes the cost by at most a tolerance."""
     theta, history = np.zeros(summary.design.shape[1]), []
     for taken in range(0, max_steps, _STEPS_AT_ONCE):
         thetas, costs = _steps(summary, theta, alpha, min(_STEPS_AT_ONCE, max_steps - taken))

@@ -33,7 +33,7 @@ _FACTORS = "factors array<double>"
 
 
 class FactorModel(NamedTuple):
-    """Tables ``(user_id, factors)`` and ``(film_id, film_mean, factors)``, and the training costs."""
+    """Tables ``(user_id, factors)`` and ``(film_id, film_mean, factors)``, and the cost history."""
 
     users: DataFrame
     films: DataFrame
@@ -120,7 +120,9 @@ class _Runs(NamedTuple):
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         """The packed normal equations of each run."""
         factors = np.ascontiguousarray(partner_factors[self.partners].T)
-        products = [factors[i] * factors[i:] for i in range(len(factors))] + [factors * self.ratings]
+        products = (
+            [factors[i] * factors[i:] for i in range(len(factors))] + [factors * self.ratings]
+        )
         return np.vstack([np.add.reduceat(terms, self.starts, axis=1) for terms in products]).T
 
 
@@ -138,7 +140,9 @@ def _pack_users(film_ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple]:
         yield block["user_id"].to_numpy(), by_user, seen, (users[order], values[order], film_starts)
 
 
-def _solve_users(traits: np.ndarray, lam: float, ids: np.ndarray, by_user: tuple, *_: object) -> tuple:
+def _solve_users(
+    traits: np.ndarray, lam: float, ids: np.ndarray, by_user: tuple, *_: object
+) -> tuple:
     return ids, _solve_packed(_Runs(*by_user).equations(traits), traits.shape[1], lam)[0]
 
 
@@ -172,7 +176,9 @@ def _train_in_place(
     with Blocks(lists, partial(_pack_users, film_ids), waves=0) as blocks:
         finished = False
         while not finished:
-            user_gram, equations = blocks.total_by_task(partial(_film_equations, traits, lam), *zeros)
+            user_gram, equations = blocks.total_by_task(
+                partial(_film_equations, traits, lam), *zeros
+            )
             traits, gains = _solve_packed(equations, rank, lam)
             traits = traits @ _balancing(user_gram, traits.T @ traits)
             finished = progress.finished_after(lam / 2 * np.trace(user_gram), gains.sum())
@@ -215,7 +221,9 @@ def factorize(
     """
     if lam <= 0:
         raise ValueError("Factorization needs a positive penalty.")
-    spark, ratings = ratings.sparkSession, checkpoint(ratings.select("user_id", "film_id", "rating"))
+    spark, ratings = ratings.sparkSession, checkpoint(
+        ratings.select("user_id", "film_id", "rating")
+    )
     by_film = ratings.groupBy("film_id").agg(
         F.avg("rating").alias("film_mean"), (F.var_pop("rating") * F.count("*")).alias("squares")
     )

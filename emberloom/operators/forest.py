@@ -21,7 +21,8 @@ def forest_fit(
     # Declaring the classes saves MLlib a pass and covers a class that has no rows.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     training = points.select(
-        array_to_vector("features").alias("_vector"), F.col("target").alias("target", metadata=nominal)
+        array_to_vector("features").alias("_vector"),
+        F.col("target").alias("target", metadata=nominal),
     ).persist()
     forest = RandomForestClassifier(
         featuresCol="_vector",

@@ -84,7 +84,9 @@ def fit_hinge(
         zeros = (np.zeros((len(active), *shape)) for shape in shapes)
         totals = blocks.total(functools.partial(_block_sums, expand, active), *zeros)
         excesses = [fit.advance(*sums) for fit, *sums in zip(active, *totals)]
-        active = [fit for fit, left in zip(active, excesses) if left > tolerance * fit.objectives[-1]]
+        active = [
+            fit for fit, left in zip(active, excesses) if left > tolerance * fit.objectives[-1]
+        ]
         if not active:
             break
     return [fit.thetas[np.argmin(fit.objectives)] for fit in fits]

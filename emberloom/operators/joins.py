@@ -33,16 +33,24 @@ def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", rows: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows: int | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has each key once; ``how`` is inner or a left join.
 
-    A small dimension is broadcast. Otherwise only its rows for the ``HOT_KEYS`` most frequent keys
-    are, and the remaining facts, where no key has over 1/``HOT_KEYS`` of all rows, are shuffled.
-    Both inputs are read more than once, so checkpoint any that is costly to compute.
+    A dimension that :func:`fits_broadcast` is broadcast. Otherwise only its rows for the
+    ``HOT_KEYS`` most frequent keys are, and the remaining facts, where no key has more than
+    1/``HOT_KEYS`` of all rows, are shuffled. That reads the facts three times, so ``costly`` ones
+    are checkpointed first. The dimension should be a stored table or a checkpoint.
     """
     if fits_broadcast(dimension, rows):
         return facts.join(F.broadcast(dimension), key, how)
+    if costly:
+        facts = checkpoint(facts)
     counts = facts.groupBy(F.col(key).alias("_hot_key")).count()
     hot_keys = checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
 

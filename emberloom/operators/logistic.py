@@ -113,7 +113,9 @@ def one_vs_rest_fit(
         def precondition(flat: np.ndarray) -> np.ndarray:
             return (flat.reshape(shape) @ whitener).ravel()
 
-        flat, _ = quasi_newton(objective, np.zeros(shape).ravel(), precondition, max_iter, tolerance)
+        flat, _ = quasi_newton(
+            objective, np.zeros(shape).ravel(), precondition, max_iter, tolerance
+        )
     return flat.reshape(shape)
 
 

@@ -1,6 +1,5 @@
 """The exact best few candidates for every row, without ever emitting all pairs."""
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -8,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberloom.functions.matrices import to_matrix
 from emberloom.session import broadcast_limit, checkpoint_measuring
@@ -16,6 +17,7 @@ from emberloom.sources.tables import small_table
 _SCORES_AT_ONCE = 2**18
 _TILE_VALUES = 2**21
 _PRODUCT_NOISE = 1e-12
+_MATCHES = "id bigint, place int, match bigint, score double"
 
 
 class Measure(NamedTuple):
@@ -73,6 +75,18 @@ def _best_of(
         )
 
 
+def _match_in_place(
+    queries: DataFrame, candidates: DataFrame, n: int, measure: Measure
+) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast(_unpack(candidates.toArrow()))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_of(batch, shared.value, n, measure)
+
+    return queries.mapInArrow(match, _MATCHES)
+
+
 def _tile_of(column: str, tiles: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(tiles)).cast("int")
 
@@ -81,6 +95,26 @@ def _every_tile(tiles: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
 
 
+def _match_in_tiles(
+    queries: DataFrame, candidates: DataFrame, n: int, measure: Measure, rows: int, columns: int
+) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(_MATCHES))
+
+    def match(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
+        found = []
+        if some_candidates.num_rows:
+            unpacked = _unpack(some_candidates)
+            for batch in some_queries.to_batches():
+                found += _best_of(batch, unpacked, n, measure)
+        return pa.Table.from_batches(found, fields)
+
+    left = queries.withColumns({"i": _tile_of("id", rows), "j": _every_tile(columns)})
+    right = candidates.withColumns({"i": _every_tile(rows), "j": _tile_of("match", columns)})
+    winners = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(match, _MATCHES)
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "match"))
+    return winners.withColumn("place", place).where(F.col("place") <= n)
+
+
 def best_matches(
     queries: DataFrame,
     candidates: DataFrame,
@@ -92,39 +126,18 @@ def best_matches(
 
     Queries are ``(id, features)`` and candidates ``(match, vector, offset)``, both with unique
     integer ids; the lower id wins a tie. Candidates that fit a broadcast are scored where the
-    queries lie. Otherwise both sides are cut into tiles of bounded size, every two tiles meet in a
-    task, and only their winners are shuffled again.
+    queries lie. Otherwise both sides are cut into tiles of about ``tile_values`` numbers, every two
+    tiles meet in a task, and only their winners are shuffled again.
     """
-    spark, schema = queries.sparkSession, "id bigint, place int, match bigint, score double"
     queries = queries.selectExpr("bigint(id)", "features")
-    candidates, measured = checkpoint_measuring(
+    candidates, offered = checkpoint_measuring(
         candidates.selectExpr("bigint(match)", "vector", "double(offset)"),
         values=F.sum(F.size("vector") + 2),
     )
-    if not measured["values"]:
-        return small_table(spark, schema)
-    if measured["values"] * 8 <= broadcast_limit(spark):
-        shared = spark.sparkContext.broadcast(_unpack(candidates.toArrow()))
-
-        def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_of(batch, shared.value, n, measure)
-
-        return queries.mapInArrow(match_batches, schema)
-
-    def match_tiles(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        kinds = {"id": pa.int64(), "place": pa.int32(), "match": pa.int64(), "score": pa.float64()}
-        found = []
-        if some_candidates.num_rows:
-            unpacked = _unpack(some_candidates)
-            for batch in some_queries.to_batches():
-                found += _best_of(batch, unpacked, n, measure)
-        return pa.Table.from_batches(found, pa.schema(kinds))
-
-    query_values = queries.agg(F.sum(F.size("features") + n)).first()[0] or 1
-    rows, columns = (math.ceil(size / tile_values) for size in (query_values, measured["values"]))
-    left = queries.select("*", _tile_of("id", rows).alias("i"), _every_tile(columns).alias("j"))
-    right = candidates.select("*", _every_tile(rows).alias("i"), _tile_of("match", columns).alias("j"))
-    winners = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(match_tiles, schema)
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "match"))
-    return winners.withColumn("place", place).where(F.col("place") <= n)
+    if not offered["values"]:
+        return small_table(queries.sparkSession, _MATCHES)
+    if offered["values"] * 8 <= broadcast_limit(queries.sparkSession):
+        return _match_in_place(queries, candidates, n, measure)
+    queries, asked = checkpoint_measuring(queries, values=F.sum(F.size("features") + n))
+    rows, columns = ((side["values"] or 0) // tile_values + 1 for side in (asked, offered))
+    return _match_in_tiles(queries, candidates, n, measure, rows, columns)

@@ -105,7 +105,9 @@ def network_loss(points: DataFrame, network: Network, unit: float = 1.0) -> Netw
     """Evaluate the network on rows ``(features, target)`` in one pass; ``None`` without rows."""
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        loss, gradient = network.loss(to_matrix(batch["features"]) / unit, batch["target"].to_numpy())
+        loss, gradient = network.loss(
+            to_matrix(batch["features"]) / unit, batch["target"].to_numpy()
+        )
         return np.concatenate([[len(batch), loss], gradient])
 
     sums = summarize(points.select("features", "target"), of_batch, network.flat().size).get(None)

@@ -59,7 +59,8 @@ def running_totals(frame: DataFrame, key: str, **values: Column) -> DataFrame:
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in values))
     starts = totals.select(
-        "_range", F.struct(*(F.sum(name).over(before).alias(name) for name in values)).alias("_start")
+        "_range",
+        F.struct(*(F.sum(name).over(before).alias(name) for name in values)).alias("_start"),
     )
     so_far = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({name: F.sum(name).over(so_far) for name in values})

@@ -9,7 +9,7 @@ from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import UNROLLED_WIDTH, linear_map, squared_distance
 from emberloom.operators.batches import derive_columns, map_features
 from emberloom.operators.scaling import Scaling, apply_scaling, moments
-from emberloom.sources.tables import table_of_columns
+from emberloom.sources.tables import collect_model, table_of_columns
 
 _NEGLIGIBLE_LOADING = 1e-9
 
@@ -34,6 +34,14 @@ class Components:
             self.directions.ravel(),
         )
 
+    @classmethod
+    def from_table(cls, loadings: DataFrame, scaling: Scaling) -> Self:
+        """Load what :meth:`to_table` stored."""
+        order = [("component", "ascending"), ("dim", "ascending")]
+        table, width = collect_model(loadings, "loadings").sort_by(order), len(scaling.mean)
+        directions = table["loading"].to_numpy().reshape(-1, width)
+        return cls(scaling, table["eigenvalue"].to_numpy()[::width], directions)
+
 
 def pca_fit(
     points: DataFrame, width: int, k: int, min_eigenvalue: float = 0.0, weight: str | None = None
@@ -56,7 +64,7 @@ def pca_fit(
 
 
 def pca_project(points: DataFrame, components: Components) -> DataFrame:
-    """Replace ``features`` by their coordinates ``z`` and ``lost``, the squared length left over."""
+    """Replace ``features`` by the coordinates ``z`` and ``lost``, the squared length left over."""
     scaling, directions = components.scaling, components.directions
     if directions.size > UNROLLED_WIDTH:
 

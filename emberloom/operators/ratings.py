@@ -27,7 +27,9 @@ def unseen_ratings(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 def film_means(ratings: DataFrame) -> DataFrame:
     """Rows ``(film_id, n, film_mean)`` for the films that have ratings."""
-    return ratings.groupBy("film_id").agg(F.count("*").alias("n"), F.avg("rating").alias("film_mean"))
+    return ratings.groupBy("film_id").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("film_mean")
+    )
 
 
 def center_ratings(ratings: DataFrame, means: DataFrame) -> DataFrame:
@@ -45,15 +47,17 @@ def both_sides(users: DataFrame, films: DataFrame) -> DataFrame:
 
 def _with_errors(ratings: DataFrame, users: DataFrame, films: DataFrame, rank: int) -> DataFrame:
     """The ratings that have factors on both sides, with those and the prediction's ``error``."""
-    paired = lookup(ratings, users.selectExpr("user_id", "factors AS tastes"), "user_id")
-    paired = lookup(paired, films.selectExpr("film_id", "factors AS traits"), "film_id")
+    tastes = users.selectExpr("user_id", "factors AS tastes")
+    traits = films.selectExpr("film_id", "factors AS traits")
+    paired = lookup(ratings, tastes, "user_id", costly=True)
+    paired = lookup(paired, traits, "film_id", costly=True)
     return paired.withColumn("error", dot("tastes", "traits", rank) - F.col("rating"))
 
 
 def factor_cost(
     ratings: DataFrame, users: DataFrame, films: DataFrame, rank: int, lam: float
 ) -> DataFrame:
-    """One row ``(pairs, plain_cost, cost)``: the ratings used, the cost without and with penalty."""
+    """One row ``(pairs, plain_cost, cost)``; the plain cost leaves out the penalty."""
     errors = _with_errors(ratings, users, films, rank).select("error")
     sizes = both_sides(users, films).select(dot("factors", "factors", rank).alias("size"))
     plain = F.coalesce(F.sum(F.pow("error", 2)), F.lit(0.0)) / 2

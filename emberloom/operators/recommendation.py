@@ -17,13 +17,15 @@ def recommend(users: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
     """
     queries = users.selectExpr("user_id AS id", "factors AS features")
     candidates = films.selectExpr("film_id AS match", "factors AS vector", "film_mean AS offset")
-    return best_matches(queries, candidates, n, AFFINITY).toDF("user_id", "place", "film_id", "score")
+    return best_matches(queries, candidates, n, AFFINITY).toDF(
+        "user_id", "place", "film_id", "score"
+    )
 
 
 def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     """Put each film's trimmed ``title``, or null, before its score."""
     trimmed = titles.select("film_id", F.trim("title").alias("title"))
-    titled = lookup(recommendations, trimmed, "film_id", "left")
+    titled = lookup(recommendations, trimmed, "film_id", "left", costly=True)
     return titled.select("user_id", "place", "film_id", "title", "score")
 
 

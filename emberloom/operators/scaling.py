@@ -70,7 +70,9 @@ def fit_scaling(points: DataFrame, unit: float = 1.0) -> Scaling | None:
 def apply_scaling(points: DataFrame, scaling: Scaling, unit: float = 1.0) -> DataFrame:
     """Standardize ``features`` with statistics that may come from other rows."""
     if len(scaling.mean) > UNROLLED_WIDTH:
-        return map_features(points, lambda rows: [scaling.apply(rows)], "features array<double>", unit)
+        return map_features(
+            points, lambda rows: [scaling.apply(rows)], "features array<double>", unit
+        )
     scaled = rescale("features", scaling.mean * unit, scaling.factors / unit)
     return points.withColumn("features", scaled)
 
@@ -117,7 +119,9 @@ def moments_by(
 ) -> dict[object, Moments]:
     """The moments of a few groups of vectors up to ``width`` long, each row ``weight`` times."""
     columns = ["features", (F.col(weight) if weight else F.lit(1)).alias("_weight")]
-    return summarize(points.select(columns + [by] if by else columns), Moments.of_batch, width**2, by)
+    return summarize(
+        points.select(columns + [by] if by else columns), Moments.of_batch, width**2, by
+    )
 
 
 def moments(points: DataFrame, width: int, weight: str | None = None) -> Moments | None:

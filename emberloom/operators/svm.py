@@ -79,7 +79,9 @@ class KernelMachine:
 
     def margins(self, points: np.ndarray) -> np.ndarray:
         """The score of each row."""
-        return gaussian_similarities(points, self.support, self.sigma) @ self.coefficients + self.bias
+        return (
+            gaussian_similarities(points, self.support, self.sigma) @ self.coefficients + self.bias
+        )
 
 
 def _fit_machines(
@@ -152,12 +154,16 @@ def svm_grid_search(
         families = [future.result() for future in running]
     fitted = [pair for family in families for pair in zip(costs, family)]
     errors = _error_rates(val, families)
-    return [Candidate(c, machine.sigma, error, machine) for (c, machine), error in zip(fitted, errors)]
+    return [
+        Candidate(c, machine.sigma, error, machine) for (c, machine), error in zip(fitted, errors)
+    ]
 
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
     """The lowest error wins, then ``PREFERRED_PAIR``, then the smallest ``c`` and sigma."""
     return min(
         candidates,
-        key=lambda one: (one.val_error or 0, (one.c, one.sigma) != PREFERRED_PAIR, one.c, one.sigma),
+        key=lambda one: (
+            one.val_error or 0, (one.c, one.sigma) != PREFERRED_PAIR, one.c, one.sigma
+        ),
     )

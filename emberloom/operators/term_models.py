@@ -23,7 +23,9 @@ _BLOCK_DOCUMENTS = 1024
 
 def _presences(term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the term of every 1 in a batch."""
-    return term_ids.value_parent_indices().to_numpy().astype(np.int32), term_ids.flatten().to_numpy()
+    return (
+        term_ids.value_parent_indices().to_numpy().astype(np.int32), term_ids.flatten().to_numpy()
+    )
 
 
 def _margins(count: int, rows: np.ndarray, terms: np.ndarray, theta: np.ndarray) -> np.ndarray:
@@ -100,6 +102,8 @@ def load_term_model(parameters: DataFrame, name: str, vocabulary: Vocabulary) ->
     return load_theta(parameters, name, vocabulary.size)
 
 
-def classify_texts(docs: DataFrame, text: str, vocabulary: Vocabulary, theta: np.ndarray) -> DataFrame:
+def classify_texts(
+    docs: DataFrame, text: str, vocabulary: Vocabulary, theta: np.ndarray
+) -> DataFrame:
     """Replace the raw ``text`` by ``margin`` and ``prediction``."""
     return term_svm_predict(vocabulary.encode(docs, text).drop("term_sequence"), theta)

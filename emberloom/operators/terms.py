@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberloom.functions.matrices import to_lists
 from emberloom.functions.stemming import stem_words
 from emberloom.functions.text import clean_tokens, normalize_text
-from emberloom.operators.batches import derive_columns, spread
+from emberloom.operators.batches import derive_columns
 from emberloom.operators.joins import fits_broadcast, lookup
 from emberloom.operators.ordering import top_rows
 from emberloom.operators.words import count_words
@@ -17,7 +17,7 @@ from emberloom.sources.tables import table_of_columns
 
 
 def _with_words(docs: DataFrame, text: str) -> DataFrame:
-    return spread(docs).withColumn("words", clean_tokens(normalize_text(text))).drop(text)
+    return docs.withColumn("words", clean_tokens(normalize_text(text))).drop(text)
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
@@ -32,14 +32,18 @@ def _with_stems(docs: DataFrame, text: str, keep_words: bool = False) -> DataFra
         flat = stem_words(words.flatten(), remembered).dictionary_decode()
         return [to_lists(flat, _lengths(words))]
 
-    return derive_columns(_with_words(docs, text), "words", stems, "stems array<string>", keep_words)
+    return derive_columns(
+        _with_words(docs, text), "words", stems, "stems array<string>", keep_words
+    )
 
 
 def stem_corpus(docs: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by one row ``(pos, word, stem)`` for each cleaned word, counted from 0."""
     others = [column for column in docs.columns if column != text]
     stemmed = _with_stems(docs, text, keep_words=True)
-    pairs = stemmed.select(*others, F.posexplode(F.arrays_zip("words", "stems")).alias("pos", "both"))
+    pairs = stemmed.select(
+        *others, F.posexplode(F.arrays_zip("words", "stems")).alias("pos", "both")
+    )
     return pairs.select(
         *others, "pos", F.col("both.words").alias("word"), F.col("both.stems").alias("stem")
     )
@@ -65,7 +69,7 @@ def build_vocabulary(docs: DataFrame, text: str, size: int) -> DataFrame:
 def encode_terms(stems: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``term_id`` of each ``stem``. Unknown stems go, unless ``how`` is ``left``."""
     terms = vocabulary.select(F.col("text").alias("stem"), F.col("id").cast("int").alias("term_id"))
-    return lookup(stems, terms, "stem", how)
+    return lookup(stems, terms, "stem", how, costly=True)
 
 
 def _sequences_in_place(docs: DataFrame, text: str, id_of: Broadcast) -> DataFrame:
@@ -83,7 +87,9 @@ def _sequences_in_place(docs: DataFrame, text: str, id_of: Broadcast) -> DataFra
 
 def _sequences_by_join(docs: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
     others = [column for column in docs.columns if column != text]
-    stems = _with_stems(docs, text).select(*others, F.posexplode_outer("stems").alias("pos", "stem"))
+    stems = _with_stems(docs, text).select(
+        *others, F.posexplode_outer("stems").alias("pos", "stem")
+    )
     known = F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id"))
     sequence = F.sort_array(F.collect_list(known))["term_id"].alias("term_sequence")
     return encode_terms(stems, vocabulary, "left").groupBy(*others).agg(sequence)
@@ -101,7 +107,9 @@ class Vocabulary:
         if fits_broadcast(entries):
             ids, stems = entries.select("id", "text").toArrow().to_pydict().values()
             self._id_of = entries.sparkSession.sparkContext.broadcast(dict(zip(stems, ids)))
-            found = len(ids), len(set(ids)), len(set(stems)), max(ids, default=0), min(ids, default=1)
+            found = (
+                len(ids), len(set(ids)), len(set(stems)), max(ids, default=0), min(ids, default=1)
+            )
         else:
             distinct = F.count_distinct("id"), F.count_distinct("text")
             found = entries.agg(F.count("*"), *distinct, F.max("id"), F.min("id")).first()
@@ -110,7 +118,7 @@ class Vocabulary:
             raise ValueError("A vocabulary needs different terms, numbered from 1 without gaps.")
 
     def encode(self, docs: DataFrame, text: str) -> DataFrame:
-        """Replace ``text`` by ``term_sequence``, its known terms in order, and the set ``term_ids``.
+        """Replace ``text`` by its known terms, as ``term_sequence`` and as the set ``term_ids``.
 
         The other columns must identify a document.
         """

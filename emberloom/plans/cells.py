@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberloom.jobs.cells import load_puts, scan_cell_table
 from emberloom.operators.cells import CELL_KEY, latest_cells, scan_rows, to_cells
 from emberloom.session import fresh_folder
 from emberloom.sources.cell_table import CHARACTER_FAMILIES, CellTable
-from emberloom.sources.runs import start_run
 from emberloom.sources.tables import load_table
 
-CUSTOMER_FAMILIES = {"c_name": "personal", "c_nationkey": "personal", "c_mktsegment": "professional"}
+CUSTOMER_FAMILIES = {
+    "c_name": "personal", "c_nationkey": "personal", "c_mktsegment": "professional"
+}
 
 WINNING_PUTS_SQL = """
     SELECT
@@ -47,10 +49,9 @@ def cell_table_load_and_scan(
 
     The result names family and qualifier unless the scan is of a single column.
     """
-    table = _create(spark, location)
-    table.put(load_table(spark, data_dir, "cell_puts"))
-    with start_run(spark, output) as run:
-        scan = run.write_table("scan", table.scan(columns).drop("batch_no").orderBy(*CELL_KEY))
+    location = location or fresh_folder(spark, "cells")
+    load_puts(load_table(spark, data_dir, "cell_puts"), location)
+    scan = scan_cell_table(spark, location, output, columns)
     single = len(columns) == 1 and ":" in columns[0]
     return scan.drop("col_family", "qualifier") if single else scan
 

@@ -16,7 +16,9 @@ from emberloom.plans.inputs import csv_file, csv_points, csv_points_sql, stored_
 from emberloom.sources.parameters import load_theta
 
 
-def admission_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def admission_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn the chance of admission from two exam scores, and score every applicant."""
     return train_admissions(csv_file(spark, data_dir, "exams"), output)
 
@@ -80,7 +82,7 @@ LOGISTIC_COST_GRADIENT_SQL = f"""
 
 
 def logistic_cost_gradient(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
-    """Evaluate the stored chip model's penalized cost and gradient; rows ``(dim, gradient, cost)``."""
+    """Evaluate the stored chip model's penalized cost, and its gradient by each parameter."""
     theta = load_theta(stored_weights(spark, data_dir), "chips", 27)
     chips = csv_points(spark, data_dir, "chips", CHIP_FIELDS).where(F.col("target").isin(0, 1))
     products = chips.withColumn("features", cross_features("features", lowest=1))

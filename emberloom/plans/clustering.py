@@ -5,15 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import is_finite_vector
-from emberloom.jobs.clustering import cluster_named_points
-from emberloom.operators.clustering import kmeans_from, nearest_centroids, quantize, update_centroids
-from emberloom.plans.inputs import csv_file, finite_vector_sql, sample_points, sample_points_sql
+from emberloom.jobs.clustering import cluster_named_points, load_named_points
+from emberloom.operators.clustering import (
+    kmeans_from, nearest_centroids, quantize, update_centroids
+)
+from emberloom.operators.sampling import sample_vectors
+from emberloom.plans.inputs import (
+    csv_file,
+    csv_numbers_sql,
+    finite_vector_sql,
+    sample_points,
+    sample_points_sql,
+)
 from emberloom.sources.runs import start_run
 from emberloom.sources.tables import load_table, small_table
 
 BLOB_START = ((3.0, 3.0), (6.0, 2.0), (8.0, 5.0))
 EMBEDDING_WIDTH = 64
 
+_CAR_MEASURES_SQL = """(
+    SELECT line_id, line AS whole, parts.name, parts.rest AS line
+    FROM (
+        SELECT *,
+            regexp_extract(line, '^("(?:[^"]|"")*"|[^",][^,]*|),(.*)', ['name', 'rest']) AS parts
+        FROM csv_lines WHERE file_name = 'cars'
+    )
+)"""
+
+NAMED_POINTS_SQL = f"""
+    SELECT
+        line_id,
+        CASE
+            WHEN regexp_full_match(coalesce(whole, ''), ' *') THEN 'blank'
+            WHEN len(v) = 11 AND list_count(v) = 11 THEN 'ok'
+            ELSE 'malformed'
+        END AS status,
+        if(status = 'ok', if(name ^@ '"', replace(name[2:-2], '""', '"'), name), NULL) AS name,
+        if(status = 'ok', v, NULL) AS features
+    FROM ({csv_numbers_sql(_CAR_MEASURES_SQL)})
+"""
+
+
+def named_points_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Validate the file of cars, and give every line its status, name and measures."""
+    return load_named_points(csv_file(spark, data_dir, "cars"), output)
+
 
 def car_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group the cars into four clusters, numbered from 0, and write each cluster's names."""
@@ -23,7 +59,9 @@ def car_clusters(spark: SparkSession, data_dir: str, output: str | None = None)
 
 BLOB_CLUSTERS_SQL = f"""
     WITH RECURSIVE
-    points AS (SELECT point_id, features[1] AS x, features[2] AS y FROM ({sample_points_sql(blobs=2)})),
+    points AS (
+        SELECT point_id, features[1] AS x, features[2] AS y FROM ({sample_points_sql(blobs=2)})
+    ),
     centroids(step, cluster, cx, cy) AS (
         VALUES (0, 1, 3::DOUBLE, 3::DOUBLE), (0, 2, 6, 2), (0, 3, 8, 5)
         UNION ALL
@@ -44,13 +82,12 @@ BLOB_CLUSTERS_SQL = f"""
 """
 
 
-def kmeans_from_centroids(
-    spark: SparkSession, data_dir: str, output: str | None = None, iterations: int = 10
+def _cluster_blobs(
+    points: DataFrame, start: np.ndarray, iterations: int, output: str | None
 ) -> DataFrame:
-    """Cluster ``blobs`` from fixed starting centroids, and write how the centroids moved."""
-    points = sample_points(spark, data_dir, blobs=2)
+    spark = points.sparkSession
     with start_run(spark, output) as run:
-        history = kmeans_from(points, np.array(BLOB_START), iterations)
+        history = kmeans_from(points, start, iterations)
         rows = [
             (iteration, cluster, centroid)
             for iteration, centroids in enumerate(history, 1)
@@ -63,8 +100,30 @@ def kmeans_from_centroids(
     )
 
 
-NEAREST_CENTROIDS_SQL = f"""
-    WITH coordinates AS (
+def kmeans_from_centroids(
+    spark: SparkSession, data_dir: str, output: str | None = None, iterations: int = 10
+) -> DataFrame:
+    """Cluster ``blobs`` from fixed starting centroids, and write how the centroids moved."""
+    points = sample_points(spark, data_dir, blobs=2)
+    return _cluster_blobs(points, np.array(BLOB_START), iterations, output)
+
+
+def kmeans_from_random_points(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    iterations: int = 10,
+    seed: int = 0,
+) -> DataFrame:
+    """Cluster ``blobs`` from ``k`` different random points, and write how the centroids moved."""
+    points = sample_points(spark, data_dir, blobs=2)
+    start = sample_vectors(points, 2, k, seed)
+    return _cluster_blobs(points, start if len(start) else np.zeros((1, 2)), iterations, output)
+
+
+_CENTROIDS_SQL = f"""
+    coordinates AS (
         SELECT vec_id, label, unnest(range(64)) AS dim, unnest(embedding)::DOUBLE AS value
         FROM embeddings WHERE {finite_vector_sql("embedding", 64)}
     ),
@@ -72,6 +131,27 @@ NEAREST_CENTROIDS_SQL = f"""
         SELECT label AS cluster, dim, avg(value) AS mean
         FROM coordinates WHERE label IS NOT NULL GROUP BY ALL
     )
+"""
+
+LABEL_CENTROIDS_SQL = f"""
+    WITH {_CENTROIDS_SQL}
+    SELECT cluster, list(mean ORDER BY dim) AS centroid FROM centroids GROUP BY cluster
+"""
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    embeddings = load_table(spark, data_dir, "embeddings").toDF("vec_id", "features", "cluster")
+    return embeddings.where(is_finite_vector("features", EMBEDDING_WIDTH))
+
+
+def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the mean of each label's embeddings; rows ``(cluster, centroid)``."""
+    labelled = _embeddings(spark, data_dir).where(F.col("cluster").isNotNull())
+    return update_centroids(labelled, EMBEDDING_WIDTH)
+
+
+NEAREST_CENTROIDS_SQL = f"""
+    WITH {_CENTROIDS_SQL}
     SELECT vec_id, cluster, sqrt(sum(pow(value - mean, 2))) AS distance
     FROM coordinates JOIN centroids USING (dim)
     GROUP BY vec_id, cluster
@@ -80,8 +160,6 @@ NEAREST_CENTROIDS_SQL = f"""
 
 
 def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the mean of each label's embeddings, and give every embedding its nearest mean."""
-    embeddings = load_table(spark, data_dir, "embeddings").toDF("vec_id", "features", "cluster")
-    usable = embeddings.where(is_finite_vector("features", EMBEDDING_WIDTH))
-    centroids = update_centroids(usable.where(F.col("cluster").isNotNull()), EMBEDDING_WIDTH)
-    return nearest_centroids(usable, "vec_id", centroids)
+    """Give every embedding the label whose mean is nearest, and its distance from that mean."""
+    centroids = label_centroids(spark, data_dir)
+    return nearest_centroids(_embeddings(spark, data_dir), "vec_id", centroids)

@@ -97,7 +97,9 @@ STANDARDIZED_DIGITS_SQL = f"""
 """
 
 
-def standardize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Scale every pixel position to mean 0 and deviation 1, and write the statistics."""
     digits = _digits(spark, data_dir).drop("digit")
     with start_run(spark, output) as run:
@@ -144,7 +146,9 @@ def digit_network_training(
     """Train and write a network with one hidden layer, and classify every picture with it."""
     with start_run(spark, output) as run:
         examples = _examples(spark, data_dir)
-        network, costs = network_fit(examples, PIXELS, CLASSES, hidden_units, lam, unit=FULL_INTENSITY)
+        network, costs = network_fit(
+            examples, PIXELS, CLASSES, hidden_units, lam, unit=FULL_INTENSITY
+        )
         run.write_table("model", parameter_table(spark, network._asdict()))
         run.report(costs=costs)
         scored = network_predict(_digits(spark, data_dir), network, FULL_INTENSITY)
@@ -158,7 +162,9 @@ NETWORK_SCORES_SQL = f"""
 """
 
 
-def digit_network_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def digit_network_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Classify every picture with the stored network, and report its accuracy."""
     with start_run(spark, output) as run:
         network = _stored_network(spark, data_dir)
@@ -186,7 +192,9 @@ def digit_network_cost(
     spark: SparkSession, data_dir: str, penalties: Sequence[int] = (0, 1, 3)
 ) -> DataFrame:
     """Evaluate the stored network's cost on the labelled pictures at several penalty strengths."""
-    loss = network_loss(_examples(spark, data_dir), _stored_network(spark, data_dir), FULL_INTENSITY)
+    loss = network_loss(
+        _examples(spark, data_dir), _stored_network(spark, data_dir), FULL_INTENSITY
+    )
     rows = [(lam, loss.examples, loss.cost(lam)) for lam in penalties] if loss else []
     return small_table(spark, "lam int, examples bigint, cost double", rows)
 
@@ -194,7 +202,9 @@ def digit_network_cost(
 NETWORK_GRADIENT_SQL = f"""
     WITH {_NETWORK_SQL},
     unit_terms AS (
-        SELECT picture_id, i, j, (h - y) * a[j + 1] AS term, term * theta[j + 1] * (1 - a[j + 1]) AS back
+        SELECT picture_id, i, j,
+            (h - y) * a[j + 1] AS term,
+            term * theta[j + 1] * (1 - a[j + 1]) AS back
         FROM outputs, range(26) AS units(j) WHERE digit BETWEEN 1 AND 10
     ),
     sums AS (
@@ -215,7 +225,9 @@ NETWORK_GRADIENT_SQL = f"""
 
 def digit_network_gradient(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
     """Differentiate the stored network's penalized cost by each of its weights."""
-    loss = network_loss(_examples(spark, data_dir), _stored_network(spark, data_dir), FULL_INTENSITY)
+    loss = network_loss(
+        _examples(spark, data_dir), _stored_network(spark, data_dir), FULL_INTENSITY
+    )
     if loss is None:
         return small_table(spark, "matrix string, i int, j int, gradient double")
     gradients = parameter_table(spark, loss.gradient(lam)._asdict())
@@ -244,7 +256,9 @@ def digit_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     network, thetas = _stored_network(spark, data_dir), _stored_thetas(spark, data_dir)
 
     def predict(inputs: np.ndarray) -> list[np.ndarray]:
-        return [best_class(scores)[0] for scores in (network.outputs(inputs), affine(inputs, thetas))]
+        return [
+            best_class(scores)[0] for scores in (network.outputs(inputs), affine(inputs, thetas))
+        ]
 
     schema = "network int, one_vs_rest int"
     scored = map_features(_examples(spark, data_dir), predict, schema, FULL_INTENSITY)

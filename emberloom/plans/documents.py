@@ -47,7 +47,8 @@ def document_word_report(
 FEED_WORDS_SQL = r"""
     SELECT line_id, (generate_subscripts(words, 1) - 1)::INTEGER AS pos, unnest(words) AS word
     FROM (
-        SELECT line_id, regexp_extract_all(line, '(?:[^[:space:][:digit:][:punct:]]|[|-])+') AS words
+        SELECT line_id,
+            regexp_extract_all(line, '(?:[^[:space:][:digit:][:punct:]]|[|-])+') AS words
         FROM text_lines WHERE corpus = 'feed'
     )
 """

@@ -49,7 +49,9 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("film_id", "film_mean", "factors")
 
 
-def append_new_ratings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def append_new_ratings(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store the earlier ratings at ``location``, append the newcomers', and return the table."""
     entries = load_table(spark, data_dir, "film_ratings")
     return store_ratings(entries, location or fresh_folder(spark, "ratings"))
@@ -122,7 +124,11 @@ def factor_gradient(spark: SparkSession, data_dir: str, lam: float = 1.5) -> Dat
 
 
 def factorize_ratings(
-    spark: SparkSession, data_dir: str, output: str | None = None, rank: int = RANK, lam: float = 10.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rank: int = RANK,
+    lam: float = 10.0,
 ) -> DataFrame:
     """Learn and write factors for every user and film; rows ``(side, id, factors)``."""
     with start_run(spark, output) as run:

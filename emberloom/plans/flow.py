@@ -4,23 +4,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.functions.vectors import is_finite, power_features
+from emberloom.functions.vectors import is_finite
 from emberloom.operators.curves import (
     best_trial,
     learning_curve,
     line_learning_curve,
     validation_curve,
 )
+from emberloom.operators.polynomial import polynomial_fit, polynomial_predict, with_powers
 from emberloom.operators.regression import (
     LeastSquares,
     least_squares,
     least_squares_by,
-    linear_predict,
     ridge_gradient,
 )
 from emberloom.operators.scaling import apply_scaling, fit_scaling
 from emberloom.plans.inputs import in_split, sample_points, sample_points_sql, unusable_points
-from emberloom.sources.parameters import parameter_table
 from emberloom.sources.runs import start_run
 from emberloom.sources.tables import small_table
 
@@ -35,7 +34,7 @@ _FLOW_SQL = f"""
 def _points(spark: SparkSession, data_dir: str, degree: int = 1) -> DataFrame:
     """The usable points, with the powers of the water level as their features."""
     points = sample_points(spark, data_dir, flow=1).where(is_finite(F.col("target")))
-    return points.withColumn("features", power_features(F.col("features")[0], degree))
+    return with_powers(points, degree) if degree > 1 else points
 
 
 def _scaled_splits(points: DataFrame, degree: int, *splits: str) -> dict[str, LeastSquares]:
@@ -142,19 +141,15 @@ def flow_polynomial_regression(
     lam: float = 0.0,
 ) -> DataFrame:
     """Fit a polynomial, write it with its scaling, and predict the held-out points."""
-    points = _points(spark, data_dir, degree)
+    points = _points(spark, data_dir).drop("dataset")
     with start_run(spark, output) as run:
         run.report(unusable_points=unusable_points(spark, data_dir, points, "flow"))
-        train = least_squares(points.where(in_split("train")), degree)
-        if train is None:
+        model = polynomial_fit(points.where(in_split("train")), degree, lam)
+        if model is None:
             schema = "point_id bigint, split string, target double, prediction double"
             return small_table(spark, schema)
-        scaling = train.scaling()
-        theta = train.scaled(scaling).fit(lam)
-        run.write_table("model", parameter_table(spark, {"flow": theta}))
-        run.write_table("scaling", scaling.to_table(spark))
-    held_out = apply_scaling(points.where(in_split("val", "test")), scaling)
-    return linear_predict(held_out, theta).select("point_id", "split", "target", "prediction")
+        run.write_table("model", model.to_table(spark))
+    return polynomial_predict(points.where(in_split("val", "test")), model)
 
 
 def flow_validation_curve(spark: SparkSession, data_dir: str, degree: int = DEGREE) -> DataFrame:
@@ -170,7 +165,8 @@ def flow_validation_curve(spark: SparkSession, data_dir: str, degree: int = DEGR
 
 def flow_model_selection(spark: SparkSession, data_dir: str, degree: int = DEGREE) -> DataFrame:
     """Pick the penalty by validation error, and report that model's error on the test points."""
-    splits, rows = _scaled_splits(_points(spark, data_dir, degree), degree, "train", "val", "test"), []
+    splits = _scaled_splits(_points(spark, data_dir, degree), degree, "train", "val", "test")
+    rows = []
     if len(splits) == 3:
         best = best_trial(validation_curve(splits["train"], splits["val"]))
         rows = [(best.lam, best.train_error, best.val_error, splits["test"].cost(best.theta))]

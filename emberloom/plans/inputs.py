@@ -12,7 +12,9 @@ from emberloom.sources.tables import load_table
 
 def side_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each ``line`` of a side list."""
-    return load_table(spark, data_dir, "side_lists").where(F.col("list_name") == name).select("line")
+    return load_table(spark, data_dir, "side_lists").where(F.col("list_name") == name).select(
+        "line"
+    )
 
 
 def csv_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,19 +67,21 @@ def stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "model_weights")
 
 
-CSV_NUMBERS_SQL = r"""
-    SELECT *, list_transform(string_split(line, ','), lambda field: CASE
-        WHEN regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-            AND isfinite(TRY_CAST(trim(field) AS DOUBLE))
-        THEN TRY_CAST(trim(field) AS DOUBLE) END) AS v
-    FROM csv_lines
-"""
+def csv_numbers_sql(lines: str = "csv_lines") -> str:
+    """SQL that adds ``v``, the fields of each ``line``, with null for any that is no number."""
+    return rf"""
+        SELECT *, list_transform(string_split(line, ','), lambda field: CASE
+            WHEN regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                AND isfinite(TRY_CAST(trim(field) AS DOUBLE))
+            THEN TRY_CAST(trim(field) AS DOUBLE) END) AS v
+        FROM {lines}
+    """
 
 
 def csv_points_sql(name: str, fields: int) -> str:
     """SQL for ``(line_id, v)``, the numbers on the well-formed lines of one CSV file."""
     return f"""
-        SELECT line_id, v FROM ({CSV_NUMBERS_SQL})
+        SELECT line_id, v FROM ({csv_numbers_sql()})
         WHERE file_name = '{name}' AND len(v) = {fields} AND list_count(v) = {fields}
     """
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberloom.operators import graph
+from emberloom.operators.components import connected_components, summarize_components
 from emberloom.operators.links import in_degree
 from emberloom.operators.ordering import rank_by_count
 from emberloom.sources.adjacency import LinkDump
@@ -64,4 +64,4 @@ COMPONENT_SUMMARY_SQL = f"""
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each connected component by its pages, links, orphans and most linked page."""
     dump = LinkDump(load_table(spark, data_dir, "link_lines"))
-    return graph.component_summary(graph.connected_components(dump.pages, dump.links), dump.links)
+    return summarize_components(connected_components(dump.pages, dump.links), dump.links)

@@ -6,15 +6,21 @@ from emberloom.functions.text import normalize_text
 from emberloom.jobs.mail import SPAM_MODEL, training_messages
 from emberloom.operators.batches import spread
 from emberloom.operators.term_models import classify_texts, load_term_model, term_svm_fit
-from emberloom.operators.terms import Vocabulary, build_vocabulary, stem_corpus, top_terms
-from emberloom.plans.inputs import side_list, stored_weights
+from emberloom.operators.terms import (
+    Vocabulary,
+    build_vocabulary,
+    encode_terms,
+    stem_corpus,
+    top_terms,
+)
+from emberloom.plans.inputs import in_split, side_list, stored_weights
 from emberloom.sources.runs import start_run
 from emberloom.sources.tables import load_table
 from emberloom.sources.text import parse_dictionary, write_dictionary
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "mail_messages").select("message_id", "body")
+    return spread(load_table(spark, data_dir, "mail_messages").select("message_id", "body"))
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -34,8 +40,7 @@ NORMALIZED_MAIL_SQL = r"""
 
 def mail_normalized_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case every message, drop markup, and put words for numbers, links and addresses."""
-    messages = spread(_bodies(spark, data_dir))
-    return messages.select("message_id", normalize_text("body").alias("normalized"))
+    return _bodies(spark, data_dir).select("message_id", normalize_text("body").alias("normalized"))
 
 
 def mail_stems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +48,17 @@ def mail_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     return stem_corpus(_bodies(spark, data_dir), "body")
 
 
+def mail_term_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each vocabulary term occurs, as rows ``(message_id, pos, word, term_id)``."""
+    terms = encode_terms(mail_stems(spark, data_dir), _vocabulary(spark, data_dir).entries)
+    return terms.select("message_id", "pos", "word", "term_id")
+
+
 def mail_vocabulary(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 1899
 ) -> DataFrame:
     """Number the most frequent stems of the training mail and write them as a vocabulary file."""
-    training = load_table(spark, data_dir, "mail_messages").where("split = 'train'")
+    training = spread(load_table(spark, data_dir, "mail_messages").where(in_split("train")))
     with start_run(spark, output) as run:
         terms = run.write_table("terms", build_vocabulary(training, "body", size))
         in_order = terms.coalesce(1).sortWithinPartitions("term_id")
@@ -65,6 +76,6 @@ def spam_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_top_terms(spark: SparkSession, data_dir: str, n: int = 15, c: float = 0.1) -> DataFrame:
     """Train the spam model and list the ``n`` terms that point most strongly to spam."""
     vocabulary = _vocabulary(spark, data_dir)
-    training = training_messages(load_table(spark, data_dir, "mail_messages"))
+    training = spread(training_messages(load_table(spark, data_dir, "mail_messages")))
     encoded = vocabulary.encode(training.select("message_id", "target", "body"), "body")
     return top_terms(vocabulary, term_svm_fit(encoded, vocabulary.size, c), n)

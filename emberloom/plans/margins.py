@@ -54,7 +54,7 @@ def gaussian_svm(
     sigma: float = SIGMA,
     landmarks: int = LANDMARKS,
 ) -> DataFrame:
-    """Train a Gaussian-kernel machine on ``swirls``, write it, and classify every labelled point."""
+    """Train and write a Gaussian-kernel machine, and classify every labelled swirl point."""
     points = _labelled(spark, data_dir, "swirls")
     train = points.where(in_split("train"))
     with start_run(spark, output) as run:

@@ -45,15 +45,17 @@ def photo_compression(
         compressed = run.write_table("compressed", compress_photos(photos, colours))
         recoloured = recolour(compressed).select("picture_id", "height", "width", "pixels")
         run.write_table("recoloured", recoloured)
-        run.report(unusable_photos=album(spark, data_dir, "photos").count() - run.rows["compressed"])
+        run.report(
+            unusable_photos=album(spark, data_dir, "photos").count() - run.rows["compressed"]
+        )
     return compressed.drop("height", "width")
 
 
 QUANTIZED_PIXELS_SQL = f"""
     WITH pixels AS (
-        SELECT picture_id, (position // 3)::INTEGER AS pixel_no, list(value ORDER BY position) AS rgb
+        SELECT picture_id, (pos // 3)::INTEGER AS pixel_no, list(value ORDER BY pos) AS rgb
         FROM (
-            SELECT picture_id, generate_subscripts(pixels, 1) - 1 AS position, unnest(pixels) AS value
+            SELECT picture_id, generate_subscripts(pixels, 1) - 1 AS pos, unnest(pixels) AS value
             FROM pictures
             WHERE album = 'photos' AND len(pixels) = height::HUGEINT * width * 3
                 AND list_count(pixels) = len(pixels)
@@ -87,7 +89,9 @@ def pixel_sample_with_replacement(
     """Draw ``n`` pixels independently, every pixel of every photo being equally likely."""
     photos = _photos(spark, data_dir).withColumn("pixel_count", pixel_count())
     draws = sample_with_replacement(photos, "picture_id", n, seed, size="pixel_count")
-    drawn = photos.join(F.broadcast(draws), "picture_id").withColumn("pixel_no", F.expr("int(element)"))
+    drawn = photos.join(F.broadcast(draws), "picture_id").withColumn(
+        "pixel_no", F.expr("int(element)")
+    )
     colour = _channels(pixel_at(F.col("pixel_no")), "int")
     return drawn.select("draw", "picture_id", "pixel_no", *colour)
 

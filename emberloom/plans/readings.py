@@ -133,8 +133,12 @@ def detect_anomalies(spark: SparkSession, data_dir: str, output: str | None = No
     with start_run(spark, output) as run:
         detectors = _store_detectors(run, data_dir, readings)
         found = find_anomalies(readings.where(in_split("train")), detectors)
-        outliers = run.write_table("outliers", found.select("point_id", "dataset", "log_density", "epsilon"))
-        counts = outliers.agg(*(F.count_if(F.col("dataset") == name).alias(name) for name in WIDTHS))
+        outliers = run.write_table(
+            "outliers", found.select("point_id", "dataset", "log_density", "epsilon")
+        )
+        counts = outliers.agg(
+            *(F.count_if(F.col("dataset") == name).alias(name) for name in WIDTHS)
+        )
         run.report(outliers=counts.first().asDict())
     return outliers
 

@@ -17,8 +17,8 @@ from emberloom.jobs.regression import (
 from emberloom.operators.descent import descend
 from emberloom.operators.regression import cost_surface, least_squares, linear_predict
 from emberloom.plans.inputs import (
-    CSV_NUMBERS_SQL,
     csv_file,
+    csv_numbers_sql,
     csv_points,
     csv_points_sql,
     stored_weights,
@@ -51,7 +51,7 @@ LABELED_POINTS_SQL = f"""
         END AS status,
         CASE WHEN status = 'ok' THEN v[:-2] END AS features,
         CASE WHEN status = 'ok' THEN v[-1] END AS target
-    FROM ({CSV_NUMBERS_SQL})
+    FROM ({csv_numbers_sql()})
     JOIN (VALUES
         ('profit', 2), ('houses', 3), ('exams', 3), ('chips', 3), ('harvest', 4),
         ('clinic_train', 9), ('clinic_test', 9)

@@ -34,7 +34,9 @@ def parameter_table(
 
 
 def load_matrices(
-    parameters: DataFrame, shapes: Mapping[str, tuple[int | None, int | None]], first_column: int = 0
+    parameters: DataFrame,
+    shapes: Mapping[str, tuple[int | None, int | None]],
+    first_column: int = 0,
 ) -> list[np.ndarray]:
     """Fetch matrices and check that each is complete, finite and of the expected shape.
 

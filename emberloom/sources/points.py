@@ -38,7 +38,9 @@ def _is_blank() -> Column:
 
 
 def _all_finite() -> Column:
-    return (F.array_min("_record.numbers") > -math.inf) & (F.array_max("_record.numbers") < math.inf)
+    return (
+        (F.array_min("_record.numbers") > -math.inf) & (F.array_max("_record.numbers") < math.inf)
+    )
 
 
 def _where_ok(value: Column) -> Column:
@@ -129,7 +131,10 @@ def store_points(
     """
     ok, seen = F.col("status") == "ok", Observation()
     judged = parsed.withColumns(
-        {"line": F.when(~ok, F.col("line")), "verdict": F.when(ok, "accepted").otherwise("rejected")}
+        {
+            "line": F.when(~ok, F.col("line")),
+            "verdict": F.when(ok, "accepted").otherwise("rejected"),
+        }
     )
     counted = judged.observe(seen, F.count_if(~ok).alias(f"malformed_{name}"))
     stored = run.write_table(name, counted, ["verdict", *partition_by])

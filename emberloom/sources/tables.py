@@ -42,17 +42,18 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, schema: str, rows: list[tuple] | None = None) -> DataFrame:
-    """Turn a few rows into a DataFrame that needs no Python worker; without rows it is empty."""
+    """Turn a few rows, or none, into a one-partition DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows or []]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def table_of_columns(spark: SparkSession, schema: str, *columns: np.ndarray) -> DataFrame:
     """Like :func:`small_table`, from one NumPy array for each column."""
     fields = StructType.fromDDL(schema)
     table = pa.table([to_column(np.asarray(column)) for column in columns], names=fields.names)
-    return spark.createDataFrame(table, fields)
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def collect_model(frame: DataFrame, what: str, max_rows: int = MAX_MODEL_ROWS) -> pa.Table:

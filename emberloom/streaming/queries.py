@@ -57,14 +57,19 @@ def _start(
         return writer.option("checkpointLocation", state).trigger(**trigger).start()
 
 
-def append_to_table(stream: DataFrame, state: str, table: str, interval: str | None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, state: str, table: str, interval: str | None
+) -> StreamingQuery:
     """Append a stream to a Parquet table, whose commit log makes every row appear exactly once."""
     writer = stream.writeStream.format("parquet").option("path", table)
     return _start(stream.sparkSession, writer, state, interval)
 
 
 def for_each_batch(
-    stream: DataFrame, state: str, interval: str | None, handle: Callable[[DataFrame, int, str], None]
+    stream: DataFrame,
+    state: str,
+    interval: str | None,
+    handle: Callable[[DataFrame, int, str], None],
 ) -> StreamingQuery:
     """Call ``handle(changed rows, batch number, stream id)``; a stop may repeat the last call."""
     context = stream.sparkSession.sparkContext
@@ -93,7 +98,9 @@ def publish_batches(
         published, previous = runs.finished(number), runs.finished(number - 1)
         known = published or previous
         if (number or known) and not (known and known.figures.get("stream") == stream_id):
-            raise ValueError(f"The state in {state} and the runs in {output} do not belong together.")
+            raise ValueError(
+                f"The state in {state} and the runs in {output} do not belong together."
+            )
         if published:
             # A replayed batch must still be computed, or Spark cannot commit its state.
             batch.write.format("noop").mode("append").save()

@@ -56,8 +56,10 @@ def alert_on_readings(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert to a table for every arriving reading that its detector finds too unlikely."""
-    anomalies = find_anomalies(follow_table(spark, inbox, "sample_points", files_per_batch), detectors)
+    """Append an alert to a table for every arriving reading that is too unlikely."""
+    anomalies = find_anomalies(
+        follow_table(spark, inbox, "sample_points", files_per_batch), detectors
+    )
     alerts = anomalies.select("point_id", "dataset", "log_density")
     return append_to_table(alerts, state, table, interval)
 

@@ -3,7 +3,9 @@
 import numpy as np
 
 
-def hinge_objective(features: np.ndarray, targets: np.ndarray, theta: np.ndarray, c: float) -> float:
+def hinge_objective(
+    features: np.ndarray, targets: np.ndarray, theta: np.ndarray, c: float
+) -> float:
     """Half the squared weights plus ``c`` times the summed hinge loss."""
     margins = (2 * targets - 1) * (features @ theta[1:] + theta[0])
     return theta[1:] @ theta[1:] / 2 + c * np.maximum(0, 1 - margins).sum()
@@ -12,11 +14,15 @@ def hinge_objective(features: np.ndarray, targets: np.ndarray, theta: np.ndarray
 def best_hinge_model(features: np.ndarray, targets: np.ndarray, c: float) -> np.ndarray:
     """The minimizer of :func:`hinge_objective`, by a primal-dual interior-point method."""
     centre = features.mean(axis=0)
-    signed = np.column_stack([np.ones(len(targets)), features - centre]) * (2 * targets - 1)[:, None]
+    signed = (
+        np.column_stack([np.ones(len(targets)), features - centre]) * (2 * targets - 1)[:, None]
+    )
     penalty = np.r_[0.0, np.ones(features.shape[1])]
     theta, dual = np.zeros(len(penalty)), np.full(len(targets), c / 2)
     slack, surplus = np.full(len(targets), 2.0), np.ones(len(targets))
-    while (gap := dual @ surplus + (c - dual) @ slack) > 1e-7 * (theta**2 @ penalty + c * slack.sum()):
+    while (gap := dual @ surplus + (c - dual) @ slack) > 1e-7 * (
+        theta**2 @ penalty + c * slack.sum()
+    ):
         aim = 0.2 * gap / (2 * len(targets))
         weights = 1 / (slack / (c - dual) + surplus / dual)
         residual = 1 - signed @ theta - aim / (c - dual) + aim / dual
@@ -25,8 +31,8 @@ def best_hinge_model(features: np.ndarray, targets: np.ndarray, c: float) -> np.
         dual_move = weights * (residual - signed @ move)
         slack_move = (aim + slack * dual_move) / (c - dual) - slack
         surplus_move = (aim - surplus * dual_move) / dual - surplus
-        shrinking = np.r_[-dual_move / dual, dual_move / (c - dual), -slack_move / slack, -surplus_move / surplus]
-        length = min(1, 0.95 / shrinking.max())
+        moves = np.r_[dual_move, -dual_move, slack_move, surplus_move]
+        length = min(1, 0.95 / np.max(-moves / np.r_[dual, c - dual, slack, surplus]))
         theta, dual = theta + length * move, dual + length * dual_move
         slack, surplus = slack + length * slack_move, surplus + length * surplus_move
     return np.r_[theta[0] - theta[1:] @ centre, theta[1:]]

@@ -86,7 +86,9 @@ def points_frame(spark: SparkSession, features: object, targets: object = None)
     features = np.array(features, dtype=float)
     targets = np.zeros(len(features)) if targets is None else np.array(targets, dtype=float)
     schema = "id bigint, features array<double>, target double"
-    return table_of_columns(spark, schema, np.arange(len(features)), features, targets).coalesce(3)
+    return table_of_columns(spark, schema, np.arange(len(features)), features, targets).repartition(
+        3
+    )
 
 
 def write_file(path: Path, *lines: str) -> str:

@@ -26,7 +26,9 @@ def _values(cells):
 @pytest.fixture
 def table(spark, output):
     table = CellTable.create(spark, output, ["a", "b"])
-    table.put(_puts(spark, ("r", "a", "x", "1", 5), ("r", "b", "y", "2", 5), ("r", "c", "z", "3", 5)))
+    table.put(
+        _puts(spark, ("r", "a", "x", "1", 5), ("r", "b", "y", "2", 5), ("r", "c", "z", "3", 5))
+    )
     return table
 
 
@@ -45,7 +47,9 @@ def test_a_scan_reads_only_its_families(table):
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, table):
-    batch = _puts(spark, ("r", "a", "x", "late", 4), ("r", "b", "y", None, 6), ("s", "a", "x", "9", 1))
+    batch = _puts(
+        spark, ("r", "a", "x", "late", 4), ("r", "b", "y", None, 6), ("s", "a", "x", "9", 1)
+    )
     assert rows(table.merge(batch).select("cell_value", "outcome")) == [
         ("", "updated"),
         ("1", "kept"),

@@ -21,7 +21,9 @@ from tests.support import columns, last_run, points_frame, records, rows, run_sq
 
 
 def _labelled_lines(data_dir, name, fields):
-    ids, values = sql_columns(f"FROM ({csv_points_sql(name, fields)}) WHERE v[-1] IN (0, 1)", data_dir)
+    ids, values = sql_columns(
+        f"FROM ({csv_points_sql(name, fields)}) WHERE v[-1] IN (0, 1)", data_dir
+    )
     return ids, values[:, :-1], values[:, -1]
 
 
@@ -41,7 +43,9 @@ def test_admission_chances_are_those_of_the_best_model(spark, data_dir, output):
     assert found["line_id"].tolist() == ids.tolist()
     assert found["probability"] == pytest.approx(_best_chances(scores, admitted, 0), abs=1e-9)
     figures = last_run(spark, output).figures
-    assert figures["train_accuracy_pct"] == pytest.approx(100 * np.mean(found["prediction"] == admitted))
+    assert figures["train_accuracy_pct"] == pytest.approx(
+        100 * np.mean(found["prediction"] == admitted)
+    )
     lines = len(run_sql("FROM csv_lines WHERE file_name = 'exams'", data_dir))
     assert figures["malformed_lines"] == lines - len(ids)
 
@@ -80,12 +84,16 @@ def test_linear_machine_is_close_to_the_exact_minimum(spark, data_dir):
     theta = np.array([found["bias"], found["w1"], found["w2"]])
     assert found["examples"] == len(targets)
     assert found["objective"] == pytest.approx(hinge_objective(features, targets, theta, 1))
-    assert found["accuracy"] == pytest.approx(np.mean((with_intercept(features) @ theta >= 0) == targets))
+    assert found["accuracy"] == pytest.approx(
+        np.mean((with_intercept(features) @ theta >= 0) == targets)
+    )
     least = hinge_objective(features, targets, best_hinge_model(features, targets, 1), 1)
     assert found["objective"] <= 1.002 * least
 
 
-@pytest.mark.parametrize(("scale", "shift", "gap"), [(1, 0, 1), (1000, 0, 0), (1000, 0, 1), (1, 1e4, 0)])
+@pytest.mark.parametrize(
+    ("scale", "shift", "gap"), [(1, 0, 1), (1000, 0, 0), (1000, 0, 1), (1, 1e4, 0)]
+)
 def test_linear_machine_copes_with_unscaled_and_separable_points(spark, scale, shift, gap):
     random = np.random.default_rng(3)
     features = random.uniform(-1, 1, (200, 2))
@@ -106,9 +114,13 @@ def test_gaussian_machine_predicts_held_out_points_and_can_be_reloaded(spark, da
     found = columns(margins.gaussian_svm(spark, data_dir, output), "point_id")
     held_out = found["split"] != "train"
     assert np.mean(found["prediction"][held_out] == found["target"][held_out]) >= 0.88
-    usable = f"SELECT point_id, features FROM ({sample_points_sql(swirls=2)}) WHERE target IN (0, 1)"
+    usable = (
+        f"SELECT point_id, features FROM ({sample_points_sql(swirls=2)}) WHERE target IN (0, 1)"
+    )
     machine = svm.KernelMachine.from_table(last_run(spark, output).read_table("model"))
-    assert machine.margins(sql_columns(usable, data_dir)[1]) == pytest.approx(found["margin"], abs=1e-8)
+    assert machine.margins(sql_columns(usable, data_dir)[1]) == pytest.approx(
+        found["margin"], abs=1e-8
+    )
 
 
 def test_grid_search_prefers_a_kernel_that_fits(spark, data_dir):
@@ -126,7 +138,9 @@ def test_ties_in_a_grid_go_to_the_preferred_then_the_smallest_pair():
 
 
 def test_mapped_vectors_approximate_the_kernel(spark, data_dir, output):
-    _, points = sql_columns(f"SELECT point_id, features FROM ({sample_points_sql(swirls=2)})", data_dir)
+    _, points = sql_columns(
+        f"SELECT point_id, features FROM ({sample_points_sql(swirls=2)})", data_dir
+    )
     mapped = columns(margins.kernel_feature_map(spark, data_dir, output), "point_id")["mapped"]
     errors = [
         np.mean((mapped @ vector - np.exp(-np.square(points - point).sum(axis=1) / 0.02)) ** 2)
@@ -209,6 +223,8 @@ def test_digit_sample_draws_different_pictures_from_all_over(spark, supplied):
 
 
 def test_digit_sample_of_few_pictures_is_all_of_them(spark, awkward):
-    given = run_sql("SELECT picture_id, digit FROM pictures WHERE album = 'digits' ORDER BY 1", awkward)
+    given = run_sql(
+        "SELECT picture_id, digit FROM pictures WHERE album = 'digits' ORDER BY 1", awkward
+    )
     found = digits.digit_sample(spark, awkward).drop("draw")
     assert rows(found) == [tuple(picture.values()) for picture in given]

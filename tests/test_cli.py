@@ -19,7 +19,9 @@ def test_missing_arguments_are_refused(arguments, capsys):
 
 
 def test_options_take_their_types_from_the_job():
-    given = build_parser().parse_args(["learning-rate-histories", "d", "--rates", "1", "2", "--steps", "3"])
+    given = build_parser().parse_args(
+        ["learning-rate-histories", "d", "--rates", "1", "2", "--steps", "3"]
+    )
     assert (given.data_dir, given.rates, given.steps) == ("d", [1.0, 2.0], 3)
     assert "measure-distances" in build_parser().format_help()
 
@@ -40,5 +42,7 @@ def test_a_csv_job_reads_its_file_and_saves_its_rows(spark, tmp_path, output):
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path, output):
     write_file(tmp_path / "in" / "a.txt", "Fig the fig")
-    main(["count-stream-words", str(tmp_path / "in"), str(tmp_path / "state"), output, "--normalize"])
+    main(
+        ["count-stream-words", str(tmp_path / "in"), str(tmp_path / "state"), output, "--normalize"]
+    )
     assert rows(current_counts(spark, output)) == [("fig", 2)]

@@ -29,7 +29,9 @@ class Ratings:
         return errors @ errors / 2 + 5 * (np.sum(tastes**2) + np.sum(traits**2))
 
     def ridge(self, chosen, partners):
-        return np.linalg.solve(partners.T @ partners + 10 * np.eye(10), self.centred[chosen] @ partners)
+        return np.linalg.solve(
+            partners.T @ partners + 10 * np.eye(10), self.centred[chosen] @ partners
+        )
 
     def best(self, own, other, vectors):
         groups = np.split(np.argsort(own), np.cumsum(np.bincount(own))[:-1])
@@ -84,9 +86,13 @@ def test_newcomers_are_folded_into_the_stored_factors(spark, data_dir, either_wa
     for user in np.unique(ratings.users[counted]):
         own = counted & (ratings.users == user)
         scores = traits @ ratings.ridge(own, traits[ratings.films[own]]) + ratings.means
-        for place, film in enumerate(np.argsort(np.where(usable, -scores, np.inf), kind="stable")[:10], 1):
+        for place, film in enumerate(
+            np.argsort(np.where(usable, -scores, np.inf), kind="stable")[:10], 1
+        ):
             named = ratings.film_ids[film], ratings.titles[ratings.film_ids[film]]
-            expected.append((ratings.user_ids[user], place, *named, pytest.approx(scores[film], 1e-9)))
+            expected.append(
+                (ratings.user_ids[user], place, *named, pytest.approx(scores[film], 1e-9))
+            )
     assert rows(films.newcomer_recommendations(spark, data_dir)) == expected
 
 

@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 
 from emberloom.jobs import links as jobs
-from emberloom.operators.graph import NotSettledError, connected_components, shortest_paths
+from emberloom.operators.components import connected_components
+from emberloom.operators.link_chunks import NotSettledError
+from emberloom.operators.paths import shortest_paths
 from emberloom.sources.tables import small_table
 from tests.support import last_run, rows, settings, write_file, written_lines
 
@@ -45,7 +47,9 @@ def test_the_greater_page_wins_a_tie(spark, dump, output):
 
 
 def test_league_ranks_skip_unlinked_members(spark, dump, tmp_path, output, either_way):
-    league = write_file(tmp_path / "league.txt", "2", "3", "3", "6", "4", f"0{2**63 - 1}", "# x", "")
+    league = write_file(
+        tmp_path / "league.txt", "2", "3", "3", "6", "4", f"0{2**63 - 1}", "# x", ""
+    )
     jobs.rank_league(spark, dump, league, output)
     assert sorted(written_lines(last_run(spark, output), "ranks_text")) == ["2\t2", "3\t0", "6\t0"]
 
@@ -64,7 +68,9 @@ def test_unreachable_pages_are_written_with_the_greatest_integer(spark, dump, ou
 
 def _graph(spark, pages, links):
     heads = [(page,) for page in [*pages, *(src for src, _ in links)]]
-    return small_table(spark, "page_id bigint", heads), small_table(spark, "src bigint, dst bigint", links)
+    return small_table(spark, "page_id bigint", heads), small_table(
+        spark, "src bigint, dst bigint", links
+    )
 
 
 def _search(source, links):

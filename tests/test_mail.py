@@ -102,8 +102,17 @@ def test_stems_of_all_messages(spark, data_dir, messages):
     ]
 
 
+def test_term_positions(spark, data_dir, messages):
+    found = rows(mail.mail_term_positions(spark, data_dir))
+    words = {message["message_id"]: message["words"] for message in messages}
+    assert [row[3] for row in found] == [term for one in messages for term in one["terms"]]
+    assert all(words[message][pos] == word for message, pos, word, _ in found)
+
+
 def test_vocabulary_keeps_the_most_frequent_stems(spark, data_dir, messages, output):
-    counts = Counter(stem(word) for one in messages if one["split"] == "train" for word in one["words"])
+    counts = Counter(
+        stem(word) for one in messages if one["split"] == "train" for word in one["words"]
+    )
     size = len(counts) // 2
     kept = sorted(sorted(counts, key=lambda root: (counts[root], root))[-size:])
     found = mail.mail_vocabulary(spark, data_dir, output, size)
@@ -115,7 +124,9 @@ def test_vocabulary_keeps_the_most_frequent_stems(spark, data_dir, messages, out
 def test_term_features(spark, data_dir, messages, vocabulary_lines, tmp_path, either_way):
     vocabulary = write_file(tmp_path / "vocabulary.txt", *vocabulary_lines)
     found = jobs.encode_messages(load_table(spark, data_dir, "mail_messages"), vocabulary, None)
-    assert rows(found) == [(one["message_id"], one["terms"], sorted(set(one["terms"]))) for one in messages]
+    assert rows(found) == [
+        (one["message_id"], one["terms"], sorted(set(one["terms"]))) for one in messages
+    ]
 
 
 def test_scores_of_the_stored_model(spark, data_dir, messages):
@@ -140,14 +151,22 @@ def test_top_terms_are_those_of_the_exact_model(spark, data_dir, messages, vocab
     found = columns(mail.spam_top_terms(spark, data_dir), "place")
     assert found["weight"].tolist() == sorted(found["weight"], reverse=True)
     assert found["weight"] == pytest.approx(exact[found["term_id"]], abs=0.02)
-    assert np.delete(exact, [0, *found["term_id"]]).max(initial=-np.inf) <= found["weight"][-1] + 0.02
+    assert np.delete(exact, [0, *found["term_id"]]).max(
+        initial=-np.inf
+    ) <= found["weight"][-1] + 0.02
 
 
-def test_the_trained_filter_sorts_held_out_mail(spark, data_dir, messages, vocabulary_lines, tmp_path, output):
+def test_the_trained_filter_sorts_held_out_mail(
+    spark, data_dir, messages, vocabulary_lines, tmp_path, output
+):
     vocabulary = write_file(tmp_path / "vocabulary.txt", *vocabulary_lines)
-    verdicts = jobs.train_spam_filter(load_table(spark, data_dir, "mail_messages"), vocabulary, output)
+    verdicts = jobs.train_spam_filter(
+        load_table(spark, data_dir, "mail_messages"), vocabulary, output
+    )
     found, run = columns(verdicts, "message_id"), last_run(spark, output)
-    theta, presence = load_theta(run.read_table("model"), "spam"), _presence(messages, len(vocabulary_lines))
+    theta, presence = (
+        load_theta(run.read_table("model"), "spam"), _presence(messages, len(vocabulary_lines))
+    )
     assert found["term_count"].tolist() == presence.sum(axis=1).tolist()
     assert found["margin"] == pytest.approx(presence @ theta[1:] + theta[0], abs=1e-10)
     tested = [

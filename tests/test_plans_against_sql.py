@@ -51,6 +51,8 @@ STATEMENTS = {
     digits.digit_network_gradient: digits.NETWORK_GRADIENT_SQL,
     digits.digit_model_accuracy: digits.MODEL_ACCURACY_SQL,
     clustering.kmeans_from_centroids: clustering.BLOB_CLUSTERS_SQL,
+    clustering.named_points_load: clustering.NAMED_POINTS_SQL,
+    clustering.label_centroids: clustering.LABEL_CENTROIDS_SQL,
     clustering.nearest_centroid_assignment: clustering.NEAREST_CENTROIDS_SQL,
     pictures.palette_quantize: pictures.QUANTIZED_PIXELS_SQL,
     readings.gaussian_fit: readings.GAUSSIAN_FIT_SQL,

@@ -6,6 +6,7 @@ import pytest
 from emberloom.functions.matrices import with_intercept
 from emberloom.operators.curves import PENALTIES, line_learning_curve
 from emberloom.operators.descent import DivergenceError, descend_until_flat
+from emberloom.operators.polynomial import Polynomial
 from emberloom.operators.regression import least_squares, linear_predict
 from emberloom.plans import flow, regression
 from emberloom.plans.inputs import csv_points_sql, sample_points_sql
@@ -49,7 +50,9 @@ def test_profit_descent(spark, data_dir, output):
     theta, costs = _descend(features, targets, 0.01, 1500)
     profits = with_intercept([3.5, 7]) @ theta * 10_000
     expected = (*theta, np.mean(targets**2) / 2, costs[-1], *profits)
-    assert rows(regression.profit_regression(spark, data_dir, output)) == [pytest.approx(expected, 1e-9)]
+    assert rows(regression.profit_regression(spark, data_dir, output)) == [
+        pytest.approx(expected, 1e-9)
+    ]
     history = columns(last_run(spark, output).read_table("costs"), "step")
     assert history["cost"] == pytest.approx(costs, 1e-9)
 
@@ -58,10 +61,14 @@ def test_house_prices_by_both_methods(spark, data_dir):
     features, targets = _csv(data_dir, "houses", 3)
     theta, costs = _descend(_scale(features, features), targets, 0.6, 50)
     exact, house = _ridge(features, targets, 0), np.array([1650, 3])
-    found = {method: rest for method, *rest in rows(regression.house_price_regression(spark, data_dir))}
+    found = {
+        method: rest for method, *rest in rows(regression.house_price_regression(spark, data_dir))
+    }
     descent = [*theta, costs[-1], theta @ [1, *_scale(house, features)]]
     solved = [*exact, _cost(features, targets, exact), exact @ [1, *house]]
-    assert found == {"descent": pytest.approx(descent, 1e-9), "least_squares": pytest.approx(solved, 1e-9)}
+    assert found == {
+        "descent": pytest.approx(descent, 1e-9), "least_squares": pytest.approx(solved, 1e-9)
+    }
 
 
 def test_learning_rate_histories(spark, data_dir):
@@ -98,7 +105,9 @@ def test_long_descents_continue_exactly_and_respect_their_limit(spark):
 def test_ridge_fit(spark, data_dir):
     features, targets = _csv(data_dir, "harvest", 4)
     found = columns(regression.ridge_fit(spark, data_dir), "lam", "dim")["theta"]
-    assert found == pytest.approx(np.ravel([_ridge(features, targets, lam) for lam in (0, 1, 10)]), 1e-9)
+    assert found == pytest.approx(
+        np.ravel([_ridge(features, targets, lam) for lam in (0, 1, 10)]), 1e-9
+    )
 
 
 @pytest.mark.parametrize(
@@ -129,7 +138,9 @@ def test_a_line_through_equal_x_has_the_smallest_parameters(spark):
         errors = _cost(x[:size], y[:size], theta), _cost(x + 1, y, theta)
         expected.append(pytest.approx((size, *errors), abs=1e-10))
     assert rows(line_learning_curve(points_frame(spark, x, y), val, "id")) == expected
-    assert {row[2] for row in rows(line_learning_curve(points_frame(spark, x, y), None, "id"))} == {None}
+    assert {row[2] for row in rows(line_learning_curve(points_frame(spark, x, y), None, "id"))} == {
+        None
+    }
 
 
 @pytest.fixture
@@ -139,14 +150,19 @@ def splits(data_dir):
     _, split, levels, targets = sql_columns(f"{usable} WHERE isfinite(target)", data_dir)
     powers = levels ** np.arange(1, 9)
     scaled = _scale(powers, powers[split == "train"])
-    chosen = {name: split == name for name in ("train", "val", "test")} | {"held_out": split != "train"}
+    chosen = {name: split == name for name in ("train", "val", "test")} | {
+        "held_out": split != "train"
+    }
     return {name: (scaled[mask], targets[mask]) for name, mask in chosen.items()}
 
 
-def test_polynomial_predictions(spark, data_dir, splits):
-    expected = with_intercept(splits["held_out"][0]) @ _ridge(*splits["train"], 0)
-    found = columns(flow.flow_polynomial_regression(spark, data_dir), "point_id")
+def test_polynomial_predictions_and_the_stored_model(spark, data_dir, splits, output):
+    theta = _ridge(*splits["train"], 0)
+    found = columns(flow.flow_polynomial_regression(spark, data_dir, output), "point_id")
+    expected = with_intercept(splits["held_out"][0]) @ theta
     assert found["prediction"] == pytest.approx(expected, abs=1e-9)
+    stored = Polynomial.from_table(last_run(spark, output).read_table("model"))
+    assert stored.theta == pytest.approx(theta)
 
 
 def test_polynomial_learning_curve(spark, data_dir, splits):
@@ -155,7 +171,9 @@ def test_polynomial_learning_curve(spark, data_dir, splits):
     for size in [*(2**power for power in range(5, 30) if 2**power < len(targets)), len(targets)]:
         prefix = features[:size], targets[:size]
         theta = _ridge(*prefix, 0)
-        expected.append(pytest.approx((size, _cost(*prefix, theta), _cost(*splits["val"], theta)), 1e-8))
+        expected.append(
+            pytest.approx((size, _cost(*prefix, theta), _cost(*splits["val"], theta)), 1e-8)
+        )
     assert rows(flow.polynomial_learning_curve(spark, data_dir)) == expected
 
 

@@ -20,7 +20,9 @@ def test_lookup_equals_a_plain_join(spark, either_way, monkeypatch, how):
     keys = [1] * 50 + [None] * 20 + [99] * 20 + list(range(12))
     facts = small_table(spark, "key int, fact int", [(key, at % 4) for at, key in enumerate(keys)])
     dimension = small_table(spark, "key int, name string", [(key, f"n{key}") for key in range(8)])
-    assert rows(joins.lookup(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
+    assert rows(joins.lookup(facts, dimension, "key", how)) == rows(
+        facts.join(dimension, "key", how)
+    )
 
 
 def test_lookup_never_gathers_a_hot_key(spark, no_broadcast, monkeypatch):

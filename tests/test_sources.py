@@ -14,7 +14,9 @@ from tests.support import last_run, rows, write_file
 
 def test_key_values_survive_a_round_trip(spark, output):
     mark = "\N{BYTE ORDER MARK}"
-    pairs = [(f"{mark}first", "x"), (mark, ""), ("", ""), ("", "v"), (" k ", ' "a"\tb\\ '), ("é", "\t")]
+    pairs = [
+        (f"{mark}first", "x"), (mark, ""), ("", ""), ("", "v"), (" k ", ' "a"\tb\\ '), ("é", "\t")
+    ]
     records = small_table(spark, "record_key string, record_value string", pairs).coalesce(1)
     text.write_key_values(records, output)
     assert rows(text.read_key_values(spark, output)) == sorted(pairs)
@@ -22,7 +24,9 @@ def test_key_values_survive_a_round_trip(spark, output):
 
 def test_dictionaries_survive_a_round_trip(spark, output):
     entries = [(-1, " padded\t"), (2, ""), (3, "two\r\nlines"), (2**62, "C:\\new\\\\n\\")]
-    text.write_dictionary(small_table(spark, "k bigint, v string", [*entries, (5, None)]), output, "k", "v")
+    text.write_dictionary(
+        small_table(spark, "k bigint, v string", [*entries, (5, None)]), output, "k", "v"
+    )
     assert rows(text.read_dictionary(spark, output)) == entries
 
 
@@ -46,7 +50,10 @@ def test_csv_lines_get_the_first_status_that_applies(spark, tmp_path):
         "1,2": "field_count",
         "1,2,3,": "field_count",
         "a,b,c,d": "field_count",
-        **{f"1,{bad},3": "bad_number" for bad in ("", "NaN", "1e999", "0x1p3", '"2"', "2d", "\t2", ".")},
+        **{
+            f"1,{bad},3": "bad_number"
+            for bad in ("", "NaN", "1e999", "0x1p3", '"2"', "2d", "\t2", ".")
+        },
     }
     parsed = points.read_labeled_points(spark, write_file(tmp_path / "a.csv", *statuses), "xyz")
     assert dict(rows(parsed.select("line", "status"))) == statuses
@@ -60,7 +67,9 @@ def test_an_ignored_label_may_hold_anything(spark, tmp_path):
 
 
 def test_names_lose_their_quoting(spark, tmp_path):
-    lines = ['" a, ""b""",1,2', '5" wheel,3,4', '"",5,6', "#1\\,7,8", '"open,1,2', '"a"b,1,2', "x,1"]
+    lines = [
+        '" a, ""b""",1,2', '5" wheel,3,4', '"",5,6', "#1\\,7,8", '"open,1,2', '"a"b,1,2', "x,1"
+    ]
     parsed = points.read_named_points(spark, write_file(tmp_path / "a.csv", *lines), "xy")
     assert rows(parsed.where("status = 'ok'").select("features", "name")) == [
         ([1.0, 2.0], ' a, "b"'),
@@ -73,7 +82,9 @@ def test_names_lose_their_quoting(spark, tmp_path):
 def test_parameters_survive_a_round_trip(spark, output):
     matrix = np.arange(6.0).reshape(2, 3) / 7
     parameter_table(spark, {"m": matrix, "other": [1.0]}).repartition(2).write.parquet(output)
-    assert np.array_equal(load_matrices(read_parameters(spark, output), {"m": (2, None)})[0], matrix)
+    assert np.array_equal(
+        load_matrices(read_parameters(spark, output), {"m": (2, None)})[0], matrix
+    )
 
 
 @pytest.mark.parametrize(
@@ -105,12 +116,16 @@ def test_a_stopped_run_stays_invisible_and_harms_no_later_one(spark, output):
     with start_run(spark, output) as run:
         run.write_table("ids", spark.range(5, 6))
         run.report(note="done")
-    assert (last_run(spark, output).number, last_run(spark, output).figures) == (1, {"note": "done"})
+    assert (last_run(spark, output).number, last_run(spark, output).figures) == (
+        1, {"note": "done"}
+    )
     assert rows(RunLog(spark, output).read_all("ids", "id bigint")) == [(0,), (1,), (5,)]
     assert bystander.exists()
 
 
 def test_the_second_of_two_overlapping_runs_is_refused(spark, output):
-    with pytest.raises(FileExistsError), start_run(spark, output), start_run(spark, output) as first:
+    with pytest.raises(FileExistsError), start_run(spark, output), start_run(
+        spark, output
+    ) as first:
         first.report(winner=True)
     assert last_run(spark, output).figures == {"winner": True}

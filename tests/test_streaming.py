@@ -16,7 +16,8 @@ from emberloom.plans.mail import spam_scoring
 from emberloom.plans.readings import anomaly_detectors
 from emberloom.sources.cell_table import CellTable
 from emberloom.sources.tables import load_table
-from emberloom.streaming import cells, lines, scoring, words
+from emberloom.streaming import lines, scoring, words
+from emberloom.streaming.puts import upsert_cell_stream
 from tests.support import last_run, rows, write_file
 from tests.warehouse import STEMS
 
@@ -71,7 +72,9 @@ def test_lines_are_stored_exactly_once(spark, stream):
 
 
 def test_a_waiting_stream_picks_up_later_files(spark, stream):
-    query = lines.ingest_lines(spark, stream.inbox, stream.state, stream.output, interval="0.1 seconds")
+    query = lines.ingest_lines(
+        spark, stream.inbox, stream.state, stream.output, interval="0.1 seconds"
+    )
     try:
         query.processAllAvailable()
         write_file(Path(stream.inbox, "late.txt"), "late")
@@ -107,7 +110,9 @@ def test_every_batch_is_reported_once(spark, stream):
         (2, "top-words = [ (fig , 3) , (pear , 2) ]"),
         (3, "top-words = [ (kiwi , 4) , (fig , 3) ]"),
     ]
-    assert rows(words.current_report(spark, stream.output)) == [("top-words = [ (kiwi , 4) , (fig , 3) ]",)]
+    assert rows(words.current_report(spark, stream.output)) == [
+        ("top-words = [ (kiwi , 4) , (fig , 3) ]",)
+    ]
 
 
 def test_frequent_words_stay_within_their_bounds(spark, stream):
@@ -117,7 +122,9 @@ def test_frequent_words_stay_within_their_bounds(spark, stream):
     files = [chance.choices(vocabulary, weights, k=400) for _ in range(2)]
     files += [chance.choices(vocabulary[::-1], weights, k=800)]
     stream.run_text(spark, words.track_frequent_words, files, counters=30)
-    counts, found = Counter(sum(files, [])), rows(words.current_frequent_words(spark, stream.output))
+    counts, found = (
+        Counter(sum(files, [])), rows(words.current_frequent_words(spark, stream.output))
+    )
     assert last_run(spark, stream.output).rows["summary"] <= 30
     assert {word for word, n in counts.items() if n >= 1600 / 15} <= {row[0] for row in found}
     for word, estimate, total in found:
@@ -135,7 +142,9 @@ def test_a_new_stream_refuses_the_output_of_another(spark, stream):
 
 def test_streamed_puts_give_the_same_table(spark, stream, awkward):
     def start():
-        return cells.upsert_cell_stream(spark, stream.inbox, stream.state, stream.output, files_per_batch=1)
+        return upsert_cell_stream(
+            spark, stream.inbox, stream.state, stream.output, files_per_batch=1
+        )
 
     stream.run_table(start, awkward, "cell_puts")
     table, puts = CellTable(spark, stream.output), load_table(spark, awkward, "cell_puts")
@@ -149,7 +158,9 @@ def test_streamed_mail_gets_the_batch_verdicts(spark, stream, awkward, tmp_path)
     model = write_file(tmp_path / "vocabulary.txt", *entries), stored_weights(spark, awkward)
 
     def start():
-        return scoring.score_mail_stream(spark, stream.inbox, *model, stream.state, stream.output, 1)
+        return scoring.score_mail_stream(
+            spark, stream.inbox, *model, stream.state, stream.output, 1
+        )
 
     stream.run_table(start, awkward, "mail_messages")
     assert rows(scoring.stored_verdicts(spark, stream.output)) == rows(spam_scoring(spark, awkward))
@@ -159,7 +170,9 @@ def test_streamed_readings_raise_the_batch_alerts(spark, stream, awkward):
     detectors = anomaly_detectors(spark, awkward)
 
     def start():
-        return scoring.alert_on_readings(spark, stream.inbox, detectors, stream.state, stream.output, 1)
+        return scoring.alert_on_readings(
+            spark, stream.inbox, detectors, stream.state, stream.output, 1
+        )
 
     stream.run_table(start, awkward, "sample_points")
     expected = find_anomalies(load_table(spark, awkward, "sample_points"), detectors)

@@ -7,7 +7,9 @@ import pytest
 
 from emberloom.operators.anomaly import Gaussian, fit_detectors, select_threshold
 from emberloom.operators.clustering import assign_clusters, kmeans_from
-from emberloom.operators.scaling import apply_scaling, fit_scaling
+from emberloom.operators.pca import Components
+from emberloom.operators.sampling import sample_vectors
+from emberloom.operators.scaling import Scaling, apply_scaling, fit_scaling
 from emberloom.plans import clustering, pictures, readings
 from emberloom.plans.inputs import sample_points_sql
 from emberloom.sources.parameters import load_matrices
@@ -20,7 +22,9 @@ def _distances(points, centres):
 
 
 def _unexplained_share(points, groups):
-    within = sum(points[groups == one].var(axis=0).sum() * np.sum(groups == one) for one in set(groups))
+    within = sum(
+        points[groups == one].var(axis=0).sum() * np.sum(groups == one) for one in set(groups)
+    )
     return within / (points.var(axis=0).sum() * len(points))
 
 
@@ -51,6 +55,20 @@ def test_a_lone_point_is_its_centroid_and_an_empty_cluster_stays(spark):
     assert [centroids.tolist() for centroids in history] == [[[1, 2], [9, 9]]] * 4
 
 
+def test_a_random_start_follows_lloyds_iterations(spark, data_dir):
+    usable = f"SELECT point_id, features FROM ({sample_points_sql(blobs=2)})"
+    _, points = sql_columns(usable, data_dir)
+    centroids = sample_vectors(points_frame(spark, points), 2, 3)
+    assert len({tuple(start) for start in centroids} & {tuple(point) for point in points}) == 3
+    for _ in range(10):
+        nearest = _distances(points, centroids).argmin(axis=1)
+        centroids = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(3)])
+    nearest = _distances(points, centroids).argmin(axis=1)
+    found = columns(clustering.kmeans_from_random_points(spark, data_dir), "point_id")
+    assert found["cluster"].tolist() == (nearest + 1).tolist()
+    np.testing.assert_allclose(np.c_[found["centroid_x"], found["centroid_y"]], centroids[nearest])
+
+
 def test_cars_gather_around_their_means(spark, data_dir, output):
     found = columns(clustering.car_clusters(spark, data_dir, output), "line_id")
     lines = {row["line_id"]: row["line"] for row in run_sql("FROM csv_lines", data_dir)}
@@ -79,7 +97,9 @@ def photos(data_dir):
 
 def test_every_photo_is_coded_with_its_own_palette(spark, data_dir, photos, output):
     found = records(pictures.photo_compression(spark, data_dir, output))
-    recoloured = dict(rows(last_run(spark, output).read_table("recoloured").drop("height", "width")))
+    recoloured = dict(
+        rows(last_run(spark, output).read_table("recoloured").drop("height", "width"))
+    )
     assert sorted(photo["picture_id"] for photo in found) == list(photos)
     for photo in found:
         pixels, palette = photos[photo["picture_id"]] / 255, np.reshape(photo["palette"], (16, 3))
@@ -96,7 +116,9 @@ def test_palettes_keep_most_of_real_photos(spark, data_dir, photos):
     errors = columns(pictures.photo_compression(spark, data_dir).drop("codes"), "picture_id")
     one_colour = sum((pixels / 255).var(axis=0).sum() * len(pixels) for pixels in photos.values())
     assert errors["squared_error"].sum() <= (0.03 if len(photos) >= 200 else 0.06) * one_colour
-    colours = columns(pictures.pixel_colour_map(spark, data_dir), "picture_id", "pixel_no")["colour"]
+    colours = columns(
+        pictures.pixel_colour_map(spark, data_dir), "picture_id", "pixel_no"
+    )["colour"]
     assert _unexplained_share(np.vstack(list(photos.values())), colours) <= 0.18
 
 
@@ -106,7 +128,9 @@ def test_colour_map_places_every_pixel(spark, data_dir, photos, output):
     scaled, _, directions = _principal(pixels)
     (palette,) = load_matrices(last_run(spark, output).read_table("model"), {"palette": (16, 3)}, 1)
     assert found["colour"].tolist() == (_distances(pixels, palette).argmin(axis=1) + 1).tolist()
-    np.testing.assert_allclose(np.c_[found["z1"], found["z2"]], scaled @ directions[:2].T, atol=1e-9)
+    np.testing.assert_allclose(
+        np.c_[found["z1"], found["z2"]], scaled @ directions[:2].T, atol=1e-9
+    )
 
 
 def test_pixel_draws_are_real_pixels_from_all_over(spark, data_dir, photos):
@@ -119,16 +143,21 @@ def test_pixel_draws_are_real_pixels_from_all_over(spark, data_dir, photos):
     assert 185 <= quarters.min() and quarters.max() <= 315
 
 
-def test_faces_are_projected_onto_their_components(spark, data_dir):
+def test_faces_are_projected_onto_their_components(spark, data_dir, output):
     usable = "album = 'faces' AND len(pixels) = 1024 AND list_count(pixels) = 1024"
     _, faces = sql_columns(f"SELECT picture_id, pixels FROM pictures WHERE {usable}", data_dir)
     scaled, eigenvalues, directions = _principal(faces)
     kept = directions[eigenvalues >= 1e-9][:100]
-    found = columns(pictures.face_compression(spark, data_dir), "picture_id")
+    found = columns(pictures.face_compression(spark, data_dir, output), "picture_id")
     np.testing.assert_allclose(found["z"][:, : len(kept)], scaled @ kept.T, atol=1e-7)
     assert found["z"].shape[1] == 100 and not found["z"][:, len(kept) :].any()
     lost = np.square(scaled - scaled @ kept.T @ kept).sum(axis=1)
     np.testing.assert_allclose(found["lost"], np.where(lost < 1e-6, 0, lost), rtol=1e-7)
+    run = last_run(spark, output)
+    scaling = Scaling.from_table(run.read_table("scaling"))
+    stored = Components.from_table(run.read_table("components"), scaling).directions
+    recovered = columns(run.read_table("faces"), "picture_id")["recovered"]
+    np.testing.assert_allclose(scaling.apply(faces) @ stored.T @ stored, recovered, atol=1e-9)
 
 
 def test_principal_components_of_servers(spark, data_dir):
@@ -137,7 +166,9 @@ def test_principal_components_of_servers(spark, data_dir):
     fitted = columns(readings.principal_components(spark, data_dir), "component", "dim")
     assert fitted["eigenvalue"] == pytest.approx(np.repeat(eigenvalues, 11), abs=1e-10)
     assert fitted["loading"] == pytest.approx(directions.ravel(), abs=1e-9)
-    found, z = columns(readings.pca_project_recover(spark, data_dir), "point_id"), scaled @ directions[:2].T
+    found, z = columns(
+        readings.pca_project_recover(spark, data_dir), "point_id"
+    ), scaled @ directions[:2].T
     np.testing.assert_allclose(np.c_[found["z1"], found["z2"]], z, atol=1e-9)
     np.testing.assert_allclose(found["recovered"], z @ directions[:2], atol=1e-9)
 
@@ -152,7 +183,9 @@ def test_densities_with_and_without_covariances(spark, data_dir):
         for name, covariance in ("full", full), ("diagonal", np.diag(np.diag(full))):
             distances = np.sum(gaps * np.linalg.solve(covariance, gaps.T).T, axis=1)
             expected = -(distances + np.linalg.slogdet(2 * np.pi * covariance)[1]) / 2
-            np.testing.assert_allclose(found[f"log_density_{name}"][found["dataset"] == dataset], expected)
+            np.testing.assert_allclose(
+                found[f"log_density_{name}"][found["dataset"] == dataset], expected
+            )
 
 
 @pytest.mark.parametrize("covariance", [[1.0, 0.0], [[1.0, 2.0], [2.0, 4.0]]])
@@ -162,15 +195,22 @@ def test_a_singular_model_has_no_density(spark, covariance):
 
 
 def test_a_constant_feature_leaves_a_data_set_without_a_detector(spark):
-    points = points_frame(spark, [[1, 5], [2, 5], [9, 5]], [0, 0, 1]).selectExpr("*", "'a' AS dataset")
+    points = points_frame(spark, [[1, 5], [2, 5], [9, 5]], [0, 0, 1]).selectExpr(
+        "*", "'a' AS dataset"
+    )
     assert rows(fit_detectors(points, points)) == []
 
 
 def test_thresholds_equal_trying_every_one(spark):
     random = np.random.default_rng(0)
     on_thresholds = np.linspace(0.1, 0.7, 1001)[np.r_[0, 1000, random.integers(0, 1001, 58)]]
-    cases = {f"exact{case}": (on_thresholds, random.uniform(0, 0.8, 60) > on_thresholds) for case in range(9)}
-    cases |= {"no_faults": ([0.1, 0.2], [0, 0]), "flat": ([0.3, 0.3], [0, 1]), "top": ([0, 1], [0, 1])}
+    cases = {
+        f"exact{case}": (on_thresholds, random.uniform(0, 0.8, 60) > on_thresholds)
+        for case in range(9)
+    }
+    cases |= {
+        "no_faults": ([0.1, 0.2], [0, 0]), "flat": ([0.3, 0.3], [0, 1]), "top": ([0, 1], [0, 1])
+    }
     given, expected = [], []
     for dataset, (densities, faults) in sorted(cases.items()):
         densities, faults = np.array(densities, dtype=float), np.array(faults, dtype=bool)
@@ -178,7 +218,9 @@ def test_thresholds_equal_trying_every_one(spark):
         best = (0.0, 0.0, 0, 0, faults.sum())
         for epsilon in np.linspace(densities.min(), densities.max(), 1001):
             flagged = densities < epsilon
-            tp, fp, fn = np.sum(flagged & faults), np.sum(flagged & ~faults), np.sum(~flagged & faults)
+            tp, fp, fn = (
+                np.sum(flagged & faults), np.sum(flagged & ~faults), np.sum(~flagged & faults)
+            )
             if tp and 2 * tp / (2 * tp + fp + fn) > best[1]:
                 best = (epsilon, 2 * tp / (2 * tp + fp + fn), tp, fp, fn)
         expected.append((dataset, *best))

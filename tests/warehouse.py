@@ -40,7 +40,9 @@ def _text_lines() -> list[tuple]:
 
 def _link_lines() -> list[tuple]:
     lines = [None, "", " : ", "1: 2 2 3", "1: 2 2 3", "3\t3 +4", "004:5", "6:", "7 n/a", "8: 1.5"]
-    lines += [f"{BIG}: -9", f"9: {2**63}", f"{-(2**63)}: 10", "11: ١", "12: 1-2", "# 13: 1", "14: -"]
+    lines += [
+        f"{BIG}: -9", f"9: {2**63}", f"{-(2**63)}: 10", "11: ١", "12: 1-2", "# 13: 1", "14: -"
+    ]
     lines += [f"{page + 1}: {page}" for page in range(100, 130)]
     return with_ids([(line,) for line in lines])
 
@@ -150,7 +152,9 @@ def _pictures(random: np.random.Generator) -> list[tuple]:
     rows += [(*rows[0][:4], digit) for digit in (1, None, -1, 11)]
     rows += [("faces", 32, 32, random.integers(0, 256, 1024).tolist(), None) for _ in range(12)]
     for height, width in (12, 9), (7, 7), (2, 3), (1, 1):
-        rows.append(("photos", height, width, random.integers(0, 256, height * width * 3).tolist(), None))
+        rows.append(
+            ("photos", height, width, random.integers(0, 256, height * width * 3).tolist(), None)
+        )
     rows += [("photos", 5, 5, [9] * 75, None), ("photos", 0, 4, [], None)]
     rows += [("photos", 2**31 - 1, 2**31 - 1, [1, 2, 3], None)]
     for album, side, values in ("digits", 20, 400), ("faces", 32, 1024), ("photos", 2, 12):
@@ -200,7 +204,9 @@ def _film_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
     return {
         "films": [(at, titles[at % 7], each) for at, each in enumerate(_with_bad_vectors(traits))],
         "viewers": [(at + BIG, each) for at, each in enumerate(_with_bad_vectors(tastes))],
-        "film_ratings": ratings + ratings[:30] + [(user, 7, value, True) for user, value in unrated],
+        "film_ratings": ratings + ratings[:30] + [
+            (user, 7, value, True) for user, value in unrated
+        ],
     }
 
 
@@ -220,7 +226,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "pictures": _pictures(random),
         "model_weights": stored_weights(),
         "documents": with_ids([(text,) for text in texts]),
-        "embeddings": with_ids([(each, [None, -3, 0, 8][at % 4]) for at, each in enumerate(vectors)]),
+        "embeddings": with_ids(
+            [(each, [None, -3, 0, 8][at % 4]) for at, each in enumerate(vectors)]
+        ),
         "customer": [(BIG, "Kim", -4, ""), (2, None, None, None), (-3, " a ", None, "AUTO")],
         **_film_tables(random),
     }
