@@ -52,6 +52,15 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def has_no_nulls(integers: str) -> Column:
+    """True for an array of integers that holds no null, and never null.
+
+    A search for an absent value is null exactly if the array holds a null. Unlike ``forall``, that
+    is compiled, which matters for thousands of values per row.
+    """
+    return F.expr(f"array_contains(array_remove(`{integers}`, -1Y), -1Y) IS NOT NULL")
+
+
 def is_finite_vector(vector: str, width: int) -> Column:
     """True for arrays of exactly ``width`` finite numbers, and never null."""
     if width > UNROLLED_WIDTH:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ from emberloom.session import checkpoint
 
 MAX_FAN_IN = 256
 _MERGED_VALUES = 2**24
+_VALUES_PER_ROW = 100
 _BLOCK_ROWS = 1024
 _BLOCK_VALUES = 2**17
 _SUMMARY_SCHEMA = "part int, summary binary"
@@ -153,11 +155,12 @@ def summarize(
 
 
 class Blocks:
-    """A table packed into blocks of NumPy arrays and cached for the passes of a training loop.
+    """A table packed into blocks of arrays and cached for the passes of a training loop.
 
-    The cache keeps its lineage, so blocks that vanish with an executor are packed again. Use it in
-    a ``with`` statement to release the cache. The blocks are :func:`spread`; pass ``waves=0`` for
-    a table that a shuffle has already spread.
+    A block is a tuple whose first part has one entry for each of its ``rows``. The blocks are
+    :func:`spread`; pass ``waves=0`` for a table that a shuffle has already spread. The cache keeps
+    its lineage, so blocks that vanish with an executor are packed again. Use it in a ``with``
+    statement to release the cache.
     """
 
     def __init__(
@@ -166,10 +169,12 @@ class Blocks:
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 for block in pack(batch):
-                    yield pa.record_batch({"block": [pickle.dumps(block)]})
+                    yield pa.record_batch({"block": [pickle.dumps(block)], "rows": [len(block[0])]})
 
-        self._blocks = spread(frame.mapInArrow(pack_batches, "block binary"), waves).persist()
+        packed = frame.mapInArrow(pack_batches, "block binary, rows bigint")
+        self._blocks = spread(packed, waves).persist()
         self._partitions = self._blocks.rdd.getNumPartitions()
+        self.rows: int = self._blocks.agg(F.sum("rows")).first()[0] or 0
 
     def __enter__(self) -> Self:
         return self
@@ -195,10 +200,14 @@ class Blocks:
         def add(left: tuple, right: tuple) -> tuple:
             return tuple(one + other for one, other in zip(left, right, strict=True))
 
+        # Large sums from many tasks cost more to move than few rows cost to process.
+        values = sum(map(np.size, start))
+        tasks = min(self._partitions, 1 + self.rows * _VALUES_PER_ROW // values)
+        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
         partials = _partition_summaries(
-            self._blocks, lambda batches: measure(_unpickled(batches, "block")), add
+            blocks, lambda rows: measure(_unpickled(rows, "block")), add
         )
-        found = _merge_tree(partials, self._partitions, _fan_in(sum(map(np.size, start))), add)
+        found = _merge_tree(partials, tasks, _fan_in(values), add)
         return add(start, found) if found else start
 
     def total(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
@@ -207,8 +216,7 @@ class Blocks:
 
     def mean(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
         """:meth:`total`, divided by the number of rows if there are any."""
-        rows, *totals = self.total(lambda *block: (len(block[0]), *measure(*block)), 0, *start)
-        return tuple(total / max(rows, 1) for total in totals)
+        return tuple(total / max(self.rows, 1) for total in self.total(measure, *start))
 
 
 def labelled_blocks(points: DataFrame) -> Blocks:

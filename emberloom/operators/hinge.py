@@ -3,19 +3,24 @@
 The hinge's corner is bent into a hyperbola that sharpens as the fit settles, and every pass takes
 one primal-dual Newton step (Chan, Golub and Mulet, 1999). That method keeps a dual value for each
 row. Tasks derive it again from the short path of earlier parameters, so no pass writes anything.
-MLlib's LinearSVC needs hundreds of passes for the same accuracy, and as many again for every ``c``.
+Methods that use only gradients, like MLlib's LinearSVC, need many times the passes for this
+accuracy, and as many again for every ``c``.
 """
 
 import functools
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 
-from emberloom.functions.matrices import with_intercept, without_bias
+from emberloom.functions.matrices import without_bias
 from emberloom.operators.batches import Blocks
 
+logger = logging.getLogger(__name__)
+
 _FIRST_BEND = 0.5
 _SHARPENING = 0.4
 _SETTLED = 10
@@ -23,6 +28,19 @@ _DUAL_MARGIN = 0.1
 _BIAS_RIDGE = 1e-12
 
 
+class Design(Protocol):
+    """The rows of a block as a dense or sparse matrix X, whose column 0 is all ones."""
+
+    def scores(self, theta: np.ndarray) -> np.ndarray:
+        """X theta."""
+
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        """X' weights."""
+
+    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
+        """Add X' diag(weights) X to ``total``."""
+
+
 @dataclass
 class _Fit:
     """One model's path: the parameters that it has tried, each with the bend of the hinge."""
@@ -32,10 +50,12 @@ class _Fit:
     bends: list[float]
     objectives: list[float]
 
-    def sums(self, signed: np.ndarray) -> tuple:
-        """A block's hinge loss and its duality gap, and the bent loss's pull and curvature."""
-        path = [(1 - signed @ theta, bend) for theta, bend in zip(self.thetas, self.bends)]
-        dual = np.zeros(len(signed))
+    def add_block(
+        self, design: Design, signs: np.ndarray, sums: np.ndarray, curvature: np.ndarray
+    ) -> None:
+        """Add a block's hinge loss, duality gap and pull on the parameters, and its curvature."""
+        slacks = (1 - signs * design.scores(theta) for theta in self.thetas)
+        path, dual = list(zip(slacks, self.bends)), np.zeros(len(signs))
         for (slack, bend), (next_slack, _) in pairwise(path):
             reach = np.hypot(slack, bend)
             stepped = (slack + (1 - dual * slack / reach) * (next_slack - slack)) / reach
@@ -43,50 +63,66 @@ class _Fit:
         slack, bend = path[-1]
         reach = np.hypot(slack, bend)
         hinges, slopes = np.maximum(slack, 0), (1 + slack / reach) / 2
-        weighted = signed * np.sqrt((1 - dual * slack / reach) / (2 * reach))[:, None]
-        return hinges.sum(), np.sum(hinges - slopes * slack), slopes @ signed, weighted.T @ weighted
+        sums[:2] += hinges.sum(), np.sum(hinges - slopes * slack)
+        sums[2:] += design.weighted_sum(signs * slopes)
+        design.add_products((1 - dual * slack / reach) / (2 * reach), curvature)
 
-    def advance(self, hinge: float, gap: float, pull: np.ndarray, curvature: np.ndarray) -> float:
-        """Take a step from a pass's sums; returns how far the last objective is from the least."""
+    def advance(self, sums: np.ndarray, upper_curvature: np.ndarray) -> float:
+        """Step on from a pass's sums; returns the share by which its objective was too high."""
         theta, bend = self.thetas[-1], self.bends[-1]
-        weights = without_bias(theta)
-        gradient = weights - self.c * pull
-        ridge = np.diag(without_bias(np.ones(len(theta))) + _BIAS_RIDGE)
-        step = np.linalg.solve(ridge + self.c * curvature, gradient)
-        self.objectives.append(weights @ weights / 2 + self.c * hinge)
+        (hinge, gap), weights = self.c * sums[:2], without_bias(theta)
+        gradient = weights - self.c * sums[2:]
+        curvature, upper = np.empty((len(theta), len(theta))), _upper(len(theta))
+        curvature[upper] = curvature.T[upper] = self.c * upper_curvature
+        curvature[np.diag_indices(len(theta))] += without_bias(np.ones(len(theta))) + _BIAS_RIDGE
+        step = np.linalg.solve(curvature, gradient)
+        objective = weights @ weights / 2 + hinge
+        self.objectives.append(objective)
         self.thetas.append(theta - step)
-        self.bends.append(bend * _SHARPENING if gradient @ step < _SETTLED * self.c * gap else bend)
-        return min(self.objectives[-1], gradient @ step + self.c * gap)
+        self.bends.append(bend * _SHARPENING if gradient @ step < _SETTLED * gap else bend)
+        return (gradient @ step + gap) / objective if objective else 0.0
+
+
+def _upper(size: int) -> np.ndarray:
+    return ~np.tri(size, k=-1, dtype=bool)
 
 
-def _block_sums(
-    expand: Callable, fits: list[_Fit], features: np.ndarray, targets: np.ndarray
-) -> tuple:
-    signed = with_intercept(expand(features)) * (2 * targets - 1)[:, None]
-    return tuple(map(np.stack, zip(*(fit.sums(signed) for fit in fits))))
+def _task_sums(
+    design_of: Callable[..., Design], fits: list[_Fit], blocks: Iterator[tuple]
+) -> Iterator[tuple]:
+    size = len(fits[0].thetas[0])
+    sums, curvatures = np.zeros((len(fits), 2 + size)), np.zeros((len(fits), size, size))
+    for features, targets in blocks:
+        design = design_of(features)
+        for fit, *totals in zip(fits, sums, curvatures):
+            fit.add_block(design, 2.0 * targets - 1, *totals)
+    yield sums, np.stack([curvature[_upper(size)] for curvature in curvatures])
 
 
 def fit_hinge(
     blocks: Blocks,
-    expand: Callable[[np.ndarray], np.ndarray],
+    design_of: Callable[..., Design],
     width: int,
     costs: Sequence[float],
     tolerance: float = 1e-3,
     max_iter: int = 100,
 ) -> list[np.ndarray]:
-    """For each ``c``, the bias and weights for the ``width`` values of ``expand(features)``.
+    """For each ``c``, the bias and ``width`` weights for blocks ``(features, 0/1 targets)``.
 
     All models share the passes. Each stops within a relative ``tolerance`` of its least objective.
     """
-    fits = active = [_Fit(c, [np.zeros(width + 1)], [_FIRST_BEND], []) for c in costs]
+    size = width + 1
+    (positives,) = blocks.total(lambda _, targets: (targets.sum(),), 0)
+    if positives in (0, blocks.rows):
+        return [np.eye(1, size)[0] * (1 if positives else -1) for _ in costs]
+    fits = active = [_Fit(c, [np.zeros(size)], [_FIRST_BEND], []) for c in costs]
     for _ in range(max_iter):
-        shapes = (), (), (width + 1,), (width + 1, width + 1)
-        zeros = (np.zeros((len(active), *shape)) for shape in shapes)
-        totals = blocks.total(functools.partial(_block_sums, expand, active), *zeros)
+        zeros = (np.zeros((len(active), values)) for values in (2 + size, size * (size + 1) // 2))
+        totals = blocks.total_by_task(functools.partial(_task_sums, design_of, active), *zeros)
         excesses = [fit.advance(*sums) for fit, *sums in zip(active, *totals)]
-        active = [
-            fit for fit, left in zip(active, excesses) if left > tolerance * fit.objectives[-1]
-        ]
+        active = [fit for fit, excess in zip(active, excesses) if excess > tolerance]
         if not active:
             break
+    else:
+        logger.warning("%d models have not settled after %d passes", len(active), max_iter)
     return [fit.thetas[np.argmin(fit.objectives)] for fit in fits]

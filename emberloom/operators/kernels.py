@@ -16,6 +16,9 @@ from emberloom.sources.parameters import load_matrices, parameter_table
 MAX_LANDMARKS = 4096
 _SMALLEST_EIGENVALUE = 1e-10
 
+# Products of smaller similarities would be subnormal numbers, which processors handle very slowly.
+_LOWEST_EXPONENT = -200
+
 Kernel = Callable[[str, str, int], Column]
 
 
@@ -31,7 +34,8 @@ def gaussian_kernel(sigma: float) -> Kernel:
 
 def gaussian_similarities(points: np.ndarray, landmarks: np.ndarray, sigma: float) -> np.ndarray:
     """:func:`gaussian_kernel` between each row of one matrix and each row of another."""
-    return np.exp(squared_distances(points, landmarks) / (-2 * sigma**2))
+    exponents = squared_distances(points, landmarks) * (-0.5 / sigma**2)
+    return np.exp(np.maximum(exponents, _LOWEST_EXPONENT, out=exponents), out=exponents)
 
 
 def landmark_similarities(points: DataFrame, landmarks: np.ndarray, **kernels: Kernel) -> DataFrame:

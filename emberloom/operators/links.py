@@ -13,10 +13,14 @@ def in_degree(links: DataFrame) -> DataFrame:
 
 
 def orphan_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct pages that nothing links to. Both sides lose their repeats before the join."""
-    targets = links.select(F.col("dst").alias("page_id")).distinct()
-    listed = pages.groupBy("page_id").count()
-    return listed.join(targets, "page_id", "left_anti").select("page_id")
+    """The distinct pages that nothing links to.
+
+    One aggregation replaces an anti join, so that tasks reduce a much-linked page to a single row.
+    """
+    listed = pages.select("page_id", F.lit(False).alias("linked"))
+    mentions = listed.union(links.select("dst", F.lit(True)))
+    judged = mentions.groupBy("page_id").agg(F.bool_or("linked").alias("linked"))
+    return judged.where(~F.col("linked")).select("page_id")
 
 
 def top_linked(links: DataFrame, n: int = 10) -> DataFrame:

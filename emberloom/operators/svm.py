@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.functions.matrices import to_matrix
+from emberloom.functions.matrices import to_matrix, with_intercept
 from emberloom.functions.vectors import linear_score
 from emberloom.operators.batches import Blocks, labelled_blocks, map_features, summarize
 from emberloom.operators.hinge import fit_hinge
@@ -26,10 +26,27 @@ GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0)
 PREFERRED_PAIR = (1.0, 0.3)
 
 
+class _Dense:
+    """A block of dense rows, as :func:`fit_hinge` needs it."""
+
+    def __init__(self, features: np.ndarray) -> None:
+        self.matrix = with_intercept(features)
+
+    def scores(self, theta: np.ndarray) -> np.ndarray:
+        return self.matrix @ theta
+
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        return weights @ self.matrix
+
+    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
+        weighted = self.matrix * np.sqrt(weights)[:, None]
+        total += weighted.T @ weighted
+
+
 def linear_svm_fit(points: DataFrame, width: int, c: float = 1.0) -> np.ndarray:
     """The bias and the weights of a linear machine."""
     with labelled_blocks(points) as blocks:
-        return fit_hinge(blocks, np.asarray, width, [c])[0]
+        return fit_hinge(blocks, _Dense, width, [c])[0]
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
@@ -89,7 +106,7 @@ def _fit_machines(
 ) -> list[KernelMachine]:
     kernel_map = KernelMap.from_landmarks(landmarks, sigma)
     projection = kernel_map.projection
-    thetas = fit_hinge(blocks, kernel_map, projection.shape[1], costs)
+    thetas = fit_hinge(blocks, lambda rows: _Dense(kernel_map(rows)), projection.shape[1], costs)
     return [KernelMachine(landmarks, projection @ theta[1:], theta[0], sigma) for theta in thetas]
 
 

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,88 +12,111 @@ from pyspark.sql import DataFrame
 
 from emberloom.functions.matrices import without_bias
 from emberloom.operators.batches import Blocks, derive_columns
-from emberloom.operators.minimize import Preconditioner, quasi_newton
+from emberloom.operators.hinge import fit_hinge
+from emberloom.operators.minimize import quasi_newton
 from emberloom.operators.svm import with_verdict
 from emberloom.operators.terms import Vocabulary
+from emberloom.session import broadcast_limit
 from emberloom.sources.parameters import load_theta
 
+_BLOCK_DOCUMENTS = 4096
+_PAIRS_AT_ONCE = 2**18
+
 # How far on either side of its corner the hinge is bent into a parabola, stage by stage.
-_SMOOTHING = (0.5, 0.1, 0.02)
-_BLOCK_DOCUMENTS = 1024
+_BENDS = (0.5, 0.1, 0.02, 0.004)
+
+
+class _Presence:
+    """A batch of term sets as a sparse 0/1 matrix, in which every document also has term 0."""
+
+    def __init__(self, term_ids: pa.ListArray) -> None:
+        lengths = term_ids.value_lengths().to_numpy()
+        self.terms = np.insert(term_ids.flatten().to_numpy(), np.cumsum(lengths) - lengths, 0)
+        self.lengths = lengths + 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def scores(self, theta: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(theta[self.terms], self.starts)
 
-def _presences(term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the term of every 1 in a batch."""
-    return (
-        term_ids.value_parent_indices().to_numpy().astype(np.int32), term_ids.flatten().to_numpy()
-    )
 
+class _TermDesign(_Presence):
+    """A :class:`_Presence` over ``size`` terms, with the sums that training needs."""
 
-def _margins(count: int, rows: np.ndarray, terms: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    return theta[0] + np.bincount(rows, theta[terms], count)
+    def __init__(self, size: int, term_ids: pa.ListArray) -> None:
+        super().__init__(term_ids)
+        self.columns = size + 1
 
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.terms, np.repeat(weights, self.lengths), self.columns)
 
-def _by_term(values: np.ndarray, rows: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
-    """For the bias and each term, the sum of the values of the rows that have it."""
-    sums = np.bincount(terms, values[rows], size + 1).astype(float)
-    sums[0] = values.sum()
-    return sums
+    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
+        """Documents with equally many terms form a matrix, whose term pairs are added at once."""
+        for length in np.unique(self.lengths).tolist():
+            alike = np.flatnonzero(self.lengths == length)
+            for rows in np.array_split(alike, len(alike) * length**2 // _PAIRS_AT_ONCE + 1):
+                terms = self.terms[self.starts[rows, None] + np.arange(length)].astype(np.intp)
+                cells = terms[:, :, None] * self.columns + terms[:, None, :]
+                np.add.at(total.reshape(-1), cells.ravel(), np.repeat(weights[rows], length**2))
 
 
 def _pack(batch: pa.RecordBatch) -> Iterator[tuple]:
     for start in range(0, len(batch), _BLOCK_DOCUMENTS):
-        block = batch.slice(start, _BLOCK_DOCUMENTS)
-        yield 2.0 * block["target"].to_numpy() - 1, *_presences(block["term_ids"])
+        # Unlike a slice, a copy does not carry the whole batch into the cache.
+        block = batch.take(np.arange(start, min(start + _BLOCK_DOCUMENTS, len(batch))))
+        yield block["term_ids"], block["target"].to_numpy()
+
+
+def _bent_objective(blocks: Blocks, c: float, bend: float, theta: np.ndarray) -> tuple:
+    def measure(term_ids: pa.ListArray, targets: np.ndarray) -> tuple:
+        design, signs = _TermDesign(len(theta) - 1, term_ids), 2.0 * targets - 1
+        slacks = 1 + bend - signs * design.scores(theta)
+        slopes = np.clip(slacks / (2 * bend), 0, 1)
+        return c * slopes @ (slacks - bend * slopes), design.weighted_sum(-c * signs * slopes)
+
+    weights = without_bias(theta)
+    return blocks.total(measure, weights @ weights / 2, weights)
+
 
+def _fit_by_gradients(blocks: Blocks, size: int, c: float) -> np.ndarray:
+    """L-BFGS on an ever less bent hinge: many more passes, but each moves only a vector."""
 
-def _term_preconditioner(blocks: Blocks, size: int, c: float) -> Preconditioner:
-    """Even out frequent and rare terms, and untie all of them from the bias."""
-    (counts,) = blocks.total(
-        lambda signs, rows, terms: (_by_term(abs(signs), rows, terms, size),), np.zeros(size + 1)
-    )
-    shares = without_bias(counts / max(counts[0], 1))
+    def count_terms(term_ids: pa.ListArray, targets: np.ndarray) -> tuple:
+        return (_TermDesign(size, term_ids).weighted_sum(np.ones(len(targets))),)
+
+    (counts,) = blocks.total(count_terms, np.zeros(size + 1))
+    shares = without_bias(counts / max(blocks.rows, 1))
     scales = 1 / (1 + c * counts * (1 - shares))
 
     def precondition(gradient: np.ndarray) -> np.ndarray:
+        """Even out frequent and rare terms, and untie all of them from the bias."""
         direction = (gradient - gradient[0] * shares) * scales
         direction[0] -= direction @ shares
         return direction
 
-    return precondition
+    theta = np.zeros(size + 1)
+    for bend in _BENDS:
+        objective = partial(_bent_objective, blocks, c, bend)
+        theta, _ = quasi_newton(objective, theta, precondition, max_iter=500, tolerance=bend / 1000)
+    return theta
 
 
-def term_svm_fit(
-    documents: DataFrame, size: int, c: float = 0.1, max_iter: int = 200, tolerance: float = 1e-4
-) -> np.ndarray:
+def term_svm_fit(documents: DataFrame, size: int, c: float = 0.1) -> np.ndarray:
     """Fit a linear support vector machine to rows ``(term_ids, target)`` over ``size`` terms.
 
-    A pass moves one gradient per partition and never a matrix of term pairs. The hinge's corner is
-    smoothed so that a quasi-Newton method applies, and sharpened in stages.
+    Newton steps need a matrix of all term pairs. If that does not fit a broadcast, which by default
+    is beyond about 2,900 terms, the fit uses gradients alone.
     """
-    theta = np.zeros(size + 1)
     with Blocks(documents.select("term_ids", "target"), _pack) as blocks:
-        precondition = _term_preconditioner(blocks, size, c)
-        for bend in _SMOOTHING:
-
-            def objective(theta: np.ndarray, bend: float = bend) -> tuple:
-                def measure(signs: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> tuple:
-                    slacks = 1 + bend - signs * _margins(len(signs), rows, terms, theta)
-                    slopes = np.clip(slacks / (2 * bend), 0, 1)
-                    loss = slopes @ (slacks - bend * slopes)
-                    return c * loss, _by_term(-c * signs * slopes, rows, terms, size)
-
-                weights = without_bias(theta)
-                return blocks.total(measure, weights @ weights / 2, weights)
-
-            theta, _ = quasi_newton(objective, theta, precondition, max_iter, tolerance)
-    return theta
+        if (size + 1) ** 2 * 8 > broadcast_limit(documents.sparkSession):
+            return _fit_by_gradients(blocks, size, c)
+        return fit_hinge(blocks, partial(_TermDesign, size), size, [c], tolerance=3e-4)[0]
 
 
 def term_svm_predict(documents: DataFrame, theta: np.ndarray) -> DataFrame:
     """Replace ``term_ids`` by ``margin`` and ``prediction``."""
 
-    def margins(term_ids: pa.Array) -> list[np.ndarray]:
-        return [_margins(len(term_ids), *_presences(term_ids), theta)]
+    def margins(term_ids: pa.ListArray) -> list[np.ndarray]:
+        return [_Presence(term_ids).scores(theta)]
 
     return with_verdict(derive_columns(documents, "term_ids", margins, "margin double"))
 

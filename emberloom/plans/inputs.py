@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.functions.vectors import is_finite_vector
+from emberloom.functions.vectors import has_no_nulls, is_finite_vector
 from emberloom.sources.points import parse_labeled_points
 from emberloom.sources.tables import load_table
 
@@ -29,17 +29,21 @@ def csv_points(spark: SparkSession, data_dir: str, name: str, fields: Sequence[s
     return parsed.where(F.col("status") == "ok").select("line_id", "features", "target")
 
 
+def _points_of(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    return load_table(spark, data_dir, "sample_points").where(F.col("dataset").isin(*datasets))
+
+
 def sample_points(spark: SparkSession, data_dir: str, **widths: int) -> DataFrame:
     """The points of the named data sets whose features are exactly that many finite numbers."""
     usable = F.lit(False)
     for dataset, width in widths.items():
         usable |= (F.col("dataset") == dataset) & is_finite_vector("features", width)
-    return load_table(spark, data_dir, "sample_points").where(usable)
+    return _points_of(spark, data_dir, *widths).where(usable)
 
 
 def unusable_points(spark: SparkSession, data_dir: str, usable: DataFrame, *datasets: str) -> int:
     """How many points of the data sets are missing from ``usable``."""
-    given = load_table(spark, data_dir, "sample_points").where(F.col("dataset").isin(*datasets))
+    given = _points_of(spark, data_dir, *datasets)
     balance = given.select(F.lit(1).alias("sign")).union(usable.select(F.lit(-1)))
     return balance.agg(F.sum("sign")).first()[0] or 0
 
@@ -56,10 +60,7 @@ def album(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_pixel_values(count: Column | int) -> Column:
     """Whether a picture has exactly that many values, none of them null."""
-    # A search for an absent value is null exactly if the array holds a null. Unlike forall, it is
-    # compiled, which matters for thousands of values per row.
-    no_nulls = F.array_contains(F.array_remove("pixels", F.expr("-1S")), F.expr("-1S")).isNotNull()
-    return (F.size("pixels") == count) & no_nulls
+    return (F.size("pixels") == count) & has_no_nulls("pixels")
 
 
 def stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
 from emberloom.functions.text import none_of, tokens
+from emberloom.functions.vectors import has_no_nulls
 from emberloom.sources.text import read_lines
 
 _SEPARATORS = " \t:"
@@ -22,10 +23,6 @@ def _page_ids() -> Column:
     return F.when(~F.col("line").rlike(_FOREIGN_CHARACTER), ids)
 
 
-def _all_parsed() -> Column:
-    return F.coalesce(F.forall("ids", lambda page: page.isNotNull()), F.lit(False))
-
-
 @dataclass(frozen=True)
 class LinkDump:
     """The tables in a DataFrame of adjacency lines.
@@ -37,7 +34,7 @@ class LinkDump:
 
     def _accepted(self) -> DataFrame:
         parsed = self.lines.select(once(_page_ids()).alias("ids"))
-        return parsed.where(_all_parsed() & (F.size("ids") > 0))
+        return parsed.where(has_no_nulls("ids") & (F.size("ids") > 0))
 
     @property
     def pages(self) -> DataFrame:
@@ -54,7 +51,8 @@ class LinkDump:
     def malformed(self) -> DataFrame:
         """The rejected lines. Lines without any token are neither accepted nor malformed."""
         suspects = self.lines.where(F.col("line").rlike(_SUSPICIOUS))
-        return suspects.withColumn("ids", once(_page_ids())).where(~_all_parsed()).drop("ids")
+        parsed = suspects.withColumn("ids", once(_page_ids()))
+        return parsed.where(~has_no_nulls("ids")).drop("ids")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> LinkDump:

@@ -19,18 +19,14 @@ _NAME = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def _record(text: Column, numbers: Sequence[str], named: bool = False) -> Column:
-    """A struct ``(name, numbers)`` for a line that has exactly the declared fields, else null."""
+    """The declared fields of a line that has exactly those, else null."""
     form = [_NAME] * named + [_DECIMAL] * len(numbers)
     schema = ", ".join(["name string"] * named + [f"`{field}` double" for field in numbers])
+    return F.when(text.rlike(rf"\A{','.join(form)}\z"), F.from_csv(text, schema, {"escape": '"'}))
 
-    def regroup(fields: Column) -> Column:
-        name = F.coalesce(fields["name"], F.lit("")) if named else F.lit("")
-        values = F.array(*(fields[field] for field in numbers))
-        return F.struct(name.alias("name"), values.alias("numbers"))
 
-    # A lambda's argument is evaluated once, however many fields are taken from it.
-    parsed = F.transform(F.array(F.from_csv(text, schema, {"escape": '"'})), regroup)[0]
-    return F.when(text.rlike(rf"\A{','.join(form)}\z"), parsed)
+def _numbers(record: str, fields: Sequence[str]) -> Column:
+    return F.array(*(f"{record}.`{field}`" for field in fields))
 
 
 def _is_blank() -> Column:
@@ -38,16 +34,14 @@ def _is_blank() -> Column:
 
 
 def _all_finite() -> Column:
-    return (
-        (F.array_min("_record.numbers") > -math.inf) & (F.array_max("_record.numbers") < math.inf)
-    )
+    return (F.array_min("_numbers") > -math.inf) & (F.array_max("_numbers") < math.inf)
 
 
 def _where_ok(value: Column) -> Column:
     return F.when(F.col("status") == "ok", value)
 
 
-def _labeled(lines: DataFrame, record: Column, field_count: Column) -> DataFrame:
+def _labeled(parsed: DataFrame, numbers: Column, field_count: Column) -> DataFrame:
     commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     status = (
         F.when(_is_blank(), "blank")
@@ -55,13 +49,12 @@ def _labeled(lines: DataFrame, record: Column, field_count: Column) -> DataFrame
         .when(_all_finite(), "ok")
         .otherwise("bad_number")
     )
-    parsed = lines.withColumn("_record", once(record)).withColumn("status", status)
-    return parsed.select(
-        *lines.columns,
-        "status",
-        _where_ok(F.slice("_record.numbers", 1, field_count - 1)).alias("features"),
-        _where_ok(F.get("_record.numbers", field_count - 1)).alias("target"),
-    )
+    judged = parsed.withColumn("_numbers", numbers).withColumn("status", once(status))
+    values = {
+        "features": _where_ok(F.slice("_numbers", 1, field_count - 1)),
+        "target": _where_ok(F.get("_numbers", field_count - 1)),
+    }
+    return judged.withColumns(values).drop("_record", "_numbers")
 
 
 def parse_labeled_points(
@@ -73,19 +66,22 @@ def parse_labeled_points(
     values. Without ``keep_label`` the last field may hold anything and the target is null.
     """
     read = fields if keep_label else fields[:-1]
-    record = _record(F.substring_index("line", ",", len(read)), read)
-    return _labeled(lines, record, F.lit(len(fields)))
+    text = F.col("line") if keep_label else F.substring_index("line", ",", len(read))
+    parsed = lines.withColumn("_record", once(_record(text, read)))
+    return _labeled(parsed, _numbers("_record", read), F.lit(len(fields)))
 
 
 def parse_labeled_files(lines: DataFrame, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
     """:func:`parse_labeled_points` in one pass over several files, told apart by ``file_name``."""
-    records, counts = [], []
-    for file_name, fields in layouts.items():
+    records, numbers, counts = [], [], []
+    for position, (file_name, fields) in enumerate(layouts.items()):
         in_file = F.col("file_name") == file_name
-        records.append(F.when(in_file, _record(F.col("line"), fields)))
+        records.append(F.when(in_file, _record(F.col("line"), fields)).alias(f"file{position}"))
+        numbers.append(F.when(in_file, _numbers(f"_record.file{position}", fields)))
         counts.append(F.when(in_file, len(fields)))
     declared = lines.where(F.col("file_name").isin(list(layouts)))
-    return _labeled(declared, F.coalesce(*records), F.coalesce(*counts))
+    parsed = declared.withColumn("_record", once(F.struct(*records)))
+    return _labeled(parsed, F.coalesce(*numbers), F.coalesce(*counts))
 
 
 def parse_named_points(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -96,11 +92,12 @@ def parse_named_points(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     status = F.when(_is_blank(), "blank").when(_all_finite(), "ok").otherwise("malformed")
     parsed = lines.withColumn("_record", once(_record(F.col("line"), measures, named=True)))
+    parsed = parsed.withColumn("_numbers", _numbers("_record", measures))
     return parsed.withColumn("status", status).select(
         *lines.columns,
         "status",
-        _where_ok(F.col("_record.name")).alias("name"),
-        _where_ok(F.col("_record.numbers")).alias("features"),
+        _where_ok(F.coalesce("_record.name", F.lit(""))).alias("name"),
+        _where_ok(F.col("_numbers")).alias("features"),
     )
 
 

@@ -104,6 +104,12 @@ def test_linear_machine_copes_with_unscaled_and_separable_points(spark, scale, s
     assert hinge_objective(features, targets, theta, 1) <= 1.01 * least
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_needs_only_a_bias(spark, label):
+    points = points_frame(spark, [[1, 2], [3, 5]], [label, label])
+    assert rows(svm.linear_svm_quality(points, svm.linear_svm_fit(points, 2), 1)) == [(2, 0, 1)]
+
+
 def test_gaussian_kernel_value(spark):
     point, landmark = points_frame(spark, [[1, 2, 1]]), np.array([[0, 4, -1]])
     (found,) = records(landmark_similarities(point, landmark, value=gaussian_kernel(2)))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from emberloom.functions.stemming import stem
 from emberloom.jobs import mail as jobs
-from emberloom.operators.term_models import load_term_model
+from emberloom.operators.term_models import load_term_model, term_svm_fit
 from emberloom.operators.terms import Vocabulary, stem_corpus
 from emberloom.plans import mail
 from emberloom.plans.inputs import theta_sql
@@ -156,6 +156,15 @@ def test_top_terms_are_those_of_the_exact_model(spark, data_dir, messages, vocab
     ) <= found["weight"][-1] + 0.02
 
 
+def test_both_ways_of_fitting_reach_the_exact_weights(spark, either_way):
+    random = np.random.default_rng(0)
+    presence = random.uniform(size=(300, 12)) < np.linspace(0.02, 0.4, 12)
+    labels = (presence @ random.normal(size=12) + random.normal(0, 0.5, 300) > 0).astype(int)
+    sets = [((np.flatnonzero(row) + 1).tolist(), label) for row, label in zip(presence, labels)]
+    theta = term_svm_fit(small_table(spark, "term_ids array<int>, target int", sets), 12)
+    assert theta == pytest.approx(best_hinge_model(presence / 1.0, labels, 0.1), abs=0.02)
+
+
 def test_the_trained_filter_sorts_held_out_mail(
     spark, data_dir, messages, vocabulary_lines, tmp_path, output
 ):
