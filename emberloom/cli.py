@@ -84,6 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_parameter(command, parameter)
         if signature.return_annotation is DataFrame:
             command.add_argument("--save", help="store the returned rows as a new Parquet table")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.set_defaults(function=function)
     return parser
 
@@ -106,7 +109,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("emberloom").setLevel(logging.INFO)
-    result = _call(create_session(given.function.__name__), given.function, given)
+    settings = dict(setting.partition("=")[::2] for setting in given.conf)
+    result = _call(create_session(given.function.__name__, settings), given.function, given)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif given.save:

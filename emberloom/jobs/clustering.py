@@ -36,7 +36,7 @@ def cluster_named_points(
     """
     with start_run(lines.sparkSession, output) as run:
         points = accepted(_store_named(run, lines, measures))
-        centroids = kmeans(spread(points), measures, k, max_iter, seed)
+        centroids = kmeans(spread(points), "line_id", measures, k, max_iter, seed)
         assigned = assign_clusters(points, centroids)
         assigned = assigned.selectExpr("line_id", "name", "cluster - 1 AS cluster")
         run.write_table("model", parameter_table(run.spark, {"centroids": centroids}, 1))

@@ -37,9 +37,9 @@ class Gaussian:
 
     def uncorrelated(self) -> Self:
         """The same model without the covariances between different features."""
-        return (
-            self if self.covariance.ndim == 1 else type(self)(self.mean, np.diag(self.covariance))
-        )
+        if self.covariance.ndim == 1:
+            return self
+        return type(self)(self.mean, np.diag(self.covariance))
 
     def log_density(self) -> Column:
         """The logarithm of the density at ``features``; null for a bad vector or singular model."""

@@ -1,30 +1,14 @@
 """Vectorized work on Arrow batches, for the matrix algebra that column expressions lack."""
 
-import functools
-import itertools
-import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberloom.functions.matrices import to_column, to_matrix
-from emberloom.session import checkpoint
-
-MAX_FAN_IN = 256
-_MERGED_VALUES = 2**24
-_VALUES_PER_ROW = 100
-_BLOCK_ROWS = 1024
-_BLOCK_VALUES = 2**17
-_SUMMARY_SCHEMA = "part int, summary binary"
 
 
 def spread(frame: DataFrame, waves: int = 1) -> DataFrame:
@@ -83,149 +67,3 @@ def map_features(
         schema,
         keep_features,
     )
-
-
-def _merged(summaries: Iterable, merge: Callable[[Any, Any], Any]) -> Any:
-    remaining = iter(summaries)
-    return functools.reduce(merge, remaining, next(remaining, None))
-
-
-def _unpickled(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
-    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch[column])
-
-
-def _partition_summaries(
-    frame: DataFrame,
-    summaries_of: Callable[[Iterator[pa.RecordBatch]], Iterable],
-    merge: Callable[[Any, Any], Any],
-) -> DataFrame:
-    """One row with one merged summary for each partition that has any."""
-
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = _merged(summaries_of(filter(len, batches)), merge)
-        if summary is not None:
-            part = pa.array([TaskContext.get().partitionId()], pa.int32())
-            yield pa.record_batch({"part": part, "summary": [cloudpickle.dumps(summary)]})
-
-    return frame.mapInArrow(summarize_partition, _SUMMARY_SCHEMA)
-
-
-def _merge_tree(
-    partials: DataFrame, partitions: int, fan_in: int, merge: Callable[[Any, Any], Any]
-) -> Any:
-    """Merge summaries level by level, so that no process receives much more than ``fan_in``."""
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
-        gathered = partials.repartition(partitions, "part")
-        partials = _partition_summaries(gathered, lambda rows: _unpickled(rows, "summary"), merge)
-    return _merged(_unpickled(partials.toArrow().to_batches(), "summary"), merge)
-
-
-def _fan_in(values: int) -> int:
-    return max(4, min(MAX_FAN_IN, _MERGED_VALUES // max(values, 1)))
-
-
-def summarize(
-    frame: DataFrame,
-    summary_of: Callable[[pa.RecordBatch], Any],
-    values: int,
-    by: str | None = None,
-) -> dict:
-    """Aggregate a table in one pass into summaries of about ``values`` numbers that merge by ``+``.
-
-    Returns one summary for each value of the column ``by``, which must take only a few values, or
-    one under the key ``None``. An empty table has none.
-    """
-
-    def by_group(batch: pa.RecordBatch) -> dict:
-        if by is None:
-            return {None: summary_of(batch)}
-        groups = batch[by].unique().drop_null()
-        return {key.as_py(): summary_of(batch.filter(pc.equal(batch[by], key))) for key in groups}
-
-    def merge_groups(left: dict, right: dict) -> dict:
-        return left | right | {key: left[key] + right[key] for key in left.keys() & right}
-
-    partials = _partition_summaries(frame, lambda batches: map(by_group, batches), merge_groups)
-    partitions, fan_in = partials.rdd.getNumPartitions(), _fan_in(values)
-    if partitions > fan_in:
-        # Counting the partitions has run any shuffles of the table, which a new plan would repeat.
-        partials = checkpoint(partials)
-    return _merge_tree(partials, partitions, fan_in, merge_groups) or {}
-
-
-class Blocks:
-    """A table packed into blocks of arrays and cached for the passes of a training loop.
-
-    A block is a tuple whose first part has one entry for each of its ``rows``. The blocks are
-    :func:`spread`; pass ``waves=0`` for a table that a shuffle has already spread. The cache keeps
-    its lineage, so blocks that vanish with an executor are packed again. Use it in a ``with``
-    statement to release the cache.
-    """
-
-    def __init__(
-        self, frame: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[tuple]], waves: int = 4
-    ) -> None:
-        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                for block in pack(batch):
-                    yield pa.record_batch({"block": [pickle.dumps(block)], "rows": [len(block[0])]})
-
-        packed = frame.mapInArrow(pack_batches, "block binary, rows bigint")
-        self._blocks = spread(packed, waves).persist()
-        self._partitions = self._blocks.rdd.getNumPartitions()
-        self.rows: int = self._blocks.agg(F.sum("rows")).first()[0] or 0
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
-
-    def to_rows(self, unpack: Callable[..., Iterable[np.ndarray]], schema: str) -> DataFrame:
-        """A table of the columns ``unpack(*block)``, checkpointed so that it outlives the cache."""
-        fields = to_arrow_schema(StructType.fromDDL(schema))
-
-        def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpickled(batches, "block"):
-                yield pa.record_batch(list(map(to_column, unpack(*block))), schema=fields)
-
-        return checkpoint(self._blocks.mapInArrow(unpack_batches, schema))
-
-    def total_by_task(
-        self, measure: Callable[[Iterator[tuple]], Iterable[tuple]], *start: float | np.ndarray
-    ) -> tuple:
-        """Add to ``start`` all tuples that ``measure`` yields from the blocks of each task."""
-
-        def add(left: tuple, right: tuple) -> tuple:
-            return tuple(one + other for one, other in zip(left, right, strict=True))
-
-        # Large sums from many tasks cost more to move than few rows cost to process.
-        values = sum(map(np.size, start))
-        tasks = min(self._partitions, 1 + self.rows * _VALUES_PER_ROW // values)
-        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
-        partials = _partition_summaries(
-            blocks, lambda rows: measure(_unpickled(rows, "block")), add
-        )
-        found = _merge_tree(partials, tasks, _fan_in(values), add)
-        return add(start, found) if found else start
-
-    def total(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
-        """Add the numbers or arrays ``measure(*block)`` of all blocks to ``start``, in one pass."""
-        return self.total_by_task(functools.partial(itertools.starmap, measure), *start)
-
-    def mean(self, measure: Callable[..., tuple], *start: float | np.ndarray) -> tuple:
-        """:meth:`total`, divided by the number of rows if there are any."""
-        return tuple(total / max(self.rows, 1) for total in self.total(measure, *start))
-
-
-def labelled_blocks(points: DataFrame) -> Blocks:
-    """Blocks ``(features, targets)``, short enough for their intermediate results to stay small."""
-
-    def pack(batch: pa.RecordBatch) -> Iterator[tuple]:
-        features, targets = to_matrix(batch["features"]), batch["target"].to_numpy()
-        rows = min(_BLOCK_ROWS, math.ceil(_BLOCK_VALUES / features.shape[1]))
-        for start in range(0, len(targets), rows):
-            yield features[start : start + rows], targets[start : start + rows]
-
-    return Blocks(points.select("features", "target"), pack)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances
 from emberloom.functions.vectors import constant, elementwise, nearest_point
-from emberloom.operators.batches import labelled_blocks, map_features
+from emberloom.operators.batches import map_features
+from emberloom.operators.blocks import labelled_blocks
 from emberloom.operators.matching import CLOSENESS, best_matches
+from emberloom.operators.sampling import sample_vectors
 
 _UNROLLED_VALUES = 96
 
@@ -47,9 +49,7 @@ def kmeans_from(
     A centroid without points stays where it is. MLlib's k-means cannot start from given centroids.
     """
     history = [np.array(centroids, dtype=float)]
-    with labelled_blocks(
-        points.withColumn("target", F.col(weight) if weight else F.lit(1))
-    ) as blocks:
+    with labelled_blocks(points, weight or F.lit(1)) as blocks:
         for _ in range(iterations):
             current = history[-1]
             if len(history) == 1 or not np.array_equal(current, history[-2]):
@@ -60,16 +60,25 @@ def kmeans_from(
     return history[1:]
 
 
-def kmeans(points: DataFrame, width: int, k: int, max_iter: int = 100, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centroids that MLlib finds from a random start; without rows, the origin."""
+def kmeans(
+    points: DataFrame, key: str, width: int, k: int, max_iter: int = 100, seed: int = 0
+) -> np.ndarray:
+    """``k`` centroids from a random start, or as many as there are different points.
+
+    Without rows, the only centroid is the origin.
+    """
     vectors = points.select(array_to_vector("features").alias("features")).persist()
     try:
         if vectors.isEmpty():
             return np.zeros((1, width))
         model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed).fit(vectors)
-        return np.array(model.clusterCenters())
     finally:
         vectors.unpersist()
+    centroids = np.array(model.clusterCenters())
+    if len(centroids) == k:
+        return centroids
+    # MLlib gives up a cluster for every copy of a point that its random start draws.
+    return kmeans_from(points, sample_vectors(points, key, width, k, seed), max_iter)[-1]
 
 
 def cluster_members(assigned: DataFrame, name: str) -> DataFrame:
@@ -83,10 +92,8 @@ def cluster_members(assigned: DataFrame, name: str) -> DataFrame:
 def nearest_centroids(points: DataFrame, key: str, centroids: DataFrame) -> DataFrame:
     """Rows ``(key, cluster, distance)`` for any number of centroids ``(cluster, centroid)``."""
     candidates = centroids.selectExpr("cluster AS match", "centroid AS vector", "0 AS offset")
-    nearest = best_matches(
-        points.select(F.col(key).alias("id"), "features"), candidates, 1, CLOSENESS
-    )
-    return nearest.select(
+    queries = points.select(F.col(key).alias("id"), "features")
+    return best_matches(queries, candidates, 1, CLOSENESS).select(
         F.col("id").alias(key),
         F.col("match").cast("int").alias("cluster"),
         F.sqrt(F.abs("score")).alias("distance"),

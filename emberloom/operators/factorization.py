@@ -17,18 +17,22 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import elementwise, linear_map
-from emberloom.operators.batches import Blocks, derive_columns
+from emberloom.operators.batches import derive_columns
+from emberloom.operators.blocks import Blocks
 from emberloom.operators.joins import lookup
 from emberloom.operators.minimize import has_levelled_off
 from emberloom.operators.ratings import center_ratings
-from emberloom.session import broadcast_limit, checkpoint, checkpoint_measuring
+from emberloom.session import broadcast_limit, checkpoint_measuring
 from emberloom.sources.tables import small_table, table_of_columns
 
 logger = logging.getLogger(__name__)
 
 _BLOCK_RATINGS = 2**13
 _PATIENCE = 2
+
+# A direction this much weaker than the strongest one is floating-point noise.
 _FADED = 1e-14
+
 _FACTORS = "factors array<double>"
 
 
@@ -40,6 +44,10 @@ class FactorModel(NamedTuple):
     costs: list[float]
 
 
+def _equation_size(rank: int) -> int:
+    return rank * (rank + 1) // 2 + rank
+
+
 def _solve_packed(equations: np.ndarray, rank: int, lam: float) -> tuple[np.ndarray, np.ndarray]:
     """Solve ridge problems, each a row with the upper triangle of X'X followed by X'y.
 
@@ -120,9 +128,8 @@ class _Runs(NamedTuple):
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         """The packed normal equations of each run."""
         factors = np.ascontiguousarray(partner_factors[self.partners].T)
-        products = (
-            [factors[i] * factors[i:] for i in range(len(factors))] + [factors * self.ratings]
-        )
+        products = [factors[i] * factors[i:] for i in range(len(factors))]
+        products.append(factors * self.ratings)
         return np.vstack([np.add.reduceat(terms, self.starts, axis=1) for terms in products]).T
 
 
@@ -176,9 +183,8 @@ def _train_in_place(
     with Blocks(lists, partial(_pack_users, film_ids), waves=0) as blocks:
         finished = False
         while not finished:
-            user_gram, equations = blocks.total_by_task(
-                partial(_film_equations, traits, lam), *zeros
-            )
+            measure = partial(_film_equations, traits, lam)
+            user_gram, equations = blocks.total_by_task(measure, *zeros)
             traits, gains = _solve_packed(equations, rank, lam)
             traits = traits @ _balancing(user_gram, traits.T @ traits)
             finished = progress.finished_after(lam / 2 * np.trace(user_gram), gains.sum())
@@ -203,10 +209,6 @@ def _train_by_joins(
     return best_factors(ratings, "user_id", films, "film_id", rank, lam).drop("gain"), films
 
 
-def _equation_size(rank: int) -> int:
-    return rank * (rank + 1) // 2 + rank
-
-
 def factorize(
     ratings: DataFrame,
     rank: int = 10,
@@ -217,13 +219,12 @@ def factorize(
 ) -> FactorModel:
     """Learn factors whose dot products predict how a rating differs from its film's mean.
 
-    ``ratings`` has at most one row for each user and film.
+    ``ratings`` has at most one row for each user and film. It is read more than once, so it should
+    be a stored table or a checkpoint.
     """
     if lam <= 0:
         raise ValueError("Factorization needs a positive penalty.")
-    spark, ratings = ratings.sparkSession, checkpoint(
-        ratings.select("user_id", "film_id", "rating")
-    )
+    spark = ratings.sparkSession
     by_film = ratings.groupBy("film_id").agg(
         F.avg("rating").alias("film_mean"), (F.var_pop("rating") * F.count("*")).alias("squares")
     )

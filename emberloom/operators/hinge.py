@@ -17,7 +17,7 @@ from typing import Protocol
 import numpy as np
 
 from emberloom.functions.matrices import without_bias
-from emberloom.operators.batches import Blocks
+from emberloom.operators.blocks import Blocks
 
 logger = logging.getLogger(__name__)
 

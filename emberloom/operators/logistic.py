@@ -17,7 +17,8 @@ from emberloom.functions.matrices import (
     without_bias,
 )
 from emberloom.functions.vectors import cross_entropy, linear_score, sigmoid
-from emberloom.operators.batches import Blocks, labelled_blocks, map_features
+from emberloom.operators.batches import map_features
+from emberloom.operators.blocks import Blocks, labelled_blocks
 from emberloom.operators.minimize import newton, quasi_newton
 from emberloom.operators.regression import penalized_gradient
 

@@ -20,9 +20,11 @@ from emberloom.functions.matrices import (
     to_matrix,
     without_bias,
 )
-from emberloom.operators.batches import Blocks, labelled_blocks, map_features, summarize
+from emberloom.operators.batches import map_features
+from emberloom.operators.blocks import Blocks, labelled_blocks
 from emberloom.operators.logistic import best_class, input_whitener
 from emberloom.operators.minimize import quasi_newton
+from emberloom.operators.summaries import summarize
 from emberloom.sources.parameters import load_matrices
 
 INITIAL_WEIGHT_RANGE = 0.12
@@ -142,6 +144,8 @@ def network_fit(
     spreads = np.diag(without_bias(np.ones(hidden_units + 1)))
     output_whitener = np.linalg.inv(np.outer(resting, resting) + spreads)
     with labelled_blocks(points) as blocks:
+        if not blocks.rows:
+            return start, []
         whitener = input_whitener(blocks, width, unit)
 
         def objective(flat: np.ndarray) -> tuple:

@@ -49,10 +49,8 @@ def compress_photos(
     """
 
     def compress(batch: pa.StructArray) -> tuple:
-        results = []
-        for draw, values in zip(
-            batch.field("draw").to_numpy().view(np.uint64), batch.field("pixels")
-        ):
+        seeds, results = batch.field("draw").to_numpy().view(np.uint64), []
+        for draw, values in zip(seeds, batch.field("pixels")):
             pixels = values.values.to_numpy().reshape(-1, len(CHANNELS)) / FULL_INTENSITY
             start = np.random.default_rng(draw).choice(pixels, colours, len(pixels) < colours)
             results.append(_learn_palette(pixels, start, iterations))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix, with_intercept, without_bias
 from emberloom.functions.vectors import constant, elementwise, linear_score
-from emberloom.operators.batches import summarize
 from emberloom.operators.scaling import Scaling
+from emberloom.operators.summaries import summarize
 
 _RANK_TOLERANCE = 1e-13
 

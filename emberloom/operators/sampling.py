@@ -11,6 +11,7 @@ from emberloom.session import checkpoint_measuring
 from emberloom.sources.tables import table_of_columns
 
 MAX_DRAWS = 1_000_000
+_DRAWS_PER_VECTOR = 4
 
 
 def _check_size(n: int) -> None:
@@ -33,15 +34,19 @@ def sample_rows(
 
 
 def sample_vectors(
-    points: DataFrame, width: int, n: int, seed: int = 0, weight: str | None = None
+    points: DataFrame, key: str, width: int, n: int, seed: int = 0, weight: str | None = None
 ) -> np.ndarray:
-    """The ``features`` of random rows as a matrix, until ``n`` different vectors are drawn.
+    """A matrix of up to ``n`` different ``features`` from random rows, whose ``key`` is unique.
 
     These are starting centroids or landmarks, for which a second copy of a vector is of no use.
+    Spare draws make up for copies. Only if nearly all rows are copies does it take a shuffle.
     """
-    copies = points.groupBy("features").agg(F.sum(weight or F.lit(1)).alias("copies"))
-    drawn = sample_rows(copies, ["features"], n, seed, "copies").toArrow().sort_by("draw")
-    return np.array(drawn["features"].to_pylist(), dtype=float).reshape(-1, width)
+    drawn = sample_rows(points, [key], _DRAWS_PER_VECTOR * n, seed, weight)
+    vectors = drawn.select("draw", "features").toArrow().sort_by("draw")["features"].to_pylist()
+    different = list(dict.fromkeys(map(tuple, vectors)))
+    if len(different) < n and len(vectors) == _DRAWS_PER_VECTOR * n:
+        return sample_vectors(points.select("features").distinct(), "features", width, n, seed)
+    return np.array(different[:n], dtype=float).reshape(-1, width)
 
 
 def sample_with_replacement(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import UNROLLED_WIDTH, rescale
-from emberloom.operators.batches import map_features, summarize
+from emberloom.operators.batches import map_features
+from emberloom.operators.summaries import summarize
 from emberloom.sources.tables import collect_model, table_of_columns
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix, with_intercept
 from emberloom.functions.vectors import linear_score
-from emberloom.operators.batches import Blocks, labelled_blocks, map_features, summarize
+from emberloom.operators.batches import map_features
+from emberloom.operators.blocks import Blocks, labelled_blocks
 from emberloom.operators.hinge import fit_hinge
 from emberloom.operators.kernels import KernelMap, gaussian_similarities
+from emberloom.operators.summaries import summarize
 from emberloom.sources.parameters import load_matrices, parameter_table
 
 # The values that a grid search tries for both c and sigma, and the pair that wins a tie.
@@ -96,9 +98,8 @@ class KernelMachine:
 
     def margins(self, points: np.ndarray) -> np.ndarray:
         """The score of each row."""
-        return (
-            gaussian_similarities(points, self.support, self.sigma) @ self.coefficients + self.bias
-        )
+        similarities = gaussian_similarities(points, self.support, self.sigma)
+        return similarities @ self.coefficients + self.bias
 
 
 def _fit_machines(
@@ -178,9 +179,8 @@ def svm_grid_search(
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
     """The lowest error wins, then ``PREFERRED_PAIR``, then the smallest ``c`` and sigma."""
-    return min(
-        candidates,
-        key=lambda one: (
-            one.val_error or 0, (one.c, one.sigma) != PREFERRED_PAIR, one.c, one.sigma
-        ),
-    )
+
+    def rank(one: Candidate) -> tuple:
+        return one.val_error or 0, (one.c, one.sigma) != PREFERRED_PAIR, one.c, one.sigma
+
+    return min(candidates, key=rank)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emberloom.functions.matrices import without_bias
-from emberloom.operators.batches import Blocks, derive_columns
+from emberloom.operators.batches import derive_columns
+from emberloom.operators.blocks import Blocks
 from emberloom.operators.hinge import fit_hinge
 from emberloom.operators.minimize import quasi_newton
 from emberloom.operators.svm import with_verdict

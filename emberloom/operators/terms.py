@@ -32,21 +32,16 @@ def _with_stems(docs: DataFrame, text: str, keep_words: bool = False) -> DataFra
         flat = stem_words(words.flatten(), remembered).dictionary_decode()
         return [to_lists(flat, _lengths(words))]
 
-    return derive_columns(
-        _with_words(docs, text), "words", stems, "stems array<string>", keep_words
-    )
+    tokenized = _with_words(docs, text)
+    return derive_columns(tokenized, "words", stems, "stems array<string>", keep_words)
 
 
 def stem_corpus(docs: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by one row ``(pos, word, stem)`` for each cleaned word, counted from 0."""
-    others = [column for column in docs.columns if column != text]
-    stemmed = _with_stems(docs, text, keep_words=True)
-    pairs = stemmed.select(
-        *others, F.posexplode(F.arrays_zip("words", "stems")).alias("pos", "both")
-    )
-    return pairs.select(
-        *others, "pos", F.col("both.words").alias("word"), F.col("both.stems").alias("stem")
-    )
+    others = docs.drop(text).columns
+    stemmed = _with_stems(docs, text, keep_words=True).toDF(*others, "word", "stem")
+    pairs = F.posexplode(F.arrays_zip("word", "stem")).alias("pos", "pair")
+    return stemmed.select(*others, pairs).select(*others, "pos", "pair.*")
 
 
 def build_vocabulary(docs: DataFrame, text: str, size: int) -> DataFrame:
@@ -86,10 +81,8 @@ def _sequences_in_place(docs: DataFrame, text: str, id_of: Broadcast) -> DataFra
 
 
 def _sequences_by_join(docs: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    others = [column for column in docs.columns if column != text]
-    stems = _with_stems(docs, text).select(
-        *others, F.posexplode_outer("stems").alias("pos", "stem")
-    )
+    others, positions = docs.drop(text).columns, F.posexplode_outer("stems").alias("pos", "stem")
+    stems = _with_stems(docs, text).select(*others, positions)
     known = F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id"))
     sequence = F.sort_array(F.collect_list(known))["term_id"].alias("term_sequence")
     return encode_terms(stems, vocabulary, "left").groupBy(*others).agg(sequence)
@@ -107,14 +100,13 @@ class Vocabulary:
         if fits_broadcast(entries):
             ids, stems = entries.select("id", "text").toArrow().to_pydict().values()
             self._id_of = entries.sparkSession.sparkContext.broadcast(dict(zip(stems, ids)))
-            found = (
-                len(ids), len(set(ids)), len(set(stems)), max(ids, default=0), min(ids, default=1)
-            )
+            self.size = len(set(stems))
+            in_order = sorted(ids) == list(range(1, self.size + 1))
         else:
-            distinct = F.count_distinct("id"), F.count_distinct("text")
-            found = entries.agg(F.count("*"), *distinct, F.max("id"), F.min("id")).first()
-        self.size: int = found[0]
-        if tuple(found) != (self.size,) * 4 + (1,):
+            counts = F.count("*"), F.count_distinct("id"), F.count_distinct("text")
+            self.size, *rest = entries.agg(*counts, F.max("id"), F.min("id")).first()
+            in_order = rest == [self.size, self.size, self.size, 1]
+        if not in_order:
             raise ValueError("A vocabulary needs different terms, numbered from 1 without gaps.")
 
     def encode(self, docs: DataFrame, text: str) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from emberloom.functions.vectors import is_finite_vector
 from emberloom.jobs.clustering import cluster_named_points, load_named_points
 from emberloom.operators.clustering import (
-    kmeans_from, nearest_centroids, quantize, update_centroids
+    kmeans_from,
+    nearest_centroids,
+    quantize,
+    update_centroids,
 )
 from emberloom.operators.sampling import sample_vectors
 from emberloom.plans.inputs import (
@@ -118,7 +121,7 @@ def kmeans_from_random_points(
 ) -> DataFrame:
     """Cluster ``blobs`` from ``k`` different random points, and write how the centroids moved."""
     points = sample_points(spark, data_dir, blobs=2)
-    start = sample_vectors(points, 2, k, seed)
+    start = sample_vectors(points, "point_id", 2, k, seed)
     return _cluster_blobs(points, start if len(start) else np.zeros((1, 2)), iterations, output)
 
 

@@ -132,7 +132,8 @@ def factorize_ratings(
 ) -> DataFrame:
     """Learn and write factors for every user and film; rows ``(side, id, factors)``."""
     with start_run(spark, output) as run:
-        model = store_factors(run, factorize(_ratings(spark, data_dir), rank, lam))
+        observed = checkpoint(_ratings(spark, data_dir).drop("is_new"))
+        model = store_factors(run, factorize(observed, rank, lam))
     return ratings.both_sides(model.users, model.films)
 
 

@@ -1,5 +1,6 @@
 """Support vector machines and kernels on the labelled points of ``sample_points``."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ def _labelled(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return sample_points(spark, data_dir, **{dataset: 2}).where(F.col("target").isin(0, 1))
 
 
+def _landmarks(points: DataFrame, count: int) -> np.ndarray:
+    return sample_vectors(points, "point_id", 2, count)
+
+
 def linear_svm(
     spark: SparkSession, data_dir: str, output: str | None = None, c: float = 1.0
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def gaussian_svm(
     train = points.where(in_split("train"))
     with start_run(spark, output) as run:
         run.report(unusable_points=unusable_points(spark, data_dir, points, "swirls"))
-        machine = svm.gaussian_svm_fit(train, sample_vectors(train, 2, landmarks), c, sigma)
+        machine = svm.gaussian_svm_fit(train, _landmarks(train, landmarks), c, sigma)
         run.write_table("model", machine.to_table(spark))
     described = points.selectExpr("point_id", "split", "int(target)", "features")
     return svm.gaussian_svm_predict(described, machine)
@@ -72,7 +77,7 @@ def svm_grid_search(
     points = _labelled(spark, data_dir, "swirls")
     train, val = points.where(in_split("train")), points.where(in_split("val"))
     with start_run(spark, output) as run:
-        candidates = svm.svm_grid_search(train, val, sample_vectors(train, 2, landmarks))
+        candidates = svm.svm_grid_search(train, val, _landmarks(train, landmarks))
         best = svm.best_candidate(candidates)
         run.write_table("model", best.machine.to_table(spark))
         run.report(c=best.c, sigma=best.sigma, val_error=best.val_error)
@@ -134,6 +139,6 @@ def kernel_feature_map(
     """Map every point to a vector whose dot products approximate the kernel, and write the map."""
     points = sample_points(spark, data_dir, swirls=2).select("point_id", "features")
     with start_run(spark, output) as run:
-        kernel_map = KernelMap.from_landmarks(sample_vectors(points, 2, landmarks), sigma)
+        kernel_map = KernelMap.from_landmarks(_landmarks(points, landmarks), sigma)
         run.write_table("mapping", kernel_map.to_table(spark))
     return apply_kernel_map(points, kernel_map)

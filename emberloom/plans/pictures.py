@@ -108,7 +108,7 @@ def pixel_colour_map(
         if components is None:
             schema = "picture_id bigint, pixel_no int, colour int, z1 double, z2 double"
             return small_table(spark, schema)
-        start = sample_vectors(histogram, len(CHANNELS), colours, seed, weight="count")
+        start = sample_vectors(histogram, "features", len(CHANNELS), colours, seed, weight="count")
         palette = kmeans_from(histogram, start, weight="count")[-1]
         run.write_table("model", parameter_table(spark, {"palette": palette}, first_column=1))
     return pca_project(assign_clusters(pixels, palette), components).selectExpr(

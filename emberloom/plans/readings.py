@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.operators.anomaly import (
-    find_anomalies,
-    fit_correlated,
-    fit_detectors,
-    log_density,
-)
+from emberloom.operators.anomaly import find_anomalies, fit_correlated, fit_detectors, log_density
 from emberloom.operators.pca import pca_fit, pca_project, pca_recover
 from emberloom.operators.scaling import feature_statistics
 from emberloom.plans.inputs import in_split, sample_points, sample_points_sql, unusable_points

@@ -105,7 +105,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write each row ``(file_name, text)`` as a file of its own into a new folder.
 
-    Tasks write under a hidden name and rename, so a repeated task leaves no partial file.
+    Tasks write under a hidden name and rename, so a repeated task leaves no partial file. The
+    folder must be on a shared file system that PyArrow can open.
     """
     folder = Folder(documents.sparkSession, path)
     folder.create()

@@ -17,9 +17,9 @@ from emberloom.sources.tables import SCHEMAS, table_of_columns
 
 
 def local_session() -> SparkSession:
-    """The session that all tests share."""
+    """The session that all tests share. As on a cluster, a failed task is tried again."""
     options = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.unix.domain.socket.enabled": "true",

@@ -86,9 +86,8 @@ def test_newcomers_are_folded_into_the_stored_factors(spark, data_dir, either_wa
     for user in np.unique(ratings.users[counted]):
         own = counted & (ratings.users == user)
         scores = traits @ ratings.ridge(own, traits[ratings.films[own]]) + ratings.means
-        for place, film in enumerate(
-            np.argsort(np.where(usable, -scores, np.inf), kind="stable")[:10], 1
-        ):
+        ranked = np.argsort(np.where(usable, -scores, np.inf), kind="stable")
+        for place, film in enumerate(ranked[:10], 1):
             named = ratings.film_ids[film], ratings.titles[ratings.film_ids[film]]
             expected.append(
                 (ratings.user_ids[user], place, *named, pytest.approx(scores[film], 1e-9))

@@ -1,16 +1,28 @@
 """The building blocks that keep skewed and very large tables spread over tasks."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from emberloom.operators import batches, joins
+from emberloom.operators import batches, joins, summaries
+from emberloom.operators.blocks import labelled_blocks
 from emberloom.operators.matching import AFFINITY, CLOSENESS, best_matches
 from emberloom.operators.ordering import keys_at_positions, running_totals
 from emberloom.operators.sampling import sample_rows, sample_with_replacement
 from emberloom.operators.scaling import moments
-from emberloom.session import SHARED_FOLDER_SETTING, checkpoint, fresh_folder, shared_folder
+from emberloom.session import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    checkpoint_measuring,
+    fresh_folder,
+    shared_folder,
+)
+from emberloom.sources.runs import start_run
 from emberloom.sources.tables import small_table, table_of_columns
+from emberloom.sources.text import read_documents, write_documents
 from tests.support import columns, physical_plan, points_frame, rows, settings
 
 
@@ -51,7 +63,7 @@ def test_running_totals_and_positions_follow_the_key(spark):
 
 
 def test_summaries_merge_through_several_levels(spark, small_batches, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_FAN_IN", 4)
+    monkeypatch.setattr(summaries, "MAX_FAN_IN", 4)
     vectors = np.random.default_rng(0).normal(1e6, 1, (400, 3)) * [1, 0, 1] + [0, 0.1, 0]
     found = moments(points_frame(spark, vectors).repartition(20), 3)
     assert found.count == 400
@@ -63,12 +75,37 @@ def test_blocks_are_packed_again_when_the_cache_is_lost(spark):
     def measure(features, targets):
         return (features.sum() + targets.sum(),)
 
-    with batches.labelled_blocks(points_frame(spark, np.ones((50, 2)), np.ones(50))) as blocks:
+    with labelled_blocks(points_frame(spark, np.ones((50, 2)), np.ones(50))) as blocks:
         assert blocks.total(measure, 1.0) == (151.0,)
         spark.catalog.clearCache()
         assert blocks.mean(measure, 0.0) == (3.0,)
 
 
+def _failing_once(frame):
+    """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
+def test_repeated_tasks_count_nothing_twice(spark, output, tmp_path, small_batches):
+    ids = _failing_once(spark.range(0, 60, numPartitions=3))
+    points = ids.selectExpr("array(double(id)) AS features", "1D AS target")
+    with start_run(spark, output) as run:
+        assert run.write_table("ids", ids).count() == run.rows["ids"] == 60
+    assert checkpoint_measuring(ids, total=F.sum("id"))[1] == {"total": 1770}
+    assert moments(points, 1).count == 60
+    with labelled_blocks(points) as blocks:
+        assert blocks.mean(lambda features, _: (features.sum(),), 0.0) == (29.5,)
+    folder = str(tmp_path / "documents")
+    write_documents(ids.selectExpr("string(id) AS file_name", "'x' AS text"), folder)
+    assert read_documents(spark, folder).count() == 60
+
+
 @pytest.mark.parametrize("measure", [AFFINITY, CLOSENESS], ids=["affinity", "closeness"])
 def test_best_matches_equal_a_full_comparison(spark, either_way, measure):
     random = np.random.default_rng(0)
@@ -104,3 +141,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in fresh_folder(spark, "x")
     assert folder in spark.sparkContext.getCheckpointDir()
     assert rows(checkpoint(spark.range(2))) == [(0,), (1,)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    # A stand-in for a cluster session in which nothing is configured.
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -124,8 +124,7 @@ def test_a_stopped_run_stays_invisible_and_harms_no_later_one(spark, output):
 
 
 def test_the_second_of_two_overlapping_runs_is_refused(spark, output):
-    with pytest.raises(FileExistsError), start_run(spark, output), start_run(
-        spark, output
-    ) as first:
-        first.report(winner=True)
+    with pytest.raises(FileExistsError), start_run(spark, output):
+        with start_run(spark, output) as first:
+            first.report(winner=True)
     assert last_run(spark, output).figures == {"winner": True}

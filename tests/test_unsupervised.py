@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from emberloom.operators.anomaly import Gaussian, fit_detectors, select_threshold
-from emberloom.operators.clustering import assign_clusters, kmeans_from
+from emberloom.operators.clustering import assign_clusters, kmeans, kmeans_from
 from emberloom.operators.pca import Components
 from emberloom.operators.sampling import sample_vectors
 from emberloom.operators.scaling import Scaling, apply_scaling, fit_scaling
 from emberloom.plans import clustering, pictures, readings
-from emberloom.plans.inputs import sample_points_sql
+from emberloom.plans.inputs import sample_points, sample_points_sql
 from emberloom.sources.parameters import load_matrices
 from emberloom.sources.tables import small_table
 from tests.support import columns, last_run, points_frame, records, rows, run_sql, sql_columns
@@ -58,7 +58,7 @@ def test_a_lone_point_is_its_centroid_and_an_empty_cluster_stays(spark):
 def test_a_random_start_follows_lloyds_iterations(spark, data_dir):
     usable = f"SELECT point_id, features FROM ({sample_points_sql(blobs=2)})"
     _, points = sql_columns(usable, data_dir)
-    centroids = sample_vectors(points_frame(spark, points), 2, 3)
+    centroids = sample_vectors(sample_points(spark, data_dir, blobs=2), "point_id", 2, 3)
     assert len({tuple(start) for start in centroids} & {tuple(point) for point in points}) == 3
     for _ in range(10):
         nearest = _distances(points, centroids).argmin(axis=1)
@@ -69,6 +69,11 @@ def test_a_random_start_follows_lloyds_iterations(spark, data_dir):
     np.testing.assert_allclose(np.c_[found["centroid_x"], found["centroid_y"]], centroids[nearest])
 
 
+def test_copies_of_one_point_do_not_use_up_the_clusters(spark):
+    points = points_frame(spark, [[0.0]] * 500 + [[10.0], [20.0], [30.0]])
+    assert sorted(kmeans(points, "id", 1, k=4).ravel()) == [0, 10, 20, 30]
+
+
 def test_cars_gather_around_their_means(spark, data_dir, output):
     found = columns(clustering.car_clusters(spark, data_dir, output), "line_id")
     lines = {row["line_id"]: row["line"] for row in run_sql("FROM csv_lines", data_dir)}
