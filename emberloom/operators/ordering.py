@@ -1,15 +1,18 @@
 """Top-N lists, ranks and running totals that never sort a whole table in one task."""
 
+import bisect
 import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberloom.operators.joins import lookup
 from emberloom.session import checkpoint, checkpoint_measuring
+from emberloom.sources.tables import small_table
 
 _RANGES_PER_PARTITION = 4
 
@@ -17,12 +20,12 @@ _RANGES_PER_PARTITION = 4
 def top_rows(frame: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows in the given order, with their ``place`` from 1 in front.
 
-    Every partition keeps only its own first ``n`` rows, and the window sees ``n`` rows in all.
+    Every partition keeps only its own first ``n`` rows, and only the winners are numbered.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}.")
-    place = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(n).select(place.alias("place"), *frame.columns)
+    winners = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def rank_by_count(counts: DataFrame, column: str, name: str) -> DataFrame:
@@ -46,43 +49,44 @@ def _with_key_range(frame: DataFrame, key: str) -> DataFrame:
     shares = [number / ranges for number in range(1, ranges)]
     cuts = sorted(set(frame.approxQuantile(key, shares, 0.5 / ranges))) or [0.0]
     ranger = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
-    return ranger.transform(frame)
+    return ranger.transform(frame).withColumn("_range", F.col("_range").cast("int"))
+
+
+def _range_starts(ranged: DataFrame, names: Sequence[str]) -> pa.Table:
+    """For each ``_range``, the sums of the named columns over all earlier ranges.
+
+    There are a few ranges for each shuffle partition, whatever the size of the table.
+    """
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
+    totals = ranged.groupBy("_range").agg(*sums).toArrow().sort_by("_range")
+    starts = {name: np.cumsum(np.r_[0, totals[name].to_numpy()])[:-1] for name in names}
+    return pa.table({"_range": totals["_range"], **starts})
 
 
 def running_totals(frame: DataFrame, key: str, **values: Column) -> DataFrame:
     """Add, for each named value, its sum up to and including the row, in order of a unique key.
 
     Key ranges are summed in parallel, and each starts from the totals of the ranges before it.
-    Those totals have a few rows per shuffle partition, whatever the size of the table.
     """
     ranged = _with_key_range(frame, key).withColumns(values)
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in values))
-    starts = totals.select(
-        "_range",
-        F.struct(*(F.sum(name).over(before).alias(name) for name in values)).alias("_start"),
-    )
+    starts = frame.sparkSession.createDataFrame(_range_starts(ranged, list(values)))
+    starts = starts.select("_range", F.struct(*values).alias("_start"))
     so_far = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({name: F.sum(name).over(so_far) for name in values})
-    overall = {name: F.col(name) + F.coalesce(F.col("_start")[name], F.lit(0)) for name in values}
+    overall = {name: F.col(name) + F.col("_start")[name] for name in values}
     return local.join(F.broadcast(starts), "_range").withColumns(overall).drop("_range", "_start")
 
 
 def keys_at_positions(frame: DataFrame, key: str, positions: Sequence[int]) -> list:
-    """The values of a unique key at the given positions of its order, counted from 1.
+    """The values of a unique key at a few positions of its order, counted from 1.
 
     Only the key ranges that hold one of the positions are sorted.
     """
-    ranged = _with_key_range(frame.select(key), key)
-    sizes = ranged.groupBy("_range").count()
-    skipped = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    wanted = (
-        sizes.withColumn("_skipped", skipped)
-        .withColumn("_position", F.explode(F.lit(np.asarray(positions, dtype=np.int64))))
-        .select("_range", "count", (F.col("_position") - F.col("_skipped")).alias("_place"))
-        .where(F.col("_place").between(1, F.col("count")))
-    )
-    wanted = F.broadcast(checkpoint(wanted))
+    ranged = _with_key_range(frame.select(key, F.lit(1).alias("_rows")), key)
+    ranges, skipped = _range_starts(ranged, ["_rows"]).to_pydict().values()
+    holders = ((bisect.bisect_left(skipped, position) - 1, position) for position in positions)
+    places = [(ranges[at], position - skipped[at]) for at, position in holders if at >= 0]
+    wanted = F.broadcast(small_table(frame.sparkSession, "_range int, _place bigint", places))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
     placed = ranged.join(wanted, "_range", "left_semi").withColumn("_place", place)
     found = placed.join(wanted, ["_range", "_place"], "left_semi")

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_lists
@@ -57,8 +57,8 @@ def build_vocabulary(docs: DataFrame, text: str, size: int) -> DataFrame:
         "stem string",
     )
     counts = stemmed.groupBy("stem").agg(F.sum("n").alias("n"))
-    kept = top_rows(counts, size, F.desc("n"), F.desc("stem"))
-    return kept.select(F.row_number().over(Window.orderBy("stem")).alias("term_id"), "stem", "n")
+    kept = top_rows(counts, size, F.desc("n"), F.desc("stem")).drop("place")
+    return top_rows(kept, size, "stem").withColumnRenamed("place", "term_id")
 
 
 def encode_terms(stems: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,6 +1,6 @@
 """Running word statistics of prose that arrives as text files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,9 +124,11 @@ def current_report(spark: SparkSession, output: str) -> DataFrame:
 def _shrink(counts: DataFrame, counters: int) -> DataFrame:
     """Lower all counts by the greatest one that finds no counter, and keep what stays positive."""
     first_loser = F.max(F.when(F.col("place") > counters, F.col("n")).otherwise(0))
-    estimate = F.col("n") - first_loser.over(Window.partitionBy())
-    kept = top_words(counts, counters + 1).select("word", estimate.alias("estimate"))
-    return kept.where(F.col("estimate") > 0)
+    leaders = top_words(counts, counters + 1).agg(
+        F.collect_list(F.struct("word", "n")).alias("counts"), first_loser.alias("cut")
+    )
+    kept = leaders.select(F.inline("counts"), "cut").where("n > cut")
+    return kept.selectExpr("word", "n - cut AS estimate")
 
 
 def track_frequent_words(
