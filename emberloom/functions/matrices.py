@@ -30,6 +30,11 @@ def to_column(values: np.ndarray | pa.Array) -> pa.Array:
     return to_lists(values.ravel(), np.full(len(values), values.shape[1]))
 
 
+def small_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right`` for two vectors or two matrices that are not worth waking BLAS's threads."""
+    return np.einsum("i,i" if left.ndim == 1 else "ij,jk", left, right)
+
+
 def affine(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Score each input row with each row of weights, whose column 0 is the bias."""
     return inputs @ weights[:, 1:].T + weights[:, 0]

@@ -17,6 +17,7 @@ from typing import Protocol
 import numpy as np
 
 from emberloom.functions.matrices import without_bias
+from emberloom.functions.symmetric import solve_definite
 from emberloom.operators.blocks import Blocks
 
 logger = logging.getLogger(__name__)
@@ -67,15 +68,15 @@ class _Fit:
         sums[2:] += design.weighted_sum(signs * slopes)
         design.add_products((1 - dual * slack / reach) / (2 * reach), curvature)
 
-    def advance(self, sums: np.ndarray, upper_curvature: np.ndarray) -> float:
+    def advance(self, sums: np.ndarray, triangle: np.ndarray) -> float:
         """Step on from a pass's sums; returns the share by which its objective was too high."""
         theta, bend = self.thetas[-1], self.bends[-1]
         (hinge, gap), weights = self.c * sums[:2], without_bias(theta)
         gradient = weights - self.c * sums[2:]
-        curvature, upper = np.empty((len(theta), len(theta))), _upper(len(theta))
-        curvature[upper] = curvature.T[upper] = self.c * upper_curvature
-        curvature[np.diag_indices(len(theta))] += without_bias(np.ones(len(theta))) + _BIAS_RIDGE
-        step = np.linalg.solve(curvature, gradient)
+        curvature = np.diag(without_bias(np.ones(len(theta))) + _BIAS_RIDGE)
+        for row, products in enumerate(np.split(triangle, np.cumsum(np.arange(1, len(theta))))):
+            curvature[row, : row + 1] += self.c * products
+        step = solve_definite(curvature, gradient)
         objective = weights @ weights / 2 + hinge
         self.objectives.append(objective)
         self.thetas.append(theta - step)
@@ -83,10 +84,6 @@ class _Fit:
         return (gradient @ step + gap) / objective if objective else 0.0
 
 
-def _upper(size: int) -> np.ndarray:
-    return ~np.tri(size, k=-1, dtype=bool)
-
-
 def _task_sums(
     design_of: Callable[..., Design], fits: list[_Fit], blocks: Iterator[tuple]
 ) -> Iterator[tuple]:
@@ -96,7 +93,8 @@ def _task_sums(
         design = design_of(features)
         for fit, *totals in zip(fits, sums, curvatures):
             fit.add_block(design, 2.0 * targets - 1, *totals)
-    yield sums, np.stack([curvature[_upper(size)] for curvature in curvatures])
+    # The curvature is symmetric, so only its lower triangle travels.
+    yield sums, np.hstack([curvatures[:, row, : row + 1] for row in range(size)])
 
 
 def fit_hinge(

@@ -13,9 +13,11 @@ from emberloom.functions.matrices import (
     log_loss,
     logistic,
     one_hot,
+    small_product,
     with_intercept,
     without_bias,
 )
+from emberloom.functions.symmetric import inverse
 from emberloom.functions.vectors import cross_entropy, linear_score, sigmoid
 from emberloom.operators.batches import map_features
 from emberloom.operators.blocks import Blocks, labelled_blocks
@@ -79,7 +81,7 @@ def input_whitener(blocks: Blocks, width: int, unit: float) -> np.ndarray:
 
     (second_moments,) = blocks.mean(measure, np.eye(width + 1))
     damping = _WHITENING_DAMPING * np.trace(second_moments)
-    return np.linalg.inv(second_moments + np.diag(without_bias(np.full(width + 1, damping))))
+    return inverse(second_moments + np.diag(without_bias(np.full(width + 1, damping))))
 
 
 def one_vs_rest_fit(
@@ -109,10 +111,10 @@ def one_vs_rest_fit(
                 return log_loss(scores, wanted), gradient.ravel()
 
             weights = without_bias(thetas).ravel()
-            return blocks.mean(measure, lam * weights @ weights / 2, lam * weights)
+            return blocks.mean(measure, lam * np.square(weights).sum() / 2, lam * weights)
 
         def precondition(flat: np.ndarray) -> np.ndarray:
-            return (flat.reshape(shape) @ whitener).ravel()
+            return small_product(flat.reshape(shape), whitener).ravel()
 
         flat, _ = quasi_newton(
             objective, np.zeros(shape).ravel(), precondition, max_iter, tolerance

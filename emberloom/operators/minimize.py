@@ -7,9 +7,13 @@ import logging
 import math
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from emberloom.functions.matrices import small_product
+from emberloom.functions.symmetric import solve_semidefinite
+
 logger = logging.getLogger(__name__)
 
 _SUFFICIENT_DECREASE = 1e-4
@@ -47,13 +51,6 @@ def _step_down(
     return None
 
 
-def solve_symmetric(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve a positive semi-definite system whose unknowns may have very different scales."""
-    scales = np.sqrt(np.diag(matrix))
-    scales[scales == 0] = 1.0
-    return np.linalg.lstsq(matrix / np.outer(scales, scales), vector / scales)[0] / scales
-
-
 def newton(
     objective: Objective, theta: np.ndarray, max_iter: int, tolerance: float = 1e-12
 ) -> tuple[np.ndarray, list[float]]:
@@ -65,7 +62,7 @@ def newton(
     cost, gradient, hessian = objective(theta)
     costs = [cost]
     for _ in range(max_iter):
-        direction = solve_symmetric(hessian, gradient)
+        direction = solve_semidefinite(hessian, gradient)
         slope = gradient @ direction
         if slope <= 2 * tolerance:
             return theta - direction, costs
@@ -76,19 +73,29 @@ def newton(
     return theta, costs
 
 
-def _curved(gradient: np.ndarray, history: deque, precondition: Preconditioner) -> np.ndarray:
+class _Step(NamedTuple):
+    """A move of the parameters, the change of the gradient, and the product of the two."""
+
+    move: np.ndarray
+    change: np.ndarray
+    curvature: float
+
+
+def _curved(
+    gradient: np.ndarray, history: Sequence[_Step], precondition: Preconditioner
+) -> np.ndarray:
     """Apply the inverse curvature that recent steps imply (Nocedal, 1980)."""
     if not history:
         direction = precondition(gradient)
-        return direction / max(1.0, np.sqrt(gradient @ direction))
+        return direction / max(1.0, np.sqrt(small_product(gradient, direction)))
     shares = []
-    for move, change in reversed(history):
-        shares.append(move @ gradient / (move @ change))
+    for move, change, curvature in reversed(history):
+        shares.append(small_product(move, gradient) / curvature)
         gradient = gradient - shares[-1] * change
-    move, change = history[-1]
-    direction = precondition(gradient) * (move @ change) / (change @ precondition(change))
-    for move, change in history:
-        direction = direction + move * (shares.pop() - change @ direction / (move @ change))
+    _, change, curvature = history[-1]
+    direction = precondition(gradient) * curvature / small_product(change, precondition(change))
+    for move, change, curvature in history:
+        direction += move * (shares.pop() - small_product(change, direction) / curvature)
     return direction
 
 
@@ -108,14 +115,15 @@ def quasi_newton(
     costs, history = [cost], deque(maxlen=_REMEMBERED_STEPS)
     while len(costs) <= max_iter and not has_levelled_off(costs, tolerance, plateau=plateau):
         direction = _curved(gradient, history, precondition)
-        slope = gradient @ direction
+        slope = small_product(gradient, direction)
         if slope <= np.finfo(float).eps * costs[0]:
             break
         if not (step := _step_down(objective, theta, direction, cost, slope)):
             break
         moved, (cost, new_gradient) = step
-        if (moved - theta) @ (new_gradient - gradient) > 0:
-            history.append((moved - theta, new_gradient - gradient))
+        move, change = moved - theta, new_gradient - gradient
+        if (curvature := small_product(move, change)) > 0:
+            history.append(_Step(move, change, curvature))
         theta, gradient = moved, new_gradient
         logger.info("iteration %d: cost %.6g", len(costs), cost)
         costs.append(cost)

@@ -17,9 +17,11 @@ from emberloom.functions.matrices import (
     log_loss,
     logistic,
     one_hot,
+    small_product,
     to_matrix,
     without_bias,
 )
+from emberloom.functions.symmetric import inverse
 from emberloom.operators.batches import map_features
 from emberloom.operators.blocks import Blocks, labelled_blocks
 from emberloom.operators.logistic import best_class, input_whitener
@@ -61,7 +63,7 @@ class Network(NamedTuple):
     def penalty(self, lam: float) -> tuple[float, np.ndarray]:
         """The penalty, not yet divided by the number of rows, and its gradient."""
         weights = type(self)(*map(without_bias, self)).flat()
-        return lam * weights @ weights / 2, lam * weights
+        return lam * np.square(weights).sum() / 2, lam * weights
 
     def loss(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The summed loss of some rows and its back-propagated gradient."""
@@ -142,7 +144,7 @@ def network_fit(
     # Hidden units rest near one half, which ties the output weights to their bias.
     resting = np.array([1.0] + [0.5] * hidden_units)
     spreads = np.diag(without_bias(np.ones(hidden_units + 1)))
-    output_whitener = np.linalg.inv(np.outer(resting, resting) + spreads)
+    output_whitener = inverse(np.outer(resting, resting) + spreads)
     with labelled_blocks(points) as blocks:
         if not blocks.rows:
             return start, []
@@ -156,8 +158,8 @@ def network_fit(
             )
 
         def precondition(flat: np.ndarray) -> np.ndarray:
-            hidden, output = start.shaped(flat)
-            return Network(hidden @ whitener, output @ output_whitener).flat()
+            whitened = map(small_product, start.shaped(flat), (whitener, output_whitener))
+            return Network(*whitened).flat()
 
         plateau = _cost_of_guessing(blocks, classes)
         flat, costs = quasi_newton(
