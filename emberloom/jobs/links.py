@@ -43,7 +43,7 @@ def list_orphans(spark: SparkSession, adjacency: str, output: str) -> DataFrame:
     """Write the pages that head a line but that nothing links to, one id per line."""
     with start_run(spark, output) as run:
         dump = _open_dump(run, adjacency)
-        orphans = run.write_table("orphans", orphan_pages(dump.pages, dump.links))
+        orphans = run.write_table("orphans", orphan_pages(dump.pages))
         run.write_lines("orphans_text", orphans, "page_id")
     return orphans
 
@@ -68,7 +68,7 @@ def label_components(spark: SparkSession, adjacency: str, output: str) -> DataFr
     """Write ``page<TAB>component`` lines, naming each component by its smallest page."""
     with start_run(spark, output) as run:
         dump = _open_dump(run, adjacency)
-        labels = run.write_table("components", connected_components(dump.pages, dump.links))
+        labels = run.write_table("components", connected_components(dump.graph))
         run.write_lines("components_text", labels, "page_id", "component")
     return labels
 
@@ -77,7 +77,7 @@ def measure_distances(spark: SparkSession, adjacency: str, source: int, output:
     """Write ``page<TAB>distance`` lines with the fewest links that lead there from ``source``."""
     with start_run(spark, output) as run:
         dump = _open_dump(run, adjacency)
-        distances = run.write_table("distances", shortest_paths(dump.pages, dump.links, source))
+        distances = run.write_table("distances", shortest_paths(dump.graph, source))
         distance = F.coalesce("distance", F.lit(UNREACHABLE))
         run.write_lines("distances_text", distances, "page_id", distance)
     return distances

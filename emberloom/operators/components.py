@@ -1,6 +1,6 @@
-"""Connected components of pages ``(page_id)`` and links ``(src, dst)``.
+"""Connected components of links ``(src, dst)``, which may repeat.
 
-The vertices are the pages and both ends of the links; either table may repeat rows.
+The vertices are the ends of the links. A page without any takes part as a link to itself.
 """
 
 from typing import NamedTuple
@@ -71,7 +71,7 @@ def _resolve(levels: list[_Level]) -> DataFrame:
 
 
 def connected_components(
-    pages: DataFrame, links: DataFrame, max_steps: int = 100, chunk_links: int = CHUNK_LINKS
+    links: DataFrame, max_steps: int = 100, chunk_links: int = CHUNK_LINKS
 ) -> DataFrame:
     """Rows ``(page_id, component)``, where the component is the smallest connected vertex.
 
@@ -80,8 +80,7 @@ def connected_components(
     form the next, smaller graph, and long paths shrink by a factor in every step (after Lulli et
     al., 2015). The labels then flow back from the last graph to the first.
     """
-    loops = pages.select("page_id", "page_id")
-    graph = links.selectExpr("bigint(src)", "bigint(dst)").union(loops)
+    graph = links.selectExpr("bigint(src)", "bigint(dst)")
     is_least = F.col("root") == F.col("label")
     levels = []
     for _ in range(max_steps):

@@ -1,4 +1,4 @@
-"""Popularity of pages, from tables of pages ``(page_id)`` and links ``(src, dst)``."""
+"""Popularity of pages, from a table of links ``(src, dst)``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,15 @@ def in_degree(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("dst").alias("page_id")).agg(F.count("*").alias("in_links"))
 
 
-def orphan_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct pages that nothing links to.
+def orphan_pages(pages: DataFrame) -> DataFrame:
+    """The distinct ``page_id`` of rows ``(page_id, targets)`` that is nobody's target.
 
-    One aggregation replaces an anti join, so that tasks reduce a much-linked page to a single row.
+    One aggregation replaces an anti join. It reads the pages once, and tasks reduce a much-linked
+    page to a single row.
     """
-    listed = pages.select("page_id", F.lit(False).alias("linked"))
-    mentions = listed.union(links.select("dst", F.lit(True)))
-    judged = mentions.groupBy("page_id").agg(F.bool_or("linked").alias("linked"))
-    return judged.where(~F.col("linked")).select("page_id")
+    mentions = F.posexplode(F.array_prepend("targets", F.col("page_id"))).alias("pos", "page_id")
+    judged = pages.select(mentions).groupBy("page_id").agg(F.max("pos").alias("last_position"))
+    return judged.where(F.col("last_position") == 0).select("page_id")
 
 
 def top_linked(links: DataFrame, n: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Distances from one page, over pages ``(page_id)`` and links ``(src, dst)``.
+"""Distances from one page, along links ``(src, dst)``, which may repeat.
 
 While the frontier is wide, each step is a join that advances it by one link. Link graphs end in
 long, thin tails, though, where a step per link would take thousands of jobs. Once the frontier is
@@ -81,8 +81,8 @@ def _follow_chunk(chunk: pa.Table) -> pa.RecordBatch:
 def _open_links(links: DataFrame, wave: _Wave, chunk_links: int) -> DataFrame:
     """Drop the links into pages whose distance is final, and put neighbouring ids side by side."""
     final = wave.pages.where(F.col("distance") <= wave.nearest).selectExpr("page_id AS dst")
-    remaining = lookup(links, final, "dst", "left_anti", wave.reached).distinct()
-    remaining, counts = checkpoint_measuring(remaining, links=F.count("*"))
+    remaining = lookup(links.where("src <> dst"), final, "dst", "left_anti", wave.reached)
+    remaining, counts = checkpoint_measuring(remaining.distinct(), links=F.count("*"))
     chunks = counts["links"] // chunk_links + 1
     return checkpoint(remaining.repartitionByRange(chunks, "src", "dst"))
 
@@ -114,21 +114,16 @@ def _search(
 
 
 def shortest_paths(
-    pages: DataFrame,
-    links: DataFrame,
-    source: int,
-    max_steps: int | None = None,
-    chunk_links: int = CHUNK_LINKS,
+    links: DataFrame, source: int, max_steps: int | None = None, chunk_links: int = CHUNK_LINKS
 ) -> DataFrame:
     """Rows ``(page_id, distance)``: the fewest links from ``source``, or null if none lead there.
 
-    The vertices are the pages and both ends of the links; either table may repeat rows.
+    The vertices are the ends of the links. A page without any takes part as a link to itself.
     """
     links = checkpoint(links.selectExpr("bigint(src)", "bigint(dst)"))
-    ends = links.select(F.explode(F.array("src", "dst")).alias("page_id"))
-    vertices = ends.union(pages.select("page_id")).withColumn("distance", F.lit(None).cast("int"))
+    vertices = links.selectExpr("explode(array(src, dst)) AS page_id", "int(NULL) AS distance")
     found = _search(links, source, max_steps, chunk_links)
-    least = functools.reduce(DataFrame.union, found, vertices).groupBy("page_id").agg(
-        F.min("distance").alias("distance"), F.bool_or(F.isnull("distance")).alias("is_vertex")
-    )
+    by_page = functools.reduce(DataFrame.union, found, vertices).groupBy("page_id")
+    is_vertex = F.bool_or(F.isnull("distance"))
+    least = by_page.agg(F.min("distance").alias("distance"), is_vertex.alias("is_vertex"))
     return least.where("is_vertex").drop("is_vertex")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import dot, elementwise
-from emberloom.operators.joins import lookup
+from emberloom.operators.joins import fits_broadcast, lookup
 from emberloom.session import checkpoint_measuring
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
-RATING_KEY = ("user_id", "film_id")
+RATING_KEY = ["user_id", "film_id"]
 
 
 def observed_ratings(entries: DataFrame) -> DataFrame:
@@ -21,8 +21,14 @@ def observed_ratings(entries: DataFrame) -> DataFrame:
 
 
 def unseen_ratings(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The real ratings among ``entries`` whose user and film have none in ``stored``."""
-    return observed_ratings(entries).join(stored, list(RATING_KEY), "left_anti")
+    """The real ratings among ``entries`` whose user and film have none in ``stored``.
+
+    A small batch first picks its own keys out of the stored table, which then needs no shuffle.
+    """
+    keys = entries.select(RATING_KEY)
+    if fits_broadcast(keys):
+        stored = stored.join(F.broadcast(keys), RATING_KEY, "left_semi")
+    return observed_ratings(entries).join(stored, RATING_KEY, "left_anti")
 
 
 def film_means(ratings: DataFrame) -> DataFrame:
@@ -49,8 +55,13 @@ def _with_errors(ratings: DataFrame, users: DataFrame, films: DataFrame, rank: i
     """The ratings that have factors on both sides, with those and the prediction's ``error``."""
     tastes = users.selectExpr("user_id", "factors AS tastes")
     traits = films.selectExpr("film_id", "factors AS traits")
-    paired = lookup(ratings, tastes, "user_id", costly=True)
-    paired = lookup(paired, traits, "film_id", costly=True)
+    if fits_broadcast(traits):
+        # A user rates each of these few films at most once, so no user can be a hot key.
+        listed = ratings.join(F.broadcast(traits), "film_id", "left_semi")
+        paired = listed.join(tastes, "user_id").join(F.broadcast(traits), "film_id")
+    else:
+        paired = lookup(ratings, tastes, "user_id", costly=True)
+        paired = lookup(paired, traits, "film_id", costly=True)
     return paired.withColumn("error", dot("tastes", "traits", rank) - F.col("rating"))
 
 

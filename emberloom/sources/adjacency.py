@@ -32,20 +32,24 @@ class LinkDump:
 
     lines: DataFrame
 
-    def _accepted(self) -> DataFrame:
-        parsed = self.lines.select(once(_page_ids()).alias("ids"))
-        return parsed.where(has_no_nulls("ids") & (F.size("ids") > 0))
-
     @property
     def pages(self) -> DataFrame:
-        """One row ``(page_id)`` for each accepted line."""
-        return self._accepted().select(F.get("ids", 0).alias("page_id"))
+        """One row ``(page_id, targets)`` for each accepted line."""
+        parsed = self.lines.select(once(_page_ids()).alias("ids"))
+        return parsed.where(has_no_nulls("ids") & (F.size("ids") > 0)).select(
+            F.get("ids", 0).alias("page_id"), F.slice("ids", 2, F.size("ids")).alias("targets")
+        )
 
     @property
     def links(self) -> DataFrame:
         """One row ``(src, dst)`` for each target."""
-        lines = self._accepted().select(F.get("ids", 0).alias("src"), "ids")
-        return lines.select("src", F.explode(F.slice("ids", 2, F.size("ids"))).alias("dst"))
+        return self.pages.selectExpr("page_id AS src", "explode(targets) AS dst")
+
+    @property
+    def graph(self) -> DataFrame:
+        """The links and one from every page to itself, so that a single scan shows all vertices."""
+        ends = "explode(array_prepend(targets, page_id)) AS dst"
+        return self.pages.selectExpr("page_id AS src", ends)
 
     @property
     def malformed(self) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberloom.operators.words import count_words, normalize_words, split_words, top_words
-from emberloom.session import checkpoint_measuring
 from emberloom.sources.runs import Run, RunLog
 from emberloom.sources.tables import small_table
 from emberloom.streaming.queries import FILES_PER_BATCH, follow_lines, publish_batches
@@ -147,16 +146,16 @@ def track_frequent_words(
     """
 
     def publish(words: DataFrame, run: Run, previous: Run | None) -> None:
-        occurrences = words.select("word", F.lit(1).alias("n"), F.lit(1).alias("new"))
-        if previous:
-            earlier = previous.read_table("summary", _SUMMARY_SCHEMA)
-            occurrences = occurrences.union(earlier.withColumn("new", F.lit(0)))
-        counts, batch = checkpoint_measuring(
-            occurrences.groupBy("word").agg(F.sum("n").alias("n"), F.sum("new").alias("new")),
-            words=F.sum("new"),
-        )
-        run.write_table("summary", _shrink(counts, counters))
-        total = (batch["words"] or 0) + (previous.figures["total"] if previous else 0)
+        counts = arrived = count_words(words).persist()
+        try:
+            total = arrived.agg(F.sum("n")).first()[0] or 0
+            if previous:
+                total += previous.figures["total"]
+                both = arrived.union(previous.read_table("summary", _SUMMARY_SCHEMA))
+                counts = both.groupBy("word").agg(F.sum("n").alias("n"))
+            run.write_table("summary", _shrink(counts, counters))
+        finally:
+            arrived.unpersist()
         run.report(total=total, counters=counters)
 
     words = _words(spark, inbox, files_per_batch, normalize=True)

@@ -66,11 +66,9 @@ def test_unreachable_pages_are_written_with_the_greatest_integer(spark, dump, ou
     assert written[:2] + written[4:5] == ["1\t2147483647", "2\t0", "6\t1"]
 
 
-def _graph(spark, pages, links):
-    heads = [(page,) for page in [*pages, *(src for src, _ in links)]]
-    return small_table(spark, "page_id bigint", heads), small_table(
-        spark, "src bigint, dst bigint", links
-    )
+def _graph(spark, lone_pages, links):
+    loops = [(page, page) for page in lone_pages]
+    return small_table(spark, "src bigint, dst bigint", links + loops).repartition(3)
 
 
 def _search(source, links):
@@ -103,35 +101,35 @@ def test_components_match_a_plain_search(spark, either_way, small_batches):
         if page not in expected:
             expected |= dict.fromkeys(_search(page, both_ways), page)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(*_graph(spark, [999], links), max_steps=12, chunk_links=50)
+        found = connected_components(_graph(spark, [999], links), max_steps=12, chunk_links=50)
         assert rows(found) == sorted(expected.items())
 
 
 def test_unsettled_components_are_not_returned(spark, small_batches):
     with pytest.raises(NotSettledError):
-        connected_components(*_graph(spark, [], _tangle(100)), max_steps=1, chunk_links=5)
+        connected_components(_graph(spark, [], _tangle(100)), max_steps=1, chunk_links=5)
 
 
 def test_distances_match_a_plain_search(spark, either_way, small_batches):
     links = _tangle(25)
     reached = _search(7, links)
     pages = sorted({999, *(page for link in links for page in link)})
-    found = shortest_paths(*_graph(spark, [999], links), source=7, chunk_links=20)
+    found = shortest_paths(_graph(spark, [999], links), source=7, chunk_links=20)
     assert rows(found) == [(page, reached.get(page)) for page in pages]
 
 
 def test_an_unknown_source_reaches_nothing(spark):
-    assert rows(shortest_paths(*_graph(spark, [], [(1, 2)]), source=3)) == [(1, None), (2, None)]
+    assert rows(shortest_paths(_graph(spark, [], [(1, 2)]), source=3)) == [(1, None), (2, None)]
 
 
 def test_a_very_long_path_takes_few_steps_and_yields_to_a_later_shortcut(spark):
     links = [(page, page + 1) for page in range(5000)] + [(20, 9000), (9000, 900), (4000, 3)]
-    found = shortest_paths(*_graph(spark, [], links), source=0, max_steps=25, chunk_links=1000)
+    found = shortest_paths(_graph(spark, [], links), source=0, max_steps=25, chunk_links=1000)
     assert rows(found) == sorted(_search(0, links).items())
 
 
 def test_unsettled_distances_are_not_returned(spark):
     graph = _graph(spark, [], [(1, 2), (2, 3)])
-    assert rows(shortest_paths(*graph, source=1, max_steps=3)) == [(1, 0), (2, 1), (3, 2)]
+    assert rows(shortest_paths(graph, source=1, max_steps=3)) == [(1, 0), (2, 1), (3, 2)]
     with pytest.raises(NotSettledError):
-        shortest_paths(*graph, source=1, max_steps=2)
+        shortest_paths(graph, source=1, max_steps=2)

@@ -67,6 +67,15 @@ STATEMENTS = {
     films.recommend_from_factors: films.RECOMMENDATIONS_SQL,
 }
 
+BROADCASTING = [
+    links.page_popularity_ranks,
+    clustering.nearest_centroid_assignment,
+    films.append_new_ratings,
+    films.center_ratings,
+    films.factor_gradient,
+    films.recommend_from_factors,
+]
+
 # Plans whose result has a row for each setting that they try, or one total, even without input.
 ROWS_WITHOUT_INPUT = {films.factor_cost: 1, margins.svm_grid_search: 64, mail.spam_top_terms: 9}
 
@@ -87,6 +96,11 @@ def test_plan_matches_its_sql(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), STATEMENTS[plan], data_dir)
 
 
+@pytest.mark.parametrize("plan", BROADCASTING, ids=_name)
+def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(spark, awkward, no_broadcast, plan):
+    assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
+
+
 @pytest.mark.parametrize("plan", list(all_plans()), ids=_name)
 def test_plan_copes_with_empty_tables(spark, bare, plan):
     assert plan(spark, bare).count() == ROWS_WITHOUT_INPUT.get(plan, 0)
