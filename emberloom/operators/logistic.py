@@ -3,6 +3,8 @@
 The cost is the mean cross-entropy plus ``lam / 2m`` times the squared weights, intercepts apart.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,15 @@ def logistic_gradient(points: DataFrame, theta: np.ndarray, lam: float = 0.0) ->
     return penalized_gradient(losses, theta, lam)
 
 
+def _newton_sums(theta: np.ndarray, features: np.ndarray, targets: np.ndarray) -> tuple:
+    """A block's share of everything that :func:`newton` asks for."""
+    design = with_intercept(features)
+    scores = design @ theta
+    chances = logistic(scores)
+    errors, curvature = chances - targets, (design.T * (chances * (1 - chances))) @ design
+    return log_loss(scores, targets), errors @ design, curvature, abs(errors) @ abs(design)
+
+
 def logistic_fit(
     points: DataFrame, width: int, lam: float = 0.0, max_iter: int = 400
 ) -> tuple[np.ndarray, float]:
@@ -50,22 +61,16 @@ def logistic_fit(
     Newton's method takes about ten passes whatever the features' scales. Without rows, all
     parameters stay 0.
     """
+    ridge = np.diag(without_bias(np.full(width + 1, lam)))
     with labelled_blocks(points) as blocks:
 
         def objective(theta: np.ndarray) -> tuple:
-            def measure(features: np.ndarray, targets: np.ndarray) -> tuple:
-                design = with_intercept(features)
-                scores = design @ theta
-                chances = logistic(scores)
-                curvature = (design.T * (chances * (1 - chances))) @ design
-                return log_loss(scores, targets), (chances - targets) @ design, curvature
-
-            weights = without_bias(theta)
-            ridge = np.diag(without_bias(np.full(len(theta), lam)))
-            return blocks.mean(measure, lam * weights @ weights / 2, lam * weights, ridge)
-
-        theta, costs = newton(objective, np.zeros(width + 1), max_iter)
-    return theta, costs[-1]
+            pull = ridge @ theta
+            return blocks.mean(
+                partial(_newton_sums, theta), theta @ pull / 2, pull, ridge, abs(pull)
+            )
+
+        return newton(objective, np.zeros(width + 1), max_iter)
 
 
 def input_whitener(blocks: Blocks, width: int, unit: float) -> np.ndarray:

@@ -20,6 +20,8 @@ _SUFFICIENT_DECREASE = 1e-4
 _STEP_LENGTHS = 0.3 ** np.arange(16)
 _REMEMBERED_STEPS = 30
 _PATIENCE = 5
+_BALANCED = 1e-7
+_INVISIBLE_GAIN = 1e-12
 
 Objective = Callable[[np.ndarray], tuple]
 Preconditioner = Callable[[np.ndarray], np.ndarray]
@@ -51,26 +53,25 @@ def _step_down(
     return None
 
 
-def newton(
-    objective: Objective, theta: np.ndarray, max_iter: int, tolerance: float = 1e-12
-) -> tuple[np.ndarray, list[float]]:
-    """Minimize a convex ``objective(theta) -> (cost, gradient, hessian)``.
+def newton(objective: Objective, theta: np.ndarray, max_iter: int) -> tuple[np.ndarray, float]:
+    """Minimize a convex, positive ``objective(theta) -> (cost, gradient, hessian, tension)``.
 
-    Returns the parameters and the costs from the start on. It stops when a full step would gain
-    less than ``tolerance``, and takes that last step unchecked.
+    The tension is the gradient with all of its terms made positive. At the minimum those terms
+    cancel, which is a test that a far outlier cannot fool by making every step tiny. Returns the
+    parameters and their cost.
     """
-    cost, gradient, hessian = objective(theta)
-    costs = [cost]
+    cost, gradient, hessian, tension = objective(theta)
     for _ in range(max_iter):
         direction = solve_semidefinite(hessian, gradient)
+        if cost < _INVISIBLE_GAIN or np.all(abs(gradient) <= _BALANCED * tension):
+            return theta - direction, cost
         slope = gradient @ direction
-        if slope <= 2 * tolerance:
-            return theta - direction, costs
-        if not (step := _step_down(objective, theta, direction, cost, slope)):
+        if slope < _INVISIBLE_GAIN:
+            step = theta - direction, objective(theta - direction)
+        elif not (step := _step_down(objective, theta, direction, cost, slope)):
             break
-        theta, (cost, gradient, hessian) = step
-        costs.append(cost)
-    return theta, costs
+        theta, (cost, gradient, hessian, tension) = step
+    return theta, cost
 
 
 class _Step(NamedTuple):

@@ -65,6 +65,16 @@ def test_logistic_fit_without_a_finite_minimum_predicts_every_row(spark, targets
     assert columns(logistic_predict(points, theta), "id")["prediction"].tolist() == targets
 
 
+@pytest.mark.parametrize("far", [1e6, -1e18])
+def test_a_far_point_on_its_own_side_does_not_hold_the_fit_back(spark, far):
+    random = np.random.default_rng(0)
+    features = random.normal(size=(200, 2))
+    targets = features.sum(axis=1) + random.normal(size=200) > 0
+    theta, _ = logistic_fit(points_frame(spark, [*features, [far, far]], [*targets, far > 0]), 2)
+    chances = 1 / (1 + np.exp(-with_intercept(features) @ theta))
+    assert chances == pytest.approx(_best_chances(features, targets, 0), abs=1e-9)
+
+
 def test_logistic_cost_stays_finite_for_extreme_scores(spark):
     points = points_frame(spark, [[1e6], [-1e6]], [0, 1])
     assert rows(logistic_gradient(points, np.array([0.0, 1.0]))) == [(2, 1e6, 1e6, [0.0, 1e6])]
