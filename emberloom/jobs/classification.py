@@ -87,8 +87,7 @@ def classify_with_forest(
     """
     with start_run(train.sparkSession, output) as run:
         examples = _labelled(run, train, fields, "train_lines")
-        cases = store_points(
-            run, parse_labeled_points(test, fields, keep_label=False), "test_lines"
-        )
-        scored = forest_predict(accepted(cases), forest_fit(examples, 2, trees, max_depth))
+        unlabelled = parse_labeled_points(test, fields, keep_label=False)
+        cases = accepted(store_points(run, unlabelled, "test_lines"))
+        scored = forest_predict(cases, forest_fit(examples, trees=trees, max_depth=max_depth))
         return run.write_table("predictions", scored.select("line_id", "features", "prediction"))

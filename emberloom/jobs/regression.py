@@ -71,7 +71,7 @@ def fit_house_prices(
         if summary and summary.count > 1:
             scaling, exact, house = summary.scaling(), summary.fit(), np.array([area, bedrooms])
             descent = descend(summary.scaled(scaling), alpha, steps)
-            models = {"descent": descent.theta, "least_squares": exact}
+            models = {"houses": exact, "scaled_houses": descent.theta}
             run.write_table("model", parameter_table(spark, models))
             run.write_table("scaling", scaling.to_table(spark))
             run.write_table("costs", descent.history(spark))

@@ -19,10 +19,10 @@ from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import elementwise, linear_map
 from emberloom.operators.batches import derive_columns
 from emberloom.operators.blocks import Blocks
-from emberloom.operators.joins import lookup
+from emberloom.operators.joins import Facts
 from emberloom.operators.minimize import has_levelled_off
 from emberloom.operators.ratings import center_ratings
-from emberloom.session import broadcast_limit, checkpoint_measuring
+from emberloom.session import broadcast_limit, checkpoint, checkpoint_measuring
 from emberloom.sources.tables import small_table, table_of_columns
 
 logger = logging.getLogger(__name__)
@@ -61,15 +61,13 @@ def _solve_packed(equations: np.ndarray, rank: int, lam: float) -> tuple[np.ndar
     return solutions, (solutions * pulls).sum(axis=1) / 2
 
 
-def best_factors(
-    ratings: DataFrame, key: str, others: DataFrame, other_key: str, rank: int, lam: float
-) -> DataFrame:
+def best_factors(ratings: Facts, others: DataFrame, key: str, rank: int, lam: float) -> DataFrame:
     """Rows ``(key, factors, gain)`` that best fit the ``centred`` ratings, given the other side.
 
     The normal equations are sums, which tasks reduce before the shuffle, so a much-rated film
     is never gathered in one place.
     """
-    paired = lookup(ratings, others.select(other_key, "factors"), other_key)
+    paired = ratings.join(others.select(ratings.key, "factors"))
     sums = [f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*np.triu_indices(rank))]
     sums += [f"sum(factors[{i}] * centred)" for i in range(rank)]
     equations = paired.groupBy(key).agg(F.expr(f"array({', '.join(sums)})").alias("equations"))
@@ -197,16 +195,17 @@ def _train_by_joins(
 ) -> tuple[DataFrame, DataFrame]:
     """For a catalogue of any size: both sides stay tables."""
     gram = F.array(*(elementwise(f"sum(factors[{i}] * factors[{{0}}])", rank) for i in range(rank)))
-    finished = False
+    by_film, by_user, finished = Facts(ratings, "film_id"), Facts(ratings, "user_id"), False
     while not finished:
-        users = best_factors(ratings, "user_id", films, "film_id", rank, lam)
+        users = best_factors(by_film, films, "user_id", rank, lam)
         users, of_users = checkpoint_measuring(users, gram=gram)
-        films = best_factors(ratings, "film_id", users, "user_id", rank, lam)
+        films = best_factors(by_user, users, "film_id", rank, lam)
         films, of_films = checkpoint_measuring(films, gram=gram, gains=F.sum("gain"))
         balancing = _balancing(np.array(of_users["gram"]), np.array(of_films["gram"]))
-        films = films.select("film_id", linear_map("factors", balancing.T).alias("factors"))
+        balanced = linear_map("factors", balancing.T).alias("factors")
+        films = checkpoint(films.select("film_id", balanced))
         finished = progress.finished_after(lam / 2 * np.trace(of_users["gram"]), of_films["gains"])
-    return best_factors(ratings, "user_id", films, "film_id", rank, lam).drop("gain"), films
+    return best_factors(by_film, films, "user_id", rank, lam).drop("gain"), films
 
 
 def factorize(

@@ -1,5 +1,8 @@
 """An equi join that holds up when one key has most of the rows."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -32,6 +35,43 @@ def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
     return (size or 0) <= broadcast_limit(frame.sparkSession)
 
 
+@dataclass
+class Facts:
+    """A large table whose ``key`` may be skewed, to be joined to one dimension after another.
+
+    A dimension has each key once. If it :func:`fits_broadcast`, it is broadcast. Otherwise only its
+    rows for the ``HOT_KEYS`` most frequent keys are, and the remaining facts, where no key has more
+    than 1/``HOT_KEYS`` of all rows, are shuffled. That reads both sides more than once, so
+    ``costly`` facts are checkpointed first, and a dimension should be a table or a checkpoint.
+    """
+
+    frame: DataFrame
+    key: str
+    costly: bool = False
+
+    @cached_property
+    def _rereadable(self) -> DataFrame:
+        return checkpoint(self.frame) if self.costly else self.frame
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        counts = self._rereadable.groupBy(F.col(self.key).alias("_hot_key")).count()
+        return checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
+
+    def _part(self, frame: DataFrame, hot: bool) -> DataFrame:
+        is_hot = F.col(self.key).eqNullSafe(F.col("_hot_key"))
+        return frame.join(F.broadcast(self._hot_keys), is_hot, "left_semi" if hot else "left_anti")
+
+    def join(self, dimension: DataFrame, how: str = "inner", rows: int | None = None) -> DataFrame:
+        """An inner or any left join; ``rows`` is as for :func:`fits_broadcast`."""
+        if fits_broadcast(dimension, rows):
+            return self.frame.join(F.broadcast(dimension), self.key, how)
+        hot_dimension = F.broadcast(self._part(dimension, hot=True))
+        hot = self._part(self._rereadable, hot=True).join(hot_dimension, self.key, how)
+        rest = self._part(self._rereadable, hot=False).join(dimension, self.key, how)
+        return hot.unionByName(rest)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -40,22 +80,5 @@ def lookup(
     rows: int | None = None,
     costly: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has each key once; ``how`` is inner or a left join.
-
-    A dimension that :func:`fits_broadcast` is broadcast. Otherwise only its rows for the
-    ``HOT_KEYS`` most frequent keys are, and the remaining facts, where no key has more than
-    1/``HOT_KEYS`` of all rows, are shuffled. That reads the facts three times, so ``costly`` ones
-    are checkpointed first. The dimension should be a stored table or a checkpoint.
-    """
-    if fits_broadcast(dimension, rows):
-        return facts.join(F.broadcast(dimension), key, how)
-    if costly:
-        facts = checkpoint(facts)
-    counts = facts.groupBy(F.col(key).alias("_hot_key")).count()
-    hot_keys = checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
-
-    def part(frame: DataFrame, kind: str) -> DataFrame:
-        return frame.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), kind)
-
-    hot = part(facts, "left_semi").join(F.broadcast(part(dimension, "left_semi")), key, how)
-    return hot.unionByName(part(facts, "left_anti").join(dimension, key, how))
+    """Join :class:`Facts` to a single dimension."""
+    return Facts(facts, key, costly).join(dimension, how, rows)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_lists
-from emberloom.operators.joins import lookup
+from emberloom.operators.joins import Facts, lookup
 from emberloom.operators.link_chunks import (
     CHUNK_LINKS,
     NotSettledError,
@@ -55,10 +55,10 @@ class _Wave(NamedTuple):
         )
         return type(self)(pages, **counts)
 
-    def mark(self, links: DataFrame, how: str) -> DataFrame:
+    def mark(self, links: Facts, how: str) -> DataFrame:
         """Join links to the ``distance`` of their source, if that has just improved."""
         frontier = self.pages.where("improved").selectExpr("page_id AS src", "distance")
-        return lookup(links, frontier, "src", how, self.improved)
+        return links.join(frontier, how, self.improved)
 
 
 def _follow_chunk(chunk: pa.Table) -> pa.RecordBatch:
@@ -78,20 +78,19 @@ def _follow_chunk(chunk: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"page_id": vertices[reached], "distance": distances[reached]})
 
 
-def _open_links(links: DataFrame, wave: _Wave, chunk_links: int) -> DataFrame:
+def _open_links(links: Facts, wave: _Wave, chunk_links: int) -> Facts:
     """Drop the links into pages whose distance is final, and put neighbouring ids side by side."""
     final = wave.pages.where(F.col("distance") <= wave.nearest).selectExpr("page_id AS dst")
-    remaining = lookup(links.where("src <> dst"), final, "dst", "left_anti", wave.reached)
+    remaining = lookup(links.frame.where("src <> dst"), final, "dst", "left_anti", wave.reached)
     remaining, counts = checkpoint_measuring(remaining.distinct(), links=F.count("*"))
     chunks = counts["links"] // chunk_links + 1
-    return checkpoint(remaining.repartitionByRange(chunks, "src", "dst"))
+    return Facts(checkpoint(remaining.repartitionByRange(chunks, "src", "dst")), "src")
 
 
-def _search(
-    links: DataFrame, source: int, max_steps: int | None, chunk_links: int
-) -> list[DataFrame]:
+def _search(links: Facts, source: int, max_steps: int | None, chunk_links: int) -> list[DataFrame]:
     """Tables of distances, among which every reachable page has its least."""
-    start = small_table(links.sparkSession, f"{_DISTANCES}, improved boolean", [(source, 0, True)])
+    spark = links.frame.sparkSession
+    start = small_table(spark, f"{_DISTANCES}, improved boolean", [(source, 0, True)])
     wave = _Wave(start, reached=1, improved=1, nearest=0)
     passed, passed_pages, steps = [], 0, 0
     while wave.improved:
@@ -122,7 +121,7 @@ def shortest_paths(
     """
     links = checkpoint(links.selectExpr("bigint(src)", "bigint(dst)"))
     vertices = links.selectExpr("explode(array(src, dst)) AS page_id", "int(NULL) AS distance")
-    found = _search(links, source, max_steps, chunk_links)
+    found = _search(Facts(links, "src"), source, max_steps, chunk_links)
     by_page = functools.reduce(DataFrame.union, found, vertices).groupBy("page_id")
     is_vertex = F.bool_or(F.isnull("distance"))
     least = by_page.agg(F.min("distance").alias("distance"), is_vertex.alias("is_vertex"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.operators.factorization import best_factors
-from emberloom.operators.joins import lookup
+from emberloom.operators.joins import Facts, lookup
 from emberloom.operators.matching import AFFINITY, best_matches
 from emberloom.operators.ratings import center_ratings
 
@@ -31,5 +31,5 @@ def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
 
 def fold_in(ratings: DataFrame, films: DataFrame, rank: int, lam: float = 10.0) -> DataFrame:
     """Factors for the users of ``ratings``, with the films' factors and means left as they are."""
-    centred = center_ratings(ratings, films)
-    return best_factors(centred, "user_id", films, "film_id", rank, lam).drop("gain")
+    centred = Facts(center_ratings(ratings, films), "film_id", costly=True)
+    return best_factors(centred, films, "user_id", rank, lam).drop("gain")

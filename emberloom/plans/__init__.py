@@ -1,7 +1,8 @@
 """Ready-made analyses of the warehouse tables, each called as ``plan(spark, data_dir)``.
 
-Plans that store models or reports also take ``output``, the folder for their runs. A ``*_SQL``
-constant beside a plan states the same result in DuckDB SQL; the tests hold the two together.
+Plans that store models or reports also take ``output``, the folder for their runs. Scoring plans
+take ``model``, the table that a training run wrote, in place of the warehouse's own parameters. A
+``*_SQL`` constant beside a plan states the same result in DuckDB SQL; tests hold the two together.
 """
 
 import importlib

@@ -43,9 +43,9 @@ ADMISSION_SCORES_SQL = f"""
 """
 
 
-def admission_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_scoring(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Score every applicant with the stored logistic model."""
-    theta = load_theta(stored_weights(spark, data_dir), "exams", 2)
+    theta = load_theta(stored_weights(spark, data_dir, model), "exams", 2)
     scored = logistic_predict(csv_points(spark, data_dir, "exams", EXAM_FIELDS), theta)
     return scored.select("line_id", "probability", "prediction")
 

@@ -54,13 +54,13 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _digits(spark, data_dir).where(_is_labelled()).selectExpr("features", "digit AS target")
 
 
-def _stored_network(spark: SparkSession, data_dir: str) -> Network:
-    return Network.load(stored_weights(spark, data_dir), PIXELS, CLASSES)
+def _stored_network(spark: SparkSession, data_dir: str, model: str | None = None) -> Network:
+    return Network.load(stored_weights(spark, data_dir, model), PIXELS, CLASSES)
 
 
-def _stored_thetas(spark: SparkSession, data_dir: str) -> np.ndarray:
+def _stored_thetas(spark: SparkSession, data_dir: str, model: str | None = None) -> np.ndarray:
     shapes = {"digit_classes": (CLASSES, PIXELS + 1)}
-    return load_matrices(stored_weights(spark, data_dir), shapes)[0]
+    return load_matrices(stored_weights(spark, data_dir, model), shapes)[0]
 
 
 def _store_predictions(run: Run, data_dir: str, scored: DataFrame) -> DataFrame:
@@ -130,10 +130,12 @@ ONE_VS_REST_SCORES_SQL = f"""
 """
 
 
-def digit_one_vs_rest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_one_vs_rest_scoring(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Classify every picture with the ten stored linear models."""
     digits = _digits(spark, data_dir).drop("digit")
-    return one_vs_rest_predict(digits, _stored_thetas(spark, data_dir), FULL_INTENSITY)
+    return one_vs_rest_predict(digits, _stored_thetas(spark, data_dir, model), FULL_INTENSITY)
 
 
 def digit_network_training(
@@ -163,11 +165,11 @@ NETWORK_SCORES_SQL = f"""
 
 
 def digit_network_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Classify every picture with the stored network, and report its accuracy."""
     with start_run(spark, output) as run:
-        network = _stored_network(spark, data_dir)
+        network = _stored_network(spark, data_dir, model)
         scored = network_predict(_digits(spark, data_dir), network, FULL_INTENSITY)
         return _store_predictions(run, data_dir, scored.drop("outputs")).drop("digit")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import has_no_nulls, is_finite_vector
+from emberloom.sources.parameters import read_parameters
 from emberloom.sources.points import parse_labeled_points
 from emberloom.sources.tables import load_table
 
@@ -63,9 +64,9 @@ def has_pixel_values(count: Column | int) -> Column:
     return (F.size("pixels") == count) & has_no_nulls("pixels")
 
 
-def stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameter table of the stored models."""
-    return load_table(spark, data_dir, "model_weights")
+def stored_weights(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The parameter table at ``model``, as a training run writes it, or else the warehouse's."""
+    return read_parameters(spark, model) if model else load_table(spark, data_dir, "model_weights")
 
 
 def csv_numbers_sql(lines: str = "csv_lines") -> str:

@@ -122,9 +122,13 @@ KERNEL_MACHINE_SCORES_SQL = f"""
 """
 
 
-def gaussian_svm_scoring(spark: SparkSession, data_dir: str, sigma: float = SIGMA) -> DataFrame:
-    """Classify every point of ``swirls`` with the stored Gaussian-kernel machine."""
-    machine = svm.KernelMachine.from_table(stored_weights(spark, data_dir), sigma)
+def gaussian_svm_scoring(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Classify every point of ``swirls`` with the stored Gaussian-kernel machine.
+
+    A trained ``model`` holds its kernel width; that of the warehouse's machine is ``SIGMA``.
+    """
+    parameters = stored_weights(spark, data_dir, model)
+    machine = svm.KernelMachine.from_table(parameters, None if model else SIGMA)
     points = sample_points(spark, data_dir, swirls=2).select("point_id", "features")
     return svm.gaussian_svm_predict(points, machine)
 

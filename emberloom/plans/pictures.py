@@ -45,9 +45,8 @@ def photo_compression(
         compressed = run.write_table("compressed", compress_photos(photos, colours))
         recoloured = recolour(compressed).select("picture_id", "height", "width", "pixels")
         run.write_table("recoloured", recoloured)
-        run.report(
-            unusable_photos=album(spark, data_dir, "photos").count() - run.rows["compressed"]
-        )
+        given = album(spark, data_dir, "photos").count()
+        run.report(unusable_photos=given - run.rows["compressed"])
     return compressed.drop("height", "width")
 
 
@@ -71,10 +70,10 @@ QUANTIZED_PIXELS_SQL = f"""
 """
 
 
-def palette_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
+def palette_quantize(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Replace every pixel of every photo by the nearest colour of the stored palette."""
     shapes = {"palette": (None, len(CHANNELS))}
-    (palette,) = load_matrices(stored_weights(spark, data_dir), shapes, first_column=1)
+    (palette,) = load_matrices(stored_weights(spark, data_dir, model), shapes, first_column=1)
     return quantize(explode_pixels(_photos(spark, data_dir)), palette).select(
         "picture_id",
         "pixel_no",
@@ -89,9 +88,8 @@ def pixel_sample_with_replacement(
     """Draw ``n`` pixels independently, every pixel of every photo being equally likely."""
     photos = _photos(spark, data_dir).withColumn("pixel_count", pixel_count())
     draws = sample_with_replacement(photos, "picture_id", n, seed, size="pixel_count")
-    drawn = photos.join(F.broadcast(draws), "picture_id").withColumn(
-        "pixel_no", F.expr("int(element)")
-    )
+    draws = draws.selectExpr("draw", "picture_id", "int(element) AS pixel_no")
+    drawn = photos.join(F.broadcast(draws), "picture_id")
     colour = _channels(pixel_at(F.col("pixel_no")), "int")
     return drawn.select("draw", "picture_id", "pixel_no", *colour)
 

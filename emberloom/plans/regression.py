@@ -94,9 +94,9 @@ HOUSE_PRICE_SCORES_SQL = f"""
 """
 
 
-def house_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def house_price_scoring(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Price every house with the stored model, and show by how much it overshoots."""
-    theta = load_theta(stored_weights(spark, data_dir), "houses", 2)
+    theta = load_theta(stored_weights(spark, data_dir, model), "houses", 2)
     priced = linear_predict(csv_points(spark, data_dir, "houses", HOUSE_FIELDS), theta)
     return priced.selectExpr("line_id", "prediction", "prediction - target AS residual")
 

@@ -229,6 +229,22 @@ def test_digit_models_learn_their_pictures(spark, data_dir, output, plan, weight
     assert costs == sorted(costs, reverse=True)
 
 
+@pytest.mark.parametrize(
+    ("train", "score"),
+    [
+        (classification.admission_classifier, classification.admission_scoring),
+        (margins.gaussian_svm, margins.gaussian_svm_scoring),
+        (digits.digit_one_vs_rest, digits.digit_one_vs_rest_scoring),
+        (digits.digit_network_training, digits.digit_network_scoring),
+    ],
+)
+def test_scoring_plans_apply_what_training_plans_wrote(spark, awkward, output, train, score):
+    trained = train(spark, awkward, output)
+    scored = score(spark, awkward, model=last_run(spark, output).path("model"))
+    shared = trained.columns[0], "prediction"
+    assert set(rows(trained.select(*shared))) <= set(rows(scored.select(*shared)))
+
+
 def test_digit_sample_draws_different_pictures_from_all_over(spark, supplied):
     ids, _ = sql_columns("SELECT picture_id, digit FROM pictures WHERE album = 'digits'", supplied)
     found = columns(digits.digit_sample(spark, supplied), "draw")

@@ -1,5 +1,6 @@
 """Stems, term features and spam models. All messages are made up for the tests."""
 
+import itertools
 import re
 from collections import Counter
 
@@ -8,7 +9,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from emberloom.functions.stemming import stem
+from emberloom.functions.stemming import (
+    COMPOUND_SUFFIXES,
+    DERIVING_SUFFIXES,
+    FINAL_SUFFIXES,
+    PLURALS,
+    stem,
+)
 from emberloom.jobs import mail as jobs
 from emberloom.operators.term_models import load_term_model, term_svm_fit
 from emberloom.operators.terms import Vocabulary, stem_corpus
@@ -18,6 +25,7 @@ from emberloom.sources.parameters import load_theta, parameter_table
 from emberloom.sources.tables import load_table, small_table
 from tests.exact import best_hinge_model
 from tests.support import columns, last_run, rows, run_sql, write_file, written_lines
+from tests.warehouse import write_warehouse
 
 # Words and their stems that between them use every rule.
 STEMS = """
@@ -49,6 +57,16 @@ def test_a_stem_is_never_empty_or_longer_than_its_word(word):
     assert 0 < len(stem(word)) <= len(word)
 
 
+def test_stems_agree_with_sql_on_every_pair_of_suffixes(spark, tmp_path):
+    roots = ["", "y", "ay", "byy", "hop", "hopp", "fail", "fizz", "snow", "str", "contr", "motor"]
+    endings = ["", "e", "y", "ll", "ed", "eed", "ing", "at", "bl", "iz", "t"]
+    endings += [*PLURALS, *COMPOUND_SUFFIXES, *DERIVING_SUFFIXES, *FINAL_SUFFIXES]
+    body = " ".join(map("".join, itertools.product(roots, endings, endings)))
+    data_dir = write_warehouse(tmp_path, {"mail_messages": [(1, "train", 0, body)]})
+    stated = {row["word"]: row["stem"] for row in run_sql(mail.MAIL_STEMS_SQL, data_dir)}
+    assert [word for word in body.split() if stem(word) != stated[word]] == []
+
+
 def test_placeholders_get_no_padding_and_foreign_letters_vanish(spark):
     body = "Pay $100 at <b>http://x.example/1</b> na\tïve, é sam@x.example"
     found = stem_corpus(small_table(spark, "body string", [(body,)]), "body")

@@ -33,6 +33,10 @@ STATEMENTS = {
     cells.cell_upsert: cells.UPSERT_OUTCOMES_SQL,
     cells.cell_scan_rows: cells.CELL_ROWS_SQL,
     mail.mail_normalized_text: mail.NORMALIZED_MAIL_SQL,
+    mail.mail_stems: mail.MAIL_STEMS_SQL,
+    mail.mail_term_positions: mail.TERM_POSITIONS_SQL,
+    mail.mail_vocabulary: mail.VOCABULARY_SQL,
+    mail.spam_scoring: mail.SPAM_SCORES_SQL,
     regression.labeled_points_load: regression.LABELED_POINTS_SQL,
     regression.house_price_scoring: regression.HOUSE_PRICE_SCORES_SQL,
     regression.profit_cost_surface: regression.PROFIT_COST_SURFACE_SQL,

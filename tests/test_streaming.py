@@ -96,6 +96,8 @@ def test_normalized_counts(spark, stream):
     stream.run_text(spark, words.count_stream_words, normalize=True)
     expected = [("fig", 3), ("kiwi", 4), ("pear", 2), ("plum", 1)]
     assert rows(words.current_counts(spark, stream.output)) == expected
+    assert any(Path(stream.state).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_top_words_keep_leaders_that_a_batch_does_not_mention(spark, stream):
