@@ -1,4 +1,4 @@
-"""Small symmetric systems of equations, as training loops solve them between passes.
+"""Small symmetric systems of equations, as training loops meet them.
 
 None of these uses an LU decomposition, as ``numpy.linalg.solve`` and ``inv`` do. Starting Spark
 forks the process, and the threaded LU of OpenBLAS 0.3.30 can deadlock after a fork.
@@ -31,3 +31,25 @@ def solve_definite(lower: np.ndarray, vector: np.ndarray) -> np.ndarray:
         solution[row] /= factor[row, row]
         solution[:row] -= solution[row] * factor[row, :row]
     return solution
+
+
+def packed_size(unknowns: int) -> int:
+    """How many numbers :func:`solve_ridges` takes for each problem."""
+    return unknowns * (unknowns + 3) // 2
+
+
+def solve_ridges(packed: np.ndarray, unknowns: int, lam: float) -> tuple[np.ndarray, np.ndarray]:
+    """Solve many ridge problems, each a row with the upper triangle of [X'X | X'y], line by line.
+
+    Also returns by how much each solution lowers the cost from that of all zeros. Eliminating in
+    all problems at once is several times faster than a LAPACK call for each.
+    """
+    lines = np.split(np.array(packed.T, order="C"), np.cumsum(np.arange(unknowns + 1, 2, -1)))
+    for at, line in enumerate(lines):
+        line[0] += lam
+        for gap, later in enumerate(lines[at + 1 :], 1):
+            later -= line[gap] / line[0] * line[gap:]
+    solutions = np.empty((unknowns, len(packed)))
+    for at, line in reversed(list(enumerate(lines))):
+        solutions[at] = (line[-1] - (line[1:-1] * solutions[at + 1 :]).sum(axis=0)) / line[0]
+    return solutions.T, sum(line[-1] ** 2 / line[0] for line in lines) / 2

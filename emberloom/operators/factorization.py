@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix
+from emberloom.functions.symmetric import packed_size, solve_ridges
 from emberloom.functions.vectors import elementwise, linear_map
 from emberloom.operators.batches import derive_columns
 from emberloom.operators.blocks import Blocks
@@ -44,23 +45,6 @@ class FactorModel(NamedTuple):
     costs: list[float]
 
 
-def _equation_size(rank: int) -> int:
-    return rank * (rank + 1) // 2 + rank
-
-
-def _solve_packed(equations: np.ndarray, rank: int, lam: float) -> tuple[np.ndarray, np.ndarray]:
-    """Solve ridge problems, each a row with the upper triangle of X'X followed by X'y.
-
-    Also returns by how much each solution lowers the cost from that of all zeros.
-    """
-    rows, columns = np.triu_indices(rank)
-    squares = np.empty((len(equations), rank, rank))
-    squares[:, rows, columns] = squares[:, columns, rows] = equations[:, :-rank]
-    pulls = equations[:, -rank:]
-    solutions = np.linalg.solve(squares + lam * np.eye(rank), pulls[..., None])[..., 0]
-    return solutions, (solutions * pulls).sum(axis=1) / 2
-
-
 def best_factors(ratings: Facts, others: DataFrame, key: str, rank: int, lam: float) -> DataFrame:
     """Rows ``(key, factors, gain)`` that best fit the ``centred`` ratings, given the other side.
 
@@ -68,13 +52,13 @@ def best_factors(ratings: Facts, others: DataFrame, key: str, rank: int, lam: fl
     is never gathered in one place.
     """
     paired = ratings.join(others.select(ratings.key, "factors"))
-    sums = [f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*np.triu_indices(rank))]
-    sums += [f"sum(factors[{i}] * centred)" for i in range(rank)]
+    values = [*(f"factors[{at}]" for at in range(rank)), "centred"]
+    sums = (f"sum({values[at]} * {other})" for at in range(rank) for other in values[at:])
     equations = paired.groupBy(key).agg(F.expr(f"array({', '.join(sums)})").alias("equations"))
     return derive_columns(
         equations,
         "equations",
-        lambda packed: _solve_packed(to_matrix(packed), rank, lam),
+        lambda packed: solve_ridges(to_matrix(packed), rank, lam),
         "factors array<double>, gain double",
     )
 
@@ -125,9 +109,8 @@ class _Runs(NamedTuple):
 
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         """The packed normal equations of each run."""
-        factors = np.ascontiguousarray(partner_factors[self.partners].T)
-        products = [factors[i] * factors[i:] for i in range(len(factors))]
-        products.append(factors * self.ratings)
+        values = np.vstack([partner_factors.T.take(self.partners, axis=1), self.ratings])
+        products = (values[at] * values[at:] for at in range(len(values) - 1))
         return np.vstack([np.add.reduceat(terms, self.starts, axis=1) for terms in products]).T
 
 
@@ -148,13 +131,13 @@ def _pack_users(film_ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple]:
 def _solve_users(
     traits: np.ndarray, lam: float, ids: np.ndarray, by_user: tuple, *_: object
 ) -> tuple:
-    return ids, _solve_packed(_Runs(*by_user).equations(traits), traits.shape[1], lam)[0]
+    return ids, solve_ridges(_Runs(*by_user).equations(traits), traits.shape[1], lam)[0]
 
 
 def _film_equations(traits: np.ndarray, lam: float, blocks: Iterator[tuple]) -> Iterator[tuple]:
     """Solve a task's users; yields their Gram matrix and what they add to each film's problem."""
     films, rank = traits.shape
-    user_gram, equations = np.zeros((rank, rank)), np.zeros((films, _equation_size(rank)))
+    user_gram, equations = np.zeros((rank, rank)), np.zeros((films, packed_size(rank)))
     for ids, by_user, seen, by_film in blocks:
         _, tastes = _solve_users(traits, lam, ids, by_user)
         user_gram += tastes.T @ tastes
@@ -173,7 +156,7 @@ def _train_in_place(
     spark, catalogue = ratings.sparkSession, films.toArrow().sort_by("film_id")
     film_ids = catalogue["film_id"].to_numpy()
     traits = to_matrix(catalogue["factors"].combine_chunks())
-    zeros = np.zeros((rank, rank)), np.zeros((len(film_ids), _equation_size(rank)))
+    zeros = np.zeros((rank, rank)), np.zeros((len(film_ids), packed_size(rank)))
     # A fixed number of partitions keeps adaptive execution from merging this compute-bound stage.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = ratings.repartition(partitions, "user_id").groupBy("user_id")
@@ -183,7 +166,7 @@ def _train_in_place(
         while not finished:
             measure = partial(_film_equations, traits, lam)
             user_gram, equations = blocks.total_by_task(measure, *zeros)
-            traits, gains = _solve_packed(equations, rank, lam)
+            traits, gains = solve_ridges(equations, rank, lam)
             traits = traits @ _balancing(user_gram, traits.T @ traits)
             finished = progress.finished_after(lam / 2 * np.trace(user_gram), gains.sum())
         users = blocks.to_rows(partial(_solve_users, traits, lam), f"user_id bigint, {_FACTORS}")
@@ -234,7 +217,7 @@ def factorize(
     progress = _Progress((catalogue["squares"] or 0) / 2, max_iter, tolerance)
     if catalogue["films"]:
         centred = center_ratings(ratings, means).select("user_id", "film_id", "centred")
-        small = catalogue["films"] * _equation_size(rank) * 8 <= broadcast_limit(spark)
+        small = catalogue["films"] * packed_size(rank) * 8 <= broadcast_limit(spark)
         train = _train_in_place if small else _train_by_joins
         users, films = train(centred, films, rank, lam, progress)
     return FactorModel(users, means.join(films, "film_id"), progress.costs)

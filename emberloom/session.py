@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="emberloom-")
-    if in_use is None:
+    if in_use is None or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

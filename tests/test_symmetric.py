@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from emberloom.functions.symmetric import inverse, solve_definite, solve_semidefinite
+from emberloom.functions.symmetric import inverse, solve_definite, solve_ridges, solve_semidefinite
 
 AFTER_A_FORK = """
 import subprocess, sys
@@ -29,6 +29,17 @@ def test_all_solvers_agree_on_badly_scaled_unknowns():
     assert inverse(matrix) @ matrix @ solution == pytest.approx(solution)
 
 
+@pytest.mark.parametrize("unknowns", [1, 4])
+def test_ridge_problems_are_solved_together(unknowns):
+    data = np.random.default_rng(0).normal(size=(6, 3, unknowns + 1))
+    products = (data.mT @ data)[:, :-1]
+    rows, columns = np.triu_indices(unknowns, m=unknowns + 1)
+    solutions, gains = solve_ridges(products[:, rows, columns], unknowns, lam=2.0)
+    expected = np.linalg.solve(products[..., :-1] + 2 * np.eye(unknowns), products[..., -1:])
+    assert solutions == pytest.approx(expected[..., 0])
+    assert gains == pytest.approx((solutions * products[..., -1]).sum(axis=1) / 2)
+
+
 @pytest.mark.parametrize("call", ["inverse(matrix)", "solve_definite(matrix, matrix[0])"])
 def test_solving_is_safe_as_the_first_thing_after_starting_spark(call):
     script = AFTER_A_FORK.format(call=call)
