@@ -22,7 +22,7 @@ DOCUMENT_TOKENS_SQL = r"""
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every document into tokens ``(doc_id, pos, word)``, exactly as they are written."""
-    return tokenize(load_table(spark, data_dir, "documents"), "text")
+    return tokenize(spread(load_table(spark, data_dir, "documents")), "text")
 
 
 DOCUMENT_WORD_REPORT_SQL = f"""

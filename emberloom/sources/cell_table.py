@@ -63,6 +63,12 @@ class CellTable:
         """All puts that were set aside because they named an undeclared family."""
         return self._runs.read_all("rejected_puts", _PUT_SCHEMA)
 
+    def superseded(self) -> list[str]:
+        """The folders of layers that a merge has replaced, for whoever retires old data."""
+        oldest = min(self._runs.latest().figures["layers"], default=0)
+        runs = map(self._runs.finished, range(oldest))
+        return [run.path("cells") for run in runs if "cells" in run.rows]
+
     def load(self, cells: DataFrame) -> None:
         """Bulk-load distinct cells without a shuffle; their version is the time of the load."""
         puts = cells.withColumns({"put_at": F.current_timestamp(), "batch_no": F.lit(0)})

@@ -76,6 +76,8 @@ def test_layers_are_folded_together_when_there_are_too_many(spark, table, output
         table.put(_puts(spark, ("r", "a", "x", str(day), day)))
         assert len(last_run(spark, output).figures["layers"]) == layers
         assert _values(table.cells()) == [("r", "x", "7"), ("r", "y", "2")]
+    in_use = " ".join(table.cells().inputFiles())
+    assert [folder in in_use for folder in table.superseded()] == [False, False]
 
 
 def test_a_table_keeps_its_families(spark, table, output):

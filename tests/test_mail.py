@@ -202,7 +202,8 @@ def test_the_trained_filter_sorts_held_out_mail(
         if one["split"] == "test" and one["is_spam"] is not None
     ]
     assert run.figures["test_accuracy_pct"] == pytest.approx(100 * np.mean(tested))
-    assert np.mean(tested) >= 0.8
+    trained_on = sum(one["split"] == "train" for one in messages)
+    assert np.mean(tested) >= (0.9 if trained_on >= 2500 else 0.8)
 
 
 def test_a_mail_folder_is_loaded_file_by_file(spark, tmp_path, output):
