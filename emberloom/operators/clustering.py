@@ -71,10 +71,11 @@ def kmeans(
     try:
         if vectors.isEmpty():
             return np.zeros((1, width))
-        model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed).fit(vectors)
+        # The block solver fails if the random start draws two copies of a point.
+        trainer = KMeans(k=k, initMode="random", solver="row", maxIter=max_iter, seed=seed)
+        centroids = np.array(trainer.fit(vectors).clusterCenters())
     finally:
         vectors.unpersist()
-    centroids = np.array(model.clusterCenters())
     if len(centroids) == k:
         return centroids
     # MLlib gives up a cluster for every copy of a point that its random start draws.
