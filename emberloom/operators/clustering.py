@@ -71,7 +71,7 @@ def kmeans(
     try:
         if vectors.isEmpty():
             return np.zeros((1, width))
-        # The block solver fails if the random start draws two copies of a point.
+        # The block solver fails if the random start has fewer than k different points.
         trainer = KMeans(k=k, initMode="random", solver="row", maxIter=max_iter, seed=seed)
         centroids = np.array(trainer.fit(vectors).clusterCenters())
     finally:

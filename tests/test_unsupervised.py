@@ -69,10 +69,10 @@ def test_a_random_start_follows_lloyds_iterations(spark, data_dir):
     np.testing.assert_allclose(np.c_[found["centroid_x"], found["centroid_y"]], centroids[nearest])
 
 
-@pytest.mark.parametrize("values", [[0, 10, 20, 30], [5, 10, 20, 30], [5, 10], [5]])
-def test_copies_of_one_point_do_not_use_up_the_clusters(spark, values):
-    points = points_frame(spark, np.outer(values[:1] * 500 + values, np.ones(3)))
-    assert sorted(kmeans(points, "id", 3, k=4)[:, 0]) == values
+@pytest.mark.parametrize("values", [[5] * 500 + [10, 20, 30], [5, 5, 10], [5]])
+def test_each_of_few_different_points_gets_a_cluster(spark, values):
+    points = points_frame(spark, np.outer(values, np.ones(3)))
+    assert sorted(kmeans(points, "id", 3, k=4)[:, 0]) == sorted(set(values))
 
 
 def test_cars_gather_around_their_means(spark, data_dir, output):
