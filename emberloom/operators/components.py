@@ -28,10 +28,9 @@ class _Level(NamedTuple):
     vertices: int
 
 
-def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
-    """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
-    vertices, left, right = number_vertices(chunk)
-    parent = np.arange(len(vertices))
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches, given those so far and further links."""
+    parent, left, right = roots.copy(), roots[left], roots[right]
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(parent, grandparent := parent[parent]):
@@ -39,7 +38,14 @@ def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
         left, right = parent[left], parent[right]
         apart = left != right
         left, right = left[apart], right[apart]
-    return pa.record_batch({"page_id": vertices, "root": vertices[parent]})
+    return parent
+
+
+def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
+    """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
+    vertices, left, right = number_vertices(chunk)
+    roots = merge_roots(np.arange(len(vertices)), left, right)
+    return pa.record_batch({"page_id": vertices, "root": vertices[roots]})
 
 
 def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
