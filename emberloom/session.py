@@ -1,12 +1,13 @@
 """The Spark session, and the settings that the library reads from it."""
 
-import tempfile
+import os
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "EMBERLOOM_LOCAL_FOLDER"
 BROADCAST_LIMIT_SETTING = "spark.emberloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
@@ -36,7 +37,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then takes the folder in the environment
+    variable ``EMBERLOOM_LOCAL_FOLDER``, or else one inside its SQL warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -44,7 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="emberloom-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, f"{warehouse}/emberloom-work")
     if in_use is None or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -2,9 +2,11 @@
 
 import math
 import os
+import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -13,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberloom.session import create_session
 from emberloom.sources.runs import Run, RunLog
-from emberloom.sources.tables import SCHEMAS, table_of_columns
+from emberloom.sources.tables import table_of_columns
 
 
+@cache
 def local_session() -> SparkSession:
     """The session that all tests share. As on a cluster, a failed task is tried again."""
     options = {
         "spark.master": "local[*, 2]",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="emberloom-tests-"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.unix.domain.socket.enabled": "true",
@@ -51,10 +55,9 @@ def data_folder(scale: str) -> str:
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run SQL in an in-process DuckDB that sees the warehouse tables under their names."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
