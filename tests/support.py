@@ -28,7 +28,9 @@ def local_session() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     spark = create_session("tests", options)
     spark.sparkContext.setLogLevel("ERROR")
