@@ -41,6 +41,11 @@ class Words(NamedTuple):
         return concatenated(pa.array(replacements, pa.binary()).take(self.codes), self.counts)
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or bytes as Python objects, many times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array without nulls, and the offsets that divide them."""
     values = values.cast(pa.binary())

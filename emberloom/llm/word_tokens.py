@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from emberloom.llm.arrays import Words, binary_array, remembering, steps
+from emberloom.llm.arrays import Words, as_list, binary_array, remembering, steps
 
 _WORDS_AT_ONCE = 256
 _SEPARATOR = "^"
@@ -46,7 +46,7 @@ class WordTokenizer:
             ends = np.flatnonzero(ids == self._separator_id)
             if len(ends) == len(some):
                 offsets = np.r_[0, ends - np.arange(len(ends))] * ids.itemsize
-                yield from binary_array(np.delete(ids, ends), offsets).to_pylist()
+                yield from as_list(binary_array(np.delete(ids, ends), offsets))
             else:
                 yield from (np.array(_ids(tokenizer, one), self.id_type).tobytes() for one in some)
 
@@ -55,7 +55,7 @@ class WordTokenizer:
         ids_of = remembering(functools.partial(self._encode_words, self._load()))
 
         def encode(words: Words) -> pa.Array:
-            return words.replaced(ids_of(words.distinct.to_pylist()))
+            return words.replaced(ids_of(as_list(words.distinct)))
 
         return encode
 
