@@ -155,4 +155,7 @@ def pack_documents(
 
     encoded = texts.mapInArrow(encode, _ENCODED)
     sharded = with_shards(encoded, sizes, shard_bytes, F.xxhash64("doc_id", "ids"))
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    # Dealing the shards out in turn loads the tasks evenly, which hashing so few keys does not.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sharded.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
