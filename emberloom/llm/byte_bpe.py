@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.llm.arrays import Words, bytes_of, concatenated, remembering
+from emberloom.llm.arrays import Words, as_list, bytes_of, concatenated, remembering
 from emberloom.llm.frames import valid_text
 from emberloom.llm.perfect_hash import ABSENT, PerfectHash
 from emberloom.llm.tasks import map_texts
@@ -103,7 +103,7 @@ def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
             for text, newer in zip(texts.to_pylist(), has_newer)
         ]
         words = Words.from_lists(pa.array(split, pa.list_(pa.binary())))
-        pieces = words.distinct.to_pylist()
+        pieces = as_list(words.distinct)
         found = whole_tokens.get(pieces).tolist()
         misses = iter(merged([piece for piece, rank in zip(pieces, found) if rank == ABSENT]))
         return words.replaced(

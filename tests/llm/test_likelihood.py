@@ -21,7 +21,7 @@ def sentences(seed: int, count: int = 40) -> str:
 def plain_score(model: MaskedModel, text: str) -> float:
     """The pseudo-likelihood, one hidden word at a time."""
     network, frequent = model.network, model.lexicon.frequent.cast(pa.binary()).to_pylist()
-    layers, words = network.layers(model.weights.astype(float)), text.encode().lower().split()
+    layers, words = network.layers(model.weights.astype(float)), text.encode().split()
     tokens = [256 + frequent.index(word) if word in frequent else word[-1] for word in words]
     padded, total = [network.tokens] * 2 + tokens + [network.tokens] * 2, 0.0
     for place, (word, token) in enumerate(zip(words, tokens)):
