@@ -10,13 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberloom.errors import NotSettledError
 from emberloom.operators.joins import lookup
-from emberloom.operators.link_chunks import (
-    CHUNK_LINKS,
-    NotSettledError,
-    map_chunks,
-    number_vertices,
-)
+from emberloom.operators.link_chunks import CHUNK_LINKS, map_chunks, number_vertices
 from emberloom.operators.links import in_degree
 from emberloom.session import checkpoint, checkpoint_measuring
 

@@ -1,14 +1,12 @@
-"""Minimizing half the squared weights plus ``c`` times the summed hinge loss, in about ten passes.
+"""Minimizing half the squared weights plus ``c`` times the summed hinge loss, in about ten steps.
 
-The hinge's corner is bent into a hyperbola that sharpens as the fit settles, and every pass takes
-one primal-dual Newton step (Chan, Golub and Mulet, 1999). That method keeps a dual value for each
-row. Tasks derive it again from the short path of earlier parameters, so no pass writes anything.
-Methods that use only gradients, like MLlib's LinearSVC, need many times the passes for this
-accuracy, and as many again for every ``c``.
+The hinge's corner is bent into a hyperbola that sharpens as the fit settles, and every step is a
+primal-dual Newton step (Chan, Golub and Mulet, 1999). That method keeps a dual value for each row.
+Tasks derive it again from the last few parameters, so no pass writes anything. A fit ends when its
+duality gap is small, and one that does not get there is an error.
 """
 
 import functools
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,17 +14,18 @@ from typing import Protocol
 
 import numpy as np
 
+from emberloom.errors import NotSettledError
 from emberloom.functions.matrices import without_bias
 from emberloom.functions.symmetric import solve_definite
 from emberloom.operators.blocks import Blocks
-
-logger = logging.getLogger(__name__)
+from emberloom.operators.minimize import conjugate_gradients
 
 _FIRST_BEND = 0.5
 _SHARPENING = 0.4
 _SETTLED = 10
 _DUAL_MARGIN = 0.1
 _BIAS_RIDGE = 1e-12
+_REPLAYED_STEPS = 4
 
 
 class Design(Protocol):
@@ -38,23 +37,20 @@ class Design(Protocol):
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         """X' weights."""
 
-    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
-        """Add X' diag(weights) X to ``total``."""
-
 
 @dataclass
 class _Fit:
-    """One model's path: the parameters that it has tried, each with the bend of the hinge."""
+    """One model's last parameters, each with the bend of the hinge, and its best ones so far."""
 
     c: float
     thetas: list[np.ndarray]
     bends: list[float]
-    objectives: list[float]
+    least_objective: float = np.inf
+    best: np.ndarray | None = None
 
-    def add_block(
-        self, design: Design, signs: np.ndarray, sums: np.ndarray, curvature: np.ndarray
-    ) -> None:
-        """Add a block's hinge loss, duality gap and pull on the parameters, and its curvature."""
+    def measure(self, design: Design, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A block's hinge loss, duality gap and pull on the weights, and its rows' curvatures."""
+        signs = 2.0 * targets - 1
         slacks = (1 - signs * design.scores(theta) for theta in self.thetas)
         path, dual = list(zip(slacks, self.bends)), np.zeros(len(signs))
         for (slack, bend), (next_slack, _) in pairwise(path):
@@ -64,37 +60,86 @@ class _Fit:
         slack, bend = path[-1]
         reach = np.hypot(slack, bend)
         hinges, slopes = np.maximum(slack, 0), (1 + slack / reach) / 2
-        sums[:2] += hinges.sum(), np.sum(hinges - slopes * slack)
-        sums[2:] += design.weighted_sum(signs * slopes)
-        design.add_products((1 - dual * slack / reach) / (2 * reach), curvature)
+        pull = design.weighted_sum(signs * slopes)
+        sums = np.r_[hinges.sum(), np.sum(hinges - slopes * slack), pull]
+        return self.c * sums, self.c * (1 - dual * slack / reach) / (2 * reach)
 
-    def advance(self, sums: np.ndarray, triangle: np.ndarray) -> float:
+    def advance(self, sums: np.ndarray, solve: Callable[[np.ndarray], np.ndarray]) -> float:
         """Step on from a pass's sums; returns the share by which its objective was too high."""
         theta, bend = self.thetas[-1], self.bends[-1]
-        (hinge, gap), weights = self.c * sums[:2], without_bias(theta)
-        gradient = weights - self.c * sums[2:]
-        curvature = np.diag(without_bias(np.ones(len(theta))) + _BIAS_RIDGE)
-        for row, products in enumerate(np.split(triangle, np.cumsum(np.arange(1, len(theta))))):
-            curvature[row, : row + 1] += self.c * products
-        step = solve_definite(curvature, gradient)
-        objective = weights @ weights / 2 + hinge
-        self.objectives.append(objective)
-        self.thetas.append(theta - step)
-        self.bends.append(bend * _SHARPENING if gradient @ step < _SETTLED * gap else bend)
+        (hinge, gap), weights = sums[:2], without_bias(theta)
+        gradient, objective = weights - sums[2:], weights @ weights / 2 + hinge
+        if objective < self.least_objective:
+            self.least_objective, self.best = objective, theta
+        step = solve(gradient)
+        next_bend = bend * _SHARPENING if gradient @ step < _SETTLED * gap else bend
+        self.thetas = [*self.thetas[-_REPLAYED_STEPS:], theta - step]
+        self.bends = [*self.bends[-_REPLAYED_STEPS:], next_bend]
         return (gradient @ step + gap) / objective if objective else 0.0
 
 
-def _task_sums(
-    design_of: Callable[..., Design], fits: list[_Fit], blocks: Iterator[tuple]
-) -> Iterator[tuple]:
+NewtonSteps = Callable[[Blocks, Callable[..., Design], list[_Fit]], list[float]]
+
+
+def _penalty_curvature(size: int) -> np.ndarray:
+    return without_bias(np.ones(size)) + _BIAS_RIDGE
+
+
+def dense_steps(blocks: Blocks, design_of: Callable[..., Design], fits: list[_Fit]) -> list[float]:
+    """Advance all fits in one pass, which sums the pairs of a design's few ``matrix`` columns."""
     size = len(fits[0].thetas[0])
-    sums, curvatures = np.zeros((len(fits), 2 + size)), np.zeros((len(fits), size, size))
-    for features, targets in blocks:
-        design = design_of(features)
-        for fit, *totals in zip(fits, sums, curvatures):
-            fit.add_block(design, 2.0 * targets - 1, *totals)
-    # The curvature is symmetric, so only its lower triangle travels.
-    yield sums, np.hstack([curvatures[:, row, : row + 1] for row in range(size)])
+
+    def task_sums(task_blocks: Iterator[tuple]) -> Iterator[tuple]:
+        totals, products = np.zeros((len(fits), 2 + size)), np.zeros((len(fits), size, size))
+        for features, targets in task_blocks:
+            design = design_of(features)
+            for fit, total, product in zip(fits, totals, products):
+                sums, curvatures = fit.measure(design, targets)
+                weighted = design.matrix * np.sqrt(curvatures)[:, None]
+                total += sums
+                product += weighted.T @ weighted
+        # The curvature is symmetric, so only its lower triangle travels.
+        yield totals, np.hstack([products[:, row, : row + 1] for row in range(size)])
+
+    def solve(triangle: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        curvature = np.diag(_penalty_curvature(size))
+        curvature[np.tri(size, dtype=bool)] += triangle
+        return solve_definite(curvature, gradient)
+
+    zeros = (np.zeros((len(fits), values)) for values in (2 + size, size * (size + 1) // 2))
+    return [
+        fit.advance(sums, functools.partial(solve, triangle))
+        for fit, sums, triangle in zip(fits, *blocks.total_by_task(task_sums, *zeros))
+    ]
+
+
+def sparse_steps(blocks: Blocks, design_of: Callable[..., Design], fits: list[_Fit]) -> list[float]:
+    """Advance one fit to 0/1 features by conjugate gradients; a pass moves only a vector."""
+    (fit,) = fits
+    penalty = _penalty_curvature(len(fit.thetas[0]))
+
+    def sums_and_diagonal(features: object, targets: np.ndarray) -> tuple:
+        sums, curvatures = fit.measure(design := design_of(features), targets)
+        return sums, design.weighted_sum(curvatures)
+
+    def bent(direction: np.ndarray, features: object, targets: np.ndarray) -> tuple:
+        _, curvatures = fit.measure(design := design_of(features), targets)
+        return (design.weighted_sum(curvatures * design.scores(direction)),)
+
+    def multiply(direction: np.ndarray) -> np.ndarray:
+        return blocks.total(functools.partial(bent, direction), penalty * direction)[0]
+
+    sums, diagonal = blocks.total(sums_and_diagonal, np.zeros(2 + len(penalty)), 0 * penalty)
+    shares = without_bias(diagonal / diagonal[0])
+    scales = 1 / (penalty + diagonal * (1 - shares))
+
+    def precondition(gradient: np.ndarray) -> np.ndarray:
+        """Even out frequent and rare features, and untie all of them from the bias."""
+        direction = (gradient - gradient[0] * shares) * scales
+        direction[0] -= direction @ shares
+        return direction
+
+    return [fit.advance(sums, functools.partial(conjugate_gradients, multiply, precondition))]
 
 
 def fit_hinge(
@@ -102,6 +147,7 @@ def fit_hinge(
     design_of: Callable[..., Design],
     width: int,
     costs: Sequence[float],
+    steps: NewtonSteps = dense_steps,
     tolerance: float = 1e-3,
     max_iter: int = 100,
 ) -> list[np.ndarray]:
@@ -113,14 +159,10 @@ def fit_hinge(
     (positives,) = blocks.total(lambda _, targets: (targets.sum(),), 0)
     if positives in (0, blocks.rows):
         return [np.eye(1, size)[0] * (1 if positives else -1) for _ in costs]
-    fits = active = [_Fit(c, [np.zeros(size)], [_FIRST_BEND], []) for c in costs]
+    fits = active = [_Fit(c, [np.zeros(size)], [_FIRST_BEND]) for c in costs]
     for _ in range(max_iter):
-        zeros = (np.zeros((len(active), values)) for values in (2 + size, size * (size + 1) // 2))
-        totals = blocks.total_by_task(functools.partial(_task_sums, design_of, active), *zeros)
-        excesses = [fit.advance(*sums) for fit, *sums in zip(active, *totals)]
+        excesses = steps(blocks, design_of, active)
         active = [fit for fit, excess in zip(active, excesses) if excess > tolerance]
         if not active:
-            break
-    else:
-        logger.warning("%d models have not settled after %d passes", len(active), max_iter)
-    return [fit.thetas[np.argmin(fit.objectives)] for fit in fits]
+            return [fit.best for fit in fits]
+    raise NotSettledError(f"{len(active)} machines have not settled after {max_iter} steps.")

@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame
 CHUNK_LINKS = 2_000_000
 
 
-class NotSettledError(RuntimeError):
-    """An iteration reached its step limit while its result was still changing."""
-
-
 def map_chunks(
     links: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str, chunk_links: int
 ) -> DataFrame:

@@ -96,11 +96,11 @@ def one_vs_rest_fit(
     lam: float = 0.1,
     max_iter: int = 50,
     unit: float = 1.0,
-    tolerance: float = 1e-3,
-) -> np.ndarray:
+) -> tuple[np.ndarray, list[float]]:
     """One row of parameters for each of the targets 1 to ``classes``, against all the others.
 
-    The models are independent, but they are trained in the same passes over the data.
+    The models are independent, but they are trained in the same passes over the data, for
+    ``max_iter`` iterations or to their minima. Also returns their summed cost after each iteration.
     """
     shape = (classes, width + 1)
     with labelled_blocks(points) as blocks:
@@ -121,10 +121,8 @@ def one_vs_rest_fit(
         def precondition(flat: np.ndarray) -> np.ndarray:
             return small_product(flat.reshape(shape), whitener).ravel()
 
-        flat, _ = quasi_newton(
-            objective, np.zeros(shape).ravel(), precondition, max_iter, tolerance
-        )
-    return flat.reshape(shape)
+        flat, costs = quasi_newton(objective, np.zeros(shape).ravel(), precondition, max_iter)
+    return flat.reshape(shape), costs
 
 
 def best_class(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

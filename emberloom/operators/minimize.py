@@ -1,16 +1,16 @@
 """Step rules for training loops in which every evaluation of the cost is a pass over a table.
 
-Both rules spend arithmetic on the parameters to save passes, which is what takes the time.
+All rules spend arithmetic on the parameters to save passes, which is what takes the time.
 """
 
 import logging
-import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from emberloom.errors import NotSettledError
 from emberloom.functions.matrices import small_product
 from emberloom.functions.symmetric import solve_semidefinite
 
@@ -22,23 +22,38 @@ _REMEMBERED_STEPS = 30
 _PATIENCE = 5
 _BALANCED = 1e-7
 _INVISIBLE_GAIN = 1e-12
+# A fit that can go no further is an error if its next step still promises to gain this much.
+_NOTABLE_GAIN = 1e-8
 
 Objective = Callable[[np.ndarray], tuple]
 Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
-def has_levelled_off(
-    costs: Sequence[float], tolerance: float, patience: int = _PATIENCE, plateau: float = math.inf
-) -> bool:
-    """Whether the last iterations lowered the cost by less than ``tolerance`` of it on average.
-
-    Near a known ``plateau``, which training must leave slowly, progress is measured against the
-    distance from it instead.
-    """
+def has_levelled_off(costs: Sequence[float], tolerance: float, patience: int = _PATIENCE) -> bool:
+    """Whether the last iterations lowered the cost by less than ``tolerance`` of it on average."""
     if len(costs) <= patience:
         return False
-    scale = min(abs(costs[-1]), plateau - costs[-1])
-    return costs[-patience - 1] - costs[-1] <= patience * tolerance * scale
+    return costs[-patience - 1] - costs[-1] <= patience * tolerance * abs(costs[-1])
+
+
+def conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    precondition: Preconditioner,
+    target: np.ndarray,
+    tolerance: float = 0.2,
+) -> np.ndarray:
+    """Solve a positive definite ``multiply(x) = target`` up to a relative residual."""
+    solution, residual = np.zeros_like(target), target
+    direction = precondition(residual)
+    left = first = residual @ direction
+    while left > tolerance**2 * first:
+        image = multiply(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        evened, before = precondition(residual), left
+        left = residual @ evened
+        direction = evened + left / before * direction
+    return solution
 
 
 def _step_down(
@@ -58,7 +73,7 @@ def newton(objective: Objective, theta: np.ndarray, max_iter: int) -> tuple[np.n
 
     The tension is the gradient with all of its terms made positive. At the minimum those terms
     cancel, which is a test that a far outlier cannot fool by making every step tiny. Returns the
-    parameters and their cost.
+    parameters and their cost, and raises an error if they are not the best.
     """
     cost, gradient, hessian, tension = objective(theta)
     for _ in range(max_iter):
@@ -71,6 +86,8 @@ def newton(objective: Objective, theta: np.ndarray, max_iter: int) -> tuple[np.n
         elif not (step := _step_down(objective, theta, direction, cost, slope)):
             break
         theta, (cost, gradient, hessian, tension) = step
+    if gradient @ solve_semidefinite(hessian, gradient) > _NOTABLE_GAIN:
+        raise NotSettledError(f"Newton's method has not settled at a cost of {cost:.6g}.")
     return theta, cost
 
 
@@ -101,31 +118,29 @@ def _curved(
 
 
 def quasi_newton(
-    objective: Objective,
-    theta: np.ndarray,
-    precondition: Preconditioner,
-    max_iter: int,
-    tolerance: float,
-    plateau: float = math.inf,
+    objective: Objective, theta: np.ndarray, precondition: Preconditioner, max_iter: int
 ) -> tuple[np.ndarray, list[float]]:
     """Minimize ``objective(theta) -> (cost, gradient)`` by preconditioned L-BFGS.
 
-    Returns the parameters and the costs from the start on; see :func:`has_levelled_off`.
+    Returns the parameters and the cost after each iteration. There are fewer than ``max_iter`` of
+    those only at a minimum; getting stuck anywhere else is an error.
     """
     cost, gradient = objective(theta)
-    costs, history = [cost], deque(maxlen=_REMEMBERED_STEPS)
-    while len(costs) <= max_iter and not has_levelled_off(costs, tolerance, plateau=plateau):
+    costs, history = [], deque(maxlen=_REMEMBERED_STEPS)
+    while len(costs) < max_iter:
         direction = _curved(gradient, history, precondition)
         slope = small_product(gradient, direction)
-        if slope <= np.finfo(float).eps * costs[0]:
+        if slope <= _INVISIBLE_GAIN * cost / 100:
             break
         if not (step := _step_down(objective, theta, direction, cost, slope)):
+            if slope > _NOTABLE_GAIN:
+                raise NotSettledError(f"No step lowers the cost of {cost:.6g}.")
             break
         moved, (cost, new_gradient) = step
         move, change = moved - theta, new_gradient - gradient
         if (curvature := small_product(move, change)) > 0:
             history.append(_Step(move, change, curvature))
         theta, gradient = moved, new_gradient
-        logger.info("iteration %d: cost %.6g", len(costs), cost)
         costs.append(cost)
+        logger.info("iteration %d: cost %.6g", len(costs), cost)
     return theta, costs

@@ -23,7 +23,7 @@ from emberloom.functions.matrices import (
 )
 from emberloom.functions.symmetric import inverse
 from emberloom.operators.batches import map_features
-from emberloom.operators.blocks import Blocks, labelled_blocks
+from emberloom.operators.blocks import labelled_blocks
 from emberloom.operators.logistic import best_class, input_whitener
 from emberloom.operators.minimize import quasi_newton
 from emberloom.operators.summaries import summarize
@@ -118,14 +118,6 @@ def network_loss(points: DataFrame, network: Network, unit: float = 1.0) -> Netw
     return None if sums is None else NetworkLoss(network, int(sums[0]), sums[1], sums[2:])
 
 
-def _cost_of_guessing(blocks: Blocks, classes: int) -> float:
-    """The cost of answering with the classes' shares, where a network lingers before it learns."""
-    (shares,) = blocks.mean(
-        lambda _, targets: (one_hot(targets, classes).sum(axis=0),), np.zeros(classes)
-    )
-    return sum(-share * np.log(share) for share in (*shares, *(1 - shares)) if share > 0)
-
-
 def network_fit(
     points: DataFrame,
     width: int,
@@ -134,10 +126,12 @@ def network_fit(
     lam: float = 1.0,
     max_iter: int = 400,
     unit: float = 1.0,
-    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> tuple[Network, list[float]]:
-    """Train from small random weights; returns the network and the cost after every iteration."""
+    """Train from small random weights; returns the network and the cost after every iteration.
+
+    Training takes all ``max_iter`` iterations unless it reaches a minimum before.
+    """
     shapes = (hidden_units, width + 1), (classes, hidden_units + 1)
     random = np.random.default_rng(seed)
     start = Network(*(random.uniform(-1, 1, shape) * INITIAL_WEIGHT_RANGE for shape in shapes))
@@ -161,8 +155,5 @@ def network_fit(
             whitened = map(small_product, start.shaped(flat), (whitener, output_whitener))
             return Network(*whitened).flat()
 
-        plateau = _cost_of_guessing(blocks, classes)
-        flat, costs = quasi_newton(
-            objective, start.flat(), precondition, max_iter, tolerance, plateau
-        )
-    return start.shaped(flat), costs[1:]
+        flat, costs = quasi_newton(objective, start.flat(), precondition, max_iter)
+    return start.shaped(flat), costs

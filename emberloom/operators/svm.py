@@ -6,6 +6,7 @@ The objective is half the squared weights plus ``c`` times the summed hinge loss
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,6 +28,10 @@ from emberloom.sources.parameters import load_matrices, parameter_table
 GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0)
 PREFERRED_PAIR = (1.0, 0.3)
 
+# A kernel gets twice the landmarks until they miss no more than this share of it.
+KERNEL_TOLERANCE = 0.05
+_FEWEST_LANDMARKS = 256
+
 
 class _Dense:
     """A block of dense rows, as :func:`fit_hinge` needs it."""
@@ -40,10 +45,6 @@ class _Dense:
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         return weights @ self.matrix
 
-    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
-        weighted = self.matrix * np.sqrt(weights)[:, None]
-        total += weighted.T @ weighted
-
 
 def linear_svm_fit(points: DataFrame, width: int, c: float = 1.0) -> np.ndarray:
     """The bias and the weights of a linear machine."""
@@ -102,11 +103,28 @@ class KernelMachine:
         return similarities @ self.coefficients + self.bias
 
 
+def _choose_map(blocks: Blocks, landmarks: np.ndarray, sigma: float) -> tuple[KernelMap, float]:
+    """A map on as many of the landmarks as this width needs, and the error that remains.
+
+    The error is the mean share of a point's similarity to itself that the map loses.
+    """
+
+    def lost(kernel_map: KernelMap, features: np.ndarray, _: np.ndarray) -> tuple:
+        return (len(features) - np.square(kernel_map(features)).sum(),)
+
+    count = _FEWEST_LANDMARKS
+    while True:
+        kernel_map = KernelMap.from_landmarks(landmarks[:count], sigma)
+        (error,) = blocks.mean(partial(lost, kernel_map), 0.0)
+        if error <= KERNEL_TOLERANCE or count >= len(landmarks):
+            return kernel_map, max(float(error), 0.0)
+        count *= 2
+
+
 def _fit_machines(
-    blocks: Blocks, landmarks: np.ndarray, sigma: float, costs: Sequence[float]
+    blocks: Blocks, kernel_map: KernelMap, costs: Sequence[float]
 ) -> list[KernelMachine]:
-    kernel_map = KernelMap.from_landmarks(landmarks, sigma)
-    projection = kernel_map.projection
+    landmarks, sigma, projection = kernel_map.landmarks, kernel_map.sigma, kernel_map.projection
     thetas = fit_hinge(blocks, lambda rows: _Dense(kernel_map(rows)), projection.shape[1], costs)
     return [KernelMachine(landmarks, projection @ theta[1:], theta[0], sigma) for theta in thetas]
 
@@ -114,9 +132,9 @@ def _fit_machines(
 def gaussian_svm_fit(
     points: DataFrame, landmarks: np.ndarray, c: float = 1.0, sigma: float = 0.1
 ) -> KernelMachine:
-    """Fit a Gaussian-kernel machine to all points, with the landmarks as its support points."""
+    """Fit a Gaussian-kernel machine to all points, supported by as many landmarks as it needs."""
     with labelled_blocks(points) as blocks:
-        return _fit_machines(blocks, landmarks, sigma, [c])[0]
+        return _fit_machines(blocks, _choose_map(blocks, landmarks, sigma)[0], [c])[0]
 
 
 def gaussian_svm_predict(points: DataFrame, machine: KernelMachine) -> DataFrame:
@@ -125,12 +143,16 @@ def gaussian_svm_predict(points: DataFrame, machine: KernelMachine) -> DataFrame
 
 
 class Candidate(NamedTuple):
-    """One point of a grid search; ``val_error`` is ``None`` without validation rows."""
+    """One point of a grid search; ``val_error`` is ``None`` without validation rows.
+
+    Where ``kernel_error`` is above ``KERNEL_TOLERANCE``, more landmarks could lower that error.
+    """
 
     c: float
     sigma: float
     val_error: float | None
     machine: KernelMachine
+    kernel_error: float = 0.0
 
 
 def _error_rates(val: DataFrame, families: list[list[KernelMachine]]) -> list[float | None]:
@@ -164,17 +186,16 @@ def svm_grid_search(
     """
     with labelled_blocks(train) as blocks, ThreadPoolExecutor(len(sigmas)) as pool:
 
-        def fit(sigma: float) -> list[KernelMachine]:
-            return _fit_machines(blocks, landmarks, sigma, costs)
+        def fit(sigma: float) -> list[Candidate]:
+            kernel_map, kernel_error = _choose_map(blocks, landmarks, sigma)
+            machines = zip(costs, _fit_machines(blocks, kernel_map, costs))
+            return [Candidate(c, sigma, None, machine, kernel_error) for c, machine in machines]
 
         in_session = inheritable_thread_target(train.sparkSession)
         running = [pool.submit(in_session(fit), sigma) for sigma in sigmas]
         families = [future.result() for future in running]
-    fitted = [pair for family in families for pair in zip(costs, family)]
-    errors = _error_rates(val, families)
-    return [
-        Candidate(c, machine.sigma, error, machine) for (c, machine), error in zip(fitted, errors)
-    ]
+    errors = iter(_error_rates(val, [[one.machine for one in family] for family in families]))
+    return [one._replace(val_error=next(errors)) for family in families for one in family]
 
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:

@@ -10,21 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberloom.functions.matrices import without_bias
 from emberloom.operators.batches import derive_columns
 from emberloom.operators.blocks import Blocks
-from emberloom.operators.hinge import fit_hinge
-from emberloom.operators.minimize import quasi_newton
+from emberloom.operators.hinge import fit_hinge, sparse_steps
 from emberloom.operators.svm import with_verdict
 from emberloom.operators.terms import Vocabulary
-from emberloom.session import broadcast_limit
 from emberloom.sources.parameters import load_theta
 
 _BLOCK_DOCUMENTS = 4096
-_PAIRS_AT_ONCE = 2**18
-
-# How far on either side of its corner the hinge is bent into a parabola, stage by stage.
-_BENDS = (0.5, 0.1, 0.02, 0.004)
 
 
 class _Presence:
@@ -50,15 +43,6 @@ class _TermDesign(_Presence):
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.terms, np.repeat(weights, self.lengths), self.columns)
 
-    def add_products(self, weights: np.ndarray, total: np.ndarray) -> None:
-        """Documents with equally many terms form a matrix, whose term pairs are added at once."""
-        for length in np.unique(self.lengths).tolist():
-            alike = np.flatnonzero(self.lengths == length)
-            for rows in np.array_split(alike, len(alike) * length**2 // _PAIRS_AT_ONCE + 1):
-                terms = self.terms[self.starts[rows, None] + np.arange(length)].astype(np.intp)
-                cells = terms[:, :, None] * self.columns + terms[:, None, :]
-                np.add.at(total.reshape(-1), cells.ravel(), np.repeat(weights[rows], length**2))
-
 
 def _pack(batch: pa.RecordBatch) -> Iterator[tuple]:
     for start in range(0, len(batch), _BLOCK_DOCUMENTS):
@@ -67,50 +51,13 @@ def _pack(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield block["term_ids"], block["target"].to_numpy()
 
 
-def _bent_objective(blocks: Blocks, c: float, bend: float, theta: np.ndarray) -> tuple:
-    def measure(term_ids: pa.ListArray, targets: np.ndarray) -> tuple:
-        design, signs = _TermDesign(len(theta) - 1, term_ids), 2.0 * targets - 1
-        slacks = 1 + bend - signs * design.scores(theta)
-        slopes = np.clip(slacks / (2 * bend), 0, 1)
-        return c * slopes @ (slacks - bend * slopes), design.weighted_sum(-c * signs * slopes)
-
-    weights = without_bias(theta)
-    return blocks.total(measure, weights @ weights / 2, weights)
-
-
-def _fit_by_gradients(blocks: Blocks, size: int, c: float) -> np.ndarray:
-    """L-BFGS on an ever less bent hinge: many more passes, but each moves only a vector."""
-
-    def count_terms(term_ids: pa.ListArray, targets: np.ndarray) -> tuple:
-        return (_TermDesign(size, term_ids).weighted_sum(np.ones(len(targets))),)
-
-    (counts,) = blocks.total(count_terms, np.zeros(size + 1))
-    shares = without_bias(counts / max(blocks.rows, 1))
-    scales = 1 / (1 + c * counts * (1 - shares))
-
-    def precondition(gradient: np.ndarray) -> np.ndarray:
-        """Even out frequent and rare terms, and untie all of them from the bias."""
-        direction = (gradient - gradient[0] * shares) * scales
-        direction[0] -= direction @ shares
-        return direction
-
-    theta = np.zeros(size + 1)
-    for bend in _BENDS:
-        objective = partial(_bent_objective, blocks, c, bend)
-        theta, _ = quasi_newton(objective, theta, precondition, max_iter=500, tolerance=bend / 1000)
-    return theta
-
-
 def term_svm_fit(documents: DataFrame, size: int, c: float = 0.1) -> np.ndarray:
     """Fit a linear support vector machine to rows ``(term_ids, target)`` over ``size`` terms.
 
-    Newton steps need a matrix of all term pairs. If that does not fit a broadcast, which by default
-    is beyond about 2,900 terms, the fit uses gradients alone.
+    Tasks hold and return only vectors over the terms, whatever the size of the vocabulary.
     """
     with Blocks(documents.select("term_ids", "target"), _pack) as blocks:
-        if (size + 1) ** 2 * 8 > broadcast_limit(documents.sparkSession):
-            return _fit_by_gradients(blocks, size, c)
-        return fit_hinge(blocks, partial(_TermDesign, size), size, [c], tolerance=3e-4)[0]
+        return fit_hinge(blocks, partial(_TermDesign, size), size, [c], sparse_steps, 3e-4)[0]
 
 
 def term_svm_predict(documents: DataFrame, theta: np.ndarray) -> DataFrame:

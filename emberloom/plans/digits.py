@@ -111,12 +111,17 @@ def standardize_features(
 
 
 def digit_one_vs_rest(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lam: float = 0.1,
+    max_iter: int = 50,
 ) -> DataFrame:
     """Train and write one logistic model for each digit, and classify every picture with them."""
     with start_run(spark, output) as run:
         examples = _examples(spark, data_dir)
-        thetas = one_vs_rest_fit(examples, PIXELS, CLASSES, lam, unit=FULL_INTENSITY)
+        thetas, costs = one_vs_rest_fit(examples, PIXELS, CLASSES, lam, max_iter, FULL_INTENSITY)
+        run.report(costs=costs, converged=len(costs) < max_iter)
         run.write_table("model", parameter_table(spark, {"digit_classes": thetas}))
         scored = one_vs_rest_predict(_digits(spark, data_dir), thetas, FULL_INTENSITY)
         return _store_predictions(run, data_dir, scored.drop("margin"))
@@ -144,15 +149,16 @@ def digit_network_training(
     output: str | None = None,
     hidden_units: int = 25,
     lam: float = 1.0,
+    max_iter: int = 400,
 ) -> DataFrame:
     """Train and write a network with one hidden layer, and classify every picture with it."""
     with start_run(spark, output) as run:
         examples = _examples(spark, data_dir)
         network, costs = network_fit(
-            examples, PIXELS, CLASSES, hidden_units, lam, unit=FULL_INTENSITY
+            examples, PIXELS, CLASSES, hidden_units, lam, max_iter, FULL_INTENSITY
         )
         run.write_table("model", parameter_table(spark, network._asdict()))
-        run.report(costs=costs)
+        run.report(costs=costs, converged=len(costs) < max_iter)
         scored = network_predict(_digits(spark, data_dir), network, FULL_INTENSITY)
         return _store_predictions(run, data_dir, scored.drop("activation"))
 

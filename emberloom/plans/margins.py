@@ -27,6 +27,7 @@ from emberloom.sources.tables import small_table
 
 SIGMA = 0.1
 LANDMARKS = 256
+GRID_LANDMARKS = 512
 
 
 def _labelled(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -71,9 +72,13 @@ def gaussian_svm(
 
 
 def svm_grid_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, landmarks: int = LANDMARKS
+    spark: SparkSession, data_dir: str, output: str | None = None, landmarks: int = GRID_LANDMARKS
 ) -> DataFrame:
-    """Validate 64 pairs of ``c`` and kernel width on ``swirls``, and write the best machine."""
+    """Validate 64 pairs of ``c`` and kernel width on ``swirls``, and write the best machine.
+
+    Narrow kernels get more landmarks, up to ``landmarks``. The report has each width's number and
+    kernel error, and names the ``coarse_sigmas`` whose results understate what they could do.
+    """
     points = _labelled(spark, data_dir, "swirls")
     train, val = points.where(in_split("train")), points.where(in_split("val"))
     with start_run(spark, output) as run:
@@ -81,6 +86,12 @@ def svm_grid_search(
         best = svm.best_candidate(candidates)
         run.write_table("model", best.machine.to_table(spark))
         run.report(c=best.c, sigma=best.sigma, val_error=best.val_error)
+        errors = {one.sigma: one.kernel_error for one in candidates}
+        run.report(
+            landmarks={one.sigma: len(one.machine.support) for one in candidates},
+            kernel_errors=errors,
+            coarse_sigmas=[sigma for sigma in errors if errors[sigma] > svm.KERNEL_TOLERANCE],
+        )
     number = {value: position for position, value in enumerate(svm.GRID, 1)}
     rows = [
         (number[one.c], number[one.sigma], one.c, one.sigma, one.val_error, one is best)

@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from emberloom.errors import NotSettledError
 from emberloom.functions.matrices import with_intercept
 from emberloom.operators import svm
+from emberloom.operators.blocks import labelled_blocks
+from emberloom.operators.hinge import fit_hinge
 from emberloom.operators.kernels import KernelMap, gaussian_kernel, landmark_similarities
 from emberloom.operators.logistic import (
     logistic_fit,
@@ -139,8 +142,34 @@ def test_gaussian_machine_predicts_held_out_points_and_can_be_reloaded(spark, da
     )
 
 
-def test_grid_search_prefers_a_kernel_that_fits(spark, data_dir):
-    found = columns(margins.svm_grid_search(spark, data_dir), "c_no", "sigma_no")
+def test_a_narrow_kernel_gets_the_landmarks_to_match_a_full_kernel_fit(spark):
+    features = np.random.default_rng(0).uniform(0, 0.4, (800, 2))
+    targets = (features[:, 1] > 0.2 + 0.1 * np.sin(30 * features[:, 0])).astype(float)
+    parts = np.s_[:400], np.s_[400:]
+    train, val = (points_frame(spark, features[part], targets[part]) for part in parts)
+    mapped = KernelMap.from_landmarks(features[:400], 0.01)(features)
+    theta = best_hinge_model(mapped[:400], targets[:400], 1.0)
+    full_error = np.mean((mapped[400:] @ theta[1:] + theta[0] >= 0) != targets[400:])
+
+    narrow, wide = svm.svm_grid_search(train, val, features[:400], [1.0], [0.01, 0.3])
+    assert (len(narrow.machine.support), len(wide.machine.support)) == (400, 256)
+    assert narrow.val_error == pytest.approx(full_error, abs=0.01) and narrow.kernel_error < 1e-6
+    (starved,) = svm.svm_grid_search(train, val, features[:50], [1.0], [0.01])
+    assert starved.kernel_error > 0.5
+
+
+def test_fits_that_have_not_settled_are_not_returned(spark):
+    points = points_frame(spark, [[0], [1], [2], [3]], [0, 1, 0, 1])
+    with pytest.raises(NotSettledError):
+        logistic_fit(points, 1, max_iter=1)
+    with labelled_blocks(points) as blocks, pytest.raises(NotSettledError):
+        fit_hinge(blocks, svm._Dense, 1, [1.0], max_iter=1)
+
+
+def test_grid_search_prefers_a_kernel_that_fits(spark, data_dir, output):
+    found = columns(margins.svm_grid_search(spark, data_dir, output), "c_no", "sigma_no")
+    errors = list(last_run(spark, output).figures["kernel_errors"].values())
+    assert len(errors) == 8 and max(errors[2:]) <= svm.KERNEL_TOLERANCE
     (best,) = found["val_error"][found["best"]]
     assert len(found["c"]) == 64
     assert best == found["val_error"].min() <= 0.12
@@ -190,7 +219,7 @@ def test_one_vs_rest_reaches_the_separate_minima(spark):
     random = np.random.default_rng(0)
     targets = random.integers(1, 4, 120)
     features = random.normal(size=(120, 3)) + np.eye(3)[targets - 1]
-    thetas = one_vs_rest_fit(points_frame(spark, features, targets), 3, 3, lam=0.1, tolerance=1e-9)
+    thetas, _ = one_vs_rest_fit(points_frame(spark, features, targets), 3, 3)
     for label, theta in enumerate(thetas, 1):
         chances = 1 / (1 + np.exp(-with_intercept(features) @ theta))
         assert chances == pytest.approx(_best_chances(features, targets == label, 0.1), abs=1e-5)
@@ -212,11 +241,11 @@ def test_a_network_learns_what_no_line_separates(spark):
 
 
 @pytest.mark.parametrize(
-    ("plan", "weights", "least"),
-    [(digits.digit_one_vs_rest, 4010, 94), (digits.digit_network_training, 10285, 95)],
+    ("plan", "weights", "least", "steps"),
+    [(digits.digit_one_vs_rest, 4010, 94, 50), (digits.digit_network_training, 10285, 95, 400)],
     ids=["one_vs_rest", "network"],
 )
-def test_digit_models_learn_their_pictures(spark, data_dir, output, plan, weights, least):
+def test_digit_models_learn_their_pictures(spark, data_dir, output, plan, weights, least, steps):
     found = rows(plan(spark, data_dir, output).select("digit", "prediction"))
     hits = [digit == prediction for digit, prediction in found if digit in range(1, 11)]
     run = last_run(spark, output)
@@ -225,8 +254,10 @@ def test_digit_models_learn_their_pictures(spark, data_dir, output, plan, weight
     assert run.rows["model"] == weights
     pictures = run_sql("SELECT 1 FROM pictures WHERE album = 'digits'", data_dir)
     assert run.figures["unusable_pictures"] == len(pictures) - len(found) > 0
-    costs = run.figures.get("costs", [])
+    costs = run.figures["costs"]
     assert costs == sorted(costs, reverse=True)
+    assert run.figures["converged"] == (len(costs) < steps)
+    assert len(costs) == steps or costs[-1] == pytest.approx(costs[-2], rel=1e-9)
 
 
 @pytest.mark.parametrize(
