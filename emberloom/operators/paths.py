@@ -2,11 +2,13 @@
 
 While the frontier is wide, each step is a join that advances it by one link. Link graphs end in
 long, thin tails, though, where a step per link would take thousands of jobs. Once the frontier is
-thin, the links into finished pages are dropped, and each step follows the remaining ones as far as
-they lead within their chunk. The search ends when no distance improves.
+thin, the links into finished pages are dropped and the others are stored in chunks by their source.
+A step then reads only the chunks that hold a frontier page, and follows their links as far as they
+lead. The search ends when no distance improves.
 """
 
 import functools
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,15 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberloom.errors import NotSettledError
 from emberloom.functions.matrices import to_lists
 from emberloom.operators.joins import Facts, lookup
-from emberloom.operators.link_chunks import (
-    CHUNK_LINKS,
-    NotSettledError,
-    map_chunks,
-    number_vertices,
-)
-from emberloom.session import checkpoint, checkpoint_measuring
+from emberloom.operators.link_chunks import CHUNK_LINKS, map_chunks, number_vertices
+from emberloom.session import checkpoint, checkpoint_measuring, fresh_folder
 from emberloom.sources.tables import small_table
 
 # A frontier is thin when this many times more pages have been reached.
@@ -78,13 +76,43 @@ def _follow_chunk(chunk: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"page_id": vertices[reached], "distance": distances[reached]})
 
 
-def _open_links(links: Facts, wave: _Wave, chunk_links: int) -> Facts:
-    """Drop the links into pages whose distance is final, and put neighbouring ids side by side."""
-    final = wave.pages.where(F.col("distance") <= wave.nearest).selectExpr("page_id AS dst")
-    remaining = lookup(links.frame.where("src <> dst"), final, "dst", "left_anti", wave.reached)
-    remaining, counts = checkpoint_measuring(remaining.distinct(), links=F.count("*"))
-    chunks = counts["links"] // chunk_links + 1
-    return Facts(checkpoint(remaining.repartitionByRange(chunks, "src", "dst")), "src")
+class _OpenLinks(NamedTuple):
+    """Stored links ``(src, dst, chunk)``, with each chunk's number and range of sources."""
+
+    stored: DataFrame
+    numbers: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, links: DataFrame, wave: _Wave, chunk_links: int) -> Self:
+        """Drop the links into pages whose distance is final, and put neighbouring ids together."""
+        final = wave.pages.where(F.col("distance") <= wave.nearest).selectExpr("page_id AS dst")
+        remaining = lookup(links.where("src <> dst"), final, "dst", "left_anti", wave.reached)
+        remaining, counts = checkpoint_measuring(remaining.distinct(), links=F.count("*"))
+        ranged = remaining.repartitionByRange(counts["links"] // chunk_links + 1, "src", "dst")
+        chunks = ranged.withColumn("chunk", F.spark_partition_id())
+        folder = fresh_folder(links.sparkSession, "open-links")
+        chunks.write.parquet(folder, partitionBy="chunk")
+        stored = links.sparkSession.read.schema(chunks.schema).parquet(folder)
+        bounds = stored.groupBy("chunk").agg(F.min("src"), F.max("src")).toArrow().sort_by("chunk")
+        return cls(stored, *(column.to_numpy() for column in bounds.columns))
+
+    def near(self, wave: _Wave) -> Facts:
+        """The links of the chunks whose range holds an improved page; no other chunk is opened."""
+        stored, numbers, lowest, highest = self
+
+        def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pages = np.sort(batch["page_id"].to_numpy())
+                holds = np.searchsorted(pages, lowest) < np.searchsorted(pages, highest, "right")
+                yield pa.record_batch({"chunk": numbers[holds]})
+
+        if len(numbers) > 1:
+            found = wave.pages.where("improved").select("page_id").mapInArrow(holders, "chunk int")
+            wanted = found.distinct().toArrow()["chunk"].to_pylist()
+            stored = stored.where(F.col("chunk").isin(wanted))
+        return Facts(stored.drop("chunk"), "src")
 
 
 def _search(links: Facts, source: int, max_steps: int | None, chunk_links: int) -> list[DataFrame]:
@@ -92,19 +120,21 @@ def _search(links: Facts, source: int, max_steps: int | None, chunk_links: int)
     spark = links.frame.sparkSession
     start = small_table(spark, f"{_DISTANCES}, improved boolean", [(source, 0, True)])
     wave = _Wave(start, reached=1, improved=1, nearest=0)
-    passed, passed_pages, steps = [], 0, 0
+    chunks, passed, passed_pages, steps = None, [], 0, 0
     while wave.improved:
         if steps == max_steps:
             raise NotSettledError(f"Distances still shrink after {max_steps} steps.")
         is_thin = passed_pages + wave.reached > _THIN * wave.improved
         # Waiting for the reached pages to double keeps the number of clean-ups logarithmic.
         if is_thin and wave.reached > passed_pages:
-            links = _open_links(links, wave, chunk_links)
+            chunks = _OpenLinks.of(links.frame, wave, chunk_links)
+            links = Facts(chunks.stored.drop("chunk"), "src")
             passed.append(wave.pages)
             passed_pages += wave.reached
             wave = wave._replace(pages=wave.pages.where(F.col("distance") >= wave.nearest))
         if is_thin:
-            offers = map_chunks(wave.mark(links, "left"), _follow_chunk, _DISTANCES, chunk_links)
+            marked = wave.mark(chunks.near(wave), "left")
+            offers = map_chunks(marked, _follow_chunk, _DISTANCES, chunk_links)
         else:
             followed = wave.mark(links, "inner")
             offers = followed.selectExpr("dst AS page_id", "distance + 1 AS distance")

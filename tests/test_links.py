@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from emberloom.errors import NotSettledError
 from emberloom.jobs import links as jobs
+from emberloom.operators import paths
 from emberloom.operators.components import connected_components
-from emberloom.operators.link_chunks import NotSettledError
 from emberloom.operators.paths import shortest_paths
 from emberloom.sources.tables import small_table
 from tests.support import last_run, rows, settings, write_file, written_lines
@@ -133,3 +134,19 @@ def test_unsettled_distances_are_not_returned(spark):
     assert rows(shortest_paths(graph, source=1, max_steps=3)) == [(1, 0), (2, 1), (3, 2)]
     with pytest.raises(NotSettledError):
         shortest_paths(graph, source=1, max_steps=2)
+
+
+def test_a_scattered_tail_leaves_an_unreachable_graph_unread(spark, monkeypatch):
+    draw, handled, map_chunks = random.Random(0), [], paths.map_chunks
+    path = draw.sample(range(0, 20_000, 2), 17)
+    strangers = range(1, 20_000, 2)
+    links = [*zip(path, path[1:]), *zip(strangers, draw.sample(strangers, len(strangers)))]
+
+    def counting(marked, *arguments):
+        handled.append(marked.count())
+        return map_chunks(marked, *arguments)
+
+    monkeypatch.setattr(paths, "map_chunks", counting)
+    found = shortest_paths(_graph(spark, [], links), source=path[0], chunk_links=1000)
+    assert rows(found.dropna()) == sorted(_search(path[0], links).items())
+    assert handled and max(handled) < len(links) / 5
