@@ -63,5 +63,5 @@ COMPONENT_SUMMARY_SQL = f"""
 
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each connected component by its pages, links, orphans and most linked page."""
-    dump = LinkDump(load_table(spark, data_dir, "link_lines"))
+    dump = LinkDump(load_table(spark, data_dir, "link_lines"), parse_once=True)
     return summarize_components(connected_components(dump.graph), dump.links)

@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from emberloom.functions.evaluation import once
 from emberloom.functions.text import none_of, tokens
 from emberloom.functions.vectors import has_no_nulls
+from emberloom.session import checkpoint
 from emberloom.sources.text import read_lines
 
 _SEPARATORS = " \t:"
@@ -28,17 +30,20 @@ class LinkDump:
     """The tables in a DataFrame of adjacency lines.
 
     A line with a bad token is left out whole. Repeated lines, repeated links and self-links stay.
+    With ``parse_once``, the pages are checkpointed for an analysis that reads several tables.
     """
 
     lines: DataFrame
+    parse_once: bool = False
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
         """One row ``(page_id, targets)`` for each accepted line."""
         parsed = self.lines.select(once(_page_ids()).alias("ids"))
-        return parsed.where(has_no_nulls("ids") & (F.size("ids") > 0)).select(
+        pages = parsed.where(has_no_nulls("ids") & (F.size("ids") > 0)).select(
             F.get("ids", 0).alias("page_id"), F.slice("ids", 2, F.size("ids")).alias("targets")
         )
+        return checkpoint(pages) if self.parse_once else pages
 
     @property
     def links(self) -> DataFrame:
