@@ -15,6 +15,14 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return values.to_numpy().reshape(len(vectors), -1)
 
 
+def finite_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of the vectors that are exactly ``width`` finite numbers, and which those are."""
+    usable = vectors.value_lengths().fill_null(-1).to_numpy() == width
+    rows = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    usable[usable] = finite = np.isfinite(rows).all(axis=1)
+    return rows[finite], usable
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut flat values into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])

@@ -70,6 +70,11 @@ def is_finite_vector(vector: str, width: int) -> Column:
     return F.expr(f"coalesce(size(`{vector}`) = {width} AND {finite}, false)")
 
 
+def if_finite(vector: str, width: int, result: Column) -> Column:
+    """``result`` where the vector is exactly ``width`` finite numbers, and null elsewhere."""
+    return F.when(is_finite_vector(vector, width), result)
+
+
 def dot(left: str, right: str, width: int) -> Column:
     """The dot product of two vector columns."""
     return F.expr(_sum_over_positions("double({0}) * {1}", width, left, right))

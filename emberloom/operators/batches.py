@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberloom.functions.matrices import to_column, to_matrix
+from emberloom.functions.matrices import finite_rows, to_column, to_matrix
 
 
 def spread(frame: DataFrame, waves: int = 1) -> DataFrame:
@@ -54,7 +54,6 @@ def map_features(
     compute: Callable[[np.ndarray], Iterable[np.ndarray]],
     schema: str,
     unit: float = 1.0,
-    keep_features: bool = False,
 ) -> DataFrame:
     """:func:`derive_columns` for a function of the matrix of ``features``, divided by ``unit``.
 
@@ -65,5 +64,22 @@ def map_features(
         "features",
         lambda vectors: compute(np.divide(to_matrix(vectors), unit, dtype=float)),
         schema,
-        keep_features,
     )
+
+
+def map_finite_vectors(
+    frame: DataFrame,
+    source: str,
+    width: int,
+    compute: Callable[[np.ndarray], Iterable[np.ndarray]],
+    schema: str,
+    keep_source: bool = False,
+) -> DataFrame:
+    """:func:`derive_columns` for a function of a matrix, with nulls as by :func:`if_finite`."""
+
+    def with_gaps(vectors: pa.Array) -> list[pa.Array]:
+        rows, usable = finite_rows(vectors, width)
+        places = pa.array(np.cumsum(usable) - 1, mask=~usable)
+        return [to_column(values).take(places) for values in compute(rows.astype(float))]
+
+    return derive_columns(frame, source, with_gaps, schema, keep_source)

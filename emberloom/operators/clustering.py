@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances
-from emberloom.functions.vectors import constant, elementwise, nearest_point
-from emberloom.operators.batches import map_features
+from emberloom.functions.vectors import constant, elementwise, if_finite, nearest_point
+from emberloom.operators.batches import map_finite_vectors
 from emberloom.operators.blocks import labelled_blocks
 from emberloom.operators.matching import CLOSENESS, best_matches
 from emberloom.operators.sampling import sample_vectors
@@ -19,14 +19,16 @@ _UNROLLED_VALUES = 96
 
 
 def assign_clusters(points: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Add ``cluster``, the number of the nearest centroid, without a shuffle."""
+    """Add ``cluster``, the number of the nearest centroid; null unless a point is finite."""
+    width = centroids.shape[1]
     if centroids.size <= _UNROLLED_VALUES:
-        return points.withColumn("cluster", nearest_point("features", centroids))
+        cluster = if_finite("features", width, nearest_point("features", centroids))
+        return points.withColumn("cluster", cluster)
 
     def nearest(rows: np.ndarray) -> list[np.ndarray]:
         return [squared_distances(rows, centroids).argmin(axis=1) + 1]
 
-    return map_features(points, nearest, "cluster int", keep_features=True)
+    return map_finite_vectors(points, "features", width, nearest, "cluster int", keep_source=True)
 
 
 def quantize(points: DataFrame, centroids: np.ndarray) -> DataFrame:

@@ -5,10 +5,10 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberloom.functions.matrices import to_matrix
-from emberloom.functions.vectors import UNROLLED_WIDTH, linear_map, squared_distance
-from emberloom.operators.batches import derive_columns, map_features
+from emberloom.functions.vectors import UNROLLED_WIDTH, if_finite, linear_map, squared_distance
+from emberloom.operators.batches import map_finite_vectors
 from emberloom.operators.scaling import Scaling, apply_scaling, moments
 from emberloom.sources.tables import collect_model, table_of_columns
 
@@ -65,8 +65,12 @@ def pca_fit(
 
 
 def pca_project(points: DataFrame, components: Components) -> DataFrame:
-    """Replace ``features`` by the coordinates ``z`` and ``lost``, the squared length left over."""
+    """Replace ``features`` by the coordinates ``z`` and ``lost``, the squared length left over.
+
+    Both are null for a vector of another length, or with a null or non-finite value.
+    """
     scaling, directions = components.scaling, components.directions
+    width = directions.shape[1]
     if directions.size > UNROLLED_WIDTH:
 
         def project(rows: np.ndarray) -> tuple:
@@ -74,16 +78,18 @@ def pca_project(points: DataFrame, components: Components) -> DataFrame:
             z = scaled @ directions.T
             return z, np.square(scaled - z @ directions).sum(axis=1)
 
-        return map_features(points, project, "z array<double>, lost double")
-    projected = apply_scaling(points, scaling).withColumn("z", linear_map("features", directions))
-    lost = squared_distance("features", "recovered", directions.shape[1])
+        schema = "z array<double>, lost double"
+        return map_finite_vectors(points, "features", width, project, schema)
+    z = F.when(F.isnotnull("features"), linear_map("features", directions))
+    projected = apply_scaling(points, scaling).withColumn("z", z)
+    lost = squared_distance("features", "recovered", width)
     return pca_recover(projected, components).withColumn("lost", lost).drop("features", "recovered")
 
 
 def pca_recover(projected: DataFrame, components: Components) -> DataFrame:
-    """Add ``recovered``, the point that ``z`` stands for, in standardized units."""
-    directions = components.directions
+    """Add ``recovered``, the standardized point that a finite ``z`` stands for, or else null."""
+    directions, k = components.directions, len(components.directions)
     if directions.size <= UNROLLED_WIDTH:
-        return projected.withColumn("recovered", linear_map("z", directions.T))
+        return projected.withColumn("recovered", if_finite("z", k, linear_map("z", directions.T)))
     schema = "recovered array<double>"
-    return derive_columns(projected, "z", lambda z: [to_matrix(z) @ directions], schema, True)
+    return map_finite_vectors(projected, "z", k, lambda z: [z @ directions], schema, True)

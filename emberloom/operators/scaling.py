@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix
-from emberloom.functions.vectors import UNROLLED_WIDTH, rescale
-from emberloom.operators.batches import map_features
+from emberloom.functions.vectors import UNROLLED_WIDTH, if_finite, rescale
+from emberloom.operators.batches import map_finite_vectors
 from emberloom.operators.summaries import summarize
 from emberloom.sources.tables import collect_model, table_of_columns
 
@@ -69,13 +69,19 @@ def fit_scaling(points: DataFrame, unit: float = 1.0) -> Scaling | None:
 
 
 def apply_scaling(points: DataFrame, scaling: Scaling, unit: float = 1.0) -> DataFrame:
-    """Standardize ``features`` with statistics that may come from other rows."""
-    if len(scaling.mean) > UNROLLED_WIDTH:
-        return map_features(
-            points, lambda rows: [scaling.apply(rows)], "features array<double>", unit
-        )
+    """Standardize ``features`` with statistics that may come from other rows.
+
+    A vector of another length, or with a null or non-finite value, becomes null.
+    """
+    width = len(scaling.mean)
+    if width > UNROLLED_WIDTH:
+
+        def scale(rows: np.ndarray) -> list[np.ndarray]:
+            return [scaling.apply(rows / unit)]
+
+        return map_finite_vectors(points, "features", width, scale, "features array<double>")
     scaled = rescale("features", scaling.mean * unit, scaling.factors / unit)
-    return points.withColumn("features", scaled)
+    return points.withColumn("features", if_finite("features", width, scaled))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from emberloom.operators.batches import derive_columns
 from emberloom.operators.joins import fits_broadcast, lookup
 from emberloom.operators.ordering import top_rows
 from emberloom.operators.words import count_words
+from emberloom.session import checkpoint
 from emberloom.sources.tables import table_of_columns
 
 
@@ -81,11 +82,13 @@ def _sequences_in_place(docs: DataFrame, text: str, id_of: Broadcast) -> DataFra
 
 
 def _sequences_by_join(docs: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    others, positions = docs.drop(text).columns, F.posexplode_outer("stems").alias("pos", "stem")
-    stems = _with_stems(docs, text).select(*others, positions)
+    """Rows are numbered and stored first, so that equal ones stay apart through any retry."""
+    rows = checkpoint(_with_stems(docs, text).withColumn("_row", F.monotonically_increasing_id()))
+    stems = rows.select("_row", F.posexplode_outer("stems").alias("pos", "stem"))
     known = F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id"))
     sequence = F.sort_array(F.collect_list(known))["term_id"].alias("term_sequence")
-    return encode_terms(stems, vocabulary, "left").groupBy(*others).agg(sequence)
+    sequences = encode_terms(stems, vocabulary, "left").groupBy("_row").agg(sequence)
+    return rows.drop("stems").join(sequences, "_row").drop("_row")
 
 
 class Vocabulary:
@@ -112,7 +115,7 @@ class Vocabulary:
     def encode(self, docs: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by its known terms, as ``term_sequence`` and as the set ``term_ids``.
 
-        The other columns must identify a document.
+        Every row gives one row, whether or not it repeats another.
         """
         if self._id_of is None:
             encoded = _sequences_by_join(docs, text, self.entries)
