@@ -33,16 +33,21 @@ def sample_rows(
     return top_rows(frame, n, waiting, *key).withColumnRenamed("place", "draw")
 
 
-def sample_vectors(
-    points: DataFrame, key: str, width: int, n: int, seed: int = 0, weight: str | None = None
+def random_centroids(
+    points: DataFrame, key: Sequence[str], width: int, k: int, seed: int = 0
 ) -> np.ndarray:
+    """A matrix of the ``features`` of ``k`` random rows, or all if fewer; they may be equal."""
+    drawn = sample_rows(points, key, k, seed).select("draw", "features").toArrow().sort_by("draw")
+    return np.array(drawn["features"].to_pylist(), dtype=float).reshape(-1, width)
+
+
+def sample_vectors(points: DataFrame, key: str, width: int, n: int, seed: int = 0) -> np.ndarray:
     """A matrix of up to ``n`` different ``features`` from random rows, whose ``key`` is unique.
 
-    These are starting centroids or landmarks, for which a second copy of a vector is of no use.
-    Spare draws make up for copies. Only if nearly all rows are copies does it take a shuffle.
+    These serve as landmarks, for which a second copy of a vector is of no use. Spare draws make up
+    for copies. Only if nearly all rows are copies does it take a shuffle.
     """
-    drawn = sample_rows(points, [key], _DRAWS_PER_VECTOR * n, seed, weight)
-    vectors = drawn.select("draw", "features").toArrow().sort_by("draw")["features"].to_pylist()
+    vectors = random_centroids(points, [key], width, _DRAWS_PER_VECTOR * n, seed)
     different = list(dict.fromkeys(map(tuple, vectors)))
     if len(different) < n and len(vectors) == _DRAWS_PER_VECTOR * n:
         return sample_vectors(points.select("features").distinct(), "features", width, n, seed)

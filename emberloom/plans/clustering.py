@@ -12,7 +12,7 @@ from emberloom.operators.clustering import (
     quantize,
     update_centroids,
 )
-from emberloom.operators.sampling import sample_vectors
+from emberloom.operators.sampling import random_centroids
 from emberloom.plans.inputs import (
     csv_file,
     csv_numbers_sql,
@@ -121,7 +121,7 @@ def kmeans_from_random_points(
 ) -> DataFrame:
     """Cluster ``blobs`` from ``k`` different random points, and write how the centroids moved."""
     points = sample_points(spark, data_dir, blobs=2)
-    start = sample_vectors(points, "point_id", 2, k, seed)
+    start = random_centroids(points, ["point_id"], 2, k, seed)
     return _cluster_blobs(points, start if len(start) else np.zeros((1, 2)), iterations, output)
 
 

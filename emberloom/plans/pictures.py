@@ -1,5 +1,6 @@
 """Compression of the photos and faces in the table ``pictures``."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from emberloom.operators.photos import (
     pixel_count,
     recolour,
 )
-from emberloom.operators.sampling import sample_vectors, sample_with_replacement
+from emberloom.operators.sampling import random_centroids, sample_with_replacement
 from emberloom.plans.inputs import album, has_pixel_values, stored_weights, theta_sql
 from emberloom.session import checkpoint
 from emberloom.sources.parameters import load_matrices, parameter_table
@@ -106,7 +107,8 @@ def pixel_colour_map(
         if components is None:
             schema = "picture_id bigint, pixel_no int, colour int, z1 double, z2 double"
             return small_table(spark, schema)
-        start = sample_vectors(histogram, "features", len(CHANNELS), colours, seed, weight="count")
+        drawn = random_centroids(pixels, ["picture_id", "pixel_no"], len(CHANNELS), colours, seed)
+        start = np.resize(drawn, (colours, len(CHANNELS)))
         palette = kmeans_from(histogram, start, weight="count")[-1]
         run.write_table("model", parameter_table(spark, {"palette": palette}, first_column=1))
     return pca_project(assign_clusters(pixels, palette), components).selectExpr(

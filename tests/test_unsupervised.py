@@ -8,7 +8,7 @@ import pytest
 from emberloom.operators.anomaly import Gaussian, fit_detectors, select_threshold
 from emberloom.operators.clustering import assign_clusters, kmeans, kmeans_from
 from emberloom.operators.pca import Components
-from emberloom.operators.sampling import sample_vectors
+from emberloom.operators.sampling import random_centroids
 from emberloom.operators.scaling import Scaling, apply_scaling, fit_scaling
 from emberloom.plans import clustering, pictures, readings
 from emberloom.plans.inputs import sample_points, sample_points_sql
@@ -58,7 +58,7 @@ def test_a_lone_point_is_its_centroid_and_an_empty_cluster_stays(spark):
 def test_a_random_start_follows_lloyds_iterations(spark, data_dir):
     usable = f"SELECT point_id, features FROM ({sample_points_sql(blobs=2)})"
     _, points = sql_columns(usable, data_dir)
-    centroids = sample_vectors(sample_points(spark, data_dir, blobs=2), "point_id", 2, 3)
+    centroids = random_centroids(sample_points(spark, data_dir, blobs=2), ["point_id"], 2, 3)
     assert len({tuple(start) for start in centroids} & {tuple(point) for point in points}) == 3
     for _ in range(10):
         nearest = _distances(points, centroids).argmin(axis=1)
