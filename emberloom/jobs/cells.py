@@ -22,6 +22,11 @@ def load_puts(
     return table.cells()
 
 
+def compact_cell_table(spark: SparkSession, location: str) -> DataFrame:
+    """Fold the layers that batches have added to a table into one, while nothing else writes it."""
+    return CellTable(spark, location).compact()
+
+
 def scan_cell_table(
     spark: SparkSession, location: str, output: str | None, columns: Sequence[str]
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberloom.operators.joins import fits_broadcast
+
 CELL_KEY = ("row_key", "col_family", "qualifier")
 PUT_COLUMNS = (*CELL_KEY, "cell_value", "put_at", "batch_no")
 
@@ -52,6 +54,19 @@ def latest_cells(puts: DataFrame) -> DataFrame:
     return winners.select(*CELL_KEY, "winner.*").select(*PUT_COLUMNS)
 
 
+def overlay_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """The :func:`latest_cells` of stored cells and further puts.
+
+    While the puts' keys fit a broadcast, only the cells that they touch are shuffled.
+    """
+    keys = puts.select(*(F.col(name).alias(f"put_{name}") for name in CELL_KEY))
+    if not fits_broadcast(keys):
+        return latest_cells(cells.union(puts))
+    same = [F.col(name).eqNullSafe(F.col(f"put_{name}")) for name in CELL_KEY]
+    touched, others = (cells.join(F.broadcast(keys), same, how) for how in ("semi", "anti"))
+    return others.union(latest_cells(touched.union(puts)))
+
+
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Apply puts to stored cells; each one's ``outcome`` is inserted, updated or kept."""
     stored = cells.select(*PUT_COLUMNS, F.lit(True).alias("stored"))

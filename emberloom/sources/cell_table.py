@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberloom.operators.cells import (
     PUT_COLUMNS,
     latest_cells,
+    overlay_cells,
     put_cells,
     require_declared,
     scan_columns,
@@ -20,7 +21,6 @@ from emberloom.sources.tables import SCHEMAS, small_table
 # The families of the table of game characters, and the default for new tables.
 CHARACTER_FAMILIES = ("personal", "professional")
 
-MAX_LAYERS = 16
 _PUT_SCHEMA = SCHEMAS["cell_puts"]
 
 
@@ -28,7 +28,8 @@ class CellTable:
     """A table whose every change is one run in its folder, so a stopped change has no effect.
 
     :meth:`put` stores a batch as a layer over the earlier cells, at a cost that depends on the
-    batch alone. :meth:`merge` rewrites the table as a single layer, which reads without a shuffle.
+    batch alone. :meth:`compact` and :meth:`merge` rewrite the table as a single layer; run one of
+    them now and then, because reading takes longer with every layer.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -44,7 +45,7 @@ class CellTable:
         runs = RunLog(spark, location)
         if runs.latest() is None:
             with runs.start() as run:
-                run.figures.update(families=list(families), layers=[], delivery=None)
+                run.figures.update(families=list(families), base=1, delivery=None)
         table = cls(spark, location)
         if set(table.families) != set(families):
             raise ValueError(f"The table at {location} has the families {table.families}.")
@@ -65,8 +66,7 @@ class CellTable:
 
     def superseded(self) -> list[str]:
         """The folders of layers that a merge has replaced, for whoever retires old data."""
-        oldest = min(self._runs.latest().figures["layers"], default=0)
-        runs = map(self._runs.finished, range(oldest))
+        runs = map(self._runs.finished, range(self._runs.latest().figures["base"]))
         return [run.path("cells") for run in runs if "cells" in run.rows]
 
     def load(self, cells: DataFrame) -> None:
@@ -77,26 +77,26 @@ class CellTable:
     def put(self, puts: DataFrame, delivery: str | None = None) -> None:
         """Apply a batch of puts. Repeating the last named ``delivery`` does nothing."""
         latest = self._runs.latest()
-        if delivery is not None and delivery == latest.figures["delivery"]:
-            return
-        if len(latest.figures["layers"]) < MAX_LAYERS:
+        if delivery is None or delivery != latest.figures["delivery"]:
             self._add_layer(latest, puts, latest_cells, delivery)
-        else:
-            self.merge(puts, delivery)
 
-    def merge(self, puts: DataFrame, delivery: str | None = None) -> DataFrame:
+    def merge(self, puts: DataFrame) -> DataFrame:
         """Apply a batch of puts and return all cells with the ``outcome`` for each."""
         latest = self._runs.latest()
         apply = functools.partial(put_cells, self._cells_of(latest))
-        return self._add_layer(latest, puts, apply, delivery, replaces_all=True)
+        return self._add_layer(latest, puts, apply, replaces_all=True)
+
+    def compact(self) -> DataFrame:
+        """Fold all layers into one, and return the cells."""
+        return self.merge(small_table(self._runs.spark, _PUT_SCHEMA)).drop("outcome")
 
     def _cells_of(self, version: Run) -> DataFrame:
         layers = [
             self._runs.finished(number).read_table("cells", _PUT_SCHEMA).select(*PUT_COLUMNS)
-            for number in version.figures["layers"]
+            for number in range(version.figures["base"], version.number + 1)
         ]
         if len(layers) > 1:
-            return latest_cells(functools.reduce(DataFrame.union, layers))
+            return overlay_cells(layers[0], functools.reduce(DataFrame.union, layers[1:]))
         return layers[0] if layers else small_table(version.spark, _PUT_SCHEMA)
 
     def _add_layer(
@@ -115,6 +115,9 @@ class CellTable:
             cells = cells_from(puts.where(declared))
             ordered = cells.sortWithinPartitions("col_family", "qualifier", "row_key")
             stored = run.write_table("cells", ordered, partition_by=["col_family"])
-            layers = [run.number] if replaces_all else [*latest.figures["layers"], run.number]
-            run.figures.update(families=self.families, layers=layers, delivery=delivery)
+            run.figures.update(
+                families=self.families,
+                base=run.number if replaces_all else latest.figures["base"],
+                delivery=delivery or latest.figures["delivery"],
+            )
         return stored

@@ -40,9 +40,14 @@ class Run:
     figures: dict = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def location(self) -> str:
+        """The folder with all results of the run."""
+        return f"{self.output}/{self.folder}"
+
     def path(self, name: str) -> str:
         """Where the result of that name lies."""
-        return f"{self.output}/{self.folder}/{name}"
+        return f"{self.location}/{name}"
 
     def write_table(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
@@ -88,6 +93,7 @@ class RunLog:
         self.spark = spark
         self.output = str(output).rstrip("/")
         self._reports = Folder(spark, f"{self.output}/reports")
+        self._latest: Run | None = None
 
     def finished(self, number: int) -> Run | None:
         """The run of that number, if it finished."""
@@ -97,19 +103,22 @@ class RunLog:
         return Run(self.spark, self.output, number, **json.loads(self._reports.read(name)))
 
     def latest(self) -> Run | None:
-        """The last finished run."""
-        name = self._reports.last_name("[0-9]*.json")
-        return self.finished(int(name.removesuffix(".json"))) if name else None
+        """The last finished run. Once one is known, only its successors are looked for."""
+        if self._latest is None and (name := self._reports.last_name("[0-9]*.json")):
+            self._latest = self.finished(int(name.removesuffix(".json")))
+        while self._latest and (later := self.finished(self._latest.number + 1)):
+            self._latest = later
+        return self._latest
 
     def read_latest(self, name: str, schema: str) -> DataFrame:
         """The table of that name from the last finished run; empty before the first."""
         latest = self.latest()
         return latest.read_table(name, schema) if latest else small_table(self.spark, schema)
 
-    def read_all(self, name: str, schema: str) -> DataFrame:
-        """The rows that all finished runs together wrote to the table of that name."""
+    def read_all(self, name: str, schema: str, first: int = 0) -> DataFrame:
+        """The rows that all finished runs from ``first`` on wrote to the table of that name."""
         latest = self.latest()
-        runs = map(self.finished, range(latest.number + 1 if latest else 0))
+        runs = map(self.finished, range(first, latest.number + 1 if latest else 0))
         paths = [run.path(name) for run in runs if run and run.rows.get(name)]
         if not paths:
             return small_table(self.spark, schema)

@@ -21,7 +21,7 @@ def upsert_cell_stream(
     """Apply arriving Parquet files of puts to the cell table at ``location``.
 
     A put's version decides whether it wins, not its arrival, so there is no watermark and no put is
-    ever too late.
+    ever too late. Batches are only appended; ``compact_cell_table`` folds them together.
     """
     table = CellTable.create(spark, location, families)
 

@@ -9,6 +9,8 @@ from emberloom.sources.runs import Run, RunLog
 from emberloom.sources.tables import small_table
 from emberloom.streaming.queries import FILES_PER_BATCH, follow_lines, publish_batches
 
+BATCHES_PER_SNAPSHOT = 32
+
 _COUNT_SCHEMA = "word string, n bigint"
 _TOP_SCHEMA = "place int, word string, n bigint"
 _REPORT_SCHEMA = "batch_id bigint, report string"
@@ -20,6 +22,20 @@ def _words(spark: SparkSession, inbox: str, files_per_batch: int, normalize: boo
     return normalize_words(words) if normalize else words
 
 
+def _recent_counts(runs: RunLog) -> DataFrame:
+    """The last snapshot of all counts, together with the changes that were published after it."""
+    latest = runs.latest()
+    snapshot = latest and latest.figures.get("snapshot")
+    if snapshot is None:
+        return runs.read_all("counts", _COUNT_SCHEMA)
+    changes = runs.read_all("counts", _COUNT_SCHEMA, first=snapshot + 1)
+    return runs.finished(snapshot).read_table("snapshot", _COUNT_SCHEMA).union(changes)
+
+
+def _last_counts(published: DataFrame) -> DataFrame:
+    return published.groupBy("word").agg(F.max("n").alias("n"))
+
+
 def count_stream_words(
     spark: SparkSession,
     inbox: str,
@@ -31,11 +47,17 @@ def count_stream_words(
 ) -> StreamingQuery:
     """Count every word since the stream began, and publish the changed counts after each batch.
 
-    With ``normalize``, words are lower-cased and common words are left out.
+    With ``normalize``, words are lower-cased and common words are left out. Now and then a batch
+    also publishes all counts, so that reading them does not take longer as the stream ages.
     """
+    runs = RunLog(spark, output)
 
-    def publish(changed: DataFrame, run: Run, _: Run | None) -> None:
-        run.write_table("counts", changed)
+    def publish(changed: DataFrame, run: Run, previous: Run | None) -> None:
+        changed = run.write_table("counts", changed)
+        run.figures["snapshot"] = previous and previous.figures.get("snapshot")
+        if (run.number + 1) % BATCHES_PER_SNAPSHOT == 0:
+            run.write_table("snapshot", _last_counts(changed.union(_recent_counts(runs))))
+            run.figures["snapshot"] = run.number
 
     counts = count_words(_words(spark, inbox, files_per_batch, normalize))
     return publish_batches(counts, state, output, interval, publish)
@@ -43,8 +65,7 @@ def count_stream_words(
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
     """Rows ``(word, n)`` with the last published count of every word."""
-    changes = RunLog(spark, output).read_all("counts", _COUNT_SCHEMA)
-    return changes.groupBy("word").agg(F.max("n").alias("n"))
+    return _last_counts(_recent_counts(RunLog(spark, output)))
 
 
 def _publish_top(changed: DataFrame, run: Run, previous: Run | None, n: int) -> DataFrame:

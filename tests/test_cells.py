@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from emberloom.jobs.cells import compact_cell_table
 from emberloom.operators.cells import to_cells
 from emberloom.plans.cells import cell_table_load_and_scan
-from emberloom.sources import cell_table
 from emberloom.sources.cell_table import CellTable
+from emberloom.sources.files import Folder
 from emberloom.sources.tables import SCHEMAS, small_table
 from tests.support import last_run, physical_plan, rows
 
@@ -70,14 +71,20 @@ def test_a_failed_merge_leaves_the_table_readable(spark, table):
     assert _values(table.scan(["a"])) == [("r", "x", "new")]
 
 
-def test_layers_are_folded_together_when_there_are_too_many(spark, table, output, monkeypatch):
-    monkeypatch.setattr(cell_table, "MAX_LAYERS", 2)
-    for day, layers in (7, 2), (6, 1):
-        table.put(_puts(spark, ("r", "a", "x", str(day), day)))
-        assert len(last_run(spark, output).figures["layers"]) == layers
-        assert _values(table.cells()) == [("r", "x", "7"), ("r", "y", "2")]
+def test_batches_are_appended_until_the_table_is_compacted(
+    spark, table, output, monkeypatch, either_way
+):
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "last_name")
+        for day in 7, 6:
+            table.put(_puts(spark, ("r", "a", "x", str(day), day)), delivery=str(day))
+    assert last_run(spark, output).rows["cells"] == 1
+    expected = [("r", "x", "7"), ("r", "y", "2")]
+    assert _values(table.cells()) == _values(compact_cell_table(spark, output)) == expected
+    table.put(_puts(spark, ("r", "a", "x", "replayed", 8)), delivery="6")
+    assert _values(table.cells()) == expected and "Exchange" not in physical_plan(table.cells())
     in_use = " ".join(table.cells().inputFiles())
-    assert [folder in in_use for folder in table.superseded()] == [False, False]
+    assert [folder in in_use for folder in table.superseded()] == [False] * 3
 
 
 def test_a_table_keeps_its_families(spark, table, output):

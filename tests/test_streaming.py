@@ -15,6 +15,7 @@ from emberloom.plans.inputs import stored_weights
 from emberloom.plans.mail import spam_scoring
 from emberloom.plans.readings import anomaly_detectors
 from emberloom.sources.cell_table import CellTable
+from emberloom.sources.runs import RunLog
 from emberloom.sources.tables import load_table
 from emberloom.streaming import lines, scoring, words
 from emberloom.streaming.puts import upsert_cell_stream
@@ -180,3 +181,13 @@ def test_streamed_readings_raise_the_batch_alerts(spark, stream, awkward):
     expected = find_anomalies(load_table(spark, awkward, "sample_points"), detectors)
     alerts = rows(scoring.stored_alerts(spark, stream.output))
     assert alerts and alerts == rows(expected.select("point_id", "dataset", "log_density"))
+
+
+def test_reading_the_counts_of_an_old_stream_opens_only_its_last_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "BATCHES_PER_SNAPSHOT", 3)
+    stream, opened, finished = Stream(tmp_path), set(), RunLog.finished
+    stream.run_text(spark, words.count_stream_words, [[f"all {name}"] for name in "abcdefg"])
+    monkeypatch.setattr(RunLog, "finished", lambda log, n: opened.add(n) or finished(log, n))
+    expected = sorted([("all", 7), *((name, 1) for name in "abcdefg")])
+    assert rows(words.current_counts(spark, stream.output)) == expected
+    assert min(opened) == 5
