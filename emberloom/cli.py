@@ -13,7 +13,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from emberloom.jobs import cells, classification, clustering, films, links, mail, regression, titles
+from emberloom.jobs import (
+    cells,
+    classification,
+    clustering,
+    films,
+    links,
+    mail,
+    points,
+    regression,
+    titles,
+)
 from emberloom.plans import all_plans
 from emberloom.session import create_session
 from emberloom.streaming import lines, puts, scoring, words
@@ -29,6 +39,7 @@ JOBS = (
     links.label_components,
     links.measure_distances,
     cells.load_puts,
+    cells.compact_cell_table,
     cells.scan_cell_table,
     regression.fit_profit,
     regression.fit_house_prices,
@@ -41,6 +52,10 @@ JOBS = (
     mail.load_mail_folder,
     mail.encode_messages,
     mail.train_spam_filter,
+    mail.classify_mail_folder,
+    points.fit_components,
+    points.project_points,
+    points.predict_with_polynomial,
     films.recommend_to_newcomers,
     lines.ingest_lines,
     words.count_stream_words,

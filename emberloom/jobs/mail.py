@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from emberloom.jobs.arguments import Table
 from emberloom.operators.batches import spread
 from emberloom.operators.metrics import accuracy
-from emberloom.operators.term_models import term_svm_fit, term_svm_predict
+from emberloom.operators.term_models import (
+    classify_texts,
+    load_term_model,
+    term_svm_fit,
+    term_svm_predict,
+)
 from emberloom.operators.terms import Vocabulary, top_terms
-from emberloom.sources.parameters import parameter_table
+from emberloom.sources.parameters import parameter_table, read_parameters
 from emberloom.sources.runs import start_run
 from emberloom.sources.text import read_dictionary, read_documents
 
@@ -66,3 +71,15 @@ def train_spam_filter(
             run.report(**{f"{split.split}_accuracy_pct": split.accuracy_pct})
         run.report(spam_terms=dict(top_terms(terms, theta).select("stem", "weight").collect()))
     return verdicts.select("message_id", "term_count", "margin", "prediction")
+
+
+def classify_mail_folder(
+    spark: SparkSession, folder: str, vocabulary: str, model: str, output: str | None
+) -> DataFrame:
+    """Write ``(file_name, margin, prediction)`` for each message file, by a stored spam model."""
+    terms = Vocabulary(read_dictionary(spark, vocabulary))
+    theta = load_term_model(read_parameters(spark, model), SPAM_MODEL, terms)
+    files = read_documents(spark, folder).select("file_name", "text")
+    with start_run(spark, output) as run:
+        verdicts = classify_texts(files.hint("rebalance"), "text", terms, theta)
+        return run.write_table("verdicts", verdicts)

@@ -11,7 +11,7 @@ from emberloom.operators.factorization import factorize
 from emberloom.operators.recommendation import fold_in, recommend, with_titles
 from emberloom.plans.inputs import finite_vector_sql
 from emberloom.session import checkpoint, fresh_folder
-from emberloom.sources.runs import start_run
+from emberloom.sources.runs import RunLog, start_run
 from emberloom.sources.tables import load_table
 
 RANK = 10
@@ -42,8 +42,10 @@ def _with_factors(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return load_table(spark, data_dir, table).where(is_finite_vector("factors", RANK))
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films that have both ratings and usable stored factors."""
+def _candidates(spark: SparkSession, data_dir: str, model: str | None) -> DataFrame:
+    """The films of a training run, or else those with both ratings and usable stored factors."""
+    if model:
+        return spark.read.parquet(f"{model}/films")
     films = _with_factors(spark, data_dir, "films")
     rated = ratings.film_means(_ratings(spark, data_dir)).join(films, "film_id")
     return rated.select("film_id", "film_mean", "factors")
@@ -152,17 +154,42 @@ RECOMMENDATIONS_SQL = f"""
 """
 
 
-def recommend_from_factors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Recommend ``n`` titled films to every viewer from the stored factors."""
-    viewers = spread(_with_factors(spark, data_dir, "viewers"))
-    best = recommend(viewers, _candidates(spark, data_dir), n)
+def recommend_from_factors(
+    spark: SparkSession, data_dir: str, n: int = 10, model: str | None = None
+) -> DataFrame:
+    """Recommend ``n`` titled films to every viewer, by stored factors or those of a training run.
+
+    ``model`` is the folder of a run of :func:`factorize_ratings`.
+    """
+    if model:
+        viewers = spark.read.parquet(f"{model}/users")
+    else:
+        viewers = _with_factors(spark, data_dir, "viewers")
+    best = recommend(spread(viewers), _candidates(spark, data_dir, model), n)
     return with_titles(best, load_table(spark, data_dir, "films"))
 
 
+def trained_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None, n: int = 10, lam: float = 10.0
+) -> DataFrame:
+    """Learn and write factors, and recommend ``n`` films by them to everyone who has rated."""
+    output = output or fresh_folder(spark, "results")
+    factorize_ratings(spark, data_dir, output, lam=lam)
+    return recommend_from_factors(spark, data_dir, n, RunLog(spark, output).latest().location)
+
+
 def newcomer_recommendations(
-    spark: SparkSession, data_dir: str, n: int = 10, lam: float = 10.0
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    lam: float = 10.0,
+    model: str | None = None,
+    rank: int = RANK,
 ) -> DataFrame:
-    """Recommend ``n`` films to each newcomer from their first ratings, without retraining."""
-    candidates = checkpoint(_candidates(spark, data_dir))
-    newcomers = fold_in(_ratings(spark, data_dir).where(F.col("is_new")), candidates, RANK, lam)
+    """Recommend ``n`` films to each newcomer from their first ratings, without retraining.
+
+    ``model`` is the folder of a run of :func:`factorize_ratings` with factors of this ``rank``.
+    """
+    candidates = checkpoint(_candidates(spark, data_dir, model))
+    newcomers = fold_in(_ratings(spark, data_dir).where(F.col("is_new")), candidates, rank, lam)
     return with_titles(recommend(newcomers, candidates, n), load_table(spark, data_dir, "films"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import is_finite
+from emberloom.jobs.points import predict_with_polynomial
 from emberloom.operators.curves import (
     best_trial,
     learning_curve,
@@ -20,7 +21,8 @@ from emberloom.operators.regression import (
 )
 from emberloom.operators.scaling import apply_scaling, fit_scaling
 from emberloom.plans.inputs import in_split, sample_points, sample_points_sql, unusable_points
-from emberloom.sources.runs import start_run
+from emberloom.session import fresh_folder
+from emberloom.sources.runs import RunLog, start_run
 from emberloom.sources.tables import small_table
 
 DEGREE = 8
@@ -152,6 +154,24 @@ def flow_polynomial_regression(
     return polynomial_predict(points.where(in_split("val", "test")), model)
 
 
+def flow_polynomial_scoring(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """Predict the outflow at every water level, measured or not, by a stored polynomial.
+
+    Without ``model``, :func:`flow_polynomial_regression` fits and stores one first.
+    """
+    if model is None:
+        output = fresh_folder(spark, "results")
+        flow_polynomial_regression(spark, data_dir, output)
+        run = RunLog(spark, output).latest()
+        if "model" not in run.rows:
+            return small_table(spark, "point_id bigint, prediction double")
+        model = run.path("model")
+    levels = sample_points(spark, data_dir, flow=1).select("point_id", "features")
+    return predict_with_polynomial(levels, model, None)
+
+
 def flow_validation_curve(spark: SparkSession, data_dir: str, degree: int = DEGREE) -> DataFrame:
     """Compare a polynomial's training and validation error at ten penalty strengths."""
     splits = _scaled_splits(_points(spark, data_dir, degree), degree, "train", "val")

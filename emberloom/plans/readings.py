@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberloom.jobs.points import fit_components, project_points
 from emberloom.operators.anomaly import find_anomalies, fit_correlated, fit_detectors, log_density
 from emberloom.operators.pca import pca_fit, pca_project, pca_recover
 from emberloom.operators.scaling import feature_statistics
 from emberloom.plans.inputs import in_split, sample_points, sample_points_sql, unusable_points
-from emberloom.sources.runs import Run, start_run
+from emberloom.session import fresh_folder
+from emberloom.sources.runs import Run, RunLog, start_run
 from emberloom.sources.tables import small_table
 
 WIDTHS = {"gauges": 2, "servers": 11}
@@ -158,3 +160,21 @@ def pca_project_recover(spark: SparkSession, data_dir: str) -> DataFrame:
         return small_table(spark, "point_id bigint, z1 double, z2 double, recovered array<double>")
     recovered = pca_recover(pca_project(servers, components), components)
     return recovered.selectExpr("point_id", "z[0] AS z1", "z[1] AS z2", "recovered")
+
+
+def held_out_projections(
+    spark: SparkSession, data_dir: str, model: str | None = None, k: int = 3
+) -> DataFrame:
+    """Project the held-out server readings on stored components, by default the training split's.
+
+    A large ``lost`` marks a reading that breaks the correlations of the normal ones.
+    """
+    servers = sample_points(spark, data_dir, servers=WIDTHS["servers"])
+    if model is None:
+        train, output = servers.where(in_split("train")), fresh_folder(spark, "results")
+        if train.isEmpty():
+            return small_table(spark, "point_id bigint, z array<double>, lost double")
+        fit_components(train, WIDTHS["servers"], output, k)
+        model = RunLog(spark, output).latest().location
+    held_out = servers.where(in_split("val", "test")).select("point_id", "features")
+    return project_points(held_out, model, None)

@@ -174,7 +174,7 @@ def test_top_terms_are_those_of_the_exact_model(spark, data_dir, messages, vocab
     ) <= found["weight"][-1] + 0.02
 
 
-def test_both_ways_of_fitting_reach_the_exact_weights(spark, either_way):
+def test_the_fit_reaches_the_exact_weights(spark):
     random = np.random.default_rng(0)
     presence = random.uniform(size=(300, 12)) < np.linspace(0.02, 0.4, 12)
     labels = (presence @ random.normal(size=12) + random.normal(0, 0.5, 300) > 0).astype(int)
@@ -183,6 +183,33 @@ def test_both_ways_of_fitting_reach_the_exact_weights(spark, either_way):
     assert theta == pytest.approx(best_hinge_model(presence / 1.0, labels, 0.1), abs=0.02)
 
 
+@pytest.mark.parametrize("size", [1899, 40_000])
+def test_any_vocabulary_gets_the_same_model_under_any_broadcast_limit(spark, request, size):
+    random = np.random.default_rng(0)
+    terms = np.sort(random.choice(size, min(size, 3500), replace=False)) + 1
+    presence = random.uniform(size=(400, len(terms))) < 3 / (5 + np.arange(len(terms)))
+    labels = (presence @ random.normal(size=len(terms)) > 0).astype(int)
+    # The weights lie in the span of the documents, where the exact problem is small.
+    basis = np.linalg.qr(presence.T / 1.0)[0]
+    exact = basis @ best_hinge_model(presence @ basis, labels, 0.1)[1:]
+    sets = [(terms[row].tolist(), label) for row, label in zip(presence, labels)]
+    documents = small_table(spark, "term_ids array<int>, target int", sets)
+    theta = term_svm_fit(documents, size)
+    assert theta[terms] == pytest.approx(exact, abs=0.02)
+    request.getfixturevalue("no_broadcast")
+    assert term_svm_fit(documents, size) == pytest.approx(theta, abs=1e-9)
+
+
+def test_repeated_rows_are_encoded_one_by_one(spark, either_way):
+    terms = Vocabulary(small_table(spark, "id bigint, text string", [(1, "cat"), (2, "dog")]))
+    texts = [(1, "cat"), (1, "cat"), (1, "dog cat"), (None, None)]
+    assert rows(terms.encode(small_table(spark, "n int, body string", texts), "body")) == [
+        (None, [], []),
+        *[(1, [1], [1])] * 2,
+        (1, [2, 1], [1, 2]),
+    ]
+
+
 def test_the_trained_filter_sorts_held_out_mail(
     spark, data_dir, messages, vocabulary_lines, tmp_path, output
 ):
@@ -204,6 +231,15 @@ def test_the_trained_filter_sorts_held_out_mail(
     assert run.figures["test_accuracy_pct"] == pytest.approx(100 * np.mean(tested))
     trained_on = sum(one["split"] == "train" for one in messages)
     assert np.mean(tested) >= (0.9 if trained_on >= 2500 else 0.8)
+    assert list(run.figures["spam_terms"].values()) == sorted(theta[1:], reverse=True)[:15]
+
+    position, message = next(pair for pair in enumerate(messages) if pair[1]["terms"])
+    write_file(tmp_path / "new" / "letter.txt", message["body"])
+    folder = str(tmp_path / "new")
+    ((_, margin, _),) = rows(
+        jobs.classify_mail_folder(spark, folder, vocabulary, run.path("model"), None)
+    )
+    assert margin == pytest.approx(found["margin"][position])
 
 
 def test_a_mail_folder_is_loaded_file_by_file(spark, tmp_path, output):
