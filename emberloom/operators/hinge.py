@@ -25,7 +25,9 @@ _SHARPENING = 0.4
 _SETTLED = 10
 _DUAL_MARGIN = 0.1
 _BIAS_RIDGE = 1e-12
+# The last few steps fix the dual values, except in the hard fits that outlast the usual number.
 _REPLAYED_STEPS = 4
+_USUAL_STEPS = 10
 
 
 class Design(Protocol):
@@ -45,6 +47,7 @@ class _Fit:
     c: float
     thetas: list[np.ndarray]
     bends: list[float]
+    steps: int = 0
     least_objective: float = np.inf
     best: np.ndarray | None = None
 
@@ -73,8 +76,9 @@ class _Fit:
             self.least_objective, self.best = objective, theta
         step = solve(gradient)
         next_bend = bend * _SHARPENING if gradient @ step < _SETTLED * gap else bend
-        self.thetas = [*self.thetas[-_REPLAYED_STEPS:], theta - step]
-        self.bends = [*self.bends[-_REPLAYED_STEPS:], next_bend]
+        kept = slice(-_REPLAYED_STEPS if self.steps < _USUAL_STEPS else 0, None)
+        self.thetas, self.bends = [*self.thetas[kept], theta - step], [*self.bends[kept], next_bend]
+        self.steps += 1
         return (gradient @ step + gap) / objective if objective else 0.0
 
 
