@@ -153,7 +153,7 @@ def fit_hinge(
     costs: Sequence[float],
     steps: NewtonSteps = dense_steps,
     tolerance: float = 1e-3,
-    max_iter: int = 100,
+    max_iter: int = 300,
 ) -> list[np.ndarray]:
     """For each ``c``, the bias and ``width`` weights for blocks ``(features, 0/1 targets)``.
 
