@@ -9,6 +9,7 @@ in one binary value per text, which is also how training jobs read them.
 import base64
 import heapq
 import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.llm.arrays import Words, as_list, bytes_of, concatenated, remembering
+from emberloom.llm.arrays import Words, as_list, bytes_of, concatenated, portions, remembering
 from emberloom.llm.frames import valid_text
 from emberloom.llm.perfect_hash import ABSENT, PerfectHash
 from emberloom.llm.tasks import map_texts
@@ -84,12 +85,7 @@ class ByteVocabulary:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Add the ``ids`` of each whole ``text``, and their number ``n_tokens``.
-
-    There are no special tokens. Null and empty texts have no ids. Repeated rows are each encoded,
-    an empty table stays empty, and nothing is shuffled.
-    """
+def _encoder(vocabulary: ByteVocabulary) -> Callable[[pa.Array], pa.Array]:
     whole_tokens = PerfectHash.build(vocabulary.ranks)
     # The pattern that leaves out the newer characters is slower, and few texts need it.
     pinned = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_NEWER_CHARACTERS}]", vocabulary.pattern)
@@ -110,15 +106,10 @@ def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
             [next(misses) if rank == ABSENT else struct.pack("<I", rank) for rank in found]
         )
 
-    encoded = docs.withColumn("ids", once(map_texts(valid_text("text"), encode, "binary")))
-    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
+    return encode
 
 
-def decode_ids(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for, which need not end at a whole character.
-
-    Null and empty ids give no bytes. Ids that are cut short or not in the vocabulary give null.
-    """
+def _decoder(vocabulary: ByteVocabulary) -> Callable[[pa.Array], pa.Array]:
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_rank) + 1
     tokens = pa.array([by_rank.get(rank, b"") for rank in range(unknown + 1)], pa.binary())
@@ -132,7 +123,50 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
         decoded = concatenated(tokens.take(ids), np.diff(offsets))
         return decoded.take(pa.array(np.arange(len(packed)), mask=broken))
 
+    return decode
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
+
+
+def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """Add the ``ids`` of each whole ``text``, and their number ``n_tokens``.
+
+    There are no special tokens. Null and empty texts have no ids. Repeated rows are each encoded,
+    an empty table stays empty, and nothing is shuffled.
+    """
+    ids = map_texts(valid_text("text"), _encoder(vocabulary), "binary")
+    return _with_token_count(docs.withColumn("ids", once(ids)))
+
+
+def decode_ids(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that ``ids`` stand for, which need not end at a whole character.
+
+    Null and empty ids give no bytes. Ids that are cut short or not in the vocabulary give null.
+    """
     ids = F.coalesce("ids", F.lit(b""))
-    cut_short = F.octet_length(ids) % ID_BYTES != 0
-    whole = F.when(cut_short, F.lit(struct.pack("<I", unknown))).otherwise(ids)
-    return encoded.withColumn("decoded", map_texts(whole, decode, "binary"))
+    unknown = F.lit(struct.pack("<I", max(vocabulary.ranks.values()) + 1))
+    whole = F.when(F.octet_length(ids) % ID_BYTES != 0, unknown).otherwise(ids)
+    return encoded.withColumn("decoded", map_texts(whole, _decoder(vocabulary), "binary"))
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """Rows ``(doc_id, ids, decoded, n_tokens)`` as by :func:`encode_texts` and :func:`decode_ids`.
+
+    Both steps share one Python worker and hand on a portion at a time, which takes far less memory
+    than chaining the two. Other columns are ignored.
+    """
+    encode, decode = _encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            done = 0
+            for ids in map(encode, portions(batch["text"])):
+                doc_ids = batch["doc_id"].slice(done, len(ids))
+                done += len(ids)
+                yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "decoded": decode(ids)})
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
+    schema = "doc_id bigint, ids binary, decoded binary"
+    return _with_token_count(texts.mapInArrow(there_and_back, schema))

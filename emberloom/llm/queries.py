@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberloom.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
+from emberloom.llm.byte_bpe import ByteVocabulary, round_trip
 from emberloom.llm.embedding_duplicates import embedding_duplicates
 from emberloom.llm.extraction import extract_main_text
 from emberloom.llm.language import declared_language, identify_languages
@@ -158,7 +158,7 @@ def token_digests(
     """Checksums of every document's byte-level BPE ids, and of the bytes that they decode to."""
     vocabulary = ByteVocabulary.read(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -8,7 +8,8 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from emberloom.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
+from emberloom.llm import arrays
+from emberloom.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts, round_trip
 from emberloom.llm.perfect_hash import ABSENT, PerfectHash
 from emberloom.llm.queries import token_digests
 from tests.llm.corpus import documents, prose, stored_rows, table, tokenizer_file, with_extras
@@ -68,6 +69,9 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary):
         *[(2, 1, b"b", "col")] * 2,
     ]
     assert decode_ids(encode_texts(docs.limit(0), vocabulary), vocabulary).count() == 0
+    fused = round_trip(docs, vocabulary)
+    assert rows(fused) == rows(decoded.select(fused.columns))
+    assert round_trip(docs.limit(0), vocabulary).count() == 0
 
 
 def test_broken_ids_decode_to_null(spark, vocabulary):
@@ -77,10 +81,11 @@ def test_broken_ids_decode_to_null(spark, vocabulary):
     assert [row[2] for row in rows(decoded)] == [b"", None, None, b"", b"a", None]
 
 
-def test_digests_of_the_supplied_documents(spark, supplied, vocabulary):
+def test_digests_of_the_supplied_documents(spark, supplied, vocabulary, monkeypatch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 50_000)
     docs = sorted((doc["doc_id"], doc["text"]) for doc in stored_rows(supplied, "documents"))
     digests = token_digests(spark, supplied)
-    assert physical_plan(digests).count("ArrowEvalPython") == 2
+    assert physical_plan(digests).count("Arrow") == 1
     assert rows(digests) == [
         (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
         for (doc_id, text), ids in zip(docs, library_ids(vocabulary, [text for _, text in docs]))
