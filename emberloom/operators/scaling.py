@@ -6,6 +6,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +48,14 @@ class Scaling:
         return cls(table["mean"].to_numpy(), table["std"].to_numpy()) if table.num_rows else None
 
 
-def feature_statistics(points: DataFrame, by: Sequence[str] = (), unit: float = 1.0) -> DataFrame:
-    """Rows ``(*by, dim, examples, mean, variance, std)`` of the features divided by ``unit``.
+def feature_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(*by, dim, examples, mean, variance, std)`` for groups of short vectors.
 
     ``variance`` divides by the number of examples and ``std`` by one less. A constant feature has
     exactly its value as the mean and exactly 0 for both.
     """
     values = points.select(*by, F.posexplode("features").alias("position", "value"))
-    value = F.col("value") / float(unit)
+    value = F.col("value")
     varies = F.min(value) != F.max(value)
     return values.groupBy(*by, (F.col("position") + 1).alias("dim")).agg(
         F.count("*").alias("examples"),
@@ -64,8 +66,20 @@ def feature_statistics(points: DataFrame, by: Sequence[str] = (), unit: float =
 
 
 def fit_scaling(points: DataFrame, unit: float = 1.0) -> Scaling | None:
-    """The scaling that standardizes these points, or ``None`` if there are none."""
-    return Scaling.from_table(feature_statistics(points, unit=unit))
+    """The scaling that standardizes ``features / unit``, or ``None`` if there are no points.
+
+    Vectors must be complete and equally long. They are summarized whole, never as a row per value.
+    """
+    vector = array_to_vector(F.col("features").cast("array<double>"))
+    summary = Summarizer.metrics("mean", "std", "min", "max").summary(vector).alias("summary")
+    by_length = points.where(F.col("features").isNotNull()).groupBy(F.size("features"))
+    found = by_length.agg(summary).take(2)
+    if len(found) > 1:
+        raise ValueError("Vectors must be equally long.")
+    if not found:
+        return None
+    mean, deviation, low, high = (values.toArray() / unit for values in found[0]["summary"])
+    return Scaling(np.where(low == high, low, mean), np.where(low == high, 0.0, deviation))
 
 
 def apply_scaling(points: DataFrame, scaling: Scaling, unit: float = 1.0) -> DataFrame:
