@@ -56,6 +56,12 @@ JOBS = (
     points.fit_components,
     points.project_points,
     points.predict_with_polynomial,
+    points.train_linear_svm,
+    points.classify_with_linear_svm,
+    points.train_gaussian_svm,
+    points.classify_with_gaussian_svm,
+    points.train_anomaly_detectors,
+    points.list_anomalies,
     films.recommend_to_newcomers,
     lines.ingest_lines,
     words.count_stream_words,

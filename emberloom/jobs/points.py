@@ -1,15 +1,23 @@
 """Fitting models to any table with a vector column ``features``, and applying stored ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberloom.functions.vectors import if_finite, is_finite_vector
+from emberloom.functions.vectors import if_finite, is_finite_vector, linear_score
 from emberloom.jobs.arguments import Table
+from emberloom.operators import svm
+from emberloom.operators.anomaly import find_anomalies, fit_detectors
+from emberloom.operators.batches import map_finite_vectors
 from emberloom.operators.pca import Components, pca_fit, pca_project
 from emberloom.operators.polynomial import Polynomial, polynomial_predict
+from emberloom.operators.sampling import sample_vectors
 from emberloom.operators.scaling import Scaling
-from emberloom.sources.parameters import read_parameters
-from emberloom.sources.runs import start_run
+from emberloom.sources.parameters import load_theta, parameter_table, read_parameters
+from emberloom.sources.runs import Run, start_run
+
+# The name under which a linear machine is stored, and the data set of rows that name none.
+LINEAR_MACHINE = "margins"
+ONLY_DATASET = "all"
 
 
 def fit_components(points: Table, width: int, output: str | None, k: int = 2) -> DataFrame:
@@ -42,3 +50,97 @@ def predict_with_polynomial(points: Table, model: str, output: str | None) -> Da
     usable = points.withColumn("features", if_finite("features", 1, F.col("features")))
     with start_run(spark, output) as run:
         return run.write_table("predictions", polynomial_predict(usable, polynomial))
+
+
+def _is_example(width: int) -> Column:
+    return is_finite_vector("features", width) & F.col("target").isin(0, 1)
+
+
+def _usable(run: Run, points: DataFrame, usable: Column, name: str = "points") -> DataFrame:
+    """The rows that a fit can use; the others are set aside as ``unusable_<name>``."""
+    if points.where(usable).isEmpty():
+        raise ValueError(f"None of the {name} is usable; check the width and the targets.")
+    run.set_aside(f"unusable_{name}", points.where(~usable.eqNullSafe(True)))
+    return points.where(usable)
+
+
+def train_linear_svm(points: Table, width: int, output: str | None, c: float = 1.0) -> DataFrame:
+    """Write a linear machine for rows with ``width`` features and a 0/1 ``target``."""
+    with start_run(points.sparkSession, output) as run:
+        theta = svm.linear_svm_fit(_usable(run, points, _is_example(width)), width, c)
+        return run.write_table("model", parameter_table(run.spark, {LINEAR_MACHINE: theta}))
+
+
+def classify_with_linear_svm(points: Table, model: str, output: str | None) -> DataFrame:
+    """Write each row's ``margin`` and ``prediction`` by a stored linear machine.
+
+    Both are null for unusable features.
+    """
+    theta = load_theta(read_parameters(points.sparkSession, model), LINEAR_MACHINE)
+    margin = if_finite("features", len(theta) - 1, linear_score("features", theta))
+    with start_run(points.sparkSession, output) as run:
+        return run.write_table("predictions", svm.with_verdict(points.withColumn("margin", margin)))
+
+
+def train_gaussian_svm(
+    points: Table,
+    width: int,
+    output: str | None,
+    c: float = 1.0,
+    sigma: float = 0.1,
+    landmarks: int = 256,
+) -> DataFrame:
+    """Write a Gaussian-kernel machine for rows with ``width`` features and a 0/1 ``target``.
+
+    It is fitted to all of them, and supported by at most ``landmarks``.
+    """
+    with start_run(points.sparkSession, output) as run:
+        examples = _usable(run, points, _is_example(width)).select("features", "target")
+        support = sample_vectors(examples, "features", width, landmarks)
+        machine = svm.gaussian_svm_fit(examples, support, c, sigma)
+        return run.write_table("model", machine.to_table(run.spark))
+
+
+def classify_with_gaussian_svm(points: Table, model: str, output: str | None) -> DataFrame:
+    """Write each row's ``margin`` and ``prediction`` by a stored Gaussian-kernel machine.
+
+    Both are null for unusable features.
+    """
+    machine = svm.KernelMachine.from_table(read_parameters(points.sparkSession, model))
+    width = machine.support.shape[1]
+    scored = map_finite_vectors(
+        points, "features", width, lambda rows: [machine.margins(rows)], "margin double", True
+    )
+    with start_run(points.sparkSession, output) as run:
+        return run.write_table("predictions", svm.with_verdict(scored))
+
+
+def _with_dataset(points: DataFrame) -> DataFrame:
+    if "dataset" in points.columns:
+        return points
+    return points.withColumn("dataset", F.lit(ONLY_DATASET))
+
+
+def train_anomaly_detectors(
+    points: Table, examples: Table, width: int, output: str | None
+) -> DataFrame:
+    """Write a normal model of the points, tuned on examples whose ``target`` is 1 for a fault.
+
+    Tables with a column ``dataset`` get one detector for each of its values.
+    """
+    with start_run(points.sparkSession, output) as run:
+        train = _usable(run, points, is_finite_vector("features", width))
+        val = _usable(run, examples, _is_example(width), "examples")
+        detectors = fit_detectors(_with_dataset(train), _with_dataset(val))
+        if detectors.isEmpty():
+            raise ValueError("No data set has both examples and features that all vary.")
+        return run.write_table("detectors", detectors)
+
+
+def list_anomalies(points: Table, model: str, output: str | None) -> DataFrame:
+    """Write the rows that stored detectors find too unlikely; unusable features are not judged."""
+    found = find_anomalies(_with_dataset(points), points.sparkSession.read.parquet(model))
+    with start_run(points.sparkSession, output) as run:
+        anomalies = run.write_table("anomalies", found)
+        run.report(anomalies=run.rows["anomalies"])
+    return anomalies

@@ -66,6 +66,25 @@ def chip_cross_features(spark: SparkSession, data_dir: str, degree: int = 6) ->
     return chips.select("line_id", cross_features("features", degree).alias("features"))
 
 
+CHIP_SCORES_SQL = f"""
+    SELECT
+        line_id,
+        1 / (1 + exp(-list_dot_product(features, theta))) AS probability,
+        (probability >= 0.5)::INTEGER AS prediction
+    FROM ({_CHIP_PRODUCTS_SQL}), ({theta_sql("chips")})
+"""
+
+
+def chip_scoring(
+    spark: SparkSession, data_dir: str, model: str | None = None, degree: int = 6
+) -> DataFrame:
+    """Give every chip its chance of passing under a stored model of products up to ``degree``."""
+    theta = load_theta(stored_weights(spark, data_dir, model), "chips", degree * (degree + 3) // 2)
+    chips = csv_points(spark, data_dir, "chips", CHIP_FIELDS)
+    products = chips.withColumn("features", cross_features("features", degree, lowest=1))
+    return logistic_predict(products, theta).select("line_id", "probability", "prediction")
+
+
 LOGISTIC_COST_GRADIENT_SQL = f"""
     WITH scored AS (
         SELECT *, list_dot_product(features, theta) AS z

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberloom.jobs.points import LINEAR_MACHINE
 from emberloom.operators import svm
 from emberloom.operators.kernels import (
     KernelMap,
@@ -46,7 +47,7 @@ def linear_svm(
     with start_run(spark, output) as run:
         run.report(unusable_points=unusable_points(spark, data_dir, points, "margins"))
         theta = svm.linear_svm_fit(points, 2, c)
-        run.write_table("model", parameter_table(spark, {"margins": theta}))
+        run.write_table("model", parameter_table(spark, {LINEAR_MACHINE: theta}))
     parameters = dict(zip(("bias", "w1", "w2"), map(F.lit, theta.tolist())))
     quality = svm.linear_svm_quality(points, theta, c).withColumns(parameters)
     return quality.select("examples", "w1", "w2", "bias", "objective", "accuracy")

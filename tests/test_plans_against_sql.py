@@ -45,6 +45,7 @@ STATEMENTS = {
     flow.scale_held_out_powers: flow.SCALED_HELD_OUT_POWERS_SQL,
     classification.admission_scoring: classification.ADMISSION_SCORES_SQL,
     classification.chip_cross_features: classification.CHIP_CROSS_FEATURES_SQL,
+    classification.chip_scoring: classification.CHIP_SCORES_SQL,
     classification.logistic_cost_gradient: classification.LOGISTIC_COST_GRADIENT_SQL,
     margins.landmark_kernels: margins.LANDMARK_KERNELS_SQL,
     margins.gaussian_svm_scoring: margins.KERNEL_MACHINE_SCORES_SQL,
