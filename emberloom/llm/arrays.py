@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 16 * 2**20
 
 
 class Words(NamedTuple):
@@ -36,9 +36,9 @@ class Words(NamedTuple):
         """The position of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def replaced(self, replacements: list[bytes]) -> pa.Array:
+    def replaced(self, replacements: pa.Array) -> pa.Array:
         """Each text as the concatenation of what replaces its words."""
-        return concatenated(pa.array(replacements, pa.binary()).take(self.codes), self.counts)
+        return concatenated(replacements.take(self.codes), self.counts)
 
 
 def as_list(values: pa.Array) -> list:
@@ -82,22 +82,33 @@ def steps(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about ``SLICE_BYTES``, which bound the memory of the work on them."""
+def portions(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``size`` bytes, which bound the memory of the work on them."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (texts[start:end] for start, end in itertools.pairwise([0, *cuts, len(texts)]))
 
 
-def remembering(compute: Callable[[list], Iterable]) -> Callable[[list], list]:
-    """Make a function of many different words skip those that its task has lately seen."""
-    known = {}
-
-    def recall(words: list) -> list:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        unseen = [word for word in words if word not in known]
-        known.update(zip(unseen, compute(unseen), strict=True))
-        return list(map(known.get, words))
+def remembering(compute: Callable[[list], Iterable[bytes]]) -> Callable[[pa.Array], pa.Array]:
+    """Make a function of many different words skip those that its task has lately seen.
+
+    Words and results are held in Arrow buffers, at a fraction of the size of Python objects, and
+    are forgotten once they outgrow ``REMEMBERED_BYTES``.
+    """
+    known = results = None
+
+    def recall(words: pa.Array) -> pa.Array:
+        nonlocal known, results
+        if known is None or known.nbytes + results.nbytes > REMEMBERED_BYTES:
+            known, results = words[:0], pa.array([], pa.binary())
+        # Looking the known words up among the new ones builds the smaller hash table.
+        asked = pc.index_in(known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(unseen))
+        computed = pa.array(list(compute(as_list(unseen))), pa.binary())
+        known, results = pa.concat_arrays([known, unseen]), pa.concat_arrays([results, computed])
+        return results.take(places)
 
     return recall

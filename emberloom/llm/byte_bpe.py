@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.llm.arrays import Words, as_list, bytes_of, concatenated, portions, remembering
+from emberloom.llm.arrays import (
+    Words,
+    as_list,
+    binary_array,
+    bytes_of,
+    concatenated,
+    portions,
+    remembering,
+)
 from emberloom.llm.frames import valid_text
 from emberloom.llm.perfect_hash import ABSENT, PerfectHash
 from emberloom.llm.tasks import map_texts
@@ -99,12 +107,11 @@ def _encoder(vocabulary: ByteVocabulary) -> Callable[[pa.Array], pa.Array]:
             for text, newer in zip(texts.to_pylist(), has_newer)
         ]
         words = Words.from_lists(pa.array(split, pa.list_(pa.binary())))
-        pieces = as_list(words.distinct)
-        found = whole_tokens.get(pieces).tolist()
-        misses = iter(merged([piece for piece, rank in zip(pieces, found) if rank == ABSENT]))
-        return words.replaced(
-            [next(misses) if rank == ABSENT else struct.pack("<I", rank) for rank in found]
-        )
+        ranks = whole_tokens.get(as_list(words.distinct))
+        ids = binary_array(ranks.astype("<u4"), ID_BYTES * np.arange(len(ranks) + 1))
+        missed = pa.array(ranks == ABSENT)
+        ids = pc.replace_with_mask(ids, missed, merged(words.distinct.filter(missed)))
+        return words.replaced(ids)
 
     return encode
 

@@ -23,6 +23,8 @@ from emberloom.llm.word_tokens import WordTokenizer
 
 SHARD_BYTES = 4 * 2**20
 _BUCKETS = 2**16
+# Encoding shares its memory with the tokenizer and the remembered words, so it takes little text.
+_ENCODED_AT_ONCE = 2**20
 # What a document weighs beyond its text, which bounds the number of empty ones in a shard.
 _DOCUMENT_BYTES = 128
 _ENCODED = "doc_id bigint, bucket int, ids binary, terms binary, impacts binary"
@@ -64,7 +66,7 @@ def _encode(
     load_encoder = functools.cache(tokenizer.encoder)
     for batch in filter(len, batches):
         done = 0
-        for portion in portions(batch["text"]):
+        for portion in portions(batch["text"], _ENCODED_AT_ONCE):
             words = Words.split(portion)
             counted = TermCounts.of(words)
             offsets = offsets_of(counted.counts)

@@ -55,7 +55,7 @@ class WordTokenizer:
         ids_of = remembering(functools.partial(self._encode_words, self._load()))
 
         def encode(words: Words) -> pa.Array:
-            return words.replaced(ids_of(as_list(words.distinct)))
+            return words.replaced(ids_of(words.distinct))
 
         return encode
 
