@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from emberloom.session import fresh_folder
 from emberloom.sources.files import Folder
-from emberloom.sources.tables import small_table
+from emberloom.sources.tables import column_named, small_table
 from emberloom.sources.text import write_lines
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ class Run:
         counted = frame.observe(written, F.count(F.lit(1)).alias("rows"))
         counted.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
         self.rows[name] = written.get["rows"]
-        return self.read_table(name, frame.schema).select(frame.columns)
+        return self.read_table(name, frame.schema).select(*map(column_named, frame.columns))
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table of this run."""

@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def small_table(spark: SparkSession, schema: str, rows: list[tuple] | None = None) -> DataFrame:
     """Turn a few rows, or none, into a one-partition DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)
