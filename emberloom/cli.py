@@ -22,6 +22,7 @@ from emberloom.jobs import (
     mail,
     points,
     regression,
+    tables,
     titles,
 )
 from emberloom.plans import all_plans
@@ -46,6 +47,7 @@ JOBS = (
     regression.fit_until_flat,
     classification.train_admissions,
     classification.train_chip_test,
+    classification.score_chips,
     classification.classify_with_forest,
     clustering.load_named_points,
     clustering.cluster_named_points,
@@ -62,7 +64,13 @@ JOBS = (
     points.classify_with_gaussian_svm,
     points.train_anomaly_detectors,
     points.list_anomalies,
+    tables.fit_table_bases,
+    tables.project_table,
+    tables.train_table_svm,
+    tables.classify_table,
     films.recommend_to_newcomers,
+    films.recommend_with_model,
+    films.cross_validate_ratings,
     lines.ingest_lines,
     words.count_stream_words,
     words.track_top_words,

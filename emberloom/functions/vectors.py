@@ -70,6 +70,12 @@ def is_finite_vector(vector: str, width: int) -> Column:
     return F.expr(f"coalesce(size(`{vector}`) = {width} AND {finite}, false)")
 
 
+def finite_length(vector: str) -> Column:
+    """The length of a non-empty array of finite numbers, and null for any other."""
+    finite = f"forall(`{vector}`, _value -> abs(_value) < double('inf'))"
+    return F.expr(f"if({finite}, nullif(size(`{vector}`), 0), NULL)")
+
+
 def if_finite(vector: str, width: int, result: Column) -> Column:
     """``result`` where the vector is exactly ``width`` finite numbers, and null elsewhere."""
     return F.when(is_finite_vector(vector, width), result)
@@ -86,6 +92,12 @@ def linear_score(vector: str, theta: Sequence[float]) -> Column:
     return F.expr(f"{_sql(theta[0])} + {weighted}")
 
 
+def centred_score(vector: str, centre: Sequence[float], theta: Sequence[float]) -> Column:
+    """The :func:`linear_score` of the vector's difference from ``centre``."""
+    weighted = _sum_over_positions("({0} - {1}) * {2}", len(centre), vector, centre, theta[1:])
+    return F.expr(f"{_sql(theta[0])} + {weighted}")
+
+
 def linear_map(vector: str, matrix: np.ndarray) -> Column:
     """The vector's dot product with each row of a small matrix."""
     products = (_sum_over_positions("{0} * {1}", len(row), vector, row) for row in matrix)

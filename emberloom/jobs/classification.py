@@ -14,7 +14,7 @@ from emberloom.jobs.arguments import Lines
 from emberloom.operators.forest import forest_fit, forest_predict
 from emberloom.operators.logistic import logistic_fit, logistic_predict
 from emberloom.operators.metrics import accuracy_pct
-from emberloom.sources.parameters import parameter_table
+from emberloom.sources.parameters import load_theta, parameter_table, read_parameters
 from emberloom.sources.points import (
     accepted,
     parse_labeled_points,
@@ -73,6 +73,30 @@ def train_chip_test(
     return scored.withColumnRenamed("target", "passed")
 
 
+def chip_verdicts(chips: DataFrame, parameters: DataFrame, degree: int = 6) -> DataFrame:
+    """Rows ``(line_id, probability, prediction)``; a model of another ``degree`` is refused."""
+    theta = load_theta(parameters, "chips", degree * (degree + 3) // 2)
+    products = chips.withColumn("features", cross_features("features", degree, lowest=1))
+    return logistic_predict(products, theta).select("line_id", "probability", "prediction")
+
+
+def score_chips(lines: Lines, model: str, output: str | None, degree: int = 6) -> DataFrame:
+    """Pass or fail every chip of a file with a stored model; the label's value is ignored."""
+    with start_run(lines.sparkSession, output) as run:
+        chips = accepted(store_points(run, parse_labeled_points(lines, CHIP_FIELDS)))
+        verdicts = chip_verdicts(chips, read_parameters(run.spark, model), degree)
+        return run.write_table("verdicts", verdicts)
+
+
+def store_cases(
+    run: Run, train: DataFrame, test: DataFrame, fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The well-formed lines of a training file, and of a test file whose last field is ignored."""
+    examples = _labelled(run, train, fields, "train_lines")
+    unlabelled = parse_labeled_points(test, fields, keep_label=False)
+    return examples, accepted(store_points(run, unlabelled, "test_lines"))
+
+
 def classify_with_forest(
     train: Lines,
     test: Lines,
@@ -86,8 +110,6 @@ def classify_with_forest(
     The last field of a test line is ignored.
     """
     with start_run(train.sparkSession, output) as run:
-        examples = _labelled(run, train, fields, "train_lines")
-        unlabelled = parse_labeled_points(test, fields, keep_label=False)
-        cases = accepted(store_points(run, unlabelled, "test_lines"))
+        examples, cases = store_cases(run, train, test, fields)
         scored = forest_predict(cases, forest_fit(examples, trees=trees, max_depth=max_depth))
         return run.write_table("predictions", scored.select("line_id", "features", "prediction"))

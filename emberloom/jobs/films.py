@@ -1,12 +1,22 @@
-"""Training the film recommender, from rows ``(user_id, film_id, rating, is_new)``."""
+"""Training, using and testing the recommender, on rows ``(user_id, film_id, rating, is_new)``."""
+
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.jobs.arguments import Table
+from emberloom.operators.batches import spread
 from emberloom.operators.factorization import FactorModel, factorize
-from emberloom.operators.joins import lookup
-from emberloom.operators.recommendation import recommend, with_titles
+from emberloom.operators.ratings import observed_ratings
+from emberloom.operators.recommendation import (
+    fold_in,
+    predict_ratings,
+    recommend,
+    with_factors,
+    with_titles,
+)
+from emberloom.session import checkpoint
 from emberloom.sources.rating_table import RatingTable
 from emberloom.sources.runs import Run, start_run
 from emberloom.sources.text import read_dictionary
@@ -43,8 +53,59 @@ def recommend_to_newcomers(
         newcomers = users.join(newcomer_ids, "user_id")
         names = read_dictionary(spark, titles).toDF("film_id", "title")
         titled = with_titles(recommend(newcomers, films, n), names)
-        explained = titled.join(newcomers.withColumnRenamed("factors", "user_factors"), "user_id")
-        films = films.withColumnRenamed("factors", "film_factors")
-        explained = lookup(explained, films, "film_id", costly=True)
-        columns = [*titled.columns, "film_mean", "user_factors", "film_factors"]
-        return run.write_table("recommendations", explained.select(columns))
+        return run.write_table("recommendations", with_factors(titled, newcomers, films))
+
+
+def recommend_with_model(
+    model: str, entries: Table, titles: Table, output: str | None, n: int = 10, lam: float = 10.0
+) -> DataFrame:
+    """Recommend ``n`` films to the users of a stored model and to newcomers, without training.
+
+    ``model`` is the folder of a training run, and ``titles`` has rows ``(film_id, title)``. A user
+    whom the model lacks gets the factors that best fit their new ratings of its films.
+    """
+    spark = entries.sparkSession
+    known, films = (spark.read.parquet(f"{model}/{side}") for side in ("users", "films"))
+    (rank,) = films.select(F.size("factors")).first() or (1,)
+    new = observed_ratings(entries.where(F.col("is_new")).select("user_id", "film_id", "rating"))
+    newcomers = fold_in(new, films, rank, lam).join(known, "user_id", "left_anti")
+    with start_run(spark, output) as run:
+        users = known.unionByName(run.write_table("newcomers", newcomers))
+        titled = with_titles(recommend(spread(users), films, n), titles)
+        return run.write_table("recommendations", with_factors(titled, users, films))
+
+
+def cross_validate_ratings(
+    entries: Table, output: str | None, folds: int = 3, rank: int = 10, lam: float = 10.0
+) -> DataFrame:
+    """Predict every rating by a model of the other folds, beside its film's mean in those folds.
+
+    A rating's fold is the sum of its two ids modulo ``folds``. Reports the root mean squared error
+    of both, per fold and overall, and the number of ratings whose film no other fold has.
+    """
+    if folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
+    # The sum of the ids themselves could overflow.
+    fold = (F.pmod("user_id", F.lit(folds)) + F.pmod("film_id", F.lit(folds))) % folds
+    dealt = entries.select("user_id", "film_id", fold.cast("int").alias("fold"), "rating")
+    ratings, parts = checkpoint(observed_ratings(dealt)), []
+    with start_run(entries.sparkSession, output) as run:
+        for number in range(folds):
+            held_out = F.col("fold") == number
+            users, films, _ = factorize(ratings.where(~held_out), rank, lam)
+            users, films = checkpoint(users), checkpoint(films)
+            parts.append(predict_ratings(ratings.where(held_out), users, films, rank))
+        predictions = run.write_table("predictions", functools.reduce(DataFrame.union, parts))
+        _report_errors(run, predictions)
+    return predictions
+
+
+def _report_errors(run: Run, predictions: DataFrame) -> None:
+    guesses = ("prediction", "baseline")
+    errors = (F.sqrt(F.avg((F.col(name) - F.col("rating")) ** 2)).alias(name) for name in guesses)
+    missing = F.count_if(F.isnull("prediction")).alias("missing")
+    totals = predictions.rollup("fold").agg(missing, *errors).collect()
+    by_fold = {"all" if row.fold is None else str(row.fold): row for row in totals}
+    for name in guesses:
+        run.report(**{f"{name}_rmse": {fold: by_fold[fold][name] for fold in sorted(by_fold)}})
+    run.report(unpredicted_ratings=by_fold["all"].missing if totals else 0)

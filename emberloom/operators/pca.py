@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import UNROLLED_WIDTH, if_finite, linear_map, squared_distance
 from emberloom.operators.batches import map_finite_vectors
-from emberloom.operators.scaling import Scaling, apply_scaling, moments
+from emberloom.operators.scaling import Moments, Scaling, apply_scaling, moments
 from emberloom.sources.tables import collect_model, table_of_columns
 
 _NEGLIGIBLE_LOADING = 1e-9
@@ -47,14 +47,17 @@ class Components:
 def pca_fit(
     points: DataFrame, width: int, k: int, min_eigenvalue: float = 0.0, weight: str | None = None
 ) -> Components | None:
-    """The first ``k`` components, or ``None`` without rows. Scaling and covariance share one pass.
+    """The :func:`components_of` the rows, or ``None`` without any, found in one pass."""
+    found = moments(points, width, weight)
+    return None if found is None else components_of(found, k, min_eigenvalue)
+
+
+def components_of(found: Moments, k: int, min_eigenvalue: float = 0.0) -> Components:
+    """The first ``k`` components of the vectors with these moments.
 
     The covariance divides by the number of rows. A component's first notable loading is positive,
     and one with less variance than ``min_eigenvalue`` is all zeros.
     """
-    found = moments(points, width, weight)
-    if found is None:
-        return None
     factors = found.scaling.factors
     eigenvalues, axes = np.linalg.eigh(found.covariance * np.outer(factors, factors))
     eigenvalues, directions = np.maximum(eigenvalues[::-1][:k], 0), axes.T[::-1][:k]

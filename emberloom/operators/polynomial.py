@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberloom.functions.vectors import power_features
 from emberloom.operators.regression import least_squares, linear_predict
 from emberloom.operators.scaling import Scaling, apply_scaling
-from emberloom.sources.parameters import load_matrices, load_theta, parameter_table
+from emberloom.sources.parameters import load_theta, parameter_table
 
 
 @dataclass(frozen=True)
@@ -22,16 +22,14 @@ class Polynomial:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model and its scaling as one parameter table."""
-        scaling = parameter_table(spark, vars(self.scaling), first_column=1)
+        scaling = self.scaling.to_parameters(spark)
         return parameter_table(spark, {"theta": self.theta}).union(scaling)
 
     @classmethod
     def from_table(cls, parameters: DataFrame) -> Self:
         """Load what :meth:`to_table` stored."""
         theta = load_theta(parameters, "theta")
-        shapes = dict.fromkeys(["mean", "deviation"], (1, len(theta) - 1))
-        mean, deviation = load_matrices(parameters, shapes, first_column=1)
-        return cls(theta, Scaling(mean[0], deviation[0]))
+        return cls(theta, Scaling.from_parameters(parameters, len(theta) - 1))
 
 
 def with_powers(points: DataFrame, degree: int) -> DataFrame:

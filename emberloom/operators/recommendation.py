@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberloom.functions.vectors import dot
 from emberloom.operators.factorization import best_factors
 from emberloom.operators.joins import Facts, lookup
 from emberloom.operators.matching import AFFINITY, best_matches
@@ -29,6 +30,27 @@ def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     return titled.select("user_id", "place", "film_id", "title", "score")
 
 
+def with_factors(recommendations: DataFrame, users: DataFrame, films: DataFrame) -> DataFrame:
+    """Add the ``film_mean``, ``user_factors`` and ``film_factors`` that each score comes from."""
+    of_users = recommendations.join(users.withColumnRenamed("factors", "user_factors"), "user_id")
+    traits = films.withColumnRenamed("factors", "film_factors")
+    explained = lookup(of_users, traits, "film_id", costly=True)
+    return explained.select(*recommendations.columns, "film_mean", "user_factors", "film_factors")
+
+
+def predict_ratings(pairs: DataFrame, users: DataFrame, films: DataFrame, rank: int) -> DataFrame:
+    """Add ``baseline``, the film's mean, and ``prediction`` to rows ``(user_id, film_id)``.
+
+    An unknown user gets the baseline, and an unknown film makes both null.
+    """
+    tastes = users.selectExpr("user_id", "factors AS tastes")
+    traits = films.selectExpr("film_id", "film_mean AS baseline", "factors AS traits")
+    paired = lookup(pairs, tastes, "user_id", "left")
+    paired = lookup(paired, traits, "film_id", "left", costly=True)
+    prediction = F.col("baseline") + F.coalesce(dot("tastes", "traits", rank), F.lit(0.0))
+    return paired.select(*pairs.columns, "baseline", prediction.alias("prediction"))
+
+
 def fold_in(ratings: DataFrame, films: DataFrame, rank: int, lam: float = 10.0) -> DataFrame:
     """Factors for the users of ``ratings``, with the films' factors and means left as they are."""
     centred = Facts(center_ratings(ratings, films), "film_id", costly=True)

@@ -15,6 +15,7 @@ from emberloom.functions.matrices import to_matrix
 from emberloom.functions.vectors import UNROLLED_WIDTH, if_finite, rescale
 from emberloom.operators.batches import map_finite_vectors
 from emberloom.operators.summaries import summarize
+from emberloom.sources.parameters import load_matrices, parameter_table
 from emberloom.sources.tables import collect_model, table_of_columns
 
 
@@ -47,6 +48,17 @@ class Scaling:
         table = collect_model(statistics.select("dim", "mean", "std"), "statistics").sort_by("dim")
         return cls(table["mean"].to_numpy(), table["std"].to_numpy()) if table.num_rows else None
 
+    def to_parameters(self, spark: SparkSession) -> DataFrame:
+        """The statistics as rows of a model's parameter table."""
+        return parameter_table(spark, vars(self), first_column=1)
+
+    @classmethod
+    def from_parameters(cls, parameters: DataFrame, width: int) -> Self:
+        """Load what :meth:`to_parameters` stored for ``width`` features."""
+        shapes = dict.fromkeys(["mean", "deviation"], (1, width))
+        mean, deviation = load_matrices(parameters, shapes, first_column=1)
+        return cls(mean[0], deviation[0])
+
 
 def feature_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows ``(*by, dim, examples, mean, variance, std)`` for groups of short vectors.

@@ -12,17 +12,18 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.matrices import to_matrix, with_intercept
-from emberloom.functions.vectors import linear_score
+from emberloom.functions.vectors import centred_score, linear_score
 from emberloom.operators.batches import map_features
 from emberloom.operators.blocks import Blocks, labelled_blocks
 from emberloom.operators.hinge import fit_hinge
 from emberloom.operators.kernels import KernelMap, gaussian_similarities
+from emberloom.operators.scaling import Scaling, apply_scaling, fit_scaling
 from emberloom.operators.summaries import summarize
-from emberloom.sources.parameters import load_matrices, parameter_table
+from emberloom.sources.parameters import load_matrices, load_theta, parameter_table
 
 # The values that a grid search tries for both c and sigma, and the pair that wins a tie.
 GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0)
@@ -73,6 +74,41 @@ def linear_svm_quality(points: DataFrame, theta: np.ndarray, c: float) -> DataFr
     return quality.where(F.col("examples") > 0)
 
 
+@dataclass(frozen=True)
+class ScaledMachine:
+    """A linear machine of standardized features, with the training scaling that it depends on."""
+
+    theta: np.ndarray
+    scaling: Scaling
+
+    @classmethod
+    def from_table(cls, parameters: DataFrame) -> Self:
+        """Load what :meth:`to_table` stored."""
+        theta = load_theta(parameters, "machine")
+        return cls(theta, Scaling.from_parameters(parameters, len(theta) - 1))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The machine and its scaling as one parameter table."""
+        weights = parameter_table(spark, {"machine": self.theta})
+        return weights.union(self.scaling.to_parameters(spark))
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.scaling.mean)
+
+    def margin(self, vector: str) -> Column:
+        """The score of a column of unscaled vectors."""
+        return centred_score(vector, self.scaling.mean, self.theta * np.r_[1, self.scaling.factors])
+
+
+def scaled_svm_fit(points: DataFrame, c: float = 1.0) -> ScaledMachine:
+    """Standardize one or more points, so that their units do not matter, and fit a machine."""
+    scaling = fit_scaling(points)
+    theta = linear_svm_fit(apply_scaling(points, scaling), len(scaling.mean), c)
+    return ScaledMachine(theta, scaling)
+
+
 @dataclass(frozen=True)
 class KernelMachine:
     """A bias plus Gaussian bumps of signed height around support points."""

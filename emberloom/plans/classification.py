@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from emberloom.functions.vectors import cross_features
 from emberloom.jobs.classification import (
     CHIP_FIELDS,
+    CLINIC_FIELDS,
     EXAM_FIELDS,
+    chip_verdicts,
     classify_with_forest,
+    store_cases,
     train_admissions,
     train_chip_test,
 )
+from emberloom.jobs.tables import classify_table, train_table_svm
 from emberloom.operators.logistic import logistic_gradient, logistic_predict
 from emberloom.plans.inputs import csv_file, csv_points, csv_points_sql, stored_weights, theta_sql
 from emberloom.sources.parameters import load_theta
+from emberloom.sources.runs import RunLog, start_run
+from emberloom.sources.tables import small_table
+
+CLINIC_FILES = ("clinic_train", "clinic_test")
 
 
 def admission_classifier(
@@ -30,10 +38,31 @@ def chip_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def clinic_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a random forest on the clinic's diagnosed cases and classify its test cases."""
-    train, test = (csv_file(spark, data_dir, name) for name in ("clinic_train", "clinic_test"))
+    train, test = (csv_file(spark, data_dir, name) for name in CLINIC_FILES)
     return classify_with_forest(train, test, output)
 
 
+def table_svm_classification(
+    spark: SparkSession, data_dir: str, output: str | None = None, c: float = 1.0
+) -> DataFrame:
+    """Train and store a linear machine on the clinic's diagnosed cases, and classify all cases.
+
+    Loading, training and classifying are one run each. Without both diagnoses there are no rows.
+    """
+    files = (
+        csv_file(spark, data_dir, name).withColumn("file_name", F.lit(name))
+        for name in CLINIC_FILES
+    )
+    with start_run(spark, output) as run:
+        examples, cases = store_cases(run, *files, CLINIC_FIELDS)
+    if examples.select("target").distinct().count() < 2:
+        return small_table(spark, "line_id bigint, file_name string, margin double, prediction int")
+    train_table_svm(examples, run.output, c=c)
+    model = RunLog(spark, run.output).latest().location
+    every_case = examples.unionByName(cases).select("line_id", "file_name", "features")
+    return classify_table(every_case, model, run.output).drop("features")
+
+
 ADMISSION_SCORES_SQL = f"""
     SELECT
         line_id,
@@ -79,10 +108,8 @@ def chip_scoring(
     spark: SparkSession, data_dir: str, model: str | None = None, degree: int = 6
 ) -> DataFrame:
     """Give every chip its chance of passing under a stored model of products up to ``degree``."""
-    theta = load_theta(stored_weights(spark, data_dir, model), "chips", degree * (degree + 3) // 2)
     chips = csv_points(spark, data_dir, "chips", CHIP_FIELDS)
-    products = chips.withColumn("features", cross_features("features", degree, lowest=1))
-    return logistic_predict(products, theta).select("line_id", "probability", "prediction")
+    return chip_verdicts(chips, stored_weights(spark, data_dir, model), degree)
 
 
 LOGISTIC_COST_GRADIENT_SQL = f"""

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.functions.vectors import is_finite_vector
-from emberloom.jobs.films import store_factors, store_ratings
+from emberloom.jobs.films import (
+    cross_validate_ratings,
+    recommend_with_model,
+    store_factors,
+    store_ratings,
+)
 from emberloom.operators import ratings
 from emberloom.operators.batches import spread
 from emberloom.operators.factorization import factorize
@@ -193,3 +198,38 @@ def newcomer_recommendations(
     candidates = checkpoint(_candidates(spark, data_dir, model))
     newcomers = fold_in(_ratings(spark, data_dir).where(F.col("is_new")), candidates, rank, lam)
     return with_titles(recommend(newcomers, candidates, n), load_table(spark, data_dir, "films"))
+
+
+def recommend_from_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    n: int = 10,
+    lam: float = 10.0,
+) -> DataFrame:
+    """Recommend ``n`` titled films to the users of a stored model and to later newcomers.
+
+    ``model`` is the folder of a run of :func:`factorize_ratings`. Without it, a model of the
+    ratings that are not new is learned and stored first.
+    """
+    entries, titles = (load_table(spark, data_dir, name) for name in ("film_ratings", "films"))
+    if model is None:
+        with start_run(spark, output) as run:
+            earlier = ratings.observed_ratings(entries.where(~F.col("is_new")).drop("is_new"))
+            store_factors(run, factorize(checkpoint(earlier), RANK, lam))
+        model = run.location
+    return recommend_with_model(model, entries, titles, output, n, lam)
+
+
+def rating_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folds: int = 3,
+    rank: int = RANK,
+    lam: float = 10.0,
+) -> DataFrame:
+    """Measure how well learned factors predict unseen ratings, against each film's mean."""
+    entries = load_table(spark, data_dir, "film_ratings")
+    return cross_validate_ratings(entries, output, folds, rank, lam)

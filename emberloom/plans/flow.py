@@ -154,22 +154,23 @@ def flow_polynomial_regression(
     return polynomial_predict(points.where(in_split("val", "test")), model)
 
 
-def flow_polynomial_scoring(
-    spark: SparkSession, data_dir: str, model: str | None = None
+def stored_polynomial_scoring(
+    spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Predict the outflow at every water level, measured or not, by a stored polynomial.
 
     Without ``model``, :func:`flow_polynomial_regression` fits and stores one first.
     """
     if model is None:
-        output = fresh_folder(spark, "results")
+        output = output or fresh_folder(spark, "results")
         flow_polynomial_regression(spark, data_dir, output)
         run = RunLog(spark, output).latest()
         if "model" not in run.rows:
-            return small_table(spark, "point_id bigint, prediction double")
+            return small_table(spark, "point_id bigint, x double, prediction double")
         model = run.path("model")
-    levels = sample_points(spark, data_dir, flow=1).select("point_id", "features")
-    return predict_with_polynomial(levels, model, None)
+    points = sample_points(spark, data_dir, flow=1)
+    levels = points.selectExpr("point_id", "features[0] AS x", "features")
+    return predict_with_polynomial(levels, model, output)
 
 
 def flow_validation_curve(spark: SparkSession, data_dir: str, degree: int = DEGREE) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberloom.jobs.points import fit_components, project_points
+from emberloom.jobs.tables import fit_table_bases, project_table
 from emberloom.operators.anomaly import find_anomalies, fit_correlated, fit_detectors, log_density
 from emberloom.operators.pca import pca_fit, pca_project, pca_recover
 from emberloom.operators.scaling import feature_statistics
 from emberloom.plans.inputs import in_split, sample_points, sample_points_sql, unusable_points
 from emberloom.session import fresh_folder
 from emberloom.sources.runs import Run, RunLog, start_run
-from emberloom.sources.tables import small_table
+from emberloom.sources.tables import load_table, small_table
 
 WIDTHS = {"gauges": 2, "servers": 11}
 
@@ -178,3 +179,23 @@ def held_out_projections(
         model = RunLog(spark, output).latest().location
     held_out = servers.where(in_split("val", "test")).select("point_id", "features")
     return project_points(held_out, model, None)
+
+
+def stored_basis_projection(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    k: int = 2,
+) -> DataFrame:
+    """Project and recover the usable held-out points of every data set with its stored basis.
+
+    Without ``model``, the bases of the training points are learned and stored first.
+    """
+    points = load_table(spark, data_dir, "sample_points")
+    if model is None:
+        output = output or fresh_folder(spark, "results")
+        fit_table_bases(points.where(in_split("train")), output, dataset="dataset", k=k)
+        model = RunLog(spark, output).latest().location
+    held_out = points.where(in_split("val", "test")).select("point_id", "dataset", "features")
+    return project_table(held_out, model, output).where(F.isnotnull("z")).drop("features")

@@ -150,8 +150,8 @@ def test_three_colours_still_give_a_palette_of_sixteen(spark, tiny, output):
 
 def test_stored_polynomials_and_components_score_new_rows(spark, tiny, output):
     flow.flow_polynomial_regression(spark, tiny, output, degree=1)
-    scored = flow.flow_polynomial_scoring(spark, tiny, last_run(spark, output).path("model"))
-    assert [prediction for _, prediction in rows(scored)] == pytest.approx([4, 7, 16])
+    scored = flow.stored_polynomial_scoring(spark, tiny, last_run(spark, output).path("model"))
+    assert [prediction for *_, prediction in rows(scored)] == pytest.approx([4, 7, 16])
     ((_, z, lost),) = rows(readings.held_out_projections(spark, tiny, k=1))
     assert (*z, lost) == pytest.approx((2 * 11**0.5, 0))
 
