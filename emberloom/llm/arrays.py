@@ -90,6 +90,11 @@ def portions(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def remembering(compute: Callable[[list], Iterable[bytes]]) -> Callable[[pa.Array], pa.Array]:
+    """:func:`remembering_arrays` for a function of Python objects."""
+    return remembering_arrays(lambda words: pa.array(list(compute(as_list(words))), pa.binary()))
+
+
+def remembering_arrays(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
     """Make a function of many different words skip those that its task has lately seen.
 
     Words and results are held in Arrow buffers, at a fraction of the size of Python objects, and
@@ -107,7 +112,7 @@ def remembering(compute: Callable[[list], Iterable[bytes]]) -> Callable[[pa.Arra
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unseen = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(unseen))
-        computed = pa.array(list(compute(as_list(unseen))), pa.binary())
+        computed = compute(unseen)
         known, results = pa.concat_arrays([known, unseen]), pa.concat_arrays([results, computed])
         return results.take(places)
 

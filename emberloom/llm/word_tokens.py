@@ -6,19 +6,28 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from emberloom.llm.arrays import Words, as_list, binary_array, remembering, steps
+from emberloom.llm.arrays import Words, as_list, binary_array, remembering_arrays, steps
 
 _WORDS_AT_ONCE = 256
 _SEPARATOR = "^"
 _TRIAL_TEXT = " Two  Words,\tone\r\nline 42 "
 
+# A plain word is a run of Latin-1 letters, with at most one of these marks after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = rf"\A[{_LETTERS}]+[{_MARKS}]?\z"
+
 
 class WordTokenizer:
     """A tokenizer that drops white space, so that a text's ids are those of its words in turn.
 
-    Its definition travels with the task, and executors need no copy of the file.
+    Its definition travels with the task, and executors need no copy of the file. Normalizing and
+    splitting cost more than merging, so plain words go straight to the model if a trial shows that
+    this gives the same ids.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -28,9 +37,18 @@ class WordTokenizer:
         separator = _ids(trial, _SEPARATOR)
         if _ids(trial, _TRIAL_TEXT) != by_word or len(separator) != 1:
             raise ValueError(f"The tokenizer in {path} does not encode words independently.")
+        vocabulary, suffix = trial.get_vocab(), getattr(trial.model, "end_of_word_suffix", None)
         self._separator_id = separator[0]
         self.end_id = end_id
-        self.id_type = np.min_scalar_type(max(end_id, *trial.get_vocab().values()))
+        self.id_type = np.min_scalar_type(max(end_id, *vocabulary.values()))
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._spelling = None
+        if suffix and trial.normalizer is not None and trial.pre_tokenizer is not None:
+            closing = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+            self._ends_piece[closing] = True
+            self._spelling = _spelling(trial)
+            if not self._agrees_on_plain_words(trial):
+                self._spelling = None
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -38,7 +56,24 @@ class WordTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    def _agrees_on_plain_words(self, tokenizer: Tokenizer) -> bool:
+        text = " ".join([*_LETTERS, _LETTERS[::-1], *(_LETTERS + mark for mark in _MARKS)])
+        spelled, ids = text.translate(self._spelling), _ids(tokenizer, text)
+        pieces = self._ends_piece[ids].sum()
+        return ids == _ids(_bare(tokenizer), spelled) and pieces == len(spelled.split(" "))
+
+    def _encode_plain(self, bare: Tokenizer, words: pa.Array) -> pa.Array:
+        """A plain word is one piece, or two with a mark, and the last id of a piece says so."""
+        listed, parts = as_list(words), [np.zeros(0, self.id_type)]
+        for part in steps(len(listed), _WORDS_AT_ONCE):
+            spelled = " ".join(listed[part]).translate(self._spelling)
+            parts.append(np.array(_ids(bare, spelled), self.id_type))
+        ids = np.concatenate(parts)
+        marked = pc.not_equal(pc.ascii_rtrim(words, _MARKS), words).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self._ends_piece[ids])[np.cumsum(1 + marked) - 1] + 1
+        return binary_array(ids, np.r_[0, ends] * ids.itemsize)
+
+    def _encode_others(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
         """Encode many words in one call, unless one of them has the id that separates them."""
         for part in steps(len(words), _WORDS_AT_ONCE):
             some = words[part]
@@ -50,9 +85,17 @@ class WordTokenizer:
             else:
                 yield from (np.array(_ids(tokenizer, one), self.id_type).tobytes() for one in some)
 
+    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & (self._spelling is not None)
+        of_plain = self._encode_plain(_bare(tokenizer), words.filter(plain))
+        of_others = list(self._encode_others(tokenizer, as_list(words.filter(~plain))))
+        places = np.where(plain, np.cumsum(plain), len(of_plain) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([of_plain, pa.array(of_others, pa.binary())]).take(places)
+
     def encoder(self) -> Callable[[Words], pa.Array]:
         """For one task, a function from :class:`Words` to the packed ids of each of the texts."""
-        ids_of = remembering(functools.partial(self._encode_words, self._load()))
+        ids_of = remembering_arrays(functools.partial(self._encode_words, self._load()))
 
         def encode(words: Words) -> pa.Array:
             return words.replaced(ids_of(words.distinct))
@@ -60,5 +103,22 @@ class WordTokenizer:
         return encode
 
 
+def _spelling(tokenizer: Tokenizer) -> list[str]:
+    """By code point, what the model gets for each character of plain words; marks stand apart."""
+    table = list(map(chr, range(256)))
+    for character in _LETTERS + _MARKS:
+        normalized = tokenizer.normalizer.normalize_str(character)
+        pieces = (piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+        table[ord(character)] = " " * (character in _MARKS) + "".join(pieces)
+    return table
+
+
+def _bare(tokenizer: Tokenizer) -> Tokenizer:
+    """The same model, for text that is normalized already and has spaces between its pieces."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from emberloom.llm.arrays import Words
 from emberloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, ShardIndex, TermCounts
@@ -114,6 +114,22 @@ def test_repeated_rows_and_empty_tables(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
 
 
+@pytest.mark.parametrize("splits_at_vowels", [False, True])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(tmp_path, splits_at_vowels):
+    library, path = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), tmp_path / "own.json"
+    if splits_at_vowels:
+        vowels = pre_tokenizers.Split(Regex("[aeiou]"), "isolated")
+        library.pre_tokenizer = pre_tokenizers.Sequence([vowels, pre_tokenizers.Whitespace()])
+    library.save(str(path))
+    characters = [chr(code) for code in range(0x21, 0x101)]
+    words = [first + second for first in characters for second in characters]
+    words += ["Élan,", "straße?!", "it's.", "a.b", "e\u0301.", "word" * 300]
+    own = WordTokenizer(str(path), 2)
+    found = own.encoder()(Words.split(pa.array(words))).to_pylist()
+    expected = library.encode_batch_fast(words, add_special_tokens=False)
+    assert found == [np.array(one.ids, own.id_type).tobytes() for one in expected]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="independently"):
         WordTokenizer(tokenizer_file("byte_bpe_50k.json"), 0)
