@@ -10,6 +10,12 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 16 * 2**20
+_FEWEST_SLOTS = 2**21
+
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The increment and the mixing steps of SplitMix64 (Steele, Lea and Flood, 2014).
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 class Words(NamedTuple):
@@ -77,6 +83,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole value, summed over its blocks of eight bytes."""
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    blocks = lengths // 8 + 1
+    firsts = offsets_of(blocks)
+    left = np.repeat(lengths + 8 * firsts[:-1], blocks) - np.arange(0, 8 * firsts[-1], 8)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    mixed = eights[np.repeat(offsets[1:], blocks) - left] & _BYTE_MASKS.take(left, mode="clip")
+    mixed += left.view(np.uint64) * _INCREMENT
+    for shift, factor in _MIXING:
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return np.add.reduceat(mixed, firsts[:-1])
+
+
 def steps(count: int, size: int) -> Iterator[slice]:
     """Slices that cover ``count`` positions, ``size`` at a time."""
     return (slice(start, start + size) for start in range(0, count, size))
@@ -89,31 +111,54 @@ def portions(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in itertools.pairwise([0, *cuts, len(texts)]))
 
 
-def remembering(compute: Callable[[list], Iterable[bytes]]) -> Callable[[pa.Array], pa.Array]:
-    """:func:`remembering_arrays` for a function of Python objects."""
-    return remembering_arrays(lambda words: pa.array(list(compute(as_list(words))), pa.binary()))
-
-
-def remembering_arrays(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """Make a function of many different words skip those that its task has lately seen.
+class WordMemory:
+    """A function of many different words that skips those that its task has lately seen.
 
     Words and results are held in Arrow buffers, at a fraction of the size of Python objects, and
-    are forgotten once they outgrow ``REMEMBERED_BYTES``.
+    are forgotten once they outgrow ``REMEMBERED_BYTES``. A hash table with linear probing finds
+    them, so a lookup costs no more when many words are known.
     """
-    known = results = None
-
-    def recall(words: pa.Array) -> pa.Array:
-        nonlocal known, results
-        if known is None or known.nbytes + results.nbytes > REMEMBERED_BYTES:
-            known, results = words[:0], pa.array([], pa.binary())
-        # Looking the known words up among the new ones builds the smaller hash table.
-        asked = pc.index_in(known, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(unseen))
-        computed = compute(unseen)
-        known, results = pa.concat_arrays([known, unseen]), pa.concat_arrays([results, computed])
-        return results.take(places)
-
-    return recall
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
+        self._compute = compute
+        self._known = self._results = pa.array([], pa.binary())
+        self._slots = np.zeros(0, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        crowded = 2 * (len(self._known) + len(words)) >= len(self._slots)
+        if crowded or self._known.nbytes + self._results.nbytes > REMEMBERED_BYTES:
+            self._known, self._results = words[:0], pa.array([], pa.binary())
+            self._slots = np.full(max(_FEWEST_SLOTS, 4 * len(words)), -1, np.int32)
+        at = (word_hashes(words) % len(self._slots)).view(np.int64)
+        places = self._find(words, at)
+        unseen = np.flatnonzero(places < 0)
+        places[unseen] = len(self._known) + np.arange(len(unseen))
+        self._enter(places[unseen], at[unseen])
+        new = words.take(unseen)
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        return self._results.take(places)
+
+    def _find(self, words: pa.Array, at: np.ndarray) -> np.ndarray:
+        """Each word's place among the known ones, or -1."""
+        places, looking = np.full(len(words), -1), np.arange(len(words))
+        while len(looking):
+            holders = self._slots[at]
+            taken = np.flatnonzero(holders >= 0)
+            looking, holders, at = looking[taken], holders[taken], at[taken]
+            same = np.asarray(pc.equal(self._known.take(holders), words.take(looking)))
+            places[looking[same]] = holders[same]
+            looking, at = looking[~same], (at[~same] + 1) % len(self._slots)
+        return places
+
+    def _enter(self, places: np.ndarray, at: np.ndarray) -> None:
+        while len(places):
+            free = self._slots[at] < 0
+            self._slots[at[free]] = places[free]
+            lost = self._slots[at] != places
+            places, at = places[lost], (at[lost] + 1) % len(self._slots)
+
+
+def remembering(compute: Callable[[list], Iterable[bytes]]) -> WordMemory:
+    """A :class:`WordMemory` for a function of Python objects."""
+    return WordMemory(lambda words: pa.array(list(compute(as_list(words))), pa.binary()))

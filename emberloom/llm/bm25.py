@@ -11,9 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from emberloom.llm.arrays import Words, as_list, offsets_of, ranges
+from emberloom.llm.arrays import Words, offsets_of, ranges, word_hashes
 
 # Document frequencies are counted in so many slots, whatever the number of different words.
 TERM_SLOTS = 2**18
@@ -31,8 +30,8 @@ class TermCounts(NamedTuple):
 
     @classmethod
     def of(cls, words: Words) -> "TermCounts":
-        bare = pc.utf8_lower(pc.ascii_trim(words.distinct, string.punctuation)).cast(pa.binary())
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, as_list(bare)), np.int64, len(bare))
+        bare = pc.utf8_lower(pc.ascii_trim(words.distinct, string.punctuation))
+        hashes = word_hashes(bare).astype(np.uint32)
         pairs = words.owners() << 32 | hashes[words.codes]
         pairs, frequencies = np.unique(pairs, return_counts=True)
         counts = np.bincount(pairs >> 32, minlength=len(words.counts))

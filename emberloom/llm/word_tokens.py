@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from emberloom.llm.arrays import Words, as_list, binary_array, remembering_arrays, steps
+from emberloom.llm.arrays import WordMemory, Words, as_list, binary_array, bytes_of, steps
 
 _WORDS_AT_ONCE = 256
 _SEPARATOR = "^"
@@ -57,20 +57,37 @@ class WordTokenizer:
         return tokenizer
 
     def _agrees_on_plain_words(self, tokenizer: Tokenizer) -> bool:
-        text = " ".join([*_LETTERS, _LETTERS[::-1], *(_LETTERS + mark for mark in _MARKS)])
-        spelled, ids = text.translate(self._spelling), _ids(tokenizer, text)
-        pieces = self._ends_piece[ids].sum()
-        return ids == _ids(_bare(tokenizer), spelled) and pieces == len(spelled.split(" "))
+        """Whether a run of letters is one piece, in either case, and a mark after it another."""
+        runs = [*_LETTERS, _LETTERS, _LETTERS[::-1]]
+        ids, lowered = _ids(tokenizer, " ".join(runs)), pc.ascii_lower(" ".join(runs)).as_py()
+        joined, apart = (" ".join(_LETTERS + gap + mark for mark in _MARKS) for gap in ("", " "))
+        return (
+            ids == _ids(_bare(tokenizer), lowered.translate(self._spelling))
+            and self._ends_piece[ids].sum() == len(runs)
+            and _ids(tokenizer, joined) == _ids(tokenizer, apart)
+        )
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & bool(self._spelling)
+
+    def _parts(self, words: pa.Array) -> Words:
+        """Plain words as their letters, A to Z lowered, and their mark; other words whole."""
+        data, offsets = bytes_of(words)
+        plain, lasts = self._are_plain(words), offsets[1:] - 1
+        marked = plain & np.isin(data[lasts], list(_MARKS.encode()))
+        lowered, _ = bytes_of(pc.if_else(plain, pc.ascii_lower(words), words))
+        cuts = np.insert(offsets, np.flatnonzero(marked) + 1, lasts[marked])
+        parts = binary_array(lowered, cuts).view(pa.string()).dictionary_encode()
+        return Words(parts.dictionary, parts.indices.to_numpy(), 1 + marked)
 
     def _encode_plain(self, bare: Tokenizer, words: pa.Array) -> pa.Array:
-        """A plain word is one piece, or two with a mark, and the last id of a piece says so."""
+        """Encode runs of letters. Each is one piece, and the last id of a piece says so."""
         listed, parts = as_list(words), [np.zeros(0, self.id_type)]
         for part in steps(len(listed), _WORDS_AT_ONCE):
             spelled = " ".join(listed[part]).translate(self._spelling)
             parts.append(np.array(_ids(bare, spelled), self.id_type))
         ids = np.concatenate(parts)
-        marked = pc.not_equal(pc.ascii_rtrim(words, _MARKS), words).to_numpy(zero_copy_only=False)
-        ends = np.flatnonzero(self._ends_piece[ids])[np.cumsum(1 + marked) - 1] + 1
+        ends = np.flatnonzero(self._ends_piece[ids]) + 1
         return binary_array(ids, np.r_[0, ends] * ids.itemsize)
 
     def _encode_others(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
@@ -85,9 +102,8 @@ class WordTokenizer:
             else:
                 yield from (np.array(_ids(tokenizer, one), self.id_type).tobytes() for one in some)
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain = plain & (self._spelling is not None)
+    def _encode_parts(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        plain = self._are_plain(words)
         of_plain = self._encode_plain(_bare(tokenizer), words.filter(plain))
         of_others = list(self._encode_others(tokenizer, as_list(words.filter(~plain))))
         places = np.where(plain, np.cumsum(plain), len(of_plain) + np.cumsum(~plain)) - 1
@@ -95,21 +111,22 @@ class WordTokenizer:
 
     def encoder(self) -> Callable[[Words], pa.Array]:
         """For one task, a function from :class:`Words` to the packed ids of each of the texts."""
-        ids_of = remembering_arrays(functools.partial(self._encode_words, self._load()))
+        ids_of = WordMemory(functools.partial(self._encode_parts, self._load()))
 
         def encode(words: Words) -> pa.Array:
-            return words.replaced(ids_of(words.distinct))
+            parts = self._parts(words.distinct)
+            return words.replaced(parts.replaced(ids_of(parts.distinct)))
 
         return encode
 
 
 def _spelling(tokenizer: Tokenizer) -> list[str]:
-    """By code point, what the model gets for each character of plain words; marks stand apart."""
+    """By code point, what the model gets for each letter."""
     table = list(map(chr, range(256)))
-    for character in _LETTERS + _MARKS:
-        normalized = tokenizer.normalizer.normalize_str(character)
+    for letter in _LETTERS:
+        normalized = tokenizer.normalizer.normalize_str(letter)
         pieces = (piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
-        table[ord(character)] = " " * (character in _MARKS) + "".join(pieces)
+        table[ord(letter)] = "".join(pieces)
     return table
 
 

@@ -1,5 +1,6 @@
 """The memory of words that a task has already encoded."""
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,3 +35,19 @@ def test_long_words_count_by_their_bytes(monkeypatch):
     assert reverse([long, b"ab"]) == [long, b"ba"]
     assert reverse([b"ab"]) == [b"ba"]
     assert asked == [b"ab", long, b"ab"]
+
+
+def test_words_with_one_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(arrays, "word_hashes", lambda words: np.full(len(words), 2**64 - 1))
+    asked = []
+    reverse = _reversing(asked)
+    assert reverse([b"ab", b"cd", b""]) == [b"ba", b"dc", b""]
+    assert reverse([b"", b"ef", b"ab", b"cd"]) == [b"", b"fe", b"ba", b"dc"]
+    assert asked == [b"ab", b"cd", b"", b"ef"]
+
+
+def test_a_hash_depends_on_every_byte_of_its_word_and_on_no_other():
+    words = [bytes(at) + b"x" + bytes(rest) for at in range(20) for rest in range(20)] + [b""]
+    hashes = arrays.word_hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert arrays.word_hashes(pa.array(words[::-1])[5:]).tolist() == hashes[::-1][5:]

@@ -128,6 +128,7 @@ def test_plain_words_get_the_ids_of_the_whole_tokenizer(tmp_path, splits_at_vowe
     found = own.encoder()(Words.split(pa.array(words))).to_pylist()
     expected = library.encode_batch_fast(words, add_special_tokens=False)
     assert found == [np.array(one.ids, own.id_type).tobytes() for one in expected]
+    assert own.encoder()(Words.split(pa.array(["", " "]))).to_pylist() == [b"", b""]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
