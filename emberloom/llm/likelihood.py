@@ -1,15 +1,16 @@
 """How natural documents are, by their masked pseudo-likelihood under a model of the corpus.
 
-Each word in turn is hidden and predicted from both sides, and the log probabilities are summed
-(Salazar et al., *Masked language model scoring*, 2020). Words are the runs between ASCII white
-space. They keep their case and punctuation, which tell where sentences end. The model learns
-whatever is frequent, junk included, so train it on a clean corpus to rank a dirty one.
+Each token in turn is hidden and predicted from both sides, and the log probabilities are summed
+(Salazar et al., *Masked language model scoring*, 2020). A token is a frequent word or a piece of
+another one. Words are the runs between ASCII white space. They keep their case and punctuation,
+which tell where sentences end. The model learns whatever is frequent, junk included, so train it on
+a clean corpus to rank a dirty one.
 """
 
 import functools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +20,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberloom.functions.evaluation import once
-from emberloom.llm.arrays import Words, bytes_of, portions, steps
+from emberloom.llm.arrays import Words, bytes_of, offsets_of, portions, ranges, steps
 from emberloom.llm.frames import valid_text
 from emberloom.llm.tasks import map_texts, sum_over_tasks
 from emberloom.llm.window_network import WindowNetwork
-from emberloom.session import checkpoint
+from emberloom.session import checkpoint_measuring
 
-_BYTES = 256
-_SPACE = ord(" ")
+# A byte has one token for the inside of a word, and one that is so much higher for its end.
+_WORD_END = 256
+_BYTE_TOKENS = 2 * _WORD_END
+_PIECE_BYTES = 3
 _BATCH_SIZE = 1024
+# A step updates every weight and a task sends them all back, so both grow with the network.
+_TOKENS_PER_EXAMPLE = 4
+_EXAMPLES_PER_WEIGHT = 4
+
+
+def _pieces(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' byte tokens, the code and length of each piece, and each word's count of them."""
+    data, offsets = bytes_of(words)
+    spelled = data.astype(np.int32)
+    spelled[offsets[1:] - 1] += _WORD_END
+    counts = -(-np.diff(offsets) // _PIECE_BYTES)
+    starts = np.repeat(offsets[:-1], counts) + _PIECE_BYTES * ranges(np.zeros_like(counts), counts)
+    codes = lengths = np.diff(starts, append=len(data))
+    for place in range(_PIECE_BYTES):
+        codes = codes * _BYTE_TOKENS + spelled.take(starts + place, mode="clip") * (place < lengths)
+    return spelled, codes, lengths, counts
+
+
+def _ranks(values: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Tokens for all words, so that an unknown word is not cheaper than a known one.
+    """Tokens that spell every word in full: bytes, then ``pieces``, then ``frequent`` words.
 
-    Each of the ``frequent`` words has a token from 256 on. Any other word has its last byte as its
-    token, and is spelled backwards from there: ``spelling[byte, before]`` is the log probability
-    of the byte before, with a space for the start of the word.
+    A word that is not frequent is cut into pieces of three bytes, and an unknown piece into its
+    bytes. A token tells whether it ends a word, so different words never have the same tokens.
     """
 
     frequent: pa.Array
-    spelling: np.ndarray
-
-    def tokens(self, words: pa.Array) -> np.ndarray:
-        data, offsets = bytes_of(words)
-        ranks = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return np.where(ranks < 0, data[offsets[1:] - 1], _BYTES + ranks)
-
-    def spelling_scores(self, words: pa.Array) -> np.ndarray:
-        pairs, offsets = _byte_pairs(words)
-        return np.add.reduceat(self.spelling.ravel()[pairs], offsets[:-1])
+    pieces: pa.Array
+
+    @property
+    def size(self) -> int:
+        return _BYTE_TOKENS + len(self.pieces) + len(self.frequent)
+
+    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some words, and how many each word has."""
+        ranks = _ranks(words, self.frequent)
+        rare = ranks < 0
+        spelled, codes, lengths, pieces = _pieces(words.filter(rare))
+        piece_ranks, starts = _ranks(pa.array(codes), self.pieces), offsets_of(lengths)[:-1]
+        known = piece_ranks >= 0
+        spelled[starts[known]], lengths[known] = _BYTE_TOKENS + piece_ranks[known], 1
+        counts = np.ones(len(words), np.int64)
+        counts[rare] = np.diff(offsets_of(lengths)[offsets_of(pieces)])
+        tokens = np.repeat(_BYTE_TOKENS + len(self.pieces) + ranks, counts)
+        tokens[np.repeat(rare, counts)] = spelled[ranges(starts, lengths)]
+        return tokens, counts
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some texts, and how many each text has."""
+        tokens, counts = self.spell(words.distinct)
+        starts, counts = offsets_of(counts)[words.codes], counts[words.codes]
+        return tokens[ranges(starts, counts)], np.diff(offsets_of(counts)[offsets_of(words.counts)])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its lexicon. Its size depends on the network's shape alone."""
+    """A trained network with its lexicon. Its size is in proportion to the lexicon's."""
 
     lexicon: Lexicon
     network: WindowNetwork
@@ -63,13 +100,11 @@ class MaskedModel:
     def score(self, texts: pa.Array) -> pa.Array:
         """For each text its words, their bytes with a space each, and their log probability."""
         words = Words.split(texts)
-        tokens = self.lexicon.tokens(words.distinct)
-        spelled = np.where(tokens < _BYTES, self.lexicon.spelling_scores(words.distinct), 0)
-        row, places = self.network.lay_out(tokens[words.codes], words.counts)
-        scores = self.network.log_probabilities(self.weights, row, places) + spelled[words.codes]
+        tokens, counts = self.lexicon.encode(words)
+        scores = self.network.log_probabilities(self.weights, *self.network.lay_out(tokens, counts))
         sizes = pc.binary_length(words.distinct).to_numpy()[words.codes] + 1
-        owners = words.owners()
-        sums = [np.bincount(owners, values, len(texts)).astype(float) for values in (sizes, scores)]
+        owned = (words.owners(), sizes), (np.repeat(np.arange(len(texts)), counts), scores)
+        sums = [np.bincount(owners, values, len(texts)).astype(float) for owners, values in owned]
         return pa.StructArray.from_arrays([words.counts, *sums], ["words", "bytes", "sum"])
 
 
@@ -77,14 +112,6 @@ def _word_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     return (Words.split(texts) for batch in batches for texts in portions(batch["text"]))
 
 
-def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each byte of some words together with the one before, and the words' offsets."""
-    data, offsets = bytes_of(words)
-    before = np.roll(data, 1)
-    before[offsets[:-1]] = _SPACE
-    return data.astype(np.int32) * _BYTES + before, offsets
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = (
@@ -95,28 +122,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _fit_lexicon(texts: DataFrame, size: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon with ``size`` tokens, and how often each occurs, from exact word counts."""
-    counts = texts.mapInArrow(_count_words, "word string, n bigint")
-    counts = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(size - _BYTES).toArrow()
-    frequent = top["word"].combine_chunks()
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        _, codes, _, pieces = _pieces(batch["word"])
+        found = pa.table({"piece": codes, "n": np.repeat(batch["n"].to_numpy(), pieces)})
+        counts = found.group_by("piece", use_threads=False)
+        yield from counts.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+
+
+def _frequent(counts: DataFrame, key: str, min_count: int) -> pa.Array:
+    """All keys whose count ``n`` reaches the minimum, the most frequent first."""
+    found = counts.where(F.col("n") >= min_count).toArrow()
+    return found.sort_by([("n", "descending"), (key, "ascending")])[key].combine_chunks()
+
 
-    def count_spellings(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        pair_counts = np.zeros((_BYTES, _BYTES))
+def _fit_lexicon(texts: DataFrame, min_count: int | None) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon, and how often each of its tokens occurs, from exact word counts."""
+    summed = F.sum("n").alias("n")
+    counts = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(summed)
+    counts, measured = checkpoint_measuring(counts, words=F.sum("n"))
+    if min_count is None:
+        min_count = max(2, math.ceil(math.sqrt(measured["words"] or 0) / 32))
+    rare = counts.where(F.col("n") < min_count)
+    pieces = rare.mapInArrow(_count_pieces, "piece bigint, n bigint").groupBy("piece").agg(summed)
+    lexicon = Lexicon(_frequent(counts, "word", min_count), _frequent(pieces, "piece", min_count))
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        token_counts = np.zeros(lexicon.size)
         for batch in batches:
-            rare = batch.filter(pc.invert(pc.is_in(batch["word"], frequent)))
-            (pairs, offsets), weights = _byte_pairs(rare["word"]), rare["n"].to_numpy()
-            endings = _SPACE * _BYTES + pairs[offsets[1:] - 1] // _BYTES
-            np.add.at(pair_counts.ravel(), pairs, np.repeat(weights * 1.0, np.diff(offsets)))
-            np.add.at(pair_counts.ravel(), endings, weights * 1.0)
-        return pair_counts
+            tokens, lengths = lexicon.spell(batch["word"])
+            np.add.at(token_counts, tokens, np.repeat(batch["n"].to_numpy() * 1.0, lengths))
+        return token_counts
 
-    pair_counts = sum_over_tasks(counts, count_spellings, _BYTES**2).reshape(_BYTES, _BYTES)
-    smoothed = pair_counts + 0.1
-    token_counts = np.zeros(size)
-    token_counts[: _BYTES + len(top)] = np.r_[pair_counts[_SPACE], top["n"].to_numpy()]
-    return Lexicon(frequent, np.log(smoothed / smoothed.sum(axis=1, keepdims=True))), token_counts
+    return lexicon, sum_over_tasks(counts, count_tokens, lexicon.size)
 
 
 def _train_task(
@@ -128,13 +166,13 @@ def _train_task(
 ) -> np.ndarray:
     """The weights after training on a partition, times its examples, followed by their number."""
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    batch_size = max(_BATCH_SIZE, model.network.tokens // _TOKENS_PER_EXAMPLE)
 
     def masked_batches() -> Iterator[tuple]:
         for words in _word_portions(batches):
-            tokens = model.lexicon.tokens(words.distinct)[words.codes]
-            row, places = model.network.lay_out(tokens, words.counts)
+            row, places = model.network.lay_out(*model.lexicon.encode(words))
             masked = random.permutation(places[random.random(len(places)) < mask_rate])
-            yield from ((row, masked[step]) for step in steps(len(masked), _BATCH_SIZE))
+            yield from ((row, masked[step]) for step in steps(len(masked), batch_size))
 
     weights, seen = model.network.train(model.weights, masked_batches(), rate)
     return np.append(weights.astype(float), 1.0) * seen
@@ -148,24 +186,30 @@ def train_masked_model(
     shares: int = 3,
     learning_rate: float = 0.01,
     seed: int = 0,
+    min_count: int | None = None,
 ) -> MaskedModel:
-    """Train on every whole ``text``, of whose words an epoch hides ``mask_rate`` at random.
+    """Train on every whole ``text``, of whose tokens an epoch hides ``mask_rate`` at random.
+
+    Every word that occurs ``min_count`` times gets a token, as does every such piece of the other
+    words, and ``network`` gains the classes that this takes. The default is the square root of the
+    number of words over 32, and at least 2: a larger corpus has more tokens, each better trained.
 
     An epoch takes the corpus in ``shares`` parts. Each task trains on its rows of a part, and the
     tasks' weights are then averaged (McMahan et al., 2017). Null texts are empty, repeated rows
-    count each time, and the first word in byte order wins a tie for the lexicon. Without any words
-    the model finds all tokens equally likely.
+    count each time. Without any words the model finds all tokens equally likely.
     """
-    if network.tokens <= _BYTES:
-        raise ValueError(f"The network needs more than {_BYTES} tokens.")
     texts = docs.select(valid_text("text").alias("text"))
-    lexicon, token_counts = _fit_lexicon(texts, network.tokens)
+    lexicon, token_counts = _fit_lexicon(texts, min_count)
+    network = replace(network, classes=max(network.classes, math.isqrt(lexicon.size - 1) + 1))
+    token_counts = np.pad(token_counts, (0, network.tokens - lexicon.size))
     model = MaskedModel(lexicon, network, network.initial_weights(token_counts, seed))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    waves = 1 + int(token_counts.sum() / shares / cores / _EXAMPLES_PER_WEIGHT / len(model.weights))
     for step in range(epochs * shares):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
         rate = learning_rate * (1 - step / (epochs * shares))
         train = functools.partial(_train_task, model, mask_rate, rate, (seed, step))
-        total = sum_over_tasks(part, train, len(model.weights) + 1)
+        total = sum_over_tasks(part.coalesce(waves * cores), train, len(model.weights) + 1)
         if total[-1]:
             model = MaskedModel(lexicon, network, (total[:-1] / total[-1]).astype(np.float32))
     return model
@@ -175,8 +219,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``log_likelihood``, ``n_tokens``, ``pseudo_perplexity`` and ``bits_per_byte``.
 
     The last two are low for fluent text, and the last compares languages with long and short words
-    fairly. Every word of every ``text`` is scored, however long, and nothing is shuffled. A null or
-    blank text has no tokens, a log likelihood of 0 and null rates. Repeated rows each get their
+    fairly. ``n_tokens`` and the perplexity count words, into however many pieces the lexicon
+    cuts them. Every word of every ``text`` is scored, however long, and nothing is shuffled. A null
+    or blank text has no tokens, a log likelihood of 0 and null rates. Repeated rows each get their
     score, and an empty table stays empty.
     """
     returns = "struct<words: int, bytes: double, sum: double>"

@@ -1,12 +1,13 @@
 """The window network, and the pseudo-likelihood of documents under it."""
 
 import random
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberloom.llm.likelihood import MaskedModel, score_documents, train_masked_model
+from emberloom.llm.likelihood import Lexicon, MaskedModel, score_documents, train_masked_model
 from emberloom.llm.queries import document_likelihoods, read_table
 from emberloom.llm.window_network import WindowNetwork
 from tests.llm.corpus import documents, stored_rows, with_extras
@@ -18,13 +19,25 @@ def sentences(seed: int, count: int = 40) -> str:
     return " ".join(f"ask{n} reply{n}" for n in random.Random(seed).choices(range(12), k=count))
 
 
+def plain_tokens(lexicon: Lexicon, word: bytes) -> list[int]:
+    frequent, pieces = lexicon.frequent.cast(pa.binary()).to_pylist(), lexicon.pieces.to_pylist()
+    if word in frequent:
+        return [512 + len(pieces) + frequent.index(word)]
+    spelled, tokens = [*word[:-1], 256 + word[-1]], []
+    for start in range(0, len(word), 3):
+        piece = spelled[start : start + 3]
+        code = (len(piece) << 27) + sum(byte << shift for byte, shift in zip(piece, (18, 9, 0)))
+        tokens += [512 + pieces.index(code)] if code in pieces else piece
+    return tokens
+
+
 def plain_score(model: MaskedModel, text: str) -> float:
-    """The pseudo-likelihood, one hidden word at a time."""
-    network, frequent = model.network, model.lexicon.frequent.cast(pa.binary()).to_pylist()
+    """The pseudo-likelihood, one hidden token at a time."""
+    network = model.network
     layers, words = network.layers(model.weights.astype(float)), text.encode().split()
-    tokens = [256 + frequent.index(word) if word in frequent else word[-1] for word in words]
+    tokens = [token for word in words for token in plain_tokens(model.lexicon, word)]
     padded, total = [network.tokens] * 2 + tokens + [network.tokens] * 2, 0.0
-    for place, (word, token) in enumerate(zip(words, tokens)):
+    for place, token in enumerate(tokens):
         window = padded[place : place + 2] + padded[place + 3 : place + 5]
         hidden = np.tanh(layers.embeddings[window].ravel() @ layers.hidden + layers.hidden_bias)
         group, member = divmod(token, network.classes)
@@ -32,8 +45,6 @@ def plain_score(model: MaskedModel, text: str) -> float:
         members = hidden @ layers.members[group] + layers.member_bias[group]
         total += classes[group] - np.logaddexp.reduce(classes)
         total += members[member] - np.logaddexp.reduce(members)
-        if token < 256:
-            total += sum(model.lexicon.spelling[pair] for pair in zip(word, b" " + word))
     return total
 
 
@@ -87,6 +98,28 @@ def test_scores_equal_those_of_one_word_at_a_time(spark, model):
         assert bits == pytest.approx(-total / np.log(2) / (len(text.strip().encode()) + 1))
 
 
+def test_the_start_of_an_unknown_word_depends_on_both_neighbours(spark):
+    # Every long word occurs once, and only its first three bytes go with its neighbour.
+    shapes = ["red abc{}", "blue uvw{}", "def{} hot", "rst{} cold"]
+    endings = [first + second for first in ascii_letters for second in ascii_letters]
+    corpus = list(enumerate(shape.format(ending) for ending in endings for shape in shapes))
+    trained = train_masked_model(documents(spark, corpus), mask_rate=1.0, epochs=4, shares=1)
+    swapped = ["red uvw{}", "blue abc{}", "rst{} hot", "def{} cold"]
+    fitting, unfitting = (
+        trained.score(pa.array([shape.format("aa") for shape in version])).field("sum").to_numpy()
+        for version in (shapes, swapped)
+    )
+    assert (fitting > unfitting + 1).all()
+
+
+def test_the_lexicon_grows_with_the_corpus(spark):
+    for size in 500, 6000:
+        words = [f"word{n}" for n in range(size)]
+        corpus = [(n, " ".join([*words, f"once{n}"])) for n in range(12)]
+        trained = train_masked_model(documents(spark, corpus), shares=1)
+        assert sorted(trained.lexicon.frequent.to_pylist()) == sorted(words)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = [(1, None), (2, ""), (None, " \n"), (3, "ask1"), (3, "ask1")]
     found += [(4, sentences(1, 400_000))]
@@ -102,7 +135,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_a_corpus_without_words_gives_a_uniform_model(spark, corpus):
     untrained = train_masked_model(documents(spark, corpus), shares=1)
     scored = records(score_documents(documents(spark, [(1, "a")]), untrained))
-    assert scored[0]["pseudo_perplexity"] == pytest.approx(4096 * 256, rel=1e-4)
+    assert scored[0]["pseudo_perplexity"] == pytest.approx(4096, rel=1e-4)
 
 
 def test_held_out_documents_beat_their_corrupted_versions(spark, supplied):
