@@ -181,14 +181,14 @@ def _train_task(
 def train_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    mask_rate: float = 0.15,
+    mask_rate: float = 1.0,
     epochs: int = 1,
     shares: int = 3,
     learning_rate: float = 0.01,
     seed: int = 0,
     min_count: int | None = None,
 ) -> MaskedModel:
-    """Train on every whole ``text``, of whose tokens an epoch hides ``mask_rate`` at random.
+    """Train on every whole ``text``, hiding each token in turn, or ``mask_rate`` of them.
 
     Every word that occurs ``min_count`` times gets a token, as does every such piece of the other
     words, and ``network`` gains the classes that this takes. The default is the square root of the

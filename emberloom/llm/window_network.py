@@ -17,7 +17,9 @@ import numpy as np
 from emberloom.llm.arrays import offsets_of, steps
 
 _LARGEST_SCORE = 60.0
-_SCORED_AT_ONCE = 2048
+# So many places and weights at a time keep the intermediate results in the processor's cache.
+_SCORED_AT_ONCE = 512
+_UPDATED_AT_ONCE = 2**15
 
 
 class Layers(NamedTuple):
@@ -50,11 +52,11 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy by the scores behind ``odds``."""
-    odds /= _row_sums(odds)[:, None] * len(odds)
-    odds[np.arange(len(odds)), chosen] -= 1 / len(odds)
-    return odds
+def _backward(odds: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray:
+    """Turn ``odds`` into the gradient of the mean cross-entropy, but for a factor for each row."""
+    sums = _row_sums(odds)
+    odds[np.arange(len(odds)), chosen] -= sums
+    return 1 / (sums * examples)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class WindowNetwork:
     """The shape of a network over ``classes`` squared tokens, seeing ``reach`` on either side."""
 
     classes: int = 64
-    reach: int = 2
+    reach: int = 4
     embedding_width: int = 16
     hidden_width: int = 32
 
@@ -145,33 +147,47 @@ class WindowNetwork:
         places = places[self._by_class(row, places)]
         gradient = np.zeros_like(weights)
         layers, slopes = self.layers(weights), self.layers(gradient)
+        for step in steps(len(places), _SCORED_AT_ONCE):
+            self._add_slopes(layers, slopes, row, places[step], len(places))
+        return gradient
+
+    def _add_slopes(
+        self, layers: Layers, slopes: Layers, row: np.ndarray, places: np.ndarray, examples: int
+    ) -> None:
+        """Add what places with ascending classes give to the gradient of so many examples."""
         windows = self._windows(row, places)
         classes, members = np.divmod(row[places], self.classes)
         inputs, hidden, class_odds, member_odds, runs = self._forward(layers, windows, classes)
 
-        class_errors, member_errors = _errors(class_odds, classes), _errors(member_odds, members)
-        slopes.classes[:], slopes.class_bias[:] = hidden.T @ class_errors, class_errors.sum(axis=0)
-        errors = class_errors @ layers.classes.T
+        factors = _backward(member_odds, members, examples)
+        scaled, errors = hidden * factors[:, None], np.empty_like(hidden)
         for number, run in runs:
-            slopes.members[number] = hidden[run].T @ member_errors[run]
-            slopes.member_bias[number] = member_errors[run].sum(axis=0)
-            errors[run] += member_errors[run] @ layers.members[number].T
+            slopes.members[number] += np.dot(scaled[run].T, member_odds[run])
+            slopes.member_bias[number] += np.dot(factors[run], member_odds[run])
+            np.dot(member_odds[run], layers.members[number].T, out=errors[run])
+        errors *= factors[:, None]
+        factors = _backward(class_odds, classes, examples)
+        slopes.classes[:] += (hidden * factors[:, None]).T @ class_odds
+        slopes.class_bias[:] += factors @ class_odds
+        errors += (class_odds @ layers.classes.T) * factors[:, None]
         errors *= 1 - hidden**2
-        slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ errors, errors.sum(axis=0)
+        slopes.hidden[:] += inputs.T @ errors
+        slopes.hidden_bias[:] += _row_sums(errors.T)
         cells = windows[..., None] * self.embedding_width + np.arange(self.embedding_width)
         np.add.at(slopes.embeddings.ravel(), cells.ravel(), (errors @ layers.hidden.T).ravel())
-        return gradient
 
     def train(self, weights: np.ndarray, batches: Iterable[tuple], rate: float) -> tuple:
         """The weights after an Adam step on each batch ``(row, places)``, and the places seen."""
         weights, seen = weights.copy(), 0
         drift, spread = np.zeros_like(weights), np.zeros_like(weights)
         for step, (row, places) in enumerate(batches, 1):
-            # The tiny offset keeps the averages of unused weights from becoming denormal and slow.
-            gradient = self.gradient(weights, row, places) + 1e-15
-            drift += 0.1 * (gradient - drift)
-            spread += 0.001 * (gradient * gradient - spread)
+            gradient = self.gradient(weights, row, places)
             unbiased = rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            weights -= unbiased * drift / (np.sqrt(spread) + 1e-6)
+            for part in steps(len(weights), _UPDATED_AT_ONCE):
+                # The offset keeps the averages of unused weights from becoming denormal and slow.
+                slopes = gradient[part] + 1e-15
+                drift[part] += 0.1 * (slopes - drift[part])
+                spread[part] += 0.001 * (slopes * slopes - spread[part])
+                weights[part] -= unbiased * drift[part] / (np.sqrt(spread[part]) + 1e-6)
             seen += len(places)
         return weights, seen

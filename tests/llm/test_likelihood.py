@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from emberloom.llm import likelihood as module
 from emberloom.llm.likelihood import Lexicon, MaskedModel, score_documents, train_masked_model
 from emberloom.llm.queries import document_likelihoods, read_table
+from emberloom.llm.tasks import sum_over_tasks
 from emberloom.llm.window_network import WindowNetwork
 from tests.llm.corpus import documents, stored_rows, with_extras
 from tests.support import records, rows
@@ -33,12 +35,12 @@ def plain_tokens(lexicon: Lexicon, word: bytes) -> list[int]:
 
 def plain_score(model: MaskedModel, text: str) -> float:
     """The pseudo-likelihood, one hidden token at a time."""
-    network = model.network
+    network, reach = model.network, model.network.reach
     layers, words = network.layers(model.weights.astype(float)), text.encode().split()
     tokens = [token for word in words for token in plain_tokens(model.lexicon, word)]
-    padded, total = [network.tokens] * 2 + tokens + [network.tokens] * 2, 0.0
+    padded, total = [network.tokens] * reach + tokens + [network.tokens] * reach, 0.0
     for place, token in enumerate(tokens):
-        window = padded[place : place + 2] + padded[place + 3 : place + 5]
+        window = padded[place : place + reach] + padded[place + reach + 1 : place + 2 * reach + 1]
         hidden = np.tanh(layers.embeddings[window].ravel() @ layers.hidden + layers.hidden_bias)
         group, member = divmod(token, network.classes)
         classes = hidden @ layers.classes + layers.class_bias
@@ -69,6 +71,14 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(weights, row, places) == pytest.approx(slopes, abs=1e-7)
 
 
+def test_the_gradient_of_a_large_batch_is_the_mean_of_its_parts():
+    network, draw = WindowNetwork(3, 2, 2, 3), np.random.default_rng(0)
+    weights = draw.normal(size=len(network.initial_weights(np.ones(9), 0)))
+    row, places = network.lay_out(draw.integers(9, size=3000), np.array([3000]))
+    parts = [network.gradient(weights, row, part) for part in np.split(places, 100)]
+    assert network.gradient(weights, row, places) == pytest.approx(np.mean(parts, axis=0))
+
+
 def test_the_probabilities_of_a_hidden_token_add_up_to_one(model):
     network = model.network
     texts = np.array([[260, token, 270] for token in range(network.tokens)])
@@ -106,8 +116,8 @@ def test_the_start_of_an_unknown_word_depends_on_both_neighbours(spark):
     trained = train_masked_model(documents(spark, corpus), mask_rate=1.0, epochs=4, shares=1)
     swapped = ["red uvw{}", "blue abc{}", "rst{} hot", "def{} cold"]
     fitting, unfitting = (
-        trained.score(pa.array([shape.format("aa") for shape in version])).field("sum").to_numpy()
-        for version in (shapes, swapped)
+        trained.score(pa.array([shape.format("aa") for shape in texts])).field("sum").to_numpy()
+        for texts in (shapes, swapped)
     )
     assert (fitting > unfitting + 1).all()
 
@@ -120,6 +130,18 @@ def test_the_lexicon_grows_with_the_corpus(spark):
         assert sorted(trained.lexicon.frequent.to_pylist()) == sorted(words)
 
 
+def test_every_position_is_a_training_target_by_default(spark, monkeypatch):
+    totals = []
+
+    def recorded(*arguments: object) -> np.ndarray:
+        totals.append(sum_over_tasks(*arguments))
+        return totals[-1]
+
+    monkeypatch.setattr(module, "sum_over_tasks", recorded)
+    train_masked_model(documents(spark, [(n, sentences(n)) for n in range(50)]))
+    assert sum(total[-1] for total in totals[1:]) == 50 * 80
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = [(1, None), (2, ""), (None, " \n"), (3, "ask1"), (3, "ask1")]
     found += [(4, sentences(1, 400_000))]
@@ -140,7 +162,7 @@ def test_a_corpus_without_words_gives_a_uniform_model(spark, corpus):
 
 def test_held_out_documents_beat_their_corrupted_versions(spark, supplied):
     docs = read_table(spark, supplied, "documents")
-    trained = train_masked_model(docs.where("xxhash64(text) % 2 = 0"), mask_rate=1.0)
+    trained = train_masked_model(docs.where("xxhash64(text) % 2 = 0"))
     held_out = records(docs.where("xxhash64(text) % 2 != 0 AND n_chars > 1000"))
     texts, draw = [doc["text"] for doc in held_out], random.Random(0)
     # Both corruptions are made up for the test.
