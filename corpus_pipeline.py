@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     repeated rows fare alike.
     """
     rows = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    shortened = F.col("removed_chunks") > 0
+    shortened = F.col("removed_lines") > 0
     kept = remove_repeated_chunks(rows).where(~shortened | F.col("text").rlike(r"\S"))
     length = F.when(shortened, F.length("text")).otherwise(F.col(f"{ROW}.n_chars"))
     return unwrapped(kept, text=F.col("text"), n_chars=length)

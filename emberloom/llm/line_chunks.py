@@ -2,7 +2,8 @@
 
 A text is cut where a rolling hash over its line hashes has a local minimum (Bjørner et al.,
 *Content-dependent chunking for differential compression*, 2010). A cut depends only on the lines
-around it, so a passage falls into the same chunks wherever it stands.
+around it, so the inside of a long passage falls into the same chunks wherever it stands. Its edges
+and short passages need not, so all overlapping runs of two filled lines are compared as well.
 """
 
 import functools
@@ -18,6 +19,7 @@ from emberloom.session import checkpoint, checkpoint_measuring
 
 _TWO_FILLED_LINES = r"\A\s*+[^\n]*+\n\s*+\S"
 _NEEDLESSLY_COMPARED = 0.01
+_LOW_HALF = 2**32 - 1
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -45,43 +47,78 @@ def _chunk_ends(rolling: Column, reach: int) -> Column:
     return F.concat(F.array_compact(F.transform(rolling, end_if_lowest)), F.array(lines))
 
 
+def _span(start: Column, end: Column) -> Column:
+    """The lines from ``start`` to before ``end`` as one number, which sorts by the start."""
+    # Spark's array sets hash a number by the XOR of its halves, where start and end would cancel.
+    return F.shiftleft(start.cast("bigint"), 32) + (end - start)
+
+
+def _bounds(span: Column) -> tuple[Column, Column]:
+    start = F.shiftright(span, 32).cast("int")
+    return start, start + span.bitwiseAND(_LOW_HALF).cast("int")
+
+
+def _passages(lines: Column, spans: Column) -> Column:
+    """Each span as its ``place`` and its text, the ``chunk``."""
+
+    def passage(span: Column) -> Column:
+        start, end = _bounds(span)
+        text = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+        return F.struct(span.alias("place"), text.alias("chunk"))
+
+    return F.transform(spans, passage)
+
+
+def _chunk_spans(lines: Column, window: int, reach: int) -> Column:
+    if not 1 <= window <= 64 or reach < 1:
+        raise ValueError("The window must be from 1 to 64 lines, and the reach at least 1.")
+
+    def spans(ends: Column) -> Column:
+        def span(end: Column, number: Column) -> Column:
+            return _span(F.coalesce(F.get(ends, number - 1), F.lit(0)), end)
+
+        return F.transform(ends, span)
+
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    rolling = bind(hashes, functools.partial(_rolling_hashes, window=window))
+    return bind(bind(rolling, functools.partial(_chunk_ends, reach=reach)), spans)
+
+
+def _pair_spans(lines: Column) -> Column:
+    """The spans from each line that is not blank to the next such line."""
+
+    def spans(filled: Column) -> Column:
+        return F.transform(filled, lambda line, number: _span(line, F.get(filled, number + 1) + 1))
+
+    filled = F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number))
+    return F.array_compact(bind(F.array_compact(filled), spans))
+
+
 def line_chunks(text: Column, window: int = 2, reach: int = 1) -> Column:
     """The chunks of a text, which give it back when joined by line feeds; null for null.
 
     A chunk ends at a line whose rolling hash is lower than all within ``reach`` lines, which
     makes it ``2 * reach + 1`` lines long on average.
     """
-    if not 1 <= window <= 64 or reach < 1:
-        raise ValueError("The window must be from 1 to 64 lines, and the reach at least 1.")
-
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
-
-        return F.transform(ends, chunk)
 
     def chunks_of(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = bind(hashes, functools.partial(_rolling_hashes, window=window))
-        ends = bind(rolling, functools.partial(_chunk_ends, reach=reach))
-        return bind(ends, functools.partial(cut, lines))
+        return _passages(lines, _chunk_spans(lines, window, reach))
 
-    return bind(F.split(text, "\n"), chunks_of)
+    return bind(F.split(text, "\n"), chunks_of)["chunk"]
 
 
 def _fingerprint(chunk: str) -> Column:
     return F.xxhash64(chunk)
 
 
-def _suspects(docs: DataFrame, chunks: Column) -> DataFrame:
-    """The occurrences ``(key, doc_id, place, chunk)`` of all chunks that may repeat.
+def _suspects(docs: DataFrame, passages: Column) -> DataFrame:
+    """The occurrences ``(key, doc_id, place, chunk)`` of all passages that may repeat.
 
     Only fingerprints are shuffled to find them. The repeated ones return as a Bloom filter of
     bounded size, whose mistakes merely send more chunks to be compared.
     """
     found = docs.select(document_key().alias("key"), "doc_id", "text")
-    found = found.select("key", "doc_id", F.posexplode(chunks).alias("place", "chunk"))
+    found = found.select("key", "doc_id", F.inline(passages))
     counts = found.groupBy(_fingerprint("chunk").alias("key")).count()
     repeated, measured = checkpoint_measuring(counts.where("count > 1"), rows=F.count("*"))
     sieve = BloomFilter.build(repeated, measured["rows"], _NEEDLESSLY_COMPARED)
@@ -105,35 +142,47 @@ def _removals(suspects: DataFrame) -> DataFrame:
     return places.groupBy("key").agg(removed.alias("removed")).where(F.size("removed") > 0)
 
 
-def _without(removed: Column, chunks: Column) -> Column:
-    """The ``text`` that the other chunks make, and the number of ``lines`` in the removed ones."""
+def _without(removed: Column, window: int, reach: int, lines: Column) -> Column:
+    """The ``text`` outside the removed spans, and how many ``chunks`` and ``lines`` those are."""
 
-    def joined(places: Column) -> Column:
-        return F.array_join(F.transform(places, lambda place: chunks[place]), "\n")
+    def numbers(span: Column) -> Column:
+        start, end = _bounds(span)
+        return F.sequence(start, end - 1)
 
-    kept = F.array_except(F.transform(chunks, lambda _, place: place), removed)
-    lines = F.array_size(F.split(joined(removed), "\n"))
-    return F.struct(joined(kept).alias("text"), lines.alias("lines"))
+    gone = F.array_distinct(F.flatten(F.transform(removed, numbers)))
+    kept = F.array_except(F.transform(lines, lambda _, number: number), gone)
+    chunks = F.array_intersect(removed, _chunk_spans(lines, window, reach))
+    return F.struct(
+        F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("text"),
+        F.array_size(chunks).alias("chunks"),
+        F.array_size(gone).alias("lines"),
+    )
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Remove from ``text`` all but the first occurrence of each of its :func:`line_chunks`.
+    """Remove from ``text`` every run of lines that also starts at an earlier place in the corpus.
 
-    Adds the counts ``removed_chunks`` and ``removed_lines``. Only chunks with two or more lines
-    that are not blank are removed, and only if they are equal byte for byte. The first occurrence
-    is the earliest in the document with the smallest ``doc_id``; null ids come last.
+    Adds the counts ``removed_chunks``, of the :func:`line_chunks` that repeat as a whole, and
+    ``removed_lines``, of all lines that go. Only runs with two or more lines that are not blank are
+    removed, and only if they are equal byte for byte. The first occurrence is the earliest in the
+    document with the smallest ``doc_id``; null ids come last.
 
     Every row stays, though a copy of an earlier text may be left empty. Null and empty texts are
     unchanged, and texts of any length are read whole. Rows with equal id and text are one document
     and get the same result. An empty table stays empty.
     """
-    removals = checkpoint(_removals(_suspects(docs, line_chunks(F.col("text"), window, reach))))
+
+    def compared(lines: Column) -> Column:
+        spans = F.array_union(_chunk_spans(lines, window, reach), _pair_spans(lines))
+        return _passages(lines, spans)
+
+    removals = checkpoint(_removals(_suspects(docs, bind(F.split("text", "\n"), compared))))
     joined = lookup(wrapped(docs, key=document_key()), removals, "key", "left")
     text, removed = F.col(f"{ROW}.text"), F.col("removed")
-    rest = bind(line_chunks(text, window, reach), functools.partial(_without, removed))
+    rest = bind(F.split(text, "\n"), functools.partial(_without, removed, window, reach))
     return unwrapped(
         joined.withColumn("rest", F.when(removed.isNotNull(), rest)),
         text=F.coalesce("rest.text", text),
-        removed_chunks=F.coalesce(F.array_size(removed), F.lit(0)),
+        removed_chunks=F.coalesce("rest.chunks", F.lit(0)),
         removed_lines=F.coalesce("rest.lines", F.lit(0)),
     )

@@ -38,13 +38,19 @@ def plain_chunks(text: str, window: int = 2, reach: int = 1) -> list[str]:
 def plain_removal(docs: list[tuple]) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(docs):
-        kept, removed = [], []
-        for chunk in plain_chunks(text):
-            repeats = chunk in seen and "\n" in chunk.strip()
-            (removed if repeats else kept).append(chunk)
-            seen.add(chunk)
-        removed_lines = sum(chunk.count("\n") + 1 for chunk in removed)
-        results.append((doc_id, "\n".join(kept), len(removed), removed_lines))
+        parts = text.split("\n")
+        ends = itertools.accumulate(chunk.count("\n") + 1 for chunk in plain_chunks(text))
+        chunks = set(itertools.pairwise([0, *ends]))
+        filled = [number for number, part in enumerate(parts) if part.strip()]
+        pairs, removed = {(a, b + 1) for a, b in itertools.pairwise(filled)}, set()
+        for start, end in sorted(chunks | pairs):
+            passage = "\n".join(parts[start:end])
+            if passage in seen and "\n" in passage.strip():
+                removed.add((start, end))
+            seen.add(passage)
+        gone = {number for span in removed for number in range(*span)}
+        kept = [part for number, part in enumerate(parts) if number not in gone]
+        results.append((doc_id, "\n".join(kept), len(removed & chunks), len(gone)))
     return results
 
 
@@ -65,10 +71,23 @@ def test_a_passage_is_found_at_any_offset(spark, either_way):
     assert found == plain_removal(SHIFTED)
     assert found[0][1] == SHIFTED[0][1]
     for n, text, _, removed_lines in found[1:]:
-        assert removed_lines >= 20
+        assert removed_lines == 30
         assert text.startswith(lines(n, n + 1)) and text.endswith(lines(-n - 1, 3))
 
 
+def test_short_passages_go_whole_wherever_the_cuts_fall(spark):
+    docs, expected = [], []
+    for length, gap in itertools.product(range(2, 7), ["\n", "\n\n"]):
+        passage = lines((length, gap), length).replace("\n", gap)
+        for copy in range(21):
+            n = len(docs)
+            before, after = lines(("before", n), copy + 1), lines(("after", n), 3)
+            docs.append((n, f"{before}\n{passage}\n{after}"))
+            cleaned = (n, f"{before}\n{after}", passage.count("\n") + 1)
+            expected.append(cleaned if copy else (*docs[-1], 0))
+    assert rows(remove_repeated_chunks(documents(spark, docs)).drop("removed_chunks")) == expected
+
+
 def test_bytes_decide_when_all_fingerprints_collide(spark, monkeypatch):
     monkeypatch.setattr(module, "_fingerprint", lambda chunk: F.xxhash64(chunk) % 1)
     assert rows(remove_repeated_chunks(documents(spark, SHIFTED))) == plain_removal(SHIFTED)
