@@ -6,20 +6,23 @@ language model*, 2003). The output is factored into a class and a member of that
 square root of the vocabulary in scores.
 """
 
-import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from emberloom.llm.arrays import offsets_of, steps
+from emberloom.llm.arrays import steps
 
 _LARGEST_SCORE = 60.0
 # So many places and weights at a time keep the intermediate results in the processor's cache.
 _SCORED_AT_ONCE = 512
 _UPDATED_AT_ONCE = 2**15
+# BLAS multiplies so few rows where they lie, without first copying both matrices.
+_TILE_ROWS = 64
+# This much in every slope keeps the averages of unused weights from becoming denormal and slow.
+_SLOPE_OFFSET = 1e-15
 
 
 class Layers(NamedTuple):
@@ -34,18 +37,72 @@ class Layers(NamedTuple):
     member_bias: np.ndarray
 
 
-class _Pass(NamedTuple):
-    """What a forward pass leaves: the layers' values, and the rows whose target has each class."""
+class _Matrices(NamedTuple):
+    """Like :class:`Layers`, with each bias as the last row of its matrix."""
 
-    inputs: np.ndarray
+    embeddings: np.ndarray
     hidden: np.ndarray
-    class_odds: np.ndarray
-    member_odds: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
+
+
+class _Examples(NamedTuple):
+    """Windows, their targets as class and member, and the rows whose target has each class."""
+
+    windows: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
     runs: list[tuple[int, slice]]
 
 
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    return rows[None] if len(rows) % _TILE_ROWS else rows.reshape(-1, _TILE_ROWS, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_tiles(rows) @ matrix).reshape(len(rows), -1)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
+
+
+def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """``table[numbers] += rows`` for numbers that may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two columns take one look-up.
+        pair = np.result_type(table, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, values in zip(table.T, rows.T):
+        np.add.at(column, numbers, values)
+
+
 def _odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    if scores.min() < -_LARGEST_SCORE or scores.max() > _LARGEST_SCORE:
+        np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp(scores, out=scores)
+
+
+def _hidden_layer(matrices: _Matrices, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The layer's inputs, and its values followed by a one for the next layer's bias."""
+    inputs = matrices.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+    sums = _product(inputs, matrices.hidden[:-1])
+    sums += matrices.hidden[-1]
+    hidden = np.ones((len(sums), sums.shape[1] + 1), sums.dtype)
+    hidden[:, :-1] = np.tanh(sums, out=sums)
+    return inputs, hidden
+
+
+def _member_odds(members: np.ndarray, hidden: np.ndarray, runs: list, out: np.ndarray) -> None:
+    for number, run in runs:
+        np.matmul(hidden[run], members[number], out=out[run])
+    _odds(out)
+
+
+def _log_shares(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return np.log(odds[np.arange(len(odds)), chosen]) - np.log(_row_sums(odds))
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -56,7 +113,7 @@ def _backward(odds: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray
     """Turn ``odds`` into the gradient of the mean cross-entropy, but for a factor for each row."""
     sums = _row_sums(odds)
     odds[np.arange(len(odds)), chosen] -= sums
-    return 1 / (sums * examples)
+    return 1 / (sums[:, None] * examples)
 
 
 @dataclass(frozen=True)
@@ -76,18 +133,20 @@ class WindowNetwork:
     def _shapes(self) -> list[tuple]:
         return [
             (self.tokens + 1, self.embedding_width),
-            (2 * self.reach * self.embedding_width, self.hidden_width),
-            (self.hidden_width,),
-            (self.hidden_width, self.classes),
-            (self.classes,),
-            (self.classes, self.hidden_width, self.classes),
-            (self.classes, self.classes),
+            (2 * self.reach * self.embedding_width + 1, self.hidden_width),
+            (self.hidden_width + 1, self.classes),
+            (self.classes, self.hidden_width + 1, self.classes),
         ]
 
-    def layers(self, weights: np.ndarray) -> Layers:
+    def _matrices(self, weights: np.ndarray) -> _Matrices:
         shapes = self._shapes()
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        return _Matrices(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+
+    def layers(self, weights: np.ndarray) -> Layers:
+        embeddings, *biased = self._matrices(weights)
+        parts = (matrix[..., rows, :] for matrix in biased for rows in (slice(-1), -1))
+        return Layers(embeddings, *parts)
 
     def initial_weights(self, token_counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each token by its frequency, whatever its neighbours."""
@@ -111,83 +170,91 @@ class WindowNetwork:
     def _by_class(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         return np.argsort((row[places] // self.classes).astype(np.uint16), kind="stable")
 
-    def _windows(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return row.take(places[:, None] + np.r_[-self.reach : 0, 1 : self.reach + 1])
-
-    def _forward(self, layers: Layers, windows: np.ndarray, classes: np.ndarray) -> _Pass:
-        """Run windows whose targets have these ascending classes."""
-        inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-        bounds = enumerate(itertools.pairwise(offsets_of(np.bincount(classes)).tolist()))
-        runs = [(number, slice(start, end)) for number, (start, end) in bounds if start < end]
-        member_scores = np.empty((len(windows), self.classes), hidden.dtype)
-        for number, run in runs:
-            np.matmul(hidden[run], layers.members[number], out=member_scores[run])
-            member_scores[run] += layers.member_bias[number]
-        class_scores = hidden @ layers.classes
-        class_scores += layers.class_bias
-        return _Pass(inputs, hidden, _odds(class_scores), _odds(member_scores), runs)
+    def _examples(self, row: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, _Examples]]:
+        """Parts of places whose targets have ascending classes, each with its examples."""
+        around = np.tile(np.r_[-self.reach : 0, 1 : self.reach + 1], (_SCORED_AT_ONCE, 1))
+        for step in steps(len(places), _SCORED_AT_ONCE):
+            part = places[step]
+            classes, members = np.divmod(row.take(part), self.classes)
+            starts = [0, *((classes[1:] != classes[:-1]).nonzero()[0] + 1).tolist()]
+            runs = zip(classes[starts].tolist(), map(slice, starts, [*starts[1:], len(part)]))
+            centres = part.repeat(2 * self.reach).reshape(len(part), -1)
+            windows = row.take(centres + around[: len(part)]).astype(np.intp)
+            yield step, _Examples(windows, classes, members, list(runs))
 
     def log_probabilities(
         self, weights: np.ndarray, row: np.ndarray, places: np.ndarray
     ) -> np.ndarray:
         """The log probability of the token at each place, given its neighbours but not itself."""
-        layers, order = self.layers(weights), self._by_class(row, places)
-        result = np.zeros(len(places))
-        for step in steps(len(order), _SCORED_AT_ONCE):
-            part = order[step]
-            classes, members = np.divmod(row[places[part]], self.classes)
-            forward = self._forward(layers, self._windows(row, places[part]), classes)
-            for odds, chosen in (forward.class_odds, classes), (forward.member_odds, members):
-                result[part] += np.log(odds[np.arange(len(part)), chosen]) - np.log(_row_sums(odds))
+        matrices, order = self._matrices(weights), self._by_class(row, places)
+        result = np.empty(len(places))
+        for step, (windows, classes, members, runs) in self._examples(row, places[order]):
+            hidden = _hidden_layer(matrices, windows)[1]
+            odds = _odds(_product(hidden, matrices.classes))
+            of_classes = _log_shares(odds, classes)
+            _member_odds(matrices.members, hidden, runs, odds)
+            result[order[step]] = np.add(of_classes, _log_shares(odds, members), dtype=float)
         return result
 
     def gradient(self, weights: np.ndarray, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the negated mean of :meth:`log_probabilities`."""
-        places = places[self._by_class(row, places)]
         gradient = np.zeros_like(weights)
-        layers, slopes = self.layers(weights), self.layers(gradient)
-        for step in steps(len(places), _SCORED_AT_ONCE):
-            self._add_slopes(layers, slopes, row, places[step], len(places))
+        self._add_gradient(self._matrices(weights), self._matrices(gradient), row, places)
         return gradient
 
-    def _add_slopes(
-        self, layers: Layers, slopes: Layers, row: np.ndarray, places: np.ndarray, examples: int
+    def _add_gradient(
+        self, matrices: _Matrices, slopes: _Matrices, row: np.ndarray, places: np.ndarray
     ) -> None:
-        """Add what places with ascending classes give to the gradient of so many examples."""
-        windows = self._windows(row, places)
-        classes, members = np.divmod(row[places], self.classes)
-        inputs, hidden, class_odds, member_odds, runs = self._forward(layers, windows, classes)
-
-        factors = _backward(member_odds, members, examples)
-        scaled, errors = hidden * factors[:, None], np.empty_like(hidden)
-        for number, run in runs:
-            slopes.members[number] += np.dot(scaled[run].T, member_odds[run])
-            slopes.member_bias[number] += np.dot(factors[run], member_odds[run])
-            np.dot(member_odds[run], layers.members[number].T, out=errors[run])
-        errors *= factors[:, None]
-        factors = _backward(class_odds, classes, examples)
-        slopes.classes[:] += (hidden * factors[:, None]).T @ class_odds
-        slopes.class_bias[:] += factors @ class_odds
-        errors += (class_odds @ layers.classes.T) * factors[:, None]
-        errors *= 1 - hidden**2
-        slopes.hidden[:] += inputs.T @ errors
-        slopes.hidden_bias[:] += _row_sums(errors.T)
-        cells = windows[..., None] * self.embedding_width + np.arange(self.embedding_width)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (errors @ layers.hidden.T).ravel())
+        places = places[self._by_class(row, places)]
+        from_classes, from_hidden = matrices.classes[:-1].T.copy(), matrices.hidden[:-1].T.copy()
+        from_members = matrices.members[:, :-1].mT
+        for _, (windows, classes, members, runs) in self._examples(row, places):
+            inputs, hidden = _hidden_layer(matrices, windows)
+
+            odds = _odds(_product(hidden, matrices.classes))
+            factors = _backward(odds, classes, len(places))
+            slopes.classes[:] += _summed_products(hidden * factors, odds)
+            errors = _product(odds, from_classes)
+            errors *= factors
+
+            _member_odds(matrices.members, hidden, runs, odds)
+            factors = _backward(odds, members, len(places))
+            scaled, member_errors = hidden * factors, np.empty_like(errors)
+            for number, run in runs:
+                of_class, of_run = slopes.members[number], odds[run]
+                tiled = len(of_run) == _SCORED_AT_ONCE
+                of_class += _summed_products(scaled, odds) if tiled else scaled[run].T @ of_run
+                np.matmul(of_run, from_members[number], out=member_errors[run])
+            member_errors *= factors
+            errors += member_errors
+
+            errors *= 1 - np.square(hidden[:, :-1])
+            slopes.hidden[:-1] += _summed_products(inputs, errors)
+            slopes.hidden[-1] += _row_sums(errors.T)
+            np.matmul(_tiles(errors), from_hidden, out=_tiles(inputs))
+            _add_rows(slopes.embeddings, windows.ravel(), inputs.reshape(windows.size, -1))
 
     def train(self, weights: np.ndarray, batches: Iterable[tuple], rate: float) -> tuple:
         """The weights after an Adam step on each batch ``(row, places)``, and the places seen."""
         weights, seen = weights.copy(), 0
-        drift, spread = np.zeros_like(weights), np.zeros_like(weights)
+        gradient = np.full_like(weights, _SLOPE_OFFSET)
+        matrices, slopes = self._matrices(weights), self._matrices(gradient)
+        # Fading sums stand for Adam's averages, which are 0.1 and 0.001 of them.
+        state = weights, gradient, np.zeros_like(weights), np.zeros_like(weights)
+        parts = [[one[part] for one in state] for part in steps(len(weights), _UPDATED_AT_ONCE)]
         for step, (row, places) in enumerate(batches, 1):
-            gradient = self.gradient(weights, row, places)
-            unbiased = rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for part in steps(len(weights), _UPDATED_AT_ONCE):
-                # The offset keeps the averages of unused weights from becoming denormal and slow.
-                slopes = gradient[part] + 1e-15
-                drift[part] += 0.1 * (slopes - drift[part])
-                spread[part] += 0.001 * (slopes * slopes - spread[part])
-                weights[part] -= unbiased * drift[part] / (np.sqrt(spread[part]) + 1e-6)
+            self._add_gradient(matrices, slopes, row, places)
+            unbiased = rate * math.sqrt((1 - 0.999**step) / 0.001) * 0.1 / (1 - 0.9**step)
+            for moved, work, drift, spread in parts:
+                drift *= 0.9
+                drift += work
+                spread *= 0.999
+                spread += np.square(work, out=work)
+                np.sqrt(spread, out=work)
+                work += 1e-6 / math.sqrt(0.001)
+                np.divide(drift, work, out=work)
+                work *= unbiased
+                moved -= work
+                work.fill(_SLOPE_OFFSET)
             seen += len(places)
         return weights, seen

@@ -1,6 +1,7 @@
 """The window network, and the pseudo-likelihood of documents under it."""
 
 import random
+import tracemalloc
 from string import ascii_letters
 
 import numpy as np
@@ -79,6 +80,46 @@ def test_the_gradient_of_a_large_batch_is_the_mean_of_its_parts():
     assert network.gradient(weights, row, places) == pytest.approx(np.mean(parts, axis=0))
 
 
+@pytest.mark.parametrize("embedding_width", [3, 4])
+def test_training_takes_plain_adam_steps(embedding_width):
+    network, draw = WindowNetwork(3, 2, embedding_width, 3), np.random.default_rng(0)
+    start = draw.normal(size=len(network.initial_weights(np.ones(9), 0)))
+    row, places = network.lay_out(draw.integers(9, size=6000), np.array([6000]))
+    batches = [(row, part) for part in np.split(places, 2)]
+
+    def cost(point: np.ndarray, batch: tuple) -> float:
+        return -network.log_probabilities(point, *batch).mean()
+
+    point, drift, spread = start, 0, 0
+    for step, batch in enumerate(batches, 1):
+        nudges = 1e-5 * np.eye(len(point))
+        rises = [cost(point + nudge, batch) - cost(point - nudge, batch) for nudge in nudges]
+        slopes = np.array(rises) / 2e-5
+        drift, spread = 0.9 * drift + 0.1 * slopes, 0.999 * spread + 0.001 * slopes**2
+        unbiased = 0.01 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        point = point - unbiased * drift / (np.sqrt(spread) + 1e-6)
+    assert network.train(start, batches, 0.01) == (pytest.approx(point, abs=1e-7), 6000)
+
+
+def test_training_steps_share_one_gradient():
+    network, draw = WindowNetwork(200), np.random.default_rng(0)
+    weights = network.initial_weights(np.ones(network.tokens), 0)
+    batch = network.lay_out(draw.integers(network.tokens, size=100), np.array([100]))
+    tracemalloc.start()
+    network.train(weights, [batch] * 3, 0.01)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The new weights, the gradient and Adam's two averages.
+    assert peak < 4.5 * weights.nbytes
+
+
+def test_extreme_weights_give_finite_scores():
+    network, draw = WindowNetwork(3, 2, 2, 3), np.random.default_rng(0)
+    weights = draw.normal(0, 500, len(network.initial_weights(np.ones(9), 0))).astype(np.float32)
+    batch = network.lay_out(draw.integers(9, size=100), np.array([100]))
+    assert np.isfinite(network.log_probabilities(weights, *batch)).all()
+
+
 def test_the_probabilities_of_a_hidden_token_add_up_to_one(model):
     network = model.network
     texts = np.array([[260, token, 270] for token in range(network.tokens)])
