@@ -20,6 +20,8 @@ Merge = Callable[[Summary, Summary], Summary]
 # No process merges much more than this many summaries, or this many numbers in all.
 MAX_FAN_IN = 256
 _MERGED_VALUES = 2**24
+# Summaries with more numbers than this in all are merged by tasks, and only their total is fetched.
+_COLLECTED_VALUES = 2**19
 
 
 def unpickled(batches: Iterable[pa.RecordBatch], column: str = "summary") -> Iterator:
@@ -36,6 +38,10 @@ def _fan_in(values: int) -> int:
     return max(4, min(MAX_FAN_IN, _MERGED_VALUES // max(values, 1)))
 
 
+def _tasks_must_merge(tasks: int, values: int) -> bool:
+    return tasks > max(1, min(_fan_in(values), _COLLECTED_VALUES // max(values, 1)))
+
+
 def task_summaries(
     frame: DataFrame,
     summaries_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Summary]],
@@ -55,9 +61,11 @@ def task_summaries(
 
 def merge_tree(summaries: DataFrame, tasks: int, values: int, merge: Merge) -> Summary | None:
     """Merge the :func:`task_summaries` of so many tasks, each of about ``values`` numbers."""
-    while tasks > _fan_in(values):
+    while _tasks_must_merge(tasks, values):
         tasks = math.ceil(tasks / _fan_in(values))
-        summaries = task_summaries(summaries.repartition(tasks, "part"), unpickled, merge)
+        # A fixed order makes the sums round alike in every run.
+        gathered = summaries.repartition(tasks, "part").sortWithinPartitions("part")
+        summaries = task_summaries(gathered, unpickled, merge)
     return _merged(unpickled(summaries.toArrow().to_batches()), merge)
 
 
@@ -85,7 +93,7 @@ def summarize(
 
     summaries = task_summaries(frame, functools.partial(map, by_group), _merge_groups)
     tasks = summaries.rdd.getNumPartitions()
-    if tasks > _fan_in(values):
+    if _tasks_must_merge(tasks, values):
         # Counting the tasks has run any shuffles of the table, which a new plan would repeat.
         summaries = checkpoint(summaries)
     return merge_tree(summaries, tasks, values, _merge_groups) or {}

@@ -176,6 +176,24 @@ def test_grid_search_prefers_a_kernel_that_fits(spark, data_dir, output):
     assert found["val_error"][found["sigma"] == 30].min() >= best + 0.05
 
 
+def test_a_kernel_fit_fetches_one_total_of_its_large_sums(spark, monkeypatch):
+    features = np.random.default_rng(0).random((12_000, 2))
+    points = points_frame(spark, features, 1.0 * (features.sum(axis=1) > 1))
+    to_arrow, fetched = type(points).toArrow, []
+
+    def recorded(frame):
+        table = to_arrow(frame)
+        fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(points), "toArrow", recorded)
+    found = svm.svm_grid_search(points, points, features[:256], svm.GRID, [0.03])
+    assert min(one.val_error for one in found) < 0.02
+    curvature_bytes = len(svm.GRID) * (257 * 258 // 2) * 8
+    first_step = next(size for size in fetched if size > curvature_bytes / 2)
+    assert first_step < 1.1 * curvature_bytes
+
+
 def test_ties_in_a_grid_go_to_the_preferred_then_the_smallest_pair():
     tied = [svm.Candidate(c, sigma, 0.1, None) for c in (3.0, 1.0, 0.3) for sigma in (1.0, 0.3)]
     assert svm.best_candidate(tied)[:2] == (1.0, 0.3)
