@@ -16,6 +16,9 @@ from emberloom.operators.link_chunks import CHUNK_LINKS, map_chunks, number_vert
 from emberloom.operators.links import in_degree
 from emberloom.session import checkpoint, checkpoint_measuring
 
+# Merging copies its links several times, so a chunk is merged in parts.
+_MERGED_AT_ONCE = 2**19
+
 
 class _Level(NamedTuple):
     """The ``(page_id, label)`` of every vertex of one graph in the contraction."""
@@ -40,7 +43,10 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 def _chunk_roots(chunk: pa.Table) -> pa.RecordBatch:
     """Pair each vertex of a chunk of links with the smallest vertex it reaches in the chunk."""
     vertices, left, right = number_vertices(chunk)
-    roots = merge_roots(np.arange(len(vertices)), left, right)
+    roots = np.arange(len(vertices), dtype=left.dtype)
+    for start in range(0, len(left), _MERGED_AT_ONCE):
+        part = slice(start, start + _MERGED_AT_ONCE)
+        roots = merge_roots(roots, left[part], right[part])
     return pa.record_batch({"page_id": vertices, "root": vertices[roots]})
 
 

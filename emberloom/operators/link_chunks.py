@@ -7,6 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CHUNK_LINKS = 2_000_000
+# Work that needs several copies of its ids takes so many at a time.
+_SLICE_IDS = 2**16
+_ENDS = ("src", "dst")
+
+
+def _sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _SLICE_IDS) for start in range(0, len(batch), _SLICE_IDS))
 
 
 def map_chunks(
@@ -20,16 +27,29 @@ def map_chunks(
             chunk.append(batch)
             size += len(batch)
             if size >= chunk_links:
-                yield solve(pa.Table.from_batches(chunk))
+                yield from _sliced(solve(pa.Table.from_batches(chunk)))
                 chunk, size = [], 0
         if size:
-            yield solve(pa.Table.from_batches(chunk))
+            yield from _sliced(solve(pa.Table.from_batches(chunk)))
 
     return links.mapInArrow(solve_chunks, schema)
 
 
+def _distinct_ends(chunk: pa.Table) -> np.ndarray:
+    ends = np.concatenate([part.to_numpy() for end in _ENDS for part in chunk[end].chunks])
+    ends.sort()
+    is_first = np.ones(len(ends), bool)
+    np.not_equal(ends[1:], ends[:-1], out=is_first[1:])
+    return ends[is_first]
+
+
 def number_vertices(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's vertices in ascending order, and the positions of each link's ends among them."""
-    ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
-    vertices, positions = np.unique(ends, return_inverse=True)
-    return vertices, *positions.reshape(2, -1)
+    vertices = _distinct_ends(chunk)
+    positions = np.empty((2, len(chunk)), np.int32 if len(vertices) < 2**31 else np.int64)
+    for end, numbers in zip(_ENDS, positions):
+        for start in range(0, len(chunk), _SLICE_IDS):
+            ids = chunk[end].slice(start, _SLICE_IDS).to_numpy()
+            order = np.argsort(ids)
+            numbers[start + order] = np.searchsorted(vertices, ids[order])
+    return vertices, *positions

@@ -1,13 +1,16 @@
 """Link analysis and graph algorithms."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from emberloom.errors import NotSettledError
 from emberloom.jobs import links as jobs
-from emberloom.operators import paths
+from emberloom.operators import components, paths
 from emberloom.operators.components import connected_components
 from emberloom.operators.paths import shortest_paths
 from emberloom.sources.tables import small_table
@@ -150,3 +153,18 @@ def test_a_scattered_tail_leaves_an_unreachable_graph_unread(spark, monkeypatch)
     found = shortest_paths(_graph(spark, [], links), source=path[0], chunk_links=1000)
     assert rows(found.dropna()) == sorted(_search(path[0], links).items())
     assert handled and max(handled) < len(links) / 5
+
+
+def test_a_full_chunk_needs_little_more_memory_than_its_links():
+    draw = np.random.default_rng(0)
+    groups = draw.integers(3, size=components.CHUNK_LINKS)
+    src, dst = 2**40 + groups + 3 * draw.integers(50_000, size=(2, len(groups)))
+    chunk = pa.Table.from_batches(pa.table({"src": src, "dst": dst}).to_batches(10_000))
+    tracemalloc.start()
+    found = components._chunk_roots(chunk)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pages = np.union1d(src, dst)
+    assert np.array_equal(found["page_id"], pages)
+    assert np.array_equal(found["root"], 2**40 + (pages - 2**40) % 3)
+    assert peak < 2 * chunk.nbytes
