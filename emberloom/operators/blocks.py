@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from emberloom.functions.matrices import to_column, to_matrix
 from emberloom.operators.batches import spread
-from emberloom.operators.summaries import merge_tree, task_summaries, unpickled
+from emberloom.operators.summaries import merge_tree, task_summaries
 from emberloom.session import checkpoint
 
 # Blocks are short enough for their intermediate results to stay in the processor's cache.
@@ -27,17 +27,36 @@ _BLOCK_VALUES = 2**17
 # with large sums therefore gets fewer tasks than it has partitions.
 _VALUES_PER_ROW = 100
 
+# Blocks that are dealt out anew fill whole waves of tasks, each with at most about so many bytes.
+_TASK_BYTES = 2**28
+
+# Every pass moves all blocks to Python, which costs far more per byte than unpacking them.
+_CODEC = "lz4"
+
 
 def _add(left: tuple, right: tuple) -> tuple:
     return tuple(one + other for one, other in zip(left, right, strict=True))
 
 
+def _stored(block: tuple) -> pa.RecordBatch:
+    plain = pickle.dumps(block)
+    compressed = pa.compress(plain, _CODEC, asbytes=True)
+    return pa.record_batch({"block": [compressed], "rows": [len(block[0])], "bytes": [len(plain)]})
+
+
+def _restored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for block, size in zip(batch["block"], batch["bytes"].to_pylist()):
+            yield pickle.loads(pa.decompress(block.as_buffer(), size, _CODEC))
+
+
 class Blocks:
     """A cached table of blocks, each a tuple of arrays whose first has one entry per input row.
 
-    The blocks are :func:`spread`; pass ``waves=0`` for a table that a shuffle has already spread.
-    The cache keeps its lineage, so blocks that vanish with an executor are packed again. Use it in
-    a ``with`` statement to release the cache.
+    The blocks are compressed, and shared evenly among the cores however few splits hold the rows;
+    pass ``waves=0`` for a table that a shuffle has already spread. The cache keeps its lineage, so
+    blocks that vanish with an executor are packed again. Use it in a ``with`` statement to release
+    the cache.
     """
 
     def __init__(
@@ -45,13 +64,20 @@ class Blocks:
     ) -> None:
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                for block in pack(batch):
-                    yield pa.record_batch({"block": [pickle.dumps(block)], "rows": [len(block[0])]})
-
-        packed = frame.mapInArrow(pack_batches, "block binary, rows bigint")
-        self._blocks = spread(packed, waves).persist()
+                yield from map(_stored, pack(batch))
+
+        packed = frame.mapInArrow(pack_batches, "block binary, rows bigint, bytes bigint")
+        cached = spread(packed, waves).persist()
+        rows, size = cached.agg(F.sum("rows"), F.sum("bytes")).first()
+        self._blocks = cached
+        if waves and rows and cached is packed:
+            cores = frame.sparkSession.sparkContext.defaultParallelism
+            tasks = cores * math.ceil(size / cores / _TASK_BYTES)
+            self._blocks = cached.repartition(tasks).persist()
+            self._blocks.count()
+            cached.unpersist()
         self._partitions = self._blocks.rdd.getNumPartitions()
-        self.rows: int = self._blocks.agg(F.sum("rows")).first()[0] or 0
+        self.rows: int = rows or 0
 
     def __enter__(self) -> Self:
         return self
@@ -66,7 +92,7 @@ class Blocks:
         values = sum(map(np.size, start))
         tasks = min(self._partitions, 1 + self.rows * _VALUES_PER_ROW // values)
         blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
-        sums = task_summaries(blocks, lambda batches: measure(unpickled(batches, "block")), _add)
+        sums = task_summaries(blocks, lambda batches: measure(_restored(batches)), _add)
         found = merge_tree(sums, tasks, values, _add)
         return _add(start, found) if found else start
 
@@ -83,7 +109,7 @@ class Blocks:
         fields = to_arrow_schema(StructType.fromDDL(schema))
 
         def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in unpickled(batches, "block"):
+            for block in _restored(batches):
                 yield pa.record_batch(list(map(to_column, unpack(*block))), schema=fields)
 
         return checkpoint(self._blocks.mapInArrow(unpack_batches, schema))

@@ -81,6 +81,33 @@ def test_blocks_are_packed_again_when_the_cache_is_lost(spark):
         assert blocks.mean(measure, 0.0) == (3.0,)
 
 
+def test_blocks_from_one_of_many_splits_are_shared_among_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    kept, splits = 4096 * cores, 4 * cores
+    ids = spark.range(0, kept * splits, numPartitions=splits).where(F.col("id") < kept)
+
+    def rows_by_task(features, _):
+        return (len(features) * np.eye(splits)[TaskContext.get().partitionId()],)
+
+    points = ids.selectExpr("array(id) AS features", "1 AS target")
+    equal_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1024"}
+    with settings(spark, equal_blocks), labelled_blocks(points) as blocks:
+        (sizes,) = blocks.total(rows_by_task, np.zeros(splits))
+    assert sizes[sizes > 0].tolist() == [4096] * cores
+
+
+def test_mostly_blank_pictures_are_cached_small_and_whole(spark):
+    pixels = np.zeros((1000, 400), np.int16)
+    pixels[:, 180:220] = np.random.default_rng(0).integers(-300, 300, (1000, 40))
+    schema = "features array<smallint>, target bigint"
+    pictures = table_of_columns(spark, schema, pixels, np.arange(1000))
+    with labelled_blocks(pictures) as blocks:
+        (sums,) = blocks.total(lambda features, targets: (targets @ features,), np.zeros(400))
+        (size,) = blocks._blocks.agg(F.sum(F.length("block"))).first()
+    assert sums.tolist() == (np.arange(1000) @ pixels).tolist()
+    assert size < pixels.nbytes / 4
+
+
 def _failing_once(frame):
     """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
 
