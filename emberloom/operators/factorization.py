@@ -5,6 +5,7 @@ which is a different model.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -28,7 +29,11 @@ from emberloom.sources.tables import small_table, table_of_columns
 
 logger = logging.getLogger(__name__)
 
-_BLOCK_RATINGS = 2**13
+_BLOCK_RATINGS = 2**16
+# Every task returns the equations of all films, so it gets up to this many ratings to work on.
+_TASK_RATINGS = 2**22
+# So many runs at a time keep their equations in the processor's cache.
+_RUNS_AT_ONCE = 1024
 _PATIENCE = 2
 
 # A direction this much weaker than the strongest one is floating-point noise.
@@ -101,37 +106,83 @@ class _Progress:
 
 
 class _Runs(NamedTuple):
-    """Ratings in consecutive runs, one run for each user or for each film."""
+    """Ratings in consecutive runs, one run for each user or for each film.
+
+    The runs are padded to a few lengths, so that each of the ``stacks``, a number of runs and their
+    length, takes one matrix product. Partners count from 1; padding has partner 0 and rating 0.
+    """
 
     partners: np.ndarray
     ratings: np.ndarray
-    starts: np.ndarray
+    stacks: list[tuple[int, int]]
 
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         """The packed normal equations of each run."""
-        values = np.vstack([partner_factors.T.take(self.partners, axis=1), self.ratings])
-        products = (values[at] * values[at:] for at in range(len(values) - 1))
-        return np.vstack([np.add.reduceat(terms, self.starts, axis=1) for terms in products]).T
+        rank = partner_factors.shape[1]
+        table = np.pad(partner_factors, ((1, 0), (0, 1)))
+        triangle = np.flatnonzero(~np.tri(rank, rank + 1, -1, bool))
+        packed = np.empty((sum(runs for runs, _ in self.stacks), len(triangle)))
+        done = end = 0
+        for runs, length in self.stacks:
+            start, end = end, end + runs * length
+            values = table.take(self.partners[start:end], axis=0)
+            values[:, -1] = self.ratings[start:end]
+            values = values.reshape(runs, length, -1)
+            products = (values[..., :-1].mT @ values).reshape(runs, -1)
+            products.take(triangle, axis=1, out=packed[done : done + runs], mode="clip")
+            done += runs
+        return packed
+
+
+def _stacked(owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different owners, shortest run first, their padded lengths, and each rating's place."""
+    by_owner = np.argsort(owners, kind="stable")
+    distinct, firsts, counts = np.unique(owners[by_owner], return_index=True, return_counts=True)
+    # Rounding up to three binary digits adds less than a quarter.
+    grain = 2 ** np.maximum(np.frexp(counts)[1] - 3, 0)
+    lengths = -(-counts // grain) * grain
+    order = np.argsort(lengths, kind="stable")
+    starts, places = np.empty_like(order), np.empty_like(by_owner)
+    starts[order] = np.cumsum(lengths[order]) - lengths[order]
+    places[by_owner] = np.arange(len(owners)) + np.repeat(starts - firsts, counts)
+    return distinct[order], lengths[order], places
+
+
+def _padded(
+    partners: np.ndarray, ratings: np.ndarray, lengths: np.ndarray, places: np.ndarray
+) -> tuple:
+    """The fields of :class:`_Runs`, in a layout from :func:`_stacked`."""
+    numbers = np.zeros(lengths.sum(), np.min_scalar_type(partners.max() + 1))
+    values = np.zeros(len(numbers))
+    numbers[places], values[places] = partners + 1, ratings
+    stacks = [
+        (min(_RUNS_AT_ONCE, runs - done), length)
+        for length, runs in np.column_stack(np.unique(lengths, return_counts=True)).tolist()
+        for done in range(0, runs, _RUNS_AT_ONCE)
+    ]
+    return numbers, values, stacks
 
 
 def _pack_users(film_ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Blocks of whole users: their ids and runs, and the positions and runs of their films."""
     ends = np.cumsum(batch["rated"].value_lengths().to_numpy())
-    _, firsts, counts = np.unique(ends // _BLOCK_RATINGS, return_index=True, return_counts=True)
+    blocks = math.ceil(ends[-1] / _BLOCK_RATINGS)
+    numbers = (ends - 1) * blocks // ends[-1]
+    _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
     for block in map(batch.slice, firsts, counts):
         ids, values = (column.to_numpy() for column in block["rated"].flatten().flatten())
-        users = block["rated"].value_parent_indices().to_numpy().astype(np.int32)
-        films = np.searchsorted(film_ids, ids).astype(np.int32)
-        order = np.argsort(films, kind="stable")
-        seen, film_starts = np.unique(films[order], return_index=True)
-        by_user = films, values, np.unique(users, return_index=True)[1]
-        yield block["user_id"].to_numpy(), by_user, seen, (users[order], values[order], film_starts)
+        users, films = block["rated"].value_parent_indices().to_numpy(), film_ids.searchsorted(ids)
+        (raters, *of_users), (seen, *of_films) = _stacked(users), _stacked(films)
+        by_film = _padded(np.argsort(raters)[users], values, *of_films)
+        yield block["user_id"].to_numpy()[raters], _padded(films, values, *of_users), seen, by_film
 
 
 def _solve_users(
     traits: np.ndarray, lam: float, ids: np.ndarray, by_user: tuple, *_: object
 ) -> tuple:
-    return ids, solve_ridges(_Runs(*by_user).equations(traits), traits.shape[1], lam)[0]
+    cuts = range(_RUNS_AT_ONCE, len(ids), _RUNS_AT_ONCE)
+    parts = np.split(_Runs(*by_user).equations(traits), cuts)
+    return ids, np.vstack([solve_ridges(part, traits.shape[1], lam)[0] for part in parts])
 
 
 def _film_equations(traits: np.ndarray, lam: float, blocks: Iterator[tuple]) -> Iterator[tuple]:
@@ -146,19 +197,22 @@ def _film_equations(traits: np.ndarray, lam: float, blocks: Iterator[tuple]) ->
 
 
 def _train_in_place(
-    ratings: DataFrame, films: DataFrame, rank: int, lam: float, progress: _Progress
+    count: int, ratings: DataFrame, films: DataFrame, rank: int, lam: float, progress: _Progress
 ) -> tuple[DataFrame, DataFrame]:
     """For a catalogue whose equations fit a broadcast: one pass per iteration, and no shuffle.
 
-    Ratings are grouped by user once; a user has at most one per film, so the groups are bounded by
-    the checked catalogue. A task solves its users and at once adds them to the films' equations.
+    The ``count`` ratings are grouped by user once; a user has at most one per film, so the groups
+    are bounded by the checked catalogue. A task solves its users and at once adds them to the
+    films' equations.
     """
     spark, catalogue = ratings.sparkSession, films.toArrow().sort_by("film_id")
     film_ids = catalogue["film_id"].to_numpy()
     traits = to_matrix(catalogue["factors"].combine_chunks())
     zeros = np.zeros((rank, rank)), np.zeros((len(film_ids), packed_size(rank)))
     # A fixed number of partitions keeps adaptive execution from merging this compute-bound stage.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(count / cores / _TASK_RATINGS)
+    partitions = min(waves * cores, math.ceil(count / _BLOCK_RATINGS))
     grouped = ratings.repartition(partitions, "user_id").groupBy("user_id")
     lists = grouped.agg(F.collect_list(F.struct("film_id", "centred")).alias("rated"))
     with Blocks(lists, partial(_pack_users, film_ids), waves=0) as blocks:
@@ -208,16 +262,20 @@ def factorize(
         raise ValueError("Factorization needs a positive penalty.")
     spark = ratings.sparkSession
     by_film = ratings.groupBy("film_id").agg(
-        F.avg("rating").alias("film_mean"), (F.var_pop("rating") * F.count("*")).alias("squares")
+        F.avg("rating").alias("film_mean"),
+        (F.var_pop("rating") * F.count("*")).alias("squares"),
+        F.count("*").alias("n"),
+    )
+    means, catalogue = checkpoint_measuring(
+        by_film, films=F.count("*"), squares=F.sum("squares"), ratings=F.sum("n")
     )
-    means, catalogue = checkpoint_measuring(by_film, films=F.count("*"), squares=F.sum("squares"))
-    means = means.drop("squares")
+    means = means.drop("squares", "n")
     films = means.select("film_id", _random_factors("film_id", rank, seed).alias("factors"))
     users = small_table(spark, f"user_id bigint, {_FACTORS}")
     progress = _Progress((catalogue["squares"] or 0) / 2, max_iter, tolerance)
     if catalogue["films"]:
         centred = center_ratings(ratings, means).select("user_id", "film_id", "centred")
         small = catalogue["films"] * packed_size(rank) * 8 <= broadcast_limit(spark)
-        train = _train_in_place if small else _train_by_joins
+        train = partial(_train_in_place, catalogue["ratings"]) if small else _train_by_joins
         users, films = train(centred, films, rank, lam, progress)
     return FactorModel(users, means.join(films, "film_id"), progress.costs)

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from emberloom.jobs.films import recommend_to_newcomers
+from emberloom.operators import blocks
+from emberloom.operators.factorization import factorize
 from emberloom.plans import films
 from emberloom.plans.inputs import finite_vector_sql
 from emberloom.sources.rating_table import RatingTable
-from emberloom.sources.tables import SCHEMAS, load_table, small_table
+from emberloom.sources.tables import SCHEMAS, load_table, small_table, table_of_columns
 from emberloom.sources.text import write_dictionary
 from tests.support import columns, last_run, records, rows, run_sql, sql_columns
 
@@ -59,6 +61,34 @@ def test_factors_are_close_to_the_best(spark, data_dir, output, either_way):
     assert reported[-1] == pytest.approx(cost, 0.002)
 
 
+def test_training_tasks_follow_the_ratings_and_not_the_shuffle_partitions(spark, monkeypatch):
+    draw, tasks, merge_tree = np.random.default_rng(0), [], blocks.merge_tree
+    counts = np.r_[np.full(1500, 3), draw.integers(1, 300, 500)]
+    user_ids = np.repeat(np.arange(len(counts)), counts)
+    film_ids = np.concatenate([draw.choice(300, count, replace=False) for count in counts])
+    values = draw.integers(1, 6, len(film_ids)) / 1.0
+
+    def counting(sums, count, *arguments):
+        tasks.append(count)
+        return merge_tree(sums, count, *arguments)
+
+    monkeypatch.setattr(blocks, "merge_tree", counting)
+    schema = "user_id bigint, film_id bigint, rating double"
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        model = factorize(table_of_columns(spark, schema, user_ids, film_ids, values), max_iter=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert max(tasks) <= 2
+
+    tastes, learned = columns(model.users, "user_id")["factors"], columns(model.films, "film_id")
+    centred, cuts = values - learned["film_mean"][film_ids], np.cumsum(counts)[:-1]
+    rated = zip(np.split(learned["factors"][film_ids], cuts), np.split(centred, cuts))
+    best = [np.linalg.solve(x.T @ x + 10 * np.eye(10), y @ x) for x, y in rated]
+    assert tastes == pytest.approx(np.array(best), abs=1e-10)
+
+
 def test_newcomers_get_the_best_films_of_the_trained_model(spark, data_dir, tmp_path, output):
     ratings, titles = Ratings(data_dir), str(tmp_path / "titles")
     write_dictionary(load_table(spark, data_dir, "films"), titles, "film_id", "title")
