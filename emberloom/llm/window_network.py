@@ -15,12 +15,12 @@ import numpy as np
 
 from emberloom.llm.arrays import steps
 
-_LARGEST_SCORE = 60.0
+_LARGEST_ODDS = math.exp(60)
 # So many places and weights at a time keep the intermediate results in the processor's cache.
-_SCORED_AT_ONCE = 512
+_SCORED_AT_ONCE = 2048
 _UPDATED_AT_ONCE = 2**15
 # BLAS multiplies so few rows where they lie, without first copying both matrices.
-_TILE_ROWS = 64
+_TILE_ROWS = 128
 # This much in every slope keeps the averages of unused weights from becoming denormal and slow.
 _SLOPE_OFFSET = 1e-15
 
@@ -47,7 +47,10 @@ class _Matrices(NamedTuple):
 
 
 class _Examples(NamedTuple):
-    """Windows, their targets as class and member, and the rows whose target has each class."""
+    """Windows, their targets as class and member, and the rows whose target has each class.
+
+    Class and member are given as cells of a flattened matrix with a row of scores for each window.
+    """
 
     windows: np.ndarray
     classes: np.ndarray
@@ -66,6 +69,8 @@ def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``left.T @ right``."""
+    if len(left) % _TILE_ROWS:
+        return left.T @ right
     return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
 
 
@@ -79,10 +84,16 @@ def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
         np.add.at(column, numbers, values)
 
 
-def _odds(scores: np.ndarray) -> np.ndarray:
-    if scores.min() < -_LARGEST_SCORE or scores.max() > _LARGEST_SCORE:
-        np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
-    return np.exp(scores, out=scores)
+def _odds(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn ``scores`` into bounded odds. Returns those in the chosen cells, and each row's sum."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = np.exp(scores, out=scores)
+        picked, sums = odds.take(chosen), _row_sums(odds)
+    # Beside chosen odds of this size, any that lie below the lower bound are lost in rounding.
+    if sums.max() < _LARGEST_ODDS and picked.min() > _LARGEST_ODDS**-0.5:
+        return picked, sums
+    np.clip(odds, 1 / _LARGEST_ODDS, _LARGEST_ODDS, out=odds)
+    return odds.take(chosen), _row_sums(odds)
 
 
 def _hidden_layer(matrices: _Matrices, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,29 +101,29 @@ def _hidden_layer(matrices: _Matrices, windows: np.ndarray) -> tuple[np.ndarray,
     inputs = matrices.embeddings.take(windows, axis=0).reshape(len(windows), -1)
     sums = _product(inputs, matrices.hidden[:-1])
     sums += matrices.hidden[-1]
-    hidden = np.ones((len(sums), sums.shape[1] + 1), sums.dtype)
-    hidden[:, :-1] = np.tanh(sums, out=sums)
+    hidden = np.empty((len(sums), sums.shape[1] + 1), sums.dtype)
+    hidden[:, :-1], hidden[:, -1] = np.tanh(sums, out=sums), 1
     return inputs, hidden
 
 
-def _member_odds(members: np.ndarray, hidden: np.ndarray, runs: list, out: np.ndarray) -> None:
+def _member_scores(members: np.ndarray, hidden: np.ndarray, runs: list, out: np.ndarray) -> None:
     for number, run in runs:
         np.matmul(hidden[run], members[number], out=out[run])
-    _odds(out)
 
 
-def _log_shares(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return np.log(odds[np.arange(len(odds)), chosen]) - np.log(_row_sums(odds))
+def _log_shares(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    picked, sums = _odds(scores, chosen)
+    return np.log(picked) - np.log(sums)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _backward(odds: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray:
-    """Turn ``odds`` into the gradient of the mean cross-entropy, but for a factor for each row."""
-    sums = _row_sums(odds)
-    odds[np.arange(len(odds)), chosen] -= sums
+def _backward(scores: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray:
+    """Turn ``scores`` into the mean cross-entropy's gradient, but for a factor for each row."""
+    picked, sums = _odds(scores, chosen)
+    scores.put(chosen, picked - sums)
     return 1 / (sums[:, None] * examples)
 
 
@@ -172,15 +183,17 @@ class WindowNetwork:
 
     def _examples(self, row: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, _Examples]]:
         """Parts of places whose targets have ascending classes, each with its examples."""
-        around = np.tile(np.r_[-self.reach : 0, 1 : self.reach + 1], (_SCORED_AT_ONCE, 1))
+        around = np.r_[-self.reach : 0, 1 : self.reach + 1][:, None]
+        firsts = self.classes * np.arange(_SCORED_AT_ONCE)
         for step in steps(len(places), _SCORED_AT_ONCE):
             part = places[step]
-            classes, members = np.divmod(row.take(part), self.classes)
+            targets, cells = row.take(part), firsts[: len(part)]
+            classes = targets // self.classes
+            members = targets - classes * self.classes
             starts = [0, *((classes[1:] != classes[:-1]).nonzero()[0] + 1).tolist()]
             runs = zip(classes[starts].tolist(), map(slice, starts, [*starts[1:], len(part)]))
-            centres = part.repeat(2 * self.reach).reshape(len(part), -1)
-            windows = row.take(centres + around[: len(part)]).astype(np.intp)
-            yield step, _Examples(windows, classes, members, list(runs))
+            windows = row.take(part + around).T.astype(np.intp, order="C")
+            yield step, _Examples(windows, cells + classes, cells + members, list(runs))
 
     def log_probabilities(
         self, weights: np.ndarray, row: np.ndarray, places: np.ndarray
@@ -190,10 +203,10 @@ class WindowNetwork:
         result = np.empty(len(places))
         for step, (windows, classes, members, runs) in self._examples(row, places[order]):
             hidden = _hidden_layer(matrices, windows)[1]
-            odds = _odds(_product(hidden, matrices.classes))
-            of_classes = _log_shares(odds, classes)
-            _member_odds(matrices.members, hidden, runs, odds)
-            result[order[step]] = np.add(of_classes, _log_shares(odds, members), dtype=float)
+            scores = _product(hidden, matrices.classes)
+            of_classes = _log_shares(scores, classes)
+            _member_scores(matrices.members, hidden, runs, scores)
+            result[order[step]] = np.add(of_classes, _log_shares(scores, members), dtype=float)
         return result
 
     def gradient(self, weights: np.ndarray, row: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -211,24 +224,23 @@ class WindowNetwork:
         for _, (windows, classes, members, runs) in self._examples(row, places):
             inputs, hidden = _hidden_layer(matrices, windows)
 
-            odds = _odds(_product(hidden, matrices.classes))
-            factors = _backward(odds, classes, len(places))
-            slopes.classes[:] += _summed_products(hidden * factors, odds)
-            errors = _product(odds, from_classes)
+            scores = _product(hidden, matrices.classes)
+            factors = _backward(scores, classes, len(places))
+            slopes.classes[:] += _summed_products(hidden * factors, scores)
+            errors = _product(scores, from_classes)
             errors *= factors
 
-            _member_odds(matrices.members, hidden, runs, odds)
-            factors = _backward(odds, members, len(places))
+            _member_scores(matrices.members, hidden, runs, scores)
+            factors = _backward(scores, members, len(places))
             scaled, member_errors = hidden * factors, np.empty_like(errors)
             for number, run in runs:
-                of_class, of_run = slopes.members[number], odds[run]
-                tiled = len(of_run) == _SCORED_AT_ONCE
-                of_class += _summed_products(scaled, odds) if tiled else scaled[run].T @ of_run
-                np.matmul(of_run, from_members[number], out=member_errors[run])
+                of_class, of_run = slopes.members[number], scores[run]
+                of_class += _summed_products(scaled[run], of_run)
+                of_run.dot(from_members[number], out=member_errors[run])
             member_errors *= factors
             errors += member_errors
 
-            errors *= 1 - np.square(hidden[:, :-1])
+            errors *= (1 - np.square(hidden))[:, :-1]
             slopes.hidden[:-1] += _summed_products(inputs, errors)
             slopes.hidden[-1] += _row_sums(errors.T)
             np.matmul(_tiles(errors), from_hidden, out=_tiles(inputs))

@@ -1,6 +1,7 @@
 """The window network, and the pseudo-likelihood of documents under it."""
 
 import random
+import sys
 import tracemalloc
 from string import ascii_letters
 
@@ -120,6 +121,42 @@ def test_extreme_weights_give_finite_scores():
     assert np.isfinite(network.log_probabilities(weights, *batch)).all()
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("target", [0, 4, 8])
+@pytest.mark.parametrize(
+    "scores", [(1, 2, 3), (0, 70, 500), (0, 59, 61), (0, -70, -500), (-29, -58, -500), (-500,) * 3]
+)
+def test_scores_are_bounded_on_both_sides(scores, target):
+    network = WindowNetwork(3, 2, 2, 3)
+    weights = network.initial_weights(np.ones(9), 0)
+    layers = network.layers(weights)
+    layers.class_bias[:] = layers.member_bias[:] = scores
+    bounded = np.clip(scores, -60.0, 60.0)
+    shares = bounded - np.logaddexp.reduce(bounded)
+    found = network.log_probabilities(weights, *network.lay_out(np.array([target]), np.array([1])))
+    assert found == pytest.approx([shares[target // 3] + shares[target % 3]], rel=1e-6, abs=1e-5)
+
+
+def test_ordinary_scores_are_not_searched_for_extremes():
+    network, draw, searched = WindowNetwork(100), np.random.default_rng(0), []
+    weights = network.initial_weights(np.ones(network.tokens), 0)
+    batch = network.lay_out(draw.integers(network.tokens, size=5000), np.array([5000]))
+
+    def record(_frame: object, event: str, method: object) -> None:
+        owner = getattr(method, "__self__", None)
+        if event == "c_call" and isinstance(owner, np.ndarray):
+            searched.append(owner.size * (method.__name__ in ("min", "max", "clip")))
+
+    before = sys.getprofile()
+    sys.setprofile(record)
+    try:
+        network.log_probabilities(network.train(weights, [batch], 0.01)[0], *batch)
+    finally:
+        sys.setprofile(before)
+    # Training and scoring each look at two numbers for a place's class, and two for its member.
+    assert sum(searched) <= 8 * 5000
+
+
 def test_the_probabilities_of_a_hidden_token_add_up_to_one(model):
     network = model.network
     texts = np.array([[260, token, 270] for token in range(network.tokens)])
