palette_quantize: share the pixels evenly among tasks

Symptom: One task quantized every pixel while the other cores stood idle.
Evidence: All photos lay in one file split and nothing moved them; on 1.7 million pixels the longest task took 41.7 s and the median one 0.1 s.
Fix: Cut photos into strips of 1,024 pixels and rebalance the strips before they become pixel rows, which also divides a single very large photo.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 124 s, shuffle 0.00 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 135 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2928 -> 230 s, shuffle 0.00 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 444 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 576 -> 111 s, shuffle 0.00 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 151 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ from emberloom.operators.batches import derive_columns
 
 CHANNELS = ("red", "green", "blue")
 FULL_INTENSITY = 255.0
+_STRIP_PIXELS = 1024
 
 
 def pixel_count() -> Column:
@@ -31,6 +32,22 @@ def explode_pixels(photos: DataFrame) -> DataFrame:
     return numbered.select("picture_id", "pixel_no", pixel_at(F.col("pixel_no")).alias("features"))
 
 
+def spread_pixels(photos: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_pixels`, shared evenly among tasks wherever the photos lie.
+
+    Photos are shuffled once, in strips: those are compact, and divide even one very large photo.
+    """
+    starts = F.explode(F.sequence(F.lit(0), pixel_count() - 1, F.lit(_STRIP_PIXELS)))
+    values = F.slice("pixels", F.col("start") * len(CHANNELS) + 1, _STRIP_PIXELS * len(CHANNELS))
+    # A strip is a small photo whose id tells where it was cut from.
+    strips = photos.withColumn("start", starts).select(
+        F.struct("picture_id", "start").alias("picture_id"), values.alias("pixels")
+    )
+    return explode_pixels(strips.hint("rebalance", "picture_id")).selectExpr(
+        "picture_id.picture_id", "picture_id.start + pixel_no AS pixel_no", "features"
+    )
+
+
 def _learn_palette(pixels: np.ndarray, palette: np.ndarray, iterations: int) -> tuple:
     """Lloyd's algorithm within one photo; returns the palette, the codes and the squared error."""
     for _ in range(iterations):

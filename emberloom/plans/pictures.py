@@ -14,6 +14,7 @@ from emberloom.operators.photos import (
     pixel_at,
     pixel_count,
     recolour,
+    spread_pixels,
 )
 from emberloom.operators.sampling import random_centroids, sample_with_replacement
 from emberloom.plans.inputs import album, has_pixel_values, stored_weights, theta_sql
@@ -75,7 +76,7 @@ def palette_quantize(spark: SparkSession, data_dir: str, model: str | None = Non
     """Replace every pixel of every photo by the nearest colour of the stored palette."""
     shapes = {"palette": (None, len(CHANNELS))}
     (palette,) = load_matrices(stored_weights(spark, data_dir, model), shapes, first_column=1)
-    return quantize(explode_pixels(_photos(spark, data_dir)), palette).select(
+    return quantize(spread_pixels(_photos(spark, data_dir)), palette).select(
         "picture_id",
         "pixel_no",
         F.col("cluster").alias("colour"),
