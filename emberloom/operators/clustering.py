palette_quantize: compute each colour distance once

Symptom: Every quantizing task was slow, at about 25 microseconds of CPU a pixel.
Evidence: Inside the check for finite vectors Spark repeated all distances and element reads, giving a generated method of 23,189 bytes; the JVM compiles none over 8,000.
Fix: assign_clusters checks the vector in a step of its own, so Spark shares the repeated terms and the method gets compiled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 124 s, shuffle 0.00 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 135 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2928 -> 230 s, shuffle 0.00 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 444 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 576 -> 111 s, shuffle 0.00 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 151 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberloom.functions.evaluation import once
 from emberloom.functions.matrices import cluster_sums, moved_centroids, squared_distances
 from emberloom.functions.vectors import constant, elementwise, if_finite, nearest_point
 from emberloom.operators.batches import map_finite_vectors
@@ -22,8 +23,11 @@ def assign_clusters(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add ``cluster``, the number of the nearest centroid; null unless a point is finite."""
     width = centroids.shape[1]
     if centroids.size <= _UNROLLED_VALUES:
-        cluster = if_finite("features", width, nearest_point("features", centroids))
-        return points.withColumn("cluster", cluster)
+        # The check is a step of its own. Inside a condition Spark would repeat every distance, and
+        # generate a method that is too long for the JVM to compile.
+        finite = once(if_finite("features", width, F.col("features")))
+        checked = points.withColumn("cluster", finite)
+        return checked.withColumn("cluster", nearest_point("cluster", centroids))
 
     def nearest(rows: np.ndarray) -> list[np.ndarray]:
         return [squared_distances(rows, centroids).argmin(axis=1) + 1]

@@ -1,9 +1,12 @@
-"""How the work on the pixels of photos is divided."""
+"""How the work on the pixels of photos is divided, and what a pixel costs."""
+
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberloom.operators.clustering import quantize
 from emberloom.operators.photos import explode_pixels, spread_pixels
 from emberloom.plans.pictures import palette_quantize
 from emberloom.sources.parameters import parameter_table
@@ -35,3 +38,23 @@ def test_spreading_keeps_every_pixel_and_its_number(spark):
     assert spread_pixels(frame).dtypes == explode_pixels(frame).dtypes
     assert rows(spread_pixels(frame)) == rows(explode_pixels(frame))
     assert spread_pixels(frame.limit(0)).count() == 0
+
+
+def test_the_search_for_a_colour_is_short_enough_to_be_compiled(spark, capsys):
+    pixels = small_table(spark, "features array<smallint>", [([n] * 3,) for n in range(16)])
+    quantized = quantize(pixels, np.repeat(np.arange(16), 3).reshape(16, 3))
+    quantized.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM interprets any method of more than 8,000 bytes.
+    assert max(map(int, sizes)) <= 8000
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert rows(quantized.where("cluster = 3")) == [([2.0] * 3, 3)]
+
+
+def test_odd_pixels_get_no_cluster(spark):
+    odd = [None, [], [1, 2], [1, 2, 3, 4], [1, None, 3]]
+    found = list(enumerate([*odd, [5, 5, 5], [6, 6, 6]])) + [(6, [6, 6, 6]), (None, [0, 0, 0])]
+    pixels = small_table(spark, "id int, features array<smallint>", found)
+    quantized = quantize(pixels, np.array([[0, 0, 0], [10, 10, 10]])).drop("features")
+    unassigned = [(number, None) for number in range(len(odd))]
+    assert rows(quantized) == [(None, 1), *unassigned, (5, 1), (6, 2), (6, 2)]
